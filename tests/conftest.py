@@ -1,5 +1,5 @@
 import os
-from functools import cache
+from functools import cache, partial
 from pathlib import Path
 
 import duckdb
@@ -99,8 +99,17 @@ def workspace(spark):
 
 
 @pytest.fixture
-def without_broadcast(spark):
+def session_setting(spark, request):
+    """Change a setting of the session for one test."""
+
+    def change(name, value):
+        request.addfinalizer(partial(spark.conf.set, name, spark.conf.get(name)))
+        spark.conf.set(name, value)
+
+    return change
+
+
+@pytest.fixture
+def without_broadcast(session_setting):
     """Make joins take the way that they take when both sides are large."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    session_setting("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -20,7 +20,7 @@ LEAP_DAY = datetime(2024, 2, 29)
 TICK = timedelta(microseconds=1)
 
 
-def record(name="Row", **types):
+def record(name="Row", /, **types):
     return {
         "type": "record",
         "name": name,

@@ -56,7 +56,7 @@ def decode_avro_by(
 def decodes_by(key: Column, body: Column, schemas: Mapping[int, AvroType]) -> Column:
     """Whether each row decodes with the schema that its ``key`` names."""
     marks = _read(key, body, schemas, lambda records: records.is_valid(), T.BooleanType())
-    return marks.isNotNull()
+    return F.coalesce(marks, F.lit(False))
 
 
 def field_states_by(key: Column, body: Column, schemas: Mapping[int, AvroType]) -> Column:
@@ -71,7 +71,7 @@ def field_states_by(key: Column, body: Column, schemas: Mapping[int, AvroType])
                 table[np.diff(field.offsets.to_numpy()) == 0, position] = EMPTY
             table[field.is_null().to_numpy(zero_copy_only=False), position] = NULL
         offsets = np.arange(len(records) + 1, dtype=np.int32) * table.shape[1]
-        return pa.ListArray.from_arrays(offsets, table.ravel())
+        return pa.ListArray.from_arrays(offsets, table.ravel(), mask=records.is_null())
 
     return _read(key, body, schemas, states, T.ArrayType(T.ByteType()))
 

@@ -13,13 +13,15 @@ from weirhouse.sinks.location import Workspace
 from weirhouse.sources.registry import SchemaCatalog
 from weirhouse.sources.tables import SCHEMAS
 
+GROWING_TABLES = SCHEMAS.keys() - {"schema_versions", "topic_assignments", "consumer_offsets"}
+
 
 def pytest_addoption(parser):
     parser.addoption(
         "--tables",
         action="append",
-        help="check the ready-made jobs on these tables: a folder in TEST_DATA_DIR, or "
-        "made-up-<seed> for generated ones",
+        help="check the ready-made jobs on these tables: a folder in TEST_DATA_DIR, "
+        "made-up-<seed> for generated ones, or empty for a platform without traffic",
     )
 
 
@@ -28,7 +30,8 @@ def pytest_generate_tests(metafunc):
     if "tables" in metafunc.fixturenames:
         slow = metafunc.definition.get_closest_marker("slow")
         usual = ["made-up-0"] if slow else ["made-up-0", "sf0.001"]
-        metafunc.parametrize("tables", metafunc.config.getoption("tables") or usual, indirect=True)
+        chosen = metafunc.config.getoption("tables", None)
+        metafunc.parametrize("tables", chosen or usual, indirect=True)
 
 
 @pytest.fixture(scope="session")
@@ -37,7 +40,8 @@ def spark(tmp_path_factory):
     session = build_session(
         "tests",
         {
-            "spark.master": "local[*]",
+            # A failed task is tried again, as on a cluster.
+            "spark.master": "local[*,2]",
             "spark.sql.shuffle.partitions": "8",
             # An awkward zone, since no result may depend on it.
             "spark.sql.session.timeZone": "Pacific/Chatham",
@@ -60,6 +64,9 @@ def data_root():
 def load_tables(spark, data_root, tmp_path_factory):
     @cache
     def load(name):
+        if name == "empty":
+            silence = dict.fromkeys(GROWING_TABLES, [])
+            return Model(write_odd_tables(tmp_path_factory.mktemp("tables"), **silence))
         if not name.startswith("made-up-"):
             return Model(data_root / name)
         seed = int(name.removeprefix("made-up-"))

@@ -178,8 +178,8 @@ def framed(schema_id, **payload):
 
 def event_message(offset, time=LEAP_DAY, schema_id=NEW_EVENT, topic="app-events", **payload):
     """An envelope row in partition 0, with an event whose id is the offset unless given."""
-    value = framed(schema_id, **{"event_id": offset, "device_id": 1, "event_type": "tap", **payload})
-    return b"1", value, topic, 0, offset, time, 0
+    event = {"event_id": offset, "device_id": 1, "event_type": "tap", **payload}
+    return b"1", framed(schema_id, **event), topic, 0, offset, time, 0
 
 
 def write_table(path, name, rows):
@@ -348,7 +348,8 @@ def _positions(messages):
 
 
 def _landed_events(rng):
-    days = [datetime(2024, 2, *at) for at in ((15,), (20, 14), (22,), (25,), (25, 14), (27,), (28,))]
+    days_and_hours = (15, 0), (20, 14), (22, 0), (25, 0), (25, 14), (27, 0), (28, 0)
+    days = [datetime(2024, 2, day, hour) for day, hour in days_and_hours]
     rows = []
     for number in range(400):
         time = rng.choice(days) + rng.choice([-1, 0, 0, 1800e6, 3600e6 + 1]) * TICK

@@ -93,7 +93,33 @@ def test_messages_decode_with_the_schema_in_their_header(run, tables):
         found = tables.header_id(message), schema and schema.schema_version, payload is not None
         return *coordinates(message)[1:], *found, *fields(payload, EVENT_FIELDS)
 
-    assert_rows(run(decoding.decode_by_schema_id), map(row, distinct(tables.of_topic("app-events"))))
+    messages = distinct(tables.of_topic("app-events"))
+    assert_rows(run(decoding.decode_by_schema_id), map(row, messages))
+
+
+def test_misreads_compare_the_latest_schema_with_the_writers(run, tables):
+    def names_another_schema(message):
+        latest = tables.latest_schema(message.topic)
+        return latest is None or tables.header_id(message) != latest.schema_id
+
+    def verdict(message):
+        assumed, written = tables.latest(message), tables.written(message)
+        if written is None:
+            outcome = "undecodable" if assumed is None else "unverified"
+        elif assumed is None:
+            outcome = "lost"
+        else:
+            agree = all(assumed.get(name) == written.get(name) for name in {*assumed, *written})
+            outcome = "intact" if agree else "misread"
+        schema = tables.writer_schema(message)
+        return message.topic, schema and schema.schema_version, outcome
+
+    values = [message for message in distinct(tables.consumed()) if message.msg_value is not None]
+    expected = [
+        (*key, len(messages), max(message.msg_timestamp for message in messages))
+        for key, messages in grouped(filter(names_another_schema, values), verdict).items()
+    ]
+    assert_rows(run(decoding.latest_schema_misreads), expected)
 
 
 def test_quality_metrics_split_each_hour_into_five_outcomes(run, tables):
@@ -237,7 +263,8 @@ def test_only_new_events_are_merged(run, tables):
 
 def test_a_time_range_equals_filtering_the_whole_table(run, tables):
     def row(message):
-        own, time = fields(tables.latest(message), "payment_id amount status"), message.msg_timestamp
+        own = fields(tables.latest(message), "payment_id amount status")
+        time = message.msg_timestamp
         return *coordinates(message)[1:], *own, time, *labels(time)
 
     start, end = datetime(2024, 2, 29, 19, 45), datetime(2024, 3, 1, 2, 10)

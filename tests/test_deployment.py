@@ -5,14 +5,24 @@ Hosts, users and passwords are made up for the tests, and nothing here opens a c
 
 import io
 import json
+import sys
+from datetime import timedelta
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.error import HTTPError
 
 import pytest
 
-from tests.support.odd_tables import OLD_EVENT, event_message, schema_versions, write_table
+from tests.support.odd_tables import (
+    LEAP_DAY,
+    OLD_EVENT,
+    event_message,
+    schema_versions,
+    write_table,
+)
 from weirhouse import cli
 from weirhouse.columns import ENVELOPE_COLUMNS
+from weirhouse.credentials import resolve_secret
 from weirhouse.deployment import build_job, load_config
 from weirhouse.sinks.table import DeltaTable
 from weirhouse.sources import registry
@@ -51,6 +61,28 @@ def test_the_broker_is_read_over_tls_capped_and_without_skipping_losses(example_
     assert options["failOnDataLoss"] == "true"
 
 
+def test_secrets_come_from_variables_files_or_the_parameter_store(monkeypatch, tmp_path):
+    def client(service, region_name):
+        def get_parameter(**request):
+            assert request["WithDecryption"]
+            return {"Parameter": {"Value": f"{service} {region_name} {request['Name']}"}}
+
+        return SimpleNamespace(get_parameter=get_parameter)
+
+    monkeypatch.setitem(sys.modules, "boto3", SimpleNamespace(client=client))
+    monkeypatch.setenv("MADE_UP", "from a variable")
+    (tmp_path / "secret").write_text("from a file\n")
+
+    assert resolve_secret("plain") == "plain"
+    assert resolve_secret({"env": "MADE_UP"}) == "from a variable"
+    assert resolve_secret({"file": str(tmp_path / "secret")}) == "from a file"
+    assert resolve_secret({"ssm": "/user", "region": "north"}) == "ssm north /user"
+    with pytest.raises(LookupError, match="NEVER_SET"):
+        resolve_secret({"env": "NEVER_SET"})
+    with pytest.raises(ValueError, match="vault"):
+        resolve_secret({"vault": "/user"})
+
+
 def test_connector_columns_are_renamed_to_the_envelope(spark):
     records = spark.range(1).selectExpr(*(f"'{c}' AS `{c}`" for c in reversed(CONNECTOR_COLUMNS)))
     assert to_envelope(records).first().asDict() == dict(zip(ENVELOPE_COLUMNS, CONNECTOR_COLUMNS))
@@ -109,13 +141,27 @@ def test_an_environment_is_ingested_and_maintained_from_the_command_line(command
         command("ingest", *local, "--catch-up")
 
     assert "|app-events|4|2|2|4|" in command("status", *local).replace(" ", "")
+    assert "every archived message" in command("verify", *local, "--archive", archive)
+    assert "0 partitions compacted" in command("compact", *local, "--day", "2024-03-01")
     assert command("compact", *local) == "app-events: 1 partitions compacted\n"
     assert command("repair", *local, "--archive", archive) == "app-events: 1 partitions repaired\n"
     assert command("backfill", *local, "--archive", archive) == "app-events: 2 rows\n"
+    assert command("redrive", *local) == "app-events: 0 rows\n"
+
+    next_day = event_message(3, LEAP_DAY + timedelta(days=1))
+    write_table(archive / "c.parquet", "kafka_messages", [next_day])
+    with pytest.raises(SystemExit, match="app-events/0: 1 missing, 0 surplus"):
+        command("verify", *local, "--archive", archive)
+    command("ingest", *local, "--catch-up")
+
+    left_over = f"still to be removed: {tmp_path}/lake/local/data/app-events"
+    assert f"{left_over}/dt=2024-02-29\n" in command("expire", *local, "--keep-days", 1)
+    assert f"{left_over}/dt=2024-03-01/hour=00" in command("rollback", *local, "--batch", 2)
 
 
 def test_the_environment_is_required_and_must_be_known(command, capsys):
-    for rest, complaint in (([], "--environment"), (["--environment", "qa"], "no environment 'qa'")):
+    mistakes = ([], "--environment"), (["--environment", "qa"], "no environment 'qa'")
+    for rest, complaint in mistakes:
         with pytest.raises(SystemExit):
             command("ingest", "--config", EXAMPLE, *rest)
         assert complaint in capsys.readouterr().err

@@ -12,7 +12,9 @@ from pyspark.errors import StreamingQueryException
 from tests.support.files import Inbox, data_files
 from tests.support.model import assert_rows, rows_of
 from tests.support.odd_tables import BY_ID, LEAP_DAY, NEW_EVENT, OLD_EVENT, event_message, record
-from weirhouse.columns import ENVELOPE
+from tests.support.plain_avro import varint
+from weirhouse.columns import COORDINATE_COLUMNS, ENVELOPE
+from weirhouse.operators.completeness import compare_with_source, latest_schema_outcomes
 from weirhouse.operators.landing import Loader
 from weirhouse.operators.positions import DataLoss, Position, check_positions, resume_consumer
 from weirhouse.operators.transform import FieldClash, transform_topic
@@ -38,7 +40,15 @@ def broken_message(offset):
 
 
 def catalog_of(*schemas):
-    return SchemaCatalog(SchemaVersion(TOPIC, n, n, json.dumps(s)) for n, s in enumerate(schemas, 1))
+    """Versions 1, 2 and so on of the topic, each with its number as its id."""
+    texts = enumerate(map(json.dumps, schemas), start=1)
+    return SchemaCatalog(SchemaVersion(TOPIC, number, number, text) for number, text in texts)
+
+
+def messages_of(spark, *ids_and_bodies):
+    values = [b"\0" + schema_id.to_bytes(4) + body for schema_id, body in ids_and_bodies]
+    rows = [(None, value, TOPIC, 0, offset, LATER, 0) for offset, value in enumerate(values)]
+    return local_frame(spark, rows, ENVELOPE)
 
 
 @pytest.fixture
@@ -162,7 +172,7 @@ def test_a_capped_batch_takes_several_segments_in_offset_order(spark, job, works
     expected = [(n * 30_000, n // 6) for n in range(14)]
     assert_rows(job.read("msg_offset bigint, _batch_no bigint"), expected)
     with pytest.raises(ValueError, match="more messages than a batch"):
-        source.options(IngestSettings(max_batch_messages=1))
+        source.options(spark, IngestSettings(max_batch_messages=1))
 
 
 def test_a_period_without_rows_starts_no_batch(spark, job, workspace):
@@ -184,7 +194,7 @@ def test_the_transform_serves_streams_and_batches_alike(spark, inbox, catalog, t
 
 
 def test_a_field_named_like_a_table_column_needs_a_prefix(spark):
-    messages = local_frame(spark, [(None, bytes(5) + b"\x0e", TOPIC, 0, 1, LATER, 0)], ENVELOPE)
+    messages = messages_of(spark, (1, varint(7)))
     catalog = catalog_of(record(Hour="int"))
     with pytest.raises(FieldClash, match="Hour"):
         transform_topic(messages, catalog, TOPIC)
@@ -212,3 +222,49 @@ def test_positions_are_saved_only_after_a_successful_write(spark, job, catalog):
     resume(6, IngestSettings())
     assert_rows(job.read("msg_offset bigint"), [(6,), (9,)])
     assert_rows(saved.read().select("epoch_id", "next_offset"), [(4, 10)])
+
+
+def test_a_consumer_that_failed_before_saving_lands_nothing_twice(spark, job, catalog):
+    log = local_frame(spark, [event_message(n) for n in (5, 6, 7)], ENVELOPE)
+    for highest in (6, 7):
+        position = Position("me", TOPIC, 0, 3, 5, 5, highest, False)
+        resume_consumer([position], log, job.loader(), Table(job.lake.home / f"lost-{highest}"))
+    assert_rows(job.read("msg_offset bigint"), [(5,), (6,), (7,)])
+
+
+def test_a_retyped_field_of_an_old_version_gets_its_own_column(spark):
+    catalog = catalog_of(record(size="string", id="int"), record(size="int", id="long"))
+    messages = messages_of(spark, (1, b"\x06big\x02"), (2, varint(9) + varint(2**40)))
+    rows = transform_topic(messages, catalog, TOPIC, IngestSettings(schema_choice="writer"))
+    assert_rows(rows.select("size", "size_v1", "id"), [(None, "big", 1), (9, None, 2**40)])
+
+
+def test_messages_that_the_latest_schema_misreads_are_told_from_the_others(spark):
+    catalog = catalog_of(record(a="int"), record(a="int", b="int"), record(b="int", a="int"))
+    equal, unequal = varint(4) + varint(4), varint(4) + varint(5)
+    sent = (1, varint(4)), (2, equal), (2, unequal), (3, unequal), (9, equal), (9, b"")
+    outcomes = latest_schema_outcomes(messages_of(spark, *sent), catalog, TOPIC)
+    assert_rows(
+        outcomes.select("schema_version", "outcome"),
+        [(1, "lost"), (2, "intact"), (2, "misread"), (None, "unverified"), (None, "undecodable")],
+    )
+
+
+def test_quarantined_messages_land_once_after_their_schema_is_registered(job, inbox):
+    job = with_settings(job, decode_mode="quarantine", schema_choice="writer")
+    early = event_message(2)
+    inbox.add([event_message(1, schema_id=OLD_EVENT), early, early, broken_message(3)])
+    replace(job, registry=lambda topics: catalog_of(BY_ID[OLD_EVENT])).catch_up()
+    assert_rows(job.read("event_id bigint"), [(1,)])
+
+    assert [job.loader().redrive(topic) for topic in (TOPIC, TOPIC, "silent")] == [2, 0, 0]
+    assert_rows(job.read("event_id bigint"), [(1,), (2,), (2,)])
+    assert_rows(job.reconcile().select("table_rows", "audited_records"), [(3, 3), (0, 0)])
+
+
+def test_tables_are_compared_with_their_source_message_by_message(spark):
+    def at(*offsets):
+        return local_frame(spark, [(TOPIC, 0, offset) for offset in offsets], COORDINATE_COLUMNS)
+
+    report = compare_with_source(at(1, 2, 2, 3, 4, 5), at(0, 0, 1, 1, 1, 2, 2, 4))
+    assert_rows(report, [(TOPIC, 0, 5, 2, 2, 1, 3)])

@@ -57,8 +57,9 @@ def test_environments_land_their_own_topics_under_one_root(run, tables, tmp_path
 
 @slow
 def test_an_unknown_environment_is_refused_before_any_write(run, tmp_path):
+    environments = ["staging", "nowhere"]
     with pytest.raises(LookupError, match="nowhere"):
-        run(ingestion.ingest_by_environment, root=str(tmp_path), environments=["staging", "nowhere"])
+        run(ingestion.ingest_by_environment, root=str(tmp_path), environments=environments)
     assert not list(tmp_path.iterdir())
 
 
@@ -104,9 +105,9 @@ def test_a_backlog_is_worked_off_in_order_under_the_cap(run, tables):
     assert [row[:4] for row in rows] == [
         (*coordinates(m), *fields(tables.latest(m), "device_id")) for m in messages
     ]
-    cap, sizes = math.ceil(len(messages) / 4), Counter(row[4] for row in rows)
+    cap, sizes = math.ceil(len(messages) / 4) or 1, Counter(row[4] for row in rows)
     assert sorted(sizes) == list(range(len(sizes)))
-    assert max(sizes.values()) <= cap
+    assert max(sizes.values(), default=0) <= cap
     assert len(sizes) <= math.ceil(len(messages) / cap) + 1
     for partition in grouped(rows, lambda row: row[:2]).values():
         assert [row[4] for row in partition] == sorted(row[4] for row in partition)
@@ -152,6 +153,19 @@ def test_undecodable_messages_are_quarantined_with_a_reason(spark, run, tables,
     assert_rows(landed, [(*coordinates(m), payload["device_id"]) for m, payload in good])
 
 
+@slow
+def test_a_redrive_lands_what_only_writer_schemas_can_read(run, tables):
+    def way(message):
+        if tables.latest(message) is not None:
+            return message.topic, tables.latest_schema(message.topic).schema_version, False
+        if tables.written(message) is not None:
+            return message.topic, tables.writer_schema(message).schema_version, True
+        return None
+
+    counts = Counter(filter(None, map(way, tables.consumed())))
+    assert_rows(run(ingestion.redrive_dead_letters), [(*key, n) for key, n in counts.items()])
+
+
 @slow
 def test_a_rollback_removes_one_batch_from_every_table(run, tables):
     by_topic = grouped(tables.consumed(), lambda message: message.topic)
@@ -159,7 +173,8 @@ def test_a_rollback_removes_one_batch_from_every_table(run, tables):
     def row(topic):
         before = by_topic[topic]
         after = [message for message in before if batch_no(message) != 1]
-        return topic, len(before), len(before) - len(after), len(after), count_decoded(tables, after)
+        removed = len(before) - len(after)
+        return topic, len(before), removed, len(after), count_decoded(tables, after)
 
     assert_rows(run(ingestion.rollback_bad_batch), map(row, tables.assigned()))
 

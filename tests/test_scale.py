@@ -19,6 +19,7 @@ from weirhouse.plans import decoding, events, message_log, operations
 from weirhouse.plans.inputs import Inputs
 from weirhouse.runtime import local_frame
 from weirhouse.settings import DEFAULTS
+from weirhouse.sinks.table import Table
 
 
 def plan_of(frame):
@@ -51,8 +52,9 @@ def test_filters_on_the_payload_do_not_decode_again(inputs):
     assert nodes(records.where("event_type = 'tap'"), "ArrowEvalPython") == 1
 
 
-def test_all_topics_are_judged_in_one_scan(spark, inputs):
-    metrics = decoding.topic_quality_metrics(spark, inputs.data_dir)
+@pytest.mark.parametrize("job", [decoding.topic_quality_metrics, decoding.preview_table_partitions])
+def test_all_topics_are_judged_in_one_scan(spark, inputs, job):
+    metrics = job(spark, inputs.data_dir)
     assert (nodes(metrics, "Scan parquet"), nodes(metrics, "ArrowEvalPython")) == (1, 1)
 
 
@@ -63,6 +65,8 @@ def test_all_topics_are_judged_in_one_scan(spark, inputs):
         message_log.timestamp_disorder,
         message_log.peak_intake_rate,
         message_log.partition_skew,
+        message_log.keys_across_partitions,
+        message_log.rewind_offsets,
         events.device_clock_skew,
         operations.audit_volume_anomalies,
     ],
@@ -112,11 +116,22 @@ def test_a_key_with_half_the_rows_is_spread_over_all_tasks(spark, session_settin
     assert largest < 1.5 * 80_000 / 8
 
 
+def test_a_day_that_takes_a_whole_write_is_shared_by_several_tasks(
+    spark, workspace, session_setting
+):
+    session_setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    table = Table(workspace.root, ("dt",), spread_by=("id",))
+    table.append(spark.range(8000).withColumn("dt", F.lit("2024-02-29")))
+    assert table.read().columns == ["id", "dt"]
+    assert table.read_with_files().groupBy("_file").count().agg(F.max("count")).first()[0] < 4000
+
+
 def test_a_long_path_and_a_big_star_take_few_passes(spark, workspace):
     path = spark.range(2000).selectExpr("id AS a", "id + 1 AS b")
     star = spark.range(5001, 8000).selectExpr("5000L", "id")
     labelled = rows_of(connected_components(path.union(star), workspace))
-    members = [sorted(row[0] for row in rows) for rows in grouped(labelled, lambda r: r[1]).values()]
+    components = grouped(labelled, lambda row: row[1]).values()
+    members = [sorted(vertex for vertex, _ in rows) for rows in components]
     assert sorted(members) == [list(range(2001)), list(range(5000, 8000))]
     assert written_steps(workspace) <= 3 * 16
 

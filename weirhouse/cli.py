@@ -5,6 +5,7 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
+from datetime import date
 from importlib import import_module
 
 from pyspark.sql import DataFrame
@@ -12,9 +13,10 @@ from pyspark.sql import DataFrame
 from weirhouse import plans
 from weirhouse.columns import ENVELOPE
 from weirhouse.deployment import build_job, load_config
-from weirhouse.operators.landing import Loader
-from weirhouse.operators.maintenance import compact_files, repair_payloads
+from weirhouse.operators import maintenance
+from weirhouse.runtime import collect_bounded
 from weirhouse.session import build_session
+from weirhouse.sinks.table import Table
 from weirhouse.sources.assignment import UnknownEnvironment
 from weirhouse.streaming.ingest import IngestJob
 
@@ -43,28 +45,61 @@ def ingest(arguments: argparse.Namespace) -> None:
 def backfill(arguments: argparse.Namespace) -> None:
     """Rebuild the table partitions that an archive of messages covers."""
     job = _job(arguments)
-    loader = Loader(job.lake, job.registry(job.assignment.topics), job.settings)
-    for topic, rows in loader.backfill(_archive(job, arguments), job.assignment).items():
+    for topic, rows in job.loader().backfill(_archive(job, arguments), job.assignment).items():
         print(f"{topic}: {rows} rows")
 
 
+def redrive(arguments: argparse.Namespace) -> None:
+    """Land the quarantined messages that decode with their writer schema by now."""
+    job = _job(arguments)
+    loader = job.loader()
+    for topic in job.assignment.topics:
+        print(f"{topic}: {loader.redrive(topic)} rows")
+
+
 def repair(arguments: argparse.Namespace) -> None:
     """Fill in null payloads from an archive, decoding with writer schemas."""
     job = _job(arguments)
     archive, catalog = _archive(job, arguments), job.registry(job.assignment.topics)
-    for topic in filter(lambda topic: job.lake.table(topic).exists(), job.assignment.topics):
-        changed = repair_payloads(job.lake.table(topic), archive, catalog, topic, job.settings)
+    for topic, table in _stored_tables(job).items():
+        changed = maintenance.repair_payloads(table, archive, catalog, topic, job.settings)
         print(f"{topic}: {len(changed)} partitions repaired")
 
 
+def rollback(arguments: argparse.Namespace) -> None:
+    """Take one batch back out of an environment's topic tables."""
+    for topic, table in _stored_tables(_job(arguments)).items():
+        changed = maintenance.roll_back_batch(table, arguments.batch)
+        print(f"{topic}: {len(changed)} partitions held the batch")
+
+
 def compact(arguments: argparse.Namespace) -> None:
     """Merge the small files of an environment's topic tables."""
-    job = _job(arguments)
-    for topic in filter(lambda topic: job.lake.table(topic).exists(), job.assignment.topics):
-        changed = compact_files(job.lake.table(topic), arguments.max_rows)
+    for topic, table in _stored_tables(_job(arguments)).items():
+        days = [(str(day),) for day in arguments.day] if arguments.day else None
+        changed = maintenance.compact_files(table, arguments.max_rows, days)
         print(f"{topic}: {len(changed)} partitions compacted")
 
 
+def expire(arguments: argparse.Namespace) -> None:
+    """Enforce a retention period on an environment's topic tables."""
+    for topic, table in _stored_tables(_job(arguments)).items():
+        print(f"{topic}: {len(maintenance.expire_days(table, arguments.keep_days))} days expired")
+
+
+def verify(arguments: argparse.Namespace) -> None:
+    """Check the topic tables against an archive; fail if messages are missing or surplus."""
+    job = _job(arguments)
+    differing = job.verify(_archive(job, arguments)).where("n_missing > 0 OR n_surplus > 0")
+    findings = [
+        f"{row.topic}/{row.partition_no}: {row.n_missing} missing, {row.n_surplus} surplus"
+        for row in sorted(collect_bounded(differing, "broker partitions"))
+    ]
+    if findings:
+        raise SystemExit("\n".join(findings))
+    print("every archived message has landed")
+
+
 def status(arguments: argparse.Namespace) -> None:
     """Compare each topic table's rows with its audit trail."""
     job = _job(arguments)
@@ -100,28 +135,57 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="weirhouse")
-    subparsers = parser.add_subparsers(required=True)
-    of = {}
-    for command in (ingest, backfill, repair, compact, status, run, jobs):
-        of[command] = subparsers.add_parser(command.__name__, help=command.__doc__)
-        of[command].set_defaults(command=command)
-    for command in (ingest, backfill, repair, compact, status):
-        of[command].add_argument("--config", required=True, help="the deployment's TOML file")
-        of[command].add_argument("--environment", required=True)
-    for command in (backfill, repair):
-        of[command].add_argument("--archive", required=True, help="Parquet files of messages")
-    of[ingest].add_argument("--catch-up", action="store_true", help="stop once nothing is left")
-    of[compact].add_argument("--max-rows", type=int, default=1_000_000, help="rows per file")
-    of[run].add_argument("job", choices=ready_jobs(), metavar="job")
-    of[run].add_argument("--data", required=True, help="the folder of tables")
-    of[run].add_argument("--output", help="a new folder for the result, instead of showing it")
+    commands = parser.add_subparsers(required=True)
+
+    def add(command: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        own = commands.add_parser(command.__name__, help=command.__doc__, parents=shared)
+        own.set_defaults(command=command)
+        return own
+
+    deployed = argparse.ArgumentParser(add_help=False)
+    deployed.add_argument("--config", required=True, help="the deployment's TOML file")
+    deployed.add_argument("--environment", required=True)
+    archived = argparse.ArgumentParser(add_help=False)
+    archived.add_argument("--archive", required=True, help="Parquet files of messages")
+
+    add(ingest, deployed).add_argument(
+        "--catch-up", action="store_true", help="stop once nothing is left"
+    )
+    add(status, deployed)
+    add(verify, deployed, archived)
+    add(backfill, deployed, archived)
+    add(repair, deployed, archived)
+    add(redrive, deployed)
+    add(rollback, deployed).add_argument("--batch", type=int, required=True)
+    add(expire, deployed).add_argument("--keep-days", type=int, required=True)
+
+    compacting = add(compact, deployed)
+    compacting.add_argument("--max-rows", type=int, default=1_000_000, help="rows per file")
+    compacting.add_argument(
+        "--day", type=date.fromisoformat, action="append", help="only this day; can be repeated"
+    )
+
+    add(jobs)
+    running = add(run)
+    running.add_argument("job", choices=ready_jobs(), metavar="job")
+    running.add_argument("--data", required=True, help="the folder of tables")
+    running.add_argument("--output", help="a new folder for the result, instead of showing it")
     return parser
 
 
 def _job(arguments: argparse.Namespace) -> IngestJob:
     config = load_config(arguments.config, arguments.environment)
     spark = build_session(f"weirhouse-{arguments.environment}", config.get("spark"))
-    return build_job(spark, config, arguments.environment)
+    return build_job(spark, config, arguments.environment, remover=_leave_to_operator)
+
+
+def _leave_to_operator(folder: str) -> None:
+    print(f"still to be removed: {folder}")
+
+
+def _stored_tables(job: IngestJob) -> dict[str, Table]:
+    tables = {topic: job.lake.table(topic) for topic in job.assignment.topics}
+    return {topic: table for topic, table in tables.items() if table.exists()}
 
 
 def _archive(job: IngestJob, arguments: argparse.Namespace) -> DataFrame:

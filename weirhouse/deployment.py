@@ -1,12 +1,12 @@
 """The ingest job of an environment, built from a TOML file such as ``conf/example.toml``."""
 
-import os
 import tomllib
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Mapping
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from weirhouse.credentials import Secret, resolve_secret
 from weirhouse.settings import IngestSettings
 from weirhouse.sinks.lake import Lake
 from weirhouse.sinks.location import Location
@@ -29,17 +29,22 @@ def load_config(path: str | Path, environment: str) -> dict[str, dict]:
     return {name: {**shared.get(name, {}), **own.get(name, {})} for name in {*shared, *own}}
 
 
-def build_job(spark: SparkSession, config: Mapping[str, dict], environment: str) -> IngestJob:
-    """Put the job together. Nothing is read or written yet."""
+def build_job(
+    spark: SparkSession,
+    config: Mapping[str, dict],
+    environment: str,
+    remover: Callable[[str], None] | None = None,
+) -> IngestJob:
+    """Put the job together and fetch its secrets. No data is read or written yet."""
     for section in ("lake", "registry", "topics"):
         if not config.get(section):
             raise ValueError(f"environment {environment!r} needs a [{section}] section")
     lake = dict(config["lake"])
     return IngestJob(
         source=_source(config),
-        registry=_registry(spark, **config["registry"]),
+        registry=_registry(spark, config["registry"]),
         assignment=Assignment.of(config["topics"]),
-        lake=Lake(Location(spark, lake.pop("root")), environment, **lake),
+        lake=Lake(Location(spark, lake.pop("root"), remover), environment, **lake),
         settings=IngestSettings(**config.get("ingest", {})),
     )
 
@@ -48,17 +53,21 @@ def _source(config: Mapping[str, dict]) -> MessageSource:
     if "archive" in config:
         return ArchiveSource(**config["archive"])
     if "kafka" in config:
-        return KafkaSource(**config["kafka"])
+        extra_options = _with_secrets(config["kafka"].get("extra_options", {}))
+        return KafkaSource(**{**config["kafka"], "extra_options": extra_options})
     raise ValueError("the environment needs a [kafka] or an [archive] section")
 
 
-def _registry(
-    spark: SparkSession, table: str | None = None, password_variable: str | None = None, **service
-) -> Registry:
-    if table is not None:
-        columns = SCHEMAS["schema_versions"]
-        return lambda topics: SchemaCatalog.from_table(
-            spark.read.schema(columns).parquet(table), topics
-        )
-    password = os.environ[password_variable] if password_variable else ""
-    return HttpRegistry(password=password, **service)
+def _registry(spark: SparkSession, section: Mapping[str, Secret]) -> Registry:
+    if "table" not in section:
+        return HttpRegistry(**_with_secrets(section))
+
+    def from_table(topics: Collection[str]) -> SchemaCatalog:
+        versions = spark.read.schema(SCHEMAS["schema_versions"]).parquet(section["table"])
+        return SchemaCatalog.from_table(versions, topics)
+
+    return from_table
+
+
+def _with_secrets(section: Mapping[str, Secret]) -> dict[str, str]:
+    return {name: resolve_secret(value) for name, value in section.items()}

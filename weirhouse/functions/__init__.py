@@ -1 +1 @@
-"""Column functions: message framing, Avro, times and text."""
+"""Column functions: message framing, Avro, times, text and numbers."""

@@ -43,6 +43,15 @@ def merge_types(old: T.DataType, new: T.DataType, path: str = "row") -> T.DataTy
     raise IncompatibleTypes(f"{path} cannot go from {old.simpleString()} to {new.simpleString()}")
 
 
+def can_merge(columns: T.StructType, field: T.StructField) -> bool:
+    """Whether ``columns`` can take in ``field``, as a new column or by widening one."""
+    try:
+        merge_types(columns, T.StructType([field]))
+    except IncompatibleTypes:
+        return False
+    return True
+
+
 def as_struct(columns: T.StructType | str) -> T.StructType:
     """Accept a schema as an object or as DDL text."""
     return T.StructType.fromDDL(columns) if isinstance(columns, str) else columns

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirhouse.functions import times
+from weirhouse.functions.numbers import median_of
 from weirhouse.operators.ordered import Blocks, lowest
 from weirhouse.settings import DEFAULTS, IngestSettings
 
@@ -31,6 +32,7 @@ def daily_summary(audit: DataFrame, settings: IngestSettings = DEFAULTS) -> Data
     records, micros = F.col("num_records"), batch_micros()
     total_records = F.coalesce(F.sum(records), F.lit(0))
     counted_seconds = F.sum(F.when(records.isNotNull(), micros)) / 1e6
+    speed = F.when(counted_seconds > 0, total_records / counted_seconds)
     day = times.date_label("process_start_time").alias("dt")
     return (
         distinct_batches(audit)
@@ -42,7 +44,7 @@ def daily_summary(audit: DataFrame, settings: IngestSettings = DEFAULTS) -> Data
             F.count_if(micros > settings.trigger_seconds * 10**6).alias("n_overruns"),
             total_records.alias("total_records"),
             (F.max(micros) / 1e6).alias("max_seconds"),
-            F.when(counted_seconds > 0, total_records / counted_seconds).alias("records_per_second"),
+            speed.alias("records_per_second"),
         )
     )
 
@@ -71,13 +73,11 @@ def volume_anomalies(audit: DataFrame, history: int = 6, factor: int = 3) -> Dat
     day = times.slot_number("process_start_time", times.DAY)
     timeline = Blocks(["data_tag"], day, BATCH_COLUMNS[1:])
     batches = timeline.preceding(counted_batches(audit), "num_records", history, "recent")
-    recent = F.sort_array("recent").cast("array<double>")
-    median = (F.get(recent, (history - 1) // 2) + F.get(recent, history // 2)) / 2
     records, baseline = F.col("num_records"), F.col("baseline")
     anomaly = F.when(records > factor * baseline, "spike").when(factor * records < baseline, "drop")
     return (
         batches.where(F.size("recent") == history)
-        .select(*BATCH_COLUMNS, median.alias("baseline"))
+        .select(*BATCH_COLUMNS, median_of("recent").alias("baseline"))
         .withColumn("anomaly", anomaly)
         .where("baseline != 0 AND anomaly IS NOT NULL")
     )

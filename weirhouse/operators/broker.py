@@ -96,6 +96,42 @@ def load_by_partition(messages: DataFrame, topic_assignments: DataFrame) -> Data
     )
 
 
+def scattered_keys(messages: DataFrame) -> DataFrame:
+    """Keys with distinct messages in several partitions of a topic, and how many strayed.
+
+    A broker orders and compacts a key within one partition only. The main partition is the one
+    with most of the key's messages, or the lowest of those.
+    """
+    keyed = distinct_messages(messages.where(F.col("msg_key").isNotNull()), "msg_key")
+    by_partition = keyed.groupBy(*BROKER_PARTITION, "msg_key").count()
+    main = F.max_by("partition_no", F.struct("count", -F.col("partition_no")))
+    keys = by_partition.groupBy("topic", lower_hex("msg_key").alias("key_hex")).agg(
+        F.count("*").alias("n_partitions"),
+        main.alias("main_partition"),
+        F.sum("count").alias("n_messages"),
+        (F.sum("count") - F.max("count")).alias("n_strays"),
+    )
+    return keys.where("n_partitions > 1")
+
+
+def rewind_points(messages: DataFrame, slot_seconds: int = times.HALF_HOUR) -> DataFrame:
+    """The offset from which a partition must be read again to get all stamped from a slot on.
+
+    Stamps need not rise with offsets, so this is the lowest offset of that slot or any later one.
+    The windows run over one row per slot, not over messages.
+    """
+    slot = times.slot_start("msg_timestamp", slot_seconds).alias("slot_start")
+    slots = messages.groupBy(*BROKER_PARTITION, slot).agg(
+        F.min("msg_offset").alias("lowest"), F.max("msg_offset").alias("highest")
+    )
+    partition = Window.partitionBy(*BROKER_PARTITION)
+    start = F.min("lowest").over(partition.orderBy(F.desc("slot_start")))
+    to_read = F.max("highest").over(partition) - start + 1
+    return slots.select(
+        *BROKER_PARTITION, "slot_start", start.alias("start_offset"), to_read.alias("n_offsets")
+    )
+
+
 def intake_peaks(messages: DataFrame, settings: IngestSettings = DEFAULTS) -> DataFrame:
     """Distinct messages per trigger interval against the batch cap, with the sharpest bursts."""
     interval = settings.trigger_seconds

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirhouse.functions import times
+from weirhouse.functions.numbers import median_of
 from weirhouse.operators.audit_reports import batch_micros, counted_batches
 from weirhouse.operators.joins import skew_join
 from weirhouse.settings import DEFAULTS, IngestSettings
@@ -46,7 +47,7 @@ def fit_volume_profiles(batches: DataFrame) -> DataFrame:
     usual = (
         slots.withColumn("cell", F.explode(F.array(*cells)))
         .groupBy("data_tag", "cell")
-        .agg(F.median(F.col("records") / F.col("batches")).alias("records"))
+        .agg(median_of(F.collect_list(F.col("records") / F.col("batches"))).alias("records"))
         .groupBy("data_tag")
         .agg(F.map_from_entries(F.collect_list(F.struct("cell", "records"))).alias("usual"))
     )

@@ -1,7 +1,7 @@
 """Decoding message values with the schemas of a registry. Batch and streaming input work alike."""
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from weirhouse.columns import CLIENT_TIME_FIELD
 from weirhouse.functions.avro import decode_avro_by, decode_with_connector, record_type
 from weirhouse.functions.avro_schema import AvroType
 from weirhouse.functions.framing import HEADER_BYTES, header_id, strip_header
-from weirhouse.functions.types import as_struct, merge_types
+from weirhouse.functions.types import as_struct, can_merge, merge_types
 from weirhouse.runtime import local_frame
 from weirhouse.settings import SchemaChoice
 from weirhouse.sources.registry import SchemaCatalog, SchemaVersion
@@ -24,10 +24,22 @@ def route_topic(messages: DataFrame, topic: str) -> DataFrame:
     return messages.where(F.col("topic") == topic)
 
 
-def payload_type(schemas: Sequence[SchemaVersion]) -> T.StructType:
-    """The fields of all ``schemas`` together, in the newest one's order."""
-    structs = [record_type(schema.record) for schema in reversed(schemas) if schema.record]
-    return reduce(merge_types, structs, T.StructType()) or _NO_SCHEMA
+def shared_layout(schemas: Sequence[SchemaVersion]) -> tuple[dict[int, AvroType], T.StructType]:
+    """The usable records by version, and a struct that holds them all, in the newest one's order.
+
+    A field whose type does not merge with that of newer versions becomes ``<name>_v<version>``.
+    An old, incompatible version thus neither stops the load nor loses its values.
+    """
+    records, shared = {}, T.StructType()
+    for schema in reversed(schemas):
+        if schema.record:
+            names = tuple(
+                field.name if can_merge(shared, field) else f"{field.name}_v{schema.version}"
+                for field in record_type(schema.record)
+            )
+            records[schema.version] = replace(schema.record, names=names)
+            shared = merge_types(shared, record_type(records[schema.version]))
+    return records, shared or _NO_SCHEMA
 
 
 def decode_topic(
@@ -50,11 +62,11 @@ def decode_topic(
     else:
         version = F.lit(schemas[-1].version if schemas else None).cast("int")
 
-    records = {schema.version: schema.record for schema in schemas if schema.record}
+    records, registered = shared_layout(schemas)
     if use_connector and choice == "latest" and records and fields is None:
         payload = decode_with_connector(strip_header(), schemas[-1].text)
     else:
-        wanted = payload_type(schemas) if fields is None else as_struct(fields)
+        wanted = registered if fields is None else as_struct(fields)
         payload = decode_avro_by(F.col("schema_version"), strip_header(), records, wanted)
     versioned = route_topic(messages, topic).withColumn("schema_version", version)
     return versioned.withColumn("payload", payload)

@@ -120,8 +120,8 @@ def chain_roots(events: DataFrame, workspace: Workspace) -> DataFrame:
             break
         resolved.append(walks.where("state IS NOT NULL"))
         onward = everything.toDF("ancestor", "next_state", "next_ancestor", "next_depth")
-        jumped = skew_join(walks.where("state IS NULL"), onward, ["ancestor"], "inner", ["event_id"])
-        walks = jumped.selectExpr(
+        unresolved = walks.where("state IS NULL")
+        walks = skew_join(unresolved, onward, ["ancestor"], "inner", ["event_id"]).selectExpr(
             "event_id",
             "next_state AS state",
             "next_ancestor AS ancestor",

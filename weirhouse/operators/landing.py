@@ -3,13 +3,19 @@
 import logging
 import math
 from collections.abc import Collection
-from dataclasses import dataclass
-from datetime import datetime
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weirhouse.columns import BATCH_NO, COORDINATE_COLUMNS, COORDINATES, ENVELOPE_COLUMNS
+from weirhouse.columns import (
+    BATCH_NO,
+    COORDINATE_COLUMNS,
+    COORDINATES,
+    DECODED,
+    ENVELOPE,
+    ENVELOPE_COLUMNS,
+)
 from weirhouse.functions.text import byte_length
 from weirhouse.functions.times import HOUR, MINUTE, date_label, slot_number
 from weirhouse.operators.decode import rejection_reason, route_topic
@@ -37,13 +43,16 @@ class UndecodableMessage(ValueError):
 
 @dataclass(frozen=True)
 class Batch:
-    """The stream batch that a load belongs to, if any.
+    """The numbered batch that a load belongs to, if any.
 
-    ``first_attempt`` is set on a replay: an attempt that began then may have left rows behind.
+    If it ``may_be_replay``, the load first looks for rows that an earlier attempt left behind.
     """
 
     number: int | None = None
-    first_attempt: datetime | None = None
+    may_be_replay: bool = False
+
+
+NO_BATCH = Batch()
 
 
 @dataclass(frozen=True)
@@ -89,7 +98,7 @@ class Loader:
     lake: Lake
     catalog: SchemaCatalog
     settings: IngestSettings = DEFAULTS
-    batch: Batch = Batch()
+    batch: Batch = NO_BATCH
 
     def append(self, messages: DataFrame, topic: str, volume: Volume | None = None) -> int:
         """Append one topic's messages to its table, audit the write and return its row count.
@@ -146,6 +155,23 @@ class Loader:
         counts = in_parallel(self.lake.spark, rebuild, topics, self.settings.concurrent_topics)
         return dict(zip(topics, counts))
 
+    def redrive(self, topic: str) -> int:
+        """Land the quarantined messages that decode with their writer schema by now.
+
+        The quarantine stays as it is and messages that the table has are skipped, so this can be
+        repeated whenever a missing schema has been registered.
+        """
+        started = start_time()
+        table = self.lake.table(topic)
+        set_aside = self.lake.quarantine(self.settings.job_name, topic).read(ENVELOPE)
+        by_header = replace(self.settings, schema_choice="writer")
+        retried = transform_topic(set_aside, self.catalog, topic, by_header)
+        with cached(retried.where(DECODED)) as rows:
+            stored = table.read(COORDINATE_COLUMNS, table.partitions_of(rows))
+            written = table.append(self._tagged(_without(rows, stored)))
+        self.lake.audit.record(topic, written, started, self.batch.number)
+        return written
+
     def _append_all(self, decoded: DataFrame, topic: str, volume: Volume | None) -> int:
         table = self.lake.table(topic)
         rows, already_stored = self._still_missing(table, table_rows(decoded, self.settings))
@@ -182,12 +208,15 @@ class Loader:
 
     def _still_missing(self, table: Table, rows: DataFrame) -> tuple[DataFrame, int]:
         """Leave out what an earlier attempt at this batch stored, and count that."""
-        if self.batch.first_attempt is None or not table.exists():
+        if not self.batch.may_be_replay or not table.exists():
             return rows, 0
         nearby = table.read(f"{COORDINATE_COLUMNS}, {BATCH_NO} bigint", table.partitions_of(rows))
         stored = nearby.where(F.col(BATCH_NO) == self.batch.number)
-        missing = skew_join(rows, stored.distinct(), COORDINATES, "left_anti", COORDINATES)
-        return missing, stored.count()
+        return _without(rows, stored), stored.count()
 
     def _tagged(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(BATCH_NO, F.lit(self.batch.number).cast("long"))
+
+
+def _without(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    return skew_join(rows, stored.distinct(), COORDINATES, "left_anti", COORDINATES)

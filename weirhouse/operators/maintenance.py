@@ -1,5 +1,6 @@
 """Upkeep of stored topic tables. Each job rewrites only the partitions that it has to."""
 
+from collections.abc import Collection
 from dataclasses import replace
 from datetime import UTC, date, datetime, timedelta
 
@@ -51,15 +52,18 @@ def file_census(table: Table, *totals: Column) -> DataFrame:
     return partitions.agg(F.count("*").alias("n_rows"), files, *totals)
 
 
-def compact_files(table: Table, max_rows: int = 1_000_000) -> list[Partition]:
+def compact_files(
+    table: Table, max_rows: int = 1_000_000, within: Collection[Partition] | None = None
+) -> list[Partition]:
     """Bring partitions to the fewest files of at most ``max_rows``; return those rewritten.
 
     A row's place in its partition follows from its place in its file and the sizes of the files
-    before. So nothing is sorted, and a large partition is rewritten by many tasks.
+    before. So nothing is sorted, and a large partition is rewritten by many tasks. ``within``
+    confines the job to some partitions or days, such as yesterday.
     """
     require_positive("max_rows", max_rows)
     partition = Window.partitionBy(*table.partition_by)
-    files = table.read_with_files().groupBy(*table.partition_by, "_file").count()
+    files = table.read_with_files(within).groupBy(*table.partition_by, "_file").count()
     fewest = F.ceil(F.sum("count").over(partition) / max_rows)
     uneven = (F.count("*").over(partition) != fewest) | (F.max("count").over(partition) > max_rows)
     rows_before = F.sum("count").over(partition.orderBy("_file")) - F.col("count")

@@ -1,5 +1,6 @@
 """Consumers that keep their own read positions in a table of offsets."""
 
+from dataclasses import replace
 from datetime import UTC, datetime
 from functools import reduce
 from operator import or_
@@ -12,7 +13,7 @@ from weirhouse.columns import BROKER_PARTITION
 from weirhouse.functions.text import byte_length
 from weirhouse.operators.dedupe import distinct_messages, last_per_key
 from weirhouse.operators.joins import skew_join
-from weirhouse.operators.landing import Loader, Volume
+from weirhouse.operators.landing import Batch, Loader, Volume
 from weirhouse.runtime import in_parallel, local_frame
 from weirhouse.sinks.table import Table
 from weirhouse.sources.tables import SCHEMAS
@@ -37,6 +38,11 @@ class Position(NamedTuple):
         """Whether there are messages to read."""
         return self.highest_offset is not None and self.next_offset <= self.highest_offset
 
+    @property
+    def end_offset(self) -> int:
+        """The position once all messages have been read."""
+        return self.highest_offset + 1 if self.is_behind else self.next_offset
+
 
 class DataLoss(RuntimeError):
     """The broker does not hold what a consumer has to read next."""
@@ -72,10 +78,13 @@ def resume_consumer(
 ) -> None:
     """Land the distinct messages that one consumer has not read, then save its new positions.
 
-    If any position is lost, ``DataLoss`` is raised before anything is written.
+    If any position is lost, ``DataLoss`` is raised before anything is written. A run that fails
+    later saves no positions, and the next one adds only the rows that are still missing.
     """
     if lost := [position for position in positions if position.data_loss]:
         raise DataLoss(lost)
+    epoch = max(position.epoch_id for position in positions) + 1
+    loader = replace(loader, batch=Batch(epoch, may_be_replay=True))
 
     def land(topic: str) -> None:
         unread = [
@@ -91,11 +100,10 @@ def resume_consumer(
     spark = messages.sparkSession
     in_parallel(spark, land, {each.topic for each in positions}, loader.settings.concurrent_topics)
 
-    epoch, now = max(each.epoch_id for each in positions) + 1, datetime.now(UTC)
+    now = datetime.now(UTC)
     advanced = [
-        (each.consumer, epoch, each.topic, each.partition_no, next_offset, now)
+        (each.consumer, epoch, each.topic, each.partition_no, each.end_offset, now)
         for each in positions
-        for next_offset in [each.highest_offset + 1 if each.is_behind else each.next_offset]
     ]
     saved_offsets.append(local_frame(spark, advanced, SCHEMAS["consumer_offsets"]).coalesce(1))
 

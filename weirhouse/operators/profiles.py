@@ -15,8 +15,8 @@ from weirhouse.operators.ordered import Blocks, highest, lowest, total_of
 from weirhouse.sinks.location import Location, Workspace
 from weirhouse.sinks.table import Table
 from weirhouse.sources.registry import SchemaCatalog
+from weirhouse.topics import PROFILE_TOPIC
 
-PROFILE_TOPIC = "device-profiles"
 PROFILE_FIELDS = "account_id bigint, country string, tier string, storage_bytes bigint"
 PROFILE_COLUMNS = f"device_id bigint, {PROFILE_FIELDS}, updated_at timestamp, merge_action string"
 
@@ -74,13 +74,11 @@ class ProfileTable:
                 "updated_at": F.col("msg_timestamp"),
                 "merge_action": F.when(is_new, "inserted").otherwise("updated"),
             }
-            merged = (
-                stored.join(last, "device_id", "full")
-                .where(~applies | F.col("payload").isNotNull())
-                .withColumns(
-                    {name: F.when(applies, new).otherwise(F.col(name)) for name, new in changed.items()}
-                )
-            )
+            chosen = {
+                name: F.when(applies, new).otherwise(F.col(name)) for name, new in changed.items()
+            }
+            remains = ~applies | F.col("payload").isNotNull()
+            merged = stored.join(last, "device_id", "full").where(remains).withColumns(chosen)
             self._table.rewrite(touched, self._bucketed(merged.select(stored.columns)))
 
     def _bucketed(self, rows: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Quality checks on messages and on the rows of an event table."""
 
 from collections.abc import Mapping
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -68,10 +69,9 @@ def publish_valid_rows(
     A rule is broken where its condition is true. The two row counts are returned.
     """
     broken = F.array_compact(F.array(*(F.when(test, name) for name, test in rules.items())))
-    checked = rows.withColumn("broken_rules", broken)
-    passes = F.size("broken_rules") == 0
+    fails = reduce(or_, rules.values(), F.lit(False)).eqNullSafe(True)
     return together(
         rows.sparkSession,
-        lambda: published.append(checked.where(passes).drop("broken_rules")),
-        lambda: quarantine.append(checked.where(~passes)),
+        lambda: published.append(rows.where(~fails)),
+        lambda: quarantine.append(rows.where(fails).withColumn("broken_rules", broken)),
     )

@@ -5,11 +5,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from weirhouse.columns import COORDINATE_COLUMNS, COORDINATES, DECODED, TIME_PARTITIONS
+from weirhouse.columns import COORDINATE_COLUMNS, COORDINATES
 from weirhouse.functions.framing import header_id
 from weirhouse.functions.text import lower_hex, sorted_entries
 from weirhouse.functions.types import conform
 from weirhouse.operators.archives import with_encoded_message
+from weirhouse.operators.completeness import latest_schema_outcomes, preview_partitions
 from weirhouse.operators.decode import decode_topic, decoded_records, route_topic
 from weirhouse.operators.dedupe import distinct_messages
 from weirhouse.operators.nested import unnest
@@ -18,10 +19,7 @@ from weirhouse.operators.transform import transform_topic
 from weirhouse.plans.inputs import Inputs, new_table
 from weirhouse.sinks.location import Workspace
 from weirhouse.sinks.table import Table
-from weirhouse.streaming.events import EVENT_TOPIC
-from weirhouse.streaming.payments import PAYMENT_TOPIC
-
-CRASH_TOPIC = "crash-reports"
+from weirhouse.topics import CRASH_TOPIC, EVENT_TOPIC, PAYMENT_TOPIC
 
 _EVENT_FIELDS = (
     "event_id bigint, device_id bigint, account_id bigint, event_type string, screen string, "
@@ -60,18 +58,17 @@ def preview_table_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     assignment = inputs.assignment()
     messages = inputs["kafka_messages"].where(assignment.covers())
+    return preview_partitions(messages, inputs.registry(assignment.topics))
+
+
+def latest_schema_misreads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What ignoring the header costs production: messages lost, or read as other values."""
+    inputs = Inputs(spark, data_dir)
+    assignment = inputs.assignment()
+    messages = inputs["kafka_messages"].where(assignment.covers())
     catalog = inputs.registry(assignment.topics)
-    needed = ("topic", *TIME_PARTITIONS, DECODED, "client_timestamp")
-    tables = [transform_topic(messages, catalog, t).select(*needed) for t in assignment.topics]
-    return (
-        reduce(DataFrame.union, tables)
-        .groupBy("topic", *TIME_PARTITIONS)
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count_if(DECODED).alias("n_decoded"),
-            F.count("client_timestamp").alias("n_client_time"),
-        )
-    )
+    topics = [latest_schema_outcomes(messages, catalog, topic) for topic in assignment.topics]
+    return reduce(DataFrame.union, topics)
 
 
 def decode_all_avro_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +115,7 @@ def unnest_payment_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         *("sku", "quantity", "unit_price"),
         (F.col("quantity") * F.col("unit_price")).alias("line_total"),
     )
-    return new_table(spark, "payment_lines", lines).read()
+    return new_table("payment_lines", lines).read()
 
 
 def republish_as_avro(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,7 +80,7 @@ def approx_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch of each day's devices, and estimate daily and weekly actives from those."""
     sketches = rollups.daily_device_sketches(Inputs(spark, data_dir)["landed_events"])
-    return rollups.active_devices(new_table(spark, "device_sketches", sketches).read())
+    return rollups.active_devices(new_table("device_sketches", sketches).read())
 
 
 def stitch_device_identities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +90,8 @@ def stitch_device_identities(spark: SparkSession, data_dir: str) -> DataFrame:
         inputs[name].select("device_id", "account_id")
         for name in ("landed_events", "device_snapshot")
     )
-    return graphs.device_identities(seen.union(stored), Workspace(spark, "identities"))
+    with Workspace(spark, "contraction") as scratch:
+        return new_table("identities", graphs.device_identities(seen.union(stored), scratch)).read()
 
 
 DEVICE_IDENTITIES_SQL = """
@@ -117,7 +118,8 @@ SELECT * FROM identities JOIN sizes USING (identity_id)
 def event_chain_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event with the one that began its chain, and which chains lost messages broke."""
     events = Inputs(spark, data_dir)["landed_events"]
-    return graphs.chain_roots(events, Workspace(spark, "event_chains"))
+    with Workspace(spark, "walks") as scratch:
+        return new_table("event_chains", graphs.chain_roots(events, scratch)).read()
 
 
 EVENT_CHAIN_ROOTS_SQL = """

@@ -11,7 +11,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from weirhouse.columns import COORDINATE_COLUMNS, BATCH_NO, BROKER_PARTITION, DECODED, SCHEMA_VERSION, TIME_PARTITIONS
+from weirhouse.columns import (
+    BATCH_NO,
+    BROKER_PARTITION,
+    COORDINATE_COLUMNS,
+    DECODED,
+    SCHEMA_VERSION,
+    TIME_PARTITIONS,
+)
 from weirhouse.functions.text import lower_hex
 from weirhouse.operators.dedupe import distinct_messages
 from weirhouse.operators.landing import Loader, UndecodableMessage
@@ -23,15 +30,8 @@ from weirhouse.operators.positions import (
     check_positions,
     resume_consumer,
 )
-from weirhouse.plans.inputs import (
-    BATCH_CUTS,
-    PRODUCTION,
-    STAGING,
-    Inputs,
-    output_folder,
-    utc,
-)
-from weirhouse.plans.sql_terms import MESSAGE_ROWS, PRODUCTION_PARTITIONS
+from weirhouse.plans.inputs import BATCH_CUTS, PRODUCTION, STAGING, Inputs, output_folder, utc
+from weirhouse.plans.sql_terms import DISTINCT_MESSAGES, MESSAGE_ROWS, PRODUCTION_PARTITIONS
 from weirhouse.runtime import collect_bounded, in_parallel, local_frame
 from weirhouse.settings import DEFAULTS, IngestSettings
 from weirhouse.sinks.lake import Lake, read_together
@@ -41,8 +41,8 @@ from weirhouse.sources.assignment import Assignment
 from weirhouse.sources.kafka import KafkaSource
 from weirhouse.sources.registry import Registry, SchemaCatalog
 from weirhouse.sources.replay import write_segments
-from weirhouse.streaming.events import EVENT_TOPIC
 from weirhouse.streaming.ingest import IngestJob, MessageSource
+from weirhouse.topics import EVENT_TOPIC
 
 FROM_THE_START = IngestSettings(starting_position="earliest")
 # A replay has no reason to wait for the clock between its batches.
@@ -101,9 +101,8 @@ def ingest_by_environment(
         job.catch_up()
         tables = (job.lake.home / "data/").uri.removeprefix(f"{shared_root}/")
         rows = job.read(f"topic string, {_TIME_COLUMNS}, client_timestamp timestamp")
-        return rows.withColumns(
-            {"env_name": F.lit(job.lake.environment), "table_path": F.concat(F.lit(tables), "topic")}
-        )
+        path = F.concat(F.lit(tables), "topic")
+        return rows.withColumns({"env_name": F.lit(job.lake.environment), "table_path": path})
 
     return (
         reduce(DataFrame.union, in_parallel(spark, ingest, jobs))
@@ -204,7 +203,9 @@ def ingest_resume_after_stop(
     )
     before = F.lag("table_rows", 1, 0).over(Window.partitionBy(*BROKER_PARTITION).orderBy("run_no"))
     added = (F.col("table_rows") - before).alias("rows_added")
-    return totals.select("run_no", *BROKER_PARTITION, added, "table_rows", "n_decoded", "max_offset")
+    return totals.select(
+        "run_no", *BROKER_PARTITION, added, "table_rows", "n_decoded", "max_offset"
+    )
 
 
 def ingest_from_latest(
@@ -290,6 +291,48 @@ def ingest_with_dead_letters(
     return rejected.withColumns(as_hex).drop("msg_key", "msg_value")
 
 
+def redrive_dead_letters(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Quarantine what the latest schemas cannot read, then land what writer schemas can.
+
+    The report counts each table's rows by schema version and by the way that they came.
+    """
+    inputs = Inputs(spark, data_dir)
+    settings = replace(FROM_THE_START, decode_mode="quarantine")
+    job = environment_job(inputs, PRODUCTION, inputs.archive, settings, root)
+    job.catch_up()
+    in_parallel(spark, job.loader().redrive, job.assignment.topics)
+    rows = job.read(f"topic string, {SCHEMA_VERSION} int, {BATCH_NO} bigint").select(
+        "topic",
+        F.col(SCHEMA_VERSION).alias("schema_version"),
+        F.col(BATCH_NO).isNull().alias("redriven"),
+    )
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("n_rows"))
+
+
+def verify_landed_tables(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Bring production up to date, then check its tables against its topics, message by message.
+
+    A partition that was added to a topic but never assigned shows up as wholly missing.
+    """
+    inputs = Inputs(spark, data_dir)
+    job = environment_job(inputs, PRODUCTION, inputs.archive, FROM_THE_START, root)
+    job.catch_up()
+    return job.verify(inputs["kafka_messages"])
+
+
+UNLANDED_MESSAGES_SQL = f"""
+SELECT topic, partition_no, count(*) AS n_messages, count(*) FILTER (NOT landed) AS n_missing,
+    0::BIGINT AS n_surplus, 0::BIGINT AS n_unknown,
+    min(msg_offset) FILTER (NOT landed) AS first_missing
+FROM (
+    SELECT *, EXISTS (FROM {PRODUCTION_PARTITIONS} p
+        WHERE p.topic = m.topic AND p.partition_no = m.partition_no) AS landed
+    FROM {DISTINCT_MESSAGES} m
+    WHERE topic IN (SELECT topic FROM topic_assignments WHERE env_name = 'production')
+) GROUP BY topic, partition_no
+"""
+
+
 def rollback_bad_batch(
     spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = BATCH_CUTS, bad_period: int = 1
 ) -> DataFrame:
@@ -373,7 +416,8 @@ def decode_failfast_load(spark: SparkSession, data_dir: str, root: str | None =
 
     def load(row: Row) -> tuple:
         lake = Lake(home, row.env_name)
-        wanted = inputs["kafka_messages"].where(Assignment.of({row.topic: row.partition_list}).covers())
+        assignment = Assignment.of({row.topic: row.partition_list})
+        wanted = inputs["kafka_messages"].where(assignment.covers())
         once = distinct_messages(wanted, "msg_timestamp", "msg_value")
         status, first_bad = "loaded", (None, None)
         try:

@@ -61,11 +61,11 @@ class Inputs:
 
     @contextmanager
     def replay(
-        self, cuts: Sequence[datetime], name: str = "kafka_messages", time: str = "msg_timestamp"
+        self, cuts: Sequence[datetime], rows: DataFrame | None = None, time: str = "msg_timestamp"
     ) -> Iterator[Replay]:
-        """A table cut into periods for a stream, in a scratch folder that lasts for the block."""
+        """All messages, or ``rows``, cut into periods in a folder that lasts for the block."""
         with Workspace(self.spark, "replay") as scratch:
-            yield Replay(self[name], time, cuts, scratch.root)
+            yield Replay(self["kafka_messages"] if rows is None else rows, time, cuts, scratch.root)
 
 
 def output_folder(spark: SparkSession, purpose: str, root: str | None = None) -> Location:
@@ -73,8 +73,10 @@ def output_folder(spark: SparkSession, purpose: str, root: str | None = None) ->
     return Workspace(spark, purpose).root if root is None else Location(spark, root)
 
 
-def new_table(spark: SparkSession, name: str, rows: DataFrame, *partition_by: str) -> Table:
+def new_table(
+    name: str, rows: DataFrame, partition_by: tuple[str, ...] = (), spread_by: tuple[str, ...] = ()
+) -> Table:
     """Store ``rows`` as a table in a new folder."""
-    table = Table(output_folder(spark, name), partition_by)
+    table = Table(output_folder(rows.sparkSession, name), partition_by, spread_by)
     table.append(rows)
     return table

@@ -35,8 +35,8 @@ FROM (SELECT *, unnest([7, 15, 30, 90]) AS width_minutes FROM {MESSAGE_ROWS}) GR
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranges of offsets that are neither landed nor still at the broker: lost messages."""
     inputs = Inputs(spark, data_dir)
-    held, landed = (inputs[name].select(*COORDINATES) for name in ("kafka_messages", "landed_events"))
-    return broker.missing_offsets(held.union(landed))
+    held = inputs["kafka_messages"].select(*COORDINATES)
+    return broker.missing_offsets(held.union(inputs["landed_events"].select(*COORDINATES)))
 
 
 OFFSET_GAPS_SQL = """
@@ -92,6 +92,39 @@ FROM partitions p
 """
 
 
+def keys_across_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys that producers spread over several partitions, which breaks their order."""
+    return broker.scattered_keys(Inputs(spark, data_dir)["kafka_messages"])
+
+
+SCATTERED_KEYS_SQL = f"""
+SELECT topic, key_hex, count(*) AS n_partitions,
+    first(partition_no ORDER BY n DESC, partition_no) AS main_partition,
+    sum(n)::BIGINT AS n_messages, (sum(n) - max(n))::BIGINT AS n_strays
+FROM (
+    SELECT topic, lower(hex(msg_key)) AS key_hex, partition_no, count(*) AS n
+    FROM {DISTINCT_MESSAGES} WHERE msg_key IS NOT NULL GROUP BY ALL
+) GROUP BY ALL HAVING count(*) > 1
+"""
+
+
+def rewind_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every half hour, the offsets to restart from to ingest everything since then again."""
+    return broker.rewind_points(Inputs(spark, data_dir)["kafka_messages"])
+
+
+REWIND_OFFSETS_SQL = f"""
+SELECT topic, partition_no, slot_start,
+    min(msg_offset) FILTER (msg_timestamp >= slot_start) AS start_offset,
+    max(msg_offset) + 1 - start_offset AS n_offsets
+FROM (
+    SELECT DISTINCT topic, partition_no,
+        time_bucket(INTERVAL 30 MINUTES, msg_timestamp) AS slot_start
+    FROM {MESSAGE_ROWS}
+) JOIN {MESSAGE_ROWS} USING (topic, partition_no) GROUP BY topic, partition_no, slot_start
+"""
+
+
 def peak_intake_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Production traffic per trigger interval, and its bursts, against the intake ceiling."""
     return broker.intake_peaks(Inputs(spark, data_dir).production_messages())
@@ -134,7 +167,8 @@ FROM (
 def producer_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages that producers sent again under new offsets, each with its original."""
     messages = Inputs(spark, data_dir)["kafka_messages"]
-    return broker.resent_messages(messages, Workspace(spark, "resends"))
+    with Workspace(spark, "digests") as scratch:
+        return new_table("resends", broker.resent_messages(messages, scratch)).read()
 
 
 PRODUCER_RESENDS_SQL = f"""
@@ -156,7 +190,7 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_message_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write an archive of the newest message per key; return it with what each superseded."""
     messages = Inputs(spark, data_dir)["kafka_messages"]
-    archive = new_table(spark, "compacted_archive", compact_log(messages))
+    archive = new_table("compacted_archive", compact_log(messages))
     per_key = distinct_messages(messages, "msg_key").groupBy(*COMPACTION_KEY).count()
     kept = archive.read().withColumn("value_bytes", byte_length("msg_value"))
     return kept.join(per_key, list(COMPACTION_KEY)).select(
@@ -181,7 +215,7 @@ QUALIFY msg_offset = max(msg_offset) OVER same_key AND msg_value IS NOT NULL
 def sample_keys_for_staging(spark: SparkSession, data_dir: str, fraction: float = 0.1) -> DataFrame:
     """Copy all production messages of a sample of the keys; report on every key, chosen or not."""
     messages = Inputs(spark, data_dir).production_messages().where("msg_key IS NOT NULL")
-    copy = new_table(spark, "staging_sample", sample_by_key(messages, fraction))
+    copy = new_table("staging_sample", sample_by_key(messages, fraction))
     sent = distinct_messages(messages, "msg_key").selectExpr("msg_key", "false AS copied")
     return (
         sent.union(copy.read().selectExpr("msg_key", "true"))

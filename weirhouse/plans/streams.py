@@ -5,7 +5,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weirhouse.columns import COORDINATE_COLUMNS, BATCH_NO, COORDINATES
+from weirhouse.columns import BATCH_NO, COORDINATE_COLUMNS, COORDINATES
+from weirhouse.operators.decode import route_topic
 from weirhouse.plans.inputs import BATCH_CUTS, Inputs, output_folder, utc
 from weirhouse.plans.sql_terms import EVENTS, MESSAGE_ROWS
 from weirhouse.streaming.events import EnrichedEvents, UniqueEvents
@@ -13,11 +14,14 @@ from weirhouse.streaming.late_routing import LateEventRouter
 from weirhouse.streaming.monitors import DecodeMonitor, TrafficMonitor
 from weirhouse.streaming.payments import CheckoutMatches, PaymentStates
 from weirhouse.streaming.sessions import DeviceSessions
+from weirhouse.topics import EVENT_TOPIC, PAYMENT_TOPIC
 
 LANDED_CUTS = (utc("2024-02-20 14:00"), utc("2024-02-25 14:00"))
 
 
-def stream_sliding_traffic(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_sliding_traffic(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Message and byte counts per topic over half-hour windows that start every ten minutes."""
     monitor = TrafficMonitor(output_folder(spark, "traffic", root))
     monitor.start(Inputs(spark, data_dir).stream("kafka_messages")).awaitTermination()
@@ -50,7 +54,7 @@ def stream_dedupe_events(
     """Replay the archive in batches, restarting before the last, and land each event once."""
     inputs = Inputs(spark, data_dir)
     job = UniqueEvents(output_folder(spark, "unique_events"), inputs.registry)
-    with inputs.replay(cuts) as replay:
+    with inputs.replay(cuts, route_topic(inputs["kafka_messages"], EVENT_TOPIC)) as replay:
         replay.play(job.start(replay.stream(), trigger_seconds=0), periods=len(cuts))
         replay.deliver()
         job.start(replay.stream()).awaitTermination()
@@ -66,7 +70,8 @@ def stream_upsert_payments(
     """Each payment's current state, kept by a stream that is stopped once and resumed."""
     inputs = Inputs(spark, data_dir)
     job = PaymentStates(output_folder(spark, "payment_states"), inputs.registry)
-    with inputs.replay([stopped_at]) as replay:
+    payments = route_topic(inputs["kafka_messages"], PAYMENT_TOPIC)
+    with inputs.replay([stopped_at], payments) as replay:
         for _ in ("before the stop", "after it"):
             replay.deliver()
             job.start(replay.stream()).awaitTermination()
@@ -95,7 +100,9 @@ def stream_enrich_events(spark: SparkSession, data_dir: str, root: str | None =
     )
 
 
-def stream_device_sessions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def stream_device_sessions(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Each device's sessions by client time, from the landed events as a stream."""
     job = DeviceSessions(output_folder(spark, "device_sessions", root))
     job.start(Inputs(spark, data_dir).stream("landed_events")).awaitTermination()
@@ -121,8 +128,9 @@ def stream_route_late_events(
     spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = LANDED_CUTS
 ) -> DataFrame:
     """Replay the landed events in batches; return those set aside for arriving too late."""
+    inputs = Inputs(spark, data_dir)
     job = LateEventRouter(output_folder(spark, "routed_events"))
-    with Inputs(spark, data_dir).replay(cuts, "landed_events", "kafka_ingest_time") as replay:
+    with inputs.replay(cuts, inputs["landed_events"], "kafka_ingest_time") as replay:
         replay.play(job.start(replay.stream(), trigger_seconds=0))
     late = job.late.read(
         f"{COORDINATE_COLUMNS}, event_id bigint, client_timestamp timestamp, {BATCH_NO} bigint, "

@@ -16,20 +16,14 @@ from weirhouse.operators.landing import Loader
 from weirhouse.operators.quality import event_rules, publish_valid_rows
 from weirhouse.operators.rollups import DailyRollup
 from weirhouse.operators.transform import transform_topic
-from weirhouse.plans.inputs import (
-    PRODUCTION,
-    Inputs,
-    new_table,
-    output_folder,
-    utc,
-)
+from weirhouse.plans.inputs import PRODUCTION, Inputs, new_table, output_folder, utc
 from weirhouse.plans.sql_terms import EVENTS
 from weirhouse.runtime import in_parallel
 from weirhouse.sinks.lake import Lake
 from weirhouse.sinks.location import Workspace
 from weirhouse.sinks.table import Table
-from weirhouse.streaming.events import EVENT_TOPIC, add_new_events
-from weirhouse.streaming.payments import PAYMENT_TOPIC
+from weirhouse.streaming.events import add_new_events
+from weirhouse.topics import EVENT_TOPIC, PAYMENT_TOPIC
 
 LOAD_CUTS = (utc("2024-02-27"), utc("2024-02-28"))
 
@@ -45,15 +39,14 @@ def append_with_schema_merge(spark: SparkSession, data_dir: str) -> DataFrame:
         "network string, props map<string, string>, kafka_ingest_time timestamp"
     )
     n_props = F.array_size(F.map_keys("props")).alias("n_props")
-    return merged.select(
-        *COORDINATES, "event_id", "event_type", "app.platform", "network", n_props, "kafka_ingest_time"
-    )
+    payload = ("event_id", "event_type", "app.platform", "network", n_props)
+    return merged.select(*COORDINATES, *payload, "kafka_ingest_time")
 
 
 def dedupe_landed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the landed events without the copies that replayed batches left."""
     cleaned = drop_replayed_rows(Inputs(spark, data_dir)["landed_events"])
-    return new_table(spark, "deduplicated_events", cleaned).read(
+    return new_table("deduplicated_events", cleaned).read(
         f"{COORDINATE_COLUMNS}, event_id bigint, kafka_ingest_time timestamp, n_copies bigint"
     )
 
@@ -68,9 +61,10 @@ QUALIFY row_number() OVER (copies ORDER BY event_id DESC NULLS LAST, ingested) =
 
 def validate_landed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the landed events that pass the row rules; return the quarantine of the others."""
+    events = Inputs(spark, data_dir)["landed_events"]
     home = output_folder(spark, "validated_events")
     published, quarantine = Table(home / "published"), Table(home / "quarantine")
-    publish_valid_rows(Inputs(spark, data_dir)["landed_events"], event_rules(), published, quarantine)
+    publish_valid_rows(events, event_rules(), published, quarantine)
     return quarantine.read(f"{COORDINATE_COLUMNS}, event_id bigint, broken_rules array<string>")
 
 
@@ -125,13 +119,13 @@ def device_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
     changes = _profile_changes(Inputs(spark, data_dir))
     with Workspace(spark, "profile_runs") as scratch:
         history = profiles.state_history(changes, ("account_id", "country", "tier"), scratch)
-        return new_table(spark, "profile_history", history).read()
+        return new_table("profile_history", history).read()
 
 
 def merge_new_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the archive's events to a table of the landed ones, skipping all that it already has."""
     inputs = Inputs(spark, data_dir)
-    table = Table(output_folder(spark, "events"), ("dt",))
+    table = Table(output_folder(spark, "events"), ("dt",), spread_by=COORDINATES)
     add_new_events(table, inputs["landed_events"].withColumn("inserted", F.lit(False)))
 
     messages, catalog = inputs["kafka_messages"], inputs.registry([EVENT_TOPIC])
@@ -145,7 +139,7 @@ def merge_new_events(spark: SparkSession, data_dir: str) -> DataFrame:
         "inserted boolean"
     )
     skipped = F.coalesce("count", F.lit(0)) - F.col("inserted").cast("long")
-    return merged.join(offers, "event_id", "left").select(*merged.columns, skipped.alias("n_skipped"))
+    return merged.join(offers, "event_id", "left").withColumn("n_skipped", skipped).drop("count")
 
 
 def refresh_daily_rollup(
@@ -172,7 +166,7 @@ GROUP BY ALL
 def relayout_by_client_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the landed events partitioned by the day they happened; describe each partition."""
     events = with_event_date(Inputs(spark, data_dir)["landed_events"])
-    stored = new_table(spark, "events_by_client_date", events, "event_dt").read()
+    stored = new_table("events_by_client_date", events, ("event_dt",), COORDINATES).read()
     return (
         stored.groupBy("event_dt", date_label("kafka_ingest_time").alias("dt"))
         .agg(F.count("*").alias("rows"), F.count(plausible_client_date()).alias("trusted"))
@@ -274,7 +268,7 @@ def read_ingest_time_range(
     catalog = inputs.registry([PAYMENT_TOPIC])
     rows = transform_topic(inputs["kafka_messages"], catalog, PAYMENT_TOPIC)
     return maintenance.read_time_range(
-        new_table(spark, PAYMENT_TOPIC, rows, *TIME_PARTITIONS),
+        new_table(PAYMENT_TOPIC, rows, TIME_PARTITIONS),
         start,
         end,
         "partition_no int, msg_offset bigint, payment_id bigint, amount decimal(12,2), "
@@ -284,7 +278,7 @@ def read_ingest_time_range(
 
 def _events_by_day(inputs: Inputs) -> Table:
     events = inputs["landed_events"].withColumn("dt", date_label("kafka_ingest_time"))
-    return new_table(inputs.spark, "events", events, "dt")
+    return new_table("events", events, ("dt",), spread_by=COORDINATES)
 
 
 def _profile_changes(inputs: Inputs) -> DataFrame:

@@ -15,6 +15,8 @@ from weirhouse.sinks.location import Location
 
 Partition = tuple[str, ...]
 
+SPREAD_WRITERS = 8
+
 
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer that commits only its own tasks.
@@ -32,10 +34,14 @@ class Table:
 
     The table's schema is noted in ``_schema`` whenever a write widens it. Readers therefore open
     no footers to merge schemas, and labels such as ``08`` stay text.
+
+    Where partitions are coarse, such as days, one of them may take a whole write. ``spread_by``
+    then names the columns by which a partition's rows are dealt out to several tasks.
     """
 
     location: Location
     partition_by: tuple[str, ...] = ()
+    spread_by: tuple[str, ...] = ()
 
     @property
     def spark(self) -> SparkSession:
@@ -72,9 +78,9 @@ class Table:
         if stored is None and columns is None:
             raise FileNotFoundError(f"no table at {self.location.uri}")
         wanted = stored if columns is None else as_struct(columns)
-        rows = None if stored is None else self._scan(stored, partitions)
-        if rows is None:
+        if stored is None:
             return conform(self.spark.range(0).drop("id"), wanted)
+        rows = self._scan(stored, partitions)
         return conform(rows if partitions is None else rows.where(self.holds(partitions)), wanted)
 
     def read_with_files(self, partitions: Collection[Partition] | None = None) -> DataFrame:
@@ -144,7 +150,7 @@ class Table:
         if mode == "overwrite" and not self.partition_by:
             raise ValueError("only a partitioned table has partitions to replace")
         if self.partition_by and not arranged:
-            rows = rows.hint("rebalance", *self.partition_by)
+            rows = self._rebalanced(rows)
         written = Observation()
         writer = self._writer(rows.observe(written, metric.alias("metric")))
         if mode == "overwrite":
@@ -153,19 +159,23 @@ class Table:
         writer.mode(mode).partitionBy(*self.partition_by).save(self.location.uri)
         return written.get["metric"]
 
+    def _rebalanced(self, rows: DataFrame) -> DataFrame:
+        if not self.spread_by:
+            return rows.hint("rebalance", *self.partition_by)
+        dealt = rows.withColumn("_share", F.pmod(F.xxhash64(*self.spread_by), SPREAD_WRITERS))
+        return dealt.hint("rebalance", *self.partition_by, "_share").drop("_share")
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         self.create(rows.schema)
         return parquet_writer(rows)
 
-    def _scan(
-        self, stored: StructType, partitions: Collection[Partition] | None
-    ) -> DataFrame | None:
+    def _scan(self, stored: StructType, partitions: Collection[Partition] | None) -> DataFrame:
         reader = self.spark.read.schema(stored).option("basePath", self.location.uri)
         if partitions is None:
             return reader.parquet(self.location.uri)
         wanted = {f"{self.partition_by[0]}={partition[0]}" for partition in partitions}
         folders = [(self.location / name).uri for name in self.location.names() if name in wanted]
-        return reader.parquet(*folders) if folders else None
+        return reader.parquet(*folders)
 
     def _folder(self, partition: Partition) -> Location:
         return self.location / "/".join(map("=".join, zip(self.partition_by, partition)))

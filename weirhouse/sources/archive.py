@@ -12,7 +12,8 @@ from weirhouse.settings import IngestSettings
 from weirhouse.sources.assignment import Assignment
 from weirhouse.sources.tables import SCHEMAS, table_path
 
-MAX_BATCH_BYTES = 8 * 1024**3
+# A batch is cached while it is processed, so its size follows that of the cluster.
+BATCH_BYTES_PER_CORE = 256 * 1024**2
 
 
 def stream_files(
@@ -29,7 +30,7 @@ def stream_files(
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the platform's tables as a stream, in batches of bounded size."""
     path = table_path(data_dir, name)
-    return stream_files(spark, path, SCHEMAS[name], maxBytesPerTrigger=MAX_BATCH_BYTES)
+    return stream_files(spark, path, SCHEMAS[name], **_byte_limit(spark, BATCH_BYTES_PER_CORE))
 
 
 @dataclass(frozen=True)
@@ -37,19 +38,19 @@ class ArchiveSource:
     """Archived messages, which stand in for a broker in replays and tests.
 
     Files are read whole. The job's cap on messages per batch therefore applies only if
-    ``rows_per_file`` says how many a file holds at most; otherwise ``max_batch_bytes`` does.
+    ``rows_per_file`` says how many a file holds at most; otherwise ``bytes_per_core`` does.
     """
 
     path: str
     rows_per_file: int | None = None
-    max_batch_bytes: int | None = MAX_BATCH_BYTES
+    bytes_per_core: int | None = BATCH_BYTES_PER_CORE
 
     seeks_to_latest: ClassVar[bool] = False
 
-    def options(self, settings: IngestSettings) -> dict[str, int]:
+    def options(self, spark: SparkSession, settings: IngestSettings) -> dict[str, int]:
         """The file source's options that bound a batch."""
         if self.rows_per_file is None:
-            return {"maxBytesPerTrigger": self.max_batch_bytes} if self.max_batch_bytes else {}
+            return _byte_limit(spark, self.bytes_per_core) if self.bytes_per_core else {}
         if self.rows_per_file > settings.batch_cap:
             raise ValueError("one file of the archive may hold more messages than a batch")
         return {"maxFilesPerTrigger": settings.batch_cap // self.rows_per_file}
@@ -58,5 +59,9 @@ class ArchiveSource:
         self, spark: SparkSession, assignment: Assignment, settings: IngestSettings
     ) -> DataFrame:
         """The assigned partitions as a stream of envelopes."""
-        messages = stream_files(spark, self.path, ENVELOPE, **self.options(settings))
+        messages = stream_files(spark, self.path, ENVELOPE, **self.options(spark, settings))
         return messages.where(assignment.covers())
+
+
+def _byte_limit(spark: SparkSession, bytes_per_core: int) -> dict[str, int]:
+    return {"maxBytesPerTrigger": bytes_per_core * spark.sparkContext.defaultParallelism}

@@ -15,8 +15,7 @@ from weirhouse.operators.merge import insert_unseen
 from weirhouse.sinks.table import Table
 from weirhouse.sources.registry import Registry
 from weirhouse.streaming.runner import BatchJob
-
-EVENT_TOPIC = "app-events"
+from weirhouse.topics import EVENT_TOPIC
 
 
 def add_new_events(table: Table, events: DataFrame) -> int:
@@ -41,7 +40,7 @@ class UniqueEvents(BatchJob):
     @property
     def table(self) -> Table:
         """One row per event, with all payload fields."""
-        return Table(self.home / "events", ("dt",))
+        return self.own_table("events", "dt", spread_by=COORDINATES)
 
     def process(self, rows: DataFrame, batch_no: int) -> None:
         add_new_events(self.table, decoded_records(rows, self.registry([self.topic]), self.topic))
@@ -62,7 +61,7 @@ class EnrichedEvents(BatchJob):
     @property
     def table(self) -> Table:
         """The enriched events. Each batch has its own folders, which a replay writes anew."""
-        return Table(self.home / "events", ("dt", BATCH_NO))
+        return self.own_table("events", "dt", BATCH_NO)
 
     def process(self, rows: DataFrame, batch_no: int) -> None:
         events = decoded_records(rows, self.registry([self.topic]), self.topic)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from weirhouse.columns import COORDINATE_COLUMNS
-from weirhouse.operators.landing import Batch, Loader
+from weirhouse.operators.completeness import compare_with_source
+from weirhouse.operators.landing import NO_BATCH, Batch, Loader
 from weirhouse.runtime import collect_bounded, local_frame
 from weirhouse.settings import DEFAULTS, IngestSettings
 from weirhouse.sinks.audit import start_time
@@ -78,10 +79,18 @@ class IngestJob:
         topics = local_frame(self.lake.spark, zip(self.assignment.topics), "topic string")
         return topics.join(rows, "topic", "left").join(reports, "topic", "left").fillna(0)
 
+    def verify(self, archive: DataFrame) -> DataFrame:
+        """Compare the tables with all archived messages of their topics, assigned or not."""
+        sent = archive.where(F.col("topic").isin(self.assignment.topics))
+        return compare_with_source(sent, self.read(COORDINATE_COLUMNS))
+
+    def loader(self, batch: Batch = NO_BATCH) -> Loader:
+        """A loader for the job's tables, with the schemas that are registered now."""
+        return Loader(self.lake, self.registry(self.assignment.topics), self.settings, batch)
+
     def load_batch(self, messages: DataFrame, batch: Batch, topics: list[str]) -> None:
         """Land the ``topics`` of one batch."""
-        loader = Loader(self.lake, self.registry(topics), self.settings, batch)
-        loader.append_topics(messages, topics)
+        self.loader(batch).append_topics(messages, topics)
 
     def _start(self, trigger_seconds: int | None) -> StreamingQuery:
         stream = self.source.stream(self.lake.spark, self.assignment, self.settings)
@@ -101,13 +110,13 @@ class IngestJob:
         taken.write_text(self.settings.starting_position)
 
     def _process(self, messages: DataFrame, number: int) -> None:
-        attempt = self.checkpoint / f"attempts/{number}"
-        if attempt.exists():
-            batch = Batch(number, datetime.fromisoformat(attempt.read_text()))
-            audited = self.lake.audit.read(batch.first_attempt).where(F.col("batch_no") == number)
+        first_attempt = self.checkpoint / f"attempts/{number}"
+        batch, topics = Batch(number, first_attempt.exists()), self.assignment.topics
+        if batch.may_be_replay:
+            since = datetime.fromisoformat(first_attempt.read_text())
+            audited = self.lake.audit.read(since).where(F.col("batch_no") == number)
             done = {row.data_tag for row in collect_bounded(audited, "audit rows of one batch")}
+            topics = [topic for topic in topics if topic not in done]
         else:
-            attempt.write_text(start_time().isoformat())
-            batch, done = Batch(number), set()
-        topics = [topic for topic in self.assignment.topics if topic not in done]
+            first_attempt.write_text(start_time().isoformat())
         self.load_batch(messages, batch, topics)

@@ -27,12 +27,12 @@ class LateEventRouter(BatchJob):
     @property
     def timely(self) -> Table:
         """The rows that came in time, or have no client time."""
-        return Table(self.home / "timely", (BATCH_NO,))
+        return self.own_table("timely", BATCH_NO)
 
     @property
     def late(self) -> Table:
         """The late rows, with their ``client_timestamp`` and the ``cutoff`` that they missed."""
-        return Table(self.home / "late", (BATCH_NO,))
+        return self.own_table("late", BATCH_NO)
 
     def process(self, rows: DataFrame, batch_no: int) -> None:
         saved = self._mark_file(batch_no - 1).read_text() if batch_no else ""

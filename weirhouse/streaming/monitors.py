@@ -5,66 +5,80 @@ and window, and each batch upserts only the windows that it changed.
 """
 
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from weirhouse.functions.avro import decodes_by
 from weirhouse.functions.text import byte_length
 from weirhouse.functions.times import HALF_HOUR, date_label, slot_start
 from weirhouse.operators.decode import inspect_topics
 from weirhouse.operators.merge import upsert
-from weirhouse.sinks.location import Location
 from weirhouse.sinks.table import Table
 from weirhouse.sources.registry import SchemaCatalog
-from weirhouse.streaming.runner import start_batches
+from weirhouse.streaming.runner import BatchJob
 
 
 @dataclass(frozen=True)
-class TrafficMonitor:
+class _Monitor(BatchJob):
+    """Keeps a table of counts per topic and ``time_column`` equal to a streaming aggregation."""
+
+    output_mode: ClassVar[str] = "update"
+    time_column: ClassVar[str]
+
+    @property
+    def _counts(self) -> Table:
+        return self.own_table("counts", "dt")
+
+    def process(self, rows: DataFrame, batch_no: int) -> None:
+        changed = rows.withColumn("dt", date_label(self.time_column))
+        upsert(self._counts, changed, ["topic", self.time_column])
+
+
+@dataclass(frozen=True)
+class TrafficMonitor(_Monitor):
     """Rows, null values and bytes per topic over sliding windows."""
 
-    home: Location
     window: str = "30 minutes"
     slide: str = "10 minutes"
 
-    def start(self, messages: DataFrame, trigger_seconds: int | None = None) -> StreamingQuery:
-        """Follow a stream of messages."""
+    time_column: ClassVar[str] = "window_start"
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
         window = F.window("msg_timestamp", self.window, self.slide)
-        counts = messages.groupBy("topic", window).agg(
+        counts = stream.groupBy("topic", window).agg(
             F.count("*").alias("n_rows"),
             F.count_if(F.col("msg_value").isNull()).alias("n_null_values"),
             F.sum(byte_length("msg_value")).alias("value_bytes"),
         )
         bounds = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
-        flat = counts.withColumns(bounds).drop("window")
-        return _keep_current(flat, "window_start", self.home, trigger_seconds)
+        return counts.withColumns(bounds).drop("window")
 
     def read(self) -> DataFrame:
         """The counts so far, those of open windows included."""
-        return _counts(self.home).read(
+        return self._counts.read(
             "topic string, window_start timestamp, window_end timestamp, n_rows bigint, "
             "n_null_values bigint, value_bytes bigint"
         )
 
 
 @dataclass(frozen=True)
-class DecodeMonitor:
+class DecodeMonitor(_Monitor):
     """Alerts on half hours in which many of a topic's values fail to decode.
 
-    An alert needs ``min_failures`` that are more than one in ``one_in`` rows. Later rows can
-    raise it or take it back.
+    Each value is tried with its writer schema. An alert needs ``min_failures`` that are more than
+    one in ``one_in`` rows. Later rows can raise it or take it back.
     """
 
-    home: Location
     catalog: SchemaCatalog
     min_failures: int = 3
     one_in: int = 10
 
-    def start(self, messages: DataFrame, trigger_seconds: int | None = None) -> StreamingQuery:
-        """Follow a stream of messages, trying each value with its writer schema."""
-        values = messages.where("msg_value IS NOT NULL")
+    time_column: ClassVar[str] = "slot_start"
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        values = stream.where("msg_value IS NOT NULL")
         tried = inspect_topics(values, self.catalog, "writer", "decodes", decodes_by)
         failed = ~F.col("decodes")
         slot = slot_start("msg_timestamp", HALF_HOUR).alias("slot_start")
@@ -75,29 +89,12 @@ class DecodeMonitor:
         )
         failures, rows = F.col("n_failed"), F.col("n_rows")
         alerting = (failures >= self.min_failures) & (failures * self.one_in > rows)
-        judged = counts.withColumns({"failed_share": failures / rows, "alerting": alerting})
-        return _keep_current(judged, "slot_start", self.home, trigger_seconds)
+        return counts.withColumns({"failed_share": failures / rows, "alerting": alerting})
 
     def read(self) -> DataFrame:
         """The alerts that stand."""
-        slots = _counts(self.home).read(
+        slots = self._counts.read(
             "topic string, slot_start timestamp, n_rows bigint, n_failed bigint, "
             "failed_share double, first_failure timestamp, alerting boolean"
         )
         return slots.where("alerting").drop("alerting")
-
-
-def _counts(home: Location) -> Table:
-    return Table(home / "counts", ("dt",))
-
-
-def _keep_current(
-    counts: DataFrame, time_column: str, home: Location, trigger_seconds: int | None
-) -> StreamingQuery:
-    return start_batches(
-        counts.withColumn("dt", date_label(time_column)),
-        lambda changed, _: upsert(_counts(home), changed, ["topic", time_column]),
-        home / "checkpoint",
-        trigger_seconds,
-        output_mode="update",
-    )

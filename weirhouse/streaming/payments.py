@@ -15,10 +15,8 @@ from weirhouse.operators.merge import stored_near, upsert
 from weirhouse.runtime import cached
 from weirhouse.sinks.table import Partition, Table
 from weirhouse.sources.registry import Registry
-from weirhouse.streaming.events import EVENT_TOPIC
 from weirhouse.streaming.runner import BatchJob
-
-PAYMENT_TOPIC = "payment-events"
+from weirhouse.topics import EVENT_TOPIC, PAYMENT_TOPIC
 
 _STATE_FIELDS = (
     "payment_id bigint, device_id bigint, status string, amount decimal(12,2), currency string"
@@ -47,7 +45,7 @@ class PaymentStates(BatchJob):
 
     @property
     def _table(self) -> Table:
-        return Table(self.home / "payments", ("opened_dt",))
+        return self.own_table("payments", "opened_dt", spread_by=("payment_id",))
 
     def read(self) -> DataFrame:
         """The current states."""
@@ -103,11 +101,11 @@ class CheckoutMatches(BatchJob):
 
     @property
     def _seen(self) -> Table:
-        return Table(self.home / "seen", ("period",))
+        return self.own_table("seen", "period")
 
     @property
     def _matches(self) -> Table:
-        return Table(self.home / "matches", ("period",))
+        return self.own_table("matches", "period")
 
     def read(self) -> DataFrame:
         """Every pair so far, and every checkout without a payment."""

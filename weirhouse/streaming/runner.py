@@ -2,12 +2,14 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from weirhouse.sinks.location import Location
+from weirhouse.sinks.table import TABLE_FORMATS, Table
 
 
 def start_batches(
@@ -34,15 +36,28 @@ class BatchJob(ABC):
     """A stream job that keeps its tables and its checkpoint in the folder ``home``."""
 
     home: Location
+    table_format: str = field(default="parquet", kw_only=True)
+
+    output_mode: ClassVar[str] = "append"
 
     @property
     def checkpoint(self) -> Location:
         """Where the job keeps its position."""
         return self.home / "checkpoint"
 
+    def own_table(self, name: str, *partition_by: str, spread_by: tuple[str, ...] = ()) -> Table:
+        """One of the job's tables."""
+        return TABLE_FORMATS[self.table_format](self.home / name, partition_by, spread_by)
+
     def start(self, stream: DataFrame, trigger_seconds: int | None = None) -> StreamingQuery:
         """Follow ``stream`` from where the job last stopped; see ``start_batches``."""
-        return start_batches(stream, self.process, self.checkpoint, trigger_seconds)
+        return start_batches(
+            self.prepare(stream), self.process, self.checkpoint, trigger_seconds, self.output_mode
+        )
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The steps whose state Spark keeps across batches, if there are any."""
+        return stream
 
     @abstractmethod
     def process(self, rows: DataFrame, batch_no: int) -> None:

@@ -32,7 +32,7 @@ class DeviceSessions(BatchJob):
 
     @property
     def _log(self) -> Table:
-        return Table(self.home / "sessions", (BATCH_NO,))
+        return self.own_table("sessions", BATCH_NO)
 
     def read(self) -> DataFrame:
         """All sessions so far, open ones included."""
@@ -53,7 +53,8 @@ class DeviceSessions(BatchJob):
         After this a device has at most one row per slot, however many events it sends.
         """
         timed = events.withColumn("sent", client_time()).dropna(subset=["device_id", "sent"])
-        pieces = timed.groupBy("device_id", slot_number("sent", self.gap_seconds).alias("slot")).agg(
+        slot = slot_number("sent", self.gap_seconds).alias("slot")
+        pieces = timed.groupBy("device_id", slot).agg(
             F.min("sent").alias("session_start"),
             F.max("sent").alias("session_end"),
             F.count("*").alias("n_rows"),

@@ -43,6 +43,8 @@ def spark(tmp_path_factory):
             # A failed task is tried again, as on a cluster.
             "spark.master": "local[*,2]",
             "spark.sql.shuffle.partitions": "8",
+            # On so few rows the JVM's optimizing compiler costs more time than it saves.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             # An awkward zone, since no result may depend on it.
             "spark.sql.session.timeZone": "Pacific/Chatham",
             "spark.checkpoint.dir": str(scratch / "shared"),

@@ -31,7 +31,11 @@ def assert_hot_keys(reported, counts):
 
 def test_hot_keys_of_the_archive(run, tables):
     keys = Counter((m.topic, m.msg_key.hex()) for m in tables.messages if m.msg_key is not None)
-    assert_hot_keys(rows_of(run(message_log.approx_hot_keys)), keys)
+    reported = rows_of(run(message_log.approx_hot_keys))
+    if keys:
+        assert_hot_keys(reported, keys)
+    else:
+        assert reported == []
 
 
 def test_hot_keys_among_far_more_keys_than_the_sketch_holds(spark):

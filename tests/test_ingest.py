@@ -15,7 +15,7 @@ from tests.support.odd_tables import BY_ID, LEAP_DAY, NEW_EVENT, OLD_EVENT, even
 from tests.support.plain_avro import varint
 from weirhouse.columns import COORDINATE_COLUMNS, ENVELOPE
 from weirhouse.operators.completeness import compare_with_source, latest_schema_outcomes
-from weirhouse.operators.landing import Loader
+from weirhouse.operators.landing import Loader, UndecodableMessage
 from weirhouse.operators.positions import DataLoss, Position, check_positions, resume_consumer
 from weirhouse.operators.transform import FieldClash, transform_topic
 from weirhouse.runtime import local_frame
@@ -101,6 +101,13 @@ def test_a_batch_adds_files_by_volume_up_to_the_limit(job, inbox, file_bytes, fi
     assert list(per_partition.values()) == [files] * 3
 
 
+def test_late_rows_beside_a_busy_partition_get_one_file(job, inbox):
+    inbox.add([event_message(n, LEAP_DAY if n < 20 else LATER) for n in range(600)])
+    with_settings(job, target_file_bytes=1000).catch_up()
+    hours = Counter(Path(file).parts[-3] for file in data_files(job.lake.table(TOPIC)))
+    assert hours == {"hour=00": 1, "hour=01": 5}
+
+
 def test_a_running_stream_follows_the_registry_from_no_schema_on(job, inbox):
     registered, files = [], set()
     query = replace(job, registry=lambda topics: catalog_of(*registered)).start()
@@ -117,7 +124,9 @@ def test_a_running_stream_follows_the_registry_from_no_schema_on(job, inbox):
     )
 
 
-@pytest.mark.parametrize("crash", ["halfway through the commit", "before the audit row"])
+@pytest.mark.parametrize(
+    "crash", ["halfway through the commit", "in the commit of copies", "before the audit row"]
+)
 def test_a_replayed_batch_stores_everything_exactly_once(job, inbox, monkeypatch, crash):
     job = with_settings(job, decode_mode="quarantine", schema_choice="writer")
     repeated, bad = event_message(1), broken_message(3)
@@ -129,7 +138,8 @@ def test_a_replayed_batch_stores_everything_exactly_once(job, inbox, monkeypatch
     def append_one_partition(table, rows, **options):
         if "hour" not in rows.columns:
             return append(table, rows, **options)
-        append(table, rows.where("hour = '00'"), **options)
+        committed = rows.where("hour = '00'")
+        append(table, committed.limit(1) if "copies" in crash else committed, **options)
         raise OSError(crash)
 
     def audit_other_topics(trail, topic, *details):
@@ -157,6 +167,20 @@ def test_a_strict_stream_ends_with_an_error_and_publishes_nothing(job, inbox):
     assert not data_files(job.lake.table(TOPIC))
 
 
+def test_a_backfill_treats_bad_messages_the_way_the_stream_does(spark, job):
+    archive = local_frame(spark, [event_message(1), *[broken_message(2)] * 2], ENVELOPE)
+    assignment = job.assignment.only(TOPIC)
+    with pytest.raises(UndecodableMessage):
+        with_settings(job, decode_mode="strict").loader().backfill(archive, assignment)
+    assert not job.lake.home.exists()
+
+    loader = with_settings(job, decode_mode="quarantine").loader()
+    for _ in range(2):
+        assert loader.backfill(archive, assignment) == {TOPIC: 1}
+    quarantine = job.lake.quarantine("ingest", TOPIC)
+    assert_rows(quarantine.read("msg_value binary, reason string"), [(b"\0", "too_short")])
+
+
 def test_a_restart_from_latest_skips_nothing_even_if_no_batch_ever_ran(job, inbox):
     job = with_settings(job, starting_position="latest")
     job.catch_up()

@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 
 from tests.support.model import assert_rows, grouped, rows_of
 from weirhouse.operators.decode import decoded_records
+from weirhouse.operators.file_layout import Volume, arrange_files, measure_topics
 from weirhouse.operators.graphs import chain_roots, connected_components
 from weirhouse.operators.joins import skew_join
-from weirhouse.operators.landing import Volume, arrange_files
 from weirhouse.operators.ordered import Blocks, highest, lowest, total_of
 from weirhouse.operators.transform import transform_topic
 from weirhouse.plans import decoding, events, message_log, operations
 from weirhouse.plans.inputs import Inputs
 from weirhouse.runtime import local_frame
-from weirhouse.settings import DEFAULTS
+from weirhouse.settings import DEFAULTS, IngestSettings
 from weirhouse.sinks.table import Table
 
 
@@ -44,7 +44,7 @@ def test_landing_a_topic_decodes_once_and_shuffles_once(inputs):
     assert (nodes(rows, "ArrowEvalPython"), nodes(rows, "Exchange")) == (1, 0)
     assert "EqualTo(topic,app-events)" in plan_of(rows)
     assert "msg_key" not in re.search("ReadSchema: .*", plan_of(rows))[0]
-    assert nodes(arrange_files(rows, Volume(10**9, 2), DEFAULTS), "Exchange") == 1
+    assert nodes(arrange_files(rows, Volume(10**9, 2, {7: 10**9}), DEFAULTS), "Exchange") == 1
 
 
 def test_filters_on_the_payload_do_not_decode_again(inputs):
@@ -116,6 +116,21 @@ def test_a_key_with_half_the_rows_is_spread_over_all_tasks(spark, session_settin
     assert largest < 1.5 * 80_000 / 8
 
 
+def test_a_busy_partition_full_of_copies_is_written_by_many_tasks(spark):
+    messages = spark.range(90_000, numPartitions=40).selectExpr(
+        "'t' AS topic",
+        "0 AS partition_no",
+        "if(id % 3 = 0, 0, id) AS msg_offset",
+        "timestamp_seconds(0) AS msg_timestamp",
+        "X'00' AS msg_value",
+    )
+    settings = IngestSettings(max_files=16, target_file_bytes=1000)
+    volume = measure_topics(messages, settings)["t"]
+    tasks = arrange_files(messages, volume, settings, "msg_timestamp")
+    sizes = [size for _, size in rows_of(tasks.groupBy(F.spark_partition_id()).count())]
+    assert len(sizes) == 16 and max(sizes) < 2 * 90_000 / 16
+
+
 def test_a_day_that_takes_a_whole_write_is_shared_by_several_tasks(
     spark, workspace, session_setting
 ):

@@ -64,8 +64,11 @@ def time_partitions(time: Column | str, width: int = 30) -> dict[str, Column]:
 
 def client_time(text: Column | str = CLIENT_TIME_FIELD) -> Column:
     """Parse exactly ``yyyy-MM-ddTHH:mm:ss``; any other text or an impossible date gives null."""
-    parsed = F.concat(text, F.lit("Z")).try_cast("timestamp")
-    return F.when(F.regexp_like(text, F.lit(_STRICT_TIME)), parsed)
+    text = F.col(text) if isinstance(text, str) else text
+    strict = F.when(text.rlike(_STRICT_TIME), text)
+    # Counting from 1970 on a clock without a zone saves looking up UTC for every row.
+    since_1970 = strict.try_cast("timestamp_ntz") - F.expr("TIMESTAMP_NTZ '1970-01-01'")
+    return F.timestamp_seconds(since_1970.cast("long"))
 
 
 def loose_time(text: Column) -> Column:

@@ -25,18 +25,23 @@ def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
 
 
 def skew_join(
-    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, spread_by: Sequence[str]
+    rows: DataFrame,
+    other: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
     """Inner, left, semi or anti join of many ``rows`` with few rows of ``other`` per key.
 
     If one side is small, Spark broadcasts it and nothing is shuffled. Otherwise the rows of each
-    hot key are spread over many tasks by a hash of ``spread_by``, and only those keys' rows of
-    ``other`` are copied to all of them. The salt is deterministic, so lost tasks can be rerun.
+    hot key are spread over many tasks by a salt, and only those keys' rows of ``other`` are
+    copied to all of them. The salt comes from ``spread_by`` and the task that read the row. So
+    even identical rows are spread, and a lost task that is run again gives the same salts.
     """
     if fits_broadcast(other) or (how == "inner" and fits_broadcast(rows)):
         return rows.join(other, list(keys), how)
     hot = F.xxhash64(*keys).isin(hot_key_hashes(rows, keys))
-    salt = F.when(hot, F.pmod(F.hash(*spread_by), SALTS)).otherwise(0)
+    salt = F.when(hot, F.pmod(F.hash(F.spark_partition_id(), *spread_by), SALTS)).otherwise(0)
     last_salt = F.when(hot, SALTS - 1).otherwise(0)
     same_types = {key: F.col(key).cast(rows.schema[key].dataType) for key in keys}
     copies = other.withColumns(same_types).withColumn(

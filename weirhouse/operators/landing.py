@@ -1,9 +1,9 @@
 """Writing a batch of messages to topic tables, with an audit row for every write."""
 
 import logging
-import math
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass, replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,13 +16,14 @@ from weirhouse.columns import (
     ENVELOPE,
     ENVELOPE_COLUMNS,
 )
-from weirhouse.functions.text import byte_length
-from weirhouse.functions.times import HOUR, MINUTE, date_label, slot_number
-from weirhouse.operators.decode import rejection_reason, route_topic
+from weirhouse.functions.avro import decodes_by
+from weirhouse.functions.times import date_label
+from weirhouse.operators.decode import inspect_topics, rejection_reason, route_topic
 from weirhouse.operators.dedupe import distinct_messages
+from weirhouse.operators.file_layout import Volume, arrange_files, measure_topics
 from weirhouse.operators.joins import skew_join
 from weirhouse.operators.transform import decode_for_table, table_rows, transform_topic
-from weirhouse.runtime import cached, collect_bounded, in_parallel, together
+from weirhouse.runtime import cached, in_parallel, local_frame, together
 from weirhouse.settings import DEFAULTS, IngestSettings
 from weirhouse.sinks.audit import start_time
 from weirhouse.sinks.lake import Lake
@@ -55,85 +56,51 @@ class Batch:
 NO_BATCH = Batch()
 
 
-@dataclass(frozen=True)
-class Volume:
-    """What a batch holds of one topic: message bytes and, roughly, table partitions."""
-
-    bytes: int = 0
-    partitions: int = 0
-
-
-def measure_topics(messages: DataFrame, settings: IngestSettings) -> dict[str, Volume]:
-    """The volume of every topic that has messages."""
-    slot = slot_number("msg_timestamp", min(settings.bucket_minutes * MINUTE, HOUR))
-    volumes = messages.groupBy("topic").agg(
-        F.sum(byte_length("msg_value")), F.approx_count_distinct(slot, 0.2)
-    )
-    return {topic: Volume(*size) for topic, *size in collect_bounded(volumes, "topics")}
-
-
-def arrange_files(
-    rows: DataFrame, volume: Volume, settings: IngestSettings, time: str = "kafka_ingest_time"
-) -> DataFrame:
-    """Shuffle table rows, once, so that no partition gets more than ``max_files`` files.
-
-    A quiet topic gets one file per partition. Each file of a busy one gets a task of its own,
-    and rows are dealt out by their coordinates, so hot keys and broker partitions don't matter.
-    """
-    full_files = max(1, math.ceil(volume.bytes / settings.target_file_bytes))
-    files = min(settings.max_files, full_files)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(max(volume.partitions, 1) * files, max(cores, full_files))
-    per_hour = math.ceil(60 / settings.bucket_minutes)
-    bucket = F.floor(F.col("minute").cast("int") / settings.bucket_minutes)
-    partition = slot_number(time, HOUR) * per_hour + bucket
-    file = partition * files + F.pmod(F.hash(*COORDINATES), files)
-    return rows.repartitionById(tasks, F.pmod(file, tasks).cast("int"))
-
-
 @dataclass(frozen=True)
 class Loader:
-    """Loads the topics of one batch into a lake."""
+    """Loads the topics of one batch into a lake. Every write is audited and returns its count."""
 
     lake: Lake
     catalog: SchemaCatalog
     settings: IngestSettings = DEFAULTS
     batch: Batch = NO_BATCH
 
-    def append(self, messages: DataFrame, topic: str, volume: Volume | None = None) -> int:
-        """Append one topic's messages to its table, audit the write and return its row count.
+    def append_topics(self, messages: DataFrame, topics: Collection[str]) -> dict[str, int]:
+        """Append several topics side by side, reading the messages only once."""
+        with cached(messages):
+            volumes = measure_topics(messages, self.settings)
+
+            def land(topic: str) -> int:
+                if topic not in volumes:
+                    return self.append_nothing(topic)
+                return self.append(messages, topic, volumes[topic])
+
+            return self.each_topic(land, topics)
+
+    def append(
+        self, messages: DataFrame, topic: str, volume: Volume | None = None, distinct: bool = False
+    ) -> int:
+        """Append one topic's messages to its table; with ``distinct``, repeated ones only once.
 
         With a ``volume`` the files per partition are limited; without, Spark sizes them.
         """
-        started = start_time()
         table = self.lake.table(topic)
-        if volume == Volume():
-            if not table.exists():
-                table.create(transform_topic(messages, self.catalog, topic, self.settings).schema)
-            written = 0
-        else:
-            decoded = decode_for_table(messages, self.catalog, topic, self.settings)
-            write = {
-                "permissive": self._append_all,
-                "strict": self._append_if_clean,
-                "quarantine": self._append_or_quarantine,
-            }[self.settings.decode_mode]
-            written = write(decoded, topic, volume)
-        self.lake.audit.record(topic, written, started, self.batch.number)
-        _log.info("batch %s wrote %d rows of %s", self.batch.number, written, topic)
-        return written
 
-    def append_topics(self, messages: DataFrame, topics: Collection[str]) -> dict[str, int]:
-        """``append`` for several topics, side by side, reading the messages only once."""
-        with cached(messages) as held:
-            volumes = measure_topics(held, self.settings)
-            counts = in_parallel(
-                held.sparkSession,
-                lambda topic: self.append(held, topic, volumes.get(topic, Volume())),
-                topics,
-                self.settings.concurrent_topics,
-            )
-        return dict(zip(topics, counts))
+        def store(rows: DataFrame) -> int:
+            rows, already_stored = self._still_missing(table, rows)
+            if volume is not None:
+                rows = arrange_files(rows, volume, self.settings)
+            return already_stored + table.append(self._tagged(rows), arranged=volume is not None)
+
+        return self._load(messages, topic, store, distinct)
+
+    def append_nothing(self, topic: str) -> int:
+        """Audit a topic that has no messages, and give its readers a table if it has none yet."""
+        started, table = start_time(), self.lake.table(topic)
+        if not table.exists():
+            nothing = local_frame(self.lake.spark, [], ENVELOPE)
+            table.create(transform_topic(nothing, self.catalog, topic, self.settings).schema)
+        return self._audited(topic, 0, started)
 
     def backfill(self, archive: DataFrame, assignment: Assignment) -> dict[str, int]:
         """Rebuild every table partition that the archive has messages for.
@@ -144,16 +111,12 @@ class Loader:
         assigned = archive.where(assignment.covers())
 
         def rebuild(topic: str) -> int:
-            started = start_time()
-            once = distinct_messages(route_topic(assigned, topic), "msg_timestamp", "msg_value")
-            rows = transform_topic(once, self.catalog, topic, self.settings)
-            written = self.lake.table(topic).replace_partitions(self._tagged(rows))
-            self.lake.audit.record(topic, written, started, self.batch.number)
-            return written
-
-        topics = assignment.topics
-        counts = in_parallel(self.lake.spark, rebuild, topics, self.settings.concurrent_topics)
-        return dict(zip(topics, counts))
+            def store(rows: DataFrame) -> int:
+                return self.lake.table(topic).replace_partitions(self._tagged(rows))
+
+            return self._load(assigned, topic, store, distinct=True)
+
+        return self.each_topic(rebuild, assignment.topics)
 
     def redrive(self, topic: str) -> int:
         """Land the quarantined messages that decode with their writer schema by now.
@@ -161,62 +124,84 @@ class Loader:
         The quarantine stays as it is and messages that the table has are skipped, so this can be
         repeated whenever a missing schema has been registered.
         """
-        started = start_time()
-        table = self.lake.table(topic)
+        started, table = start_time(), self.lake.table(topic)
         set_aside = self.lake.quarantine(self.settings.job_name, topic).read(ENVELOPE)
         by_header = replace(self.settings, schema_choice="writer")
         retried = transform_topic(set_aside, self.catalog, topic, by_header)
         with cached(retried.where(DECODED)) as rows:
-            stored = table.read(COORDINATE_COLUMNS, table.partitions_of(rows))
-            written = table.append(self._tagged(_without(rows, stored)))
-        self.lake.audit.record(topic, written, started, self.batch.number)
-        return written
+            written = table.append(self._tagged(_not_in(table, rows)))
+        return self._audited(topic, written, started)
 
-    def _append_all(self, decoded: DataFrame, topic: str, volume: Volume | None) -> int:
-        table = self.lake.table(topic)
-        rows, already_stored = self._still_missing(table, table_rows(decoded, self.settings))
-        if volume is not None:
-            rows = arrange_files(rows, volume, self.settings)
-        return already_stored + table.append(self._tagged(rows), arranged=volume is not None)
-
-    def _append_if_clean(self, decoded: DataFrame, topic: str, volume: Volume | None) -> int:
-        bad = F.col("msg_value").isNotNull() & F.col("payload").isNull()
-        with cached(decoded.withColumn("bad", bad).drop("msg_key", "msg_value")) as checked:
-            first_bad = checked.where("bad").agg(F.min(F.struct(*COORDINATES))).first()[0]
-            if first_bad is not None:
-                raise UndecodableMessage(*first_bad)
-            return self._append_all(checked, topic, volume)
-
-    def _append_or_quarantine(self, decoded: DataFrame, topic: str, volume: Volume | None) -> int:
-        quarantine = self.lake.quarantine(self.settings.job_name, topic)
-        with cached(decoded.withColumn("reason", rejection_reason())) as judged:
-            rejected = judged.where("reason IS NOT NULL").select(
-                *ENVELOPE_COLUMNS, "reason", date_label("msg_timestamp").alias("dt")
+    def each_topic(self, load: Callable[[str], int], topics: Collection[str]) -> dict[str, int]:
+        """Run a load for every topic, as many at once as the settings allow."""
+        counts = in_parallel(self.lake.spark, load, topics, self.settings.concurrent_topics)
+        return dict(zip(topics, counts))
+
+    def _load(
+        self, messages: DataFrame, topic: str, store: Callable[[DataFrame], int], distinct: bool
+    ) -> int:
+        """Decode a topic the way the settings ask, ``store`` its table rows and audit that."""
+        started, messages = start_time(), route_topic(messages, topic)
+        if self.settings.decode_mode == "strict":
+            self._require_decodable(messages)
+        if distinct:
+            messages = distinct_messages(messages)
+        decoded = decode_for_table(messages, self.catalog, topic, self.settings)
+        if self.settings.decode_mode != "quarantine":
+            return self._audited(topic, store(table_rows(decoded, self.settings)), started)
+
+        # Only rejected messages need their bytes any longer, so the cache holds no others.
+        raw_if_rejected = F.when(F.col("payload").isNull(), F.col("msg_value"))
+        judged = decoded.withColumns({"reason": rejection_reason(), "msg_value": raw_if_rejected})
+        with cached(judged):
+            written, _ = together(
+                self.lake.spark,
+                lambda: store(table_rows(judged.where("reason IS NULL"), self.settings)),
+                lambda: self._set_aside(judged.where("reason IS NOT NULL"), topic, distinct),
             )
+        return self._audited(topic, written, started)
 
-            def set_aside() -> None:
-                missing, _ = self._still_missing(quarantine, rejected)
-                # Copies of a message share a file, so that a replay finds all of them or none.
-                quarantine.append(self._tagged(missing.repartition(*COORDINATES)), arranged=True)
+    def _require_decodable(self, messages: DataFrame) -> None:
+        """Find the first bad value in one pass that shuffles and keeps no payloads."""
+        values = messages.where("msg_value IS NOT NULL")
+        tried = inspect_topics(values, self.catalog, self.settings.schema_choice, "ok", decodes_by)
+        first_bad = tried.where("NOT ok").agg(F.min(F.struct(*COORDINATES))).first()[0]
+        if first_bad is not None:
+            raise UndecodableMessage(*first_bad)
 
-            landed, _ = together(
-                judged.sparkSession,
-                lambda: self._append_all(judged.where("reason IS NULL"), topic, volume),
-                set_aside,
-            )
-        return landed
+    def _set_aside(self, rejected: DataFrame, topic: str, distinct: bool) -> None:
+        quarantine = self.lake.quarantine(self.settings.job_name, topic)
+        rows = rejected.select(*ENVELOPE_COLUMNS, "reason", date_label("msg_timestamp").alias("dt"))
+        rows = _not_in(quarantine, rows) if distinct else self._still_missing(quarantine, rows)[0]
+        quarantine.append(self._tagged(rows))
 
     def _still_missing(self, table: Table, rows: DataFrame) -> tuple[DataFrame, int]:
-        """Leave out what an earlier attempt at this batch stored, and count that."""
+        """Leave out what an earlier attempt at this batch stored, and count that.
+
+        The attempt may have stored only some copies of a repeated message, so they are counted.
+        """
         if not self.batch.may_be_replay or not table.exists():
             return rows, 0
         nearby = table.read(f"{COORDINATE_COLUMNS}, {BATCH_NO} bigint", table.partitions_of(rows))
-        stored = nearby.where(F.col(BATCH_NO) == self.batch.number)
-        return _without(rows, stored), stored.count()
+        stored = nearby.where(F.col(BATCH_NO) == self.batch.number).drop(BATCH_NO)
+        already_stored = stored.count()
+        if already_stored:
+            missing = rows.select(*COORDINATES).exceptAll(stored)
+            rows = missing.join(rows.dropDuplicates(list(COORDINATES)), list(COORDINATES))
+        return rows, already_stored
 
     def _tagged(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(BATCH_NO, F.lit(self.batch.number).cast("long"))
 
+    def _audited(self, topic: str, written: int, started: datetime) -> int:
+        self.lake.audit.record(topic, written, started, self.batch.number)
+        _log.info("wrote %d rows of %s in batch %s", written, topic, self.batch.number)
+        return written
+
 
-def _without(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    return skew_join(rows, stored.distinct(), COORDINATES, "left_anti", COORDINATES)
+def _not_in(table: Table, rows: DataFrame) -> DataFrame:
+    """The rows whose message the table does not have."""
+    if not table.exists():
+        return rows
+    stored = table.read(COORDINATE_COLUMNS, table.partitions_of(rows)).distinct()
+    return skew_join(rows, stored, COORDINATES, "left_anti")

@@ -13,8 +13,8 @@ from weirhouse.columns import BROKER_PARTITION
 from weirhouse.functions.text import byte_length
 from weirhouse.operators.dedupe import distinct_messages, last_per_key
 from weirhouse.operators.joins import skew_join
-from weirhouse.operators.landing import Batch, Loader, Volume
-from weirhouse.runtime import in_parallel, local_frame
+from weirhouse.operators.landing import Batch, Loader
+from weirhouse.runtime import local_frame
 from weirhouse.sinks.table import Table
 from weirhouse.sources.tables import SCHEMAS
 
@@ -86,26 +86,27 @@ def resume_consumer(
     epoch = max(position.epoch_id for position in positions) + 1
     loader = replace(loader, batch=Batch(epoch, may_be_replay=True))
 
-    def land(topic: str) -> None:
+    def land(topic: str) -> int:
         unread = [
             (F.col("partition_no") == each.partition_no)
             & F.col("msg_offset").between(each.next_offset, each.highest_offset)
             for each in positions
             if each.topic == topic and each.is_behind
         ]
-        wanted = messages.where(reduce(or_, unread, F.lit(False)))
-        once = distinct_messages(wanted, "msg_timestamp", "msg_value")
-        loader.append(once, topic, None if unread else Volume())
+        if not unread:
+            return loader.append_nothing(topic)
+        return loader.append(messages.where(reduce(or_, unread)), topic, distinct=True)
 
-    spark = messages.sparkSession
-    in_parallel(spark, land, {each.topic for each in positions}, loader.settings.concurrent_topics)
+    loader.each_topic(land, {position.topic for position in positions})
 
     now = datetime.now(UTC)
     advanced = [
         (each.consumer, epoch, each.topic, each.partition_no, each.end_offset, now)
         for each in positions
     ]
-    saved_offsets.append(local_frame(spark, advanced, SCHEMAS["consumer_offsets"]).coalesce(1))
+    rows = local_frame(messages.sparkSession, advanced, SCHEMAS["consumer_offsets"])
+    # One file, so that the positions of all partitions appear together.
+    saved_offsets.append(rows.coalesce(1))
 
 
 def lag_by_partition(consumer_offsets: DataFrame, messages: DataFrame) -> DataFrame:

@@ -45,8 +45,8 @@ from weirhouse.streaming.ingest import IngestJob, MessageSource
 from weirhouse.topics import EVENT_TOPIC
 
 FROM_THE_START = IngestSettings(starting_position="earliest")
-# A replay has no reason to wait for the clock between its batches.
-REPLAYING = replace(FROM_THE_START, trigger_seconds=0)
+# A replay has no reason to wait for the clock, and its batches may be large enough for every core.
+REPLAYING = replace(FROM_THE_START, trigger_seconds=0, max_files=None)
 
 _TIME_COLUMNS = "dt string, hour string, minute string"
 _COMMON_COLUMNS = (
@@ -93,7 +93,7 @@ def ingest_by_environment(
     inputs = Inputs(spark, data_dir)
     shared_root = output_folder(spark, "lake", root).uri.rstrip("/")
     jobs = [
-        environment_job(inputs, environment, inputs.archive, FROM_THE_START, shared_root)
+        environment_job(inputs, environment, inputs.archive, REPLAYING, shared_root)
         for environment in environments
     ]
 
@@ -179,7 +179,7 @@ def ingest_resume_after_stop(
     inputs = Inputs(spark, data_dir)
     runs, snapshots = (1, 2, 3), []
     with inputs.replay([stopped_at]) as replay:
-        job = environment_job(inputs, PRODUCTION, replay.source, FROM_THE_START)
+        job = environment_job(inputs, PRODUCTION, replay.source, REPLAYING)
         for run_no in runs:
             replay.deliver()
             job.catch_up()
@@ -239,7 +239,7 @@ def ingest_rate_capped(spark: SparkSession, data_dir: str, min_batches: int = 4)
         backlog = scratch.materialize(distinct_messages(inputs.production_messages()))
         cap = min(DEFAULTS.batch_cap, max(1, math.ceil(backlog.count() / min_batches)))
         source = write_segments(backlog, scratch.root / "log", cap)
-        settings = replace(FROM_THE_START, max_batch_messages=cap)
+        settings = replace(REPLAYING, max_batch_messages=cap)
         job = environment_job(inputs, PRODUCTION, source, settings)
         job.catch_up()
     landed = job.read(f"{COORDINATE_COLUMNS}, device_id bigint, {BATCH_NO} int")
@@ -277,7 +277,7 @@ def ingest_with_dead_letters(
 ) -> DataFrame:
     """Ingest with writer schemas, setting undecodable messages aside; return that quarantine."""
     inputs = Inputs(spark, data_dir)
-    settings = replace(FROM_THE_START, schema_choice="writer", decode_mode="quarantine")
+    settings = replace(REPLAYING, schema_choice="writer", decode_mode="quarantine")
     job = environment_job(inputs, PRODUCTION, inputs.archive, settings, root)
     job.catch_up()
     quarantines = [job.lake.quarantine(settings.job_name, topic) for topic in job.assignment.topics]
@@ -297,7 +297,7 @@ def redrive_dead_letters(spark: SparkSession, data_dir: str, root: str | None =
     The report counts each table's rows by schema version and by the way that they came.
     """
     inputs = Inputs(spark, data_dir)
-    settings = replace(FROM_THE_START, decode_mode="quarantine")
+    settings = replace(REPLAYING, decode_mode="quarantine")
     job = environment_job(inputs, PRODUCTION, inputs.archive, settings, root)
     job.catch_up()
     in_parallel(spark, job.loader().redrive, job.assignment.topics)
@@ -315,7 +315,7 @@ def verify_landed_tables(spark: SparkSession, data_dir: str, root: str | None =
     A partition that was added to a topic but never assigned shows up as wholly missing.
     """
     inputs = Inputs(spark, data_dir)
-    job = environment_job(inputs, PRODUCTION, inputs.archive, FROM_THE_START, root)
+    job = environment_job(inputs, PRODUCTION, inputs.archive, REPLAYING, root)
     job.catch_up()
     return job.verify(inputs["kafka_messages"])
 
@@ -418,10 +418,9 @@ def decode_failfast_load(spark: SparkSession, data_dir: str, root: str | None =
         lake = Lake(home, row.env_name)
         assignment = Assignment.of({row.topic: row.partition_list})
         wanted = inputs["kafka_messages"].where(assignment.covers())
-        once = distinct_messages(wanted, "msg_timestamp", "msg_value")
         status, first_bad = "loaded", (None, None)
         try:
-            Loader(lake, catalog, strict).append(once, row.topic)
+            Loader(lake, catalog, strict).append(wanted, row.topic, distinct=True)
         except UndecodableMessage as bad:
             status, first_bad = "failed", (bad.partition_no, bad.msg_offset)
         published = lake.table(row.topic).read(COORDINATE_COLUMNS).count()

@@ -39,7 +39,7 @@ class IngestSettings:
         client_time_field: The payload field that holds the client's clock.
         clash_prefix: Put before payload fields named like a table column; without it they fail.
         bucket_minutes: Width of the ``minute`` partitions.
-        max_files: Most files that one batch adds to a table partition.
+        max_files: Most files that one batch adds to a table partition; None allows one per core.
         target_file_bytes: Message bytes that are worth a file of their own.
         concurrent_topics: Topics of one batch that are written side by side.
     """
@@ -55,7 +55,7 @@ class IngestSettings:
     client_time_field: str = CLIENT_TIME_FIELD
     clash_prefix: str | None = None
     bucket_minutes: int = 30
-    max_files: int = 5
+    max_files: int | None = 5
     target_file_bytes: int = 32 * 1024**2
     concurrent_topics: int = 8
 
@@ -67,11 +67,12 @@ class IngestSettings:
             "max_messages_per_second",
             "batch_cap",
             "bucket_minutes",
-            "max_files",
             "target_file_bytes",
             "concurrent_topics",
         ):
             require_positive(name, getattr(self, name))
+        if self.max_files is not None:
+            require_positive("max_files", self.max_files)
         if self.trigger_seconds < 0:
             raise ValueError("trigger_seconds cannot be negative")
 

@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from weirhouse.columns import TIME_PARTITIONS
+from weirhouse.columns import COORDINATES, TIME_PARTITIONS
 from weirhouse.runtime import in_parallel, local_frame
 from weirhouse.sinks.audit import AuditTrail
 from weirhouse.sinks.location import Location, folder_name
@@ -54,7 +54,7 @@ class Lake:
     def quarantine(self, job_name: str, topic: str) -> Table:
         """Where a job sets a topic's undecodable messages aside."""
         folder = self.home / "exception_case" / folder_name(job_name) / "schema_error"
-        return TABLE_FORMATS[self.table_format](folder / folder_name(topic), ("dt",))
+        return TABLE_FORMATS[self.table_format](folder / folder_name(topic), ("dt",), COORDINATES)
 
     def checkpoint(self, job_name: str) -> Location:
         """The one checkpoint that covers all topics of a job."""

@@ -14,6 +14,8 @@ from weirhouse.sources.tables import SCHEMAS, table_path
 
 # A batch is cached while it is processed, so its size follows that of the cluster.
 BATCH_BYTES_PER_CORE = 256 * 1024**2
+# A whole batch may belong to one table partition, and so be written by ``max_files`` tasks.
+BATCH_BYTES_PER_FILE = 1024**3
 
 
 def stream_files(
@@ -30,7 +32,7 @@ def stream_files(
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the platform's tables as a stream, in batches of bounded size."""
     path = table_path(data_dir, name)
-    return stream_files(spark, path, SCHEMAS[name], **_byte_limit(spark, BATCH_BYTES_PER_CORE))
+    return stream_files(spark, path, SCHEMAS[name], maxBytesPerTrigger=_batch_bytes(spark))
 
 
 @dataclass(frozen=True)
@@ -38,19 +40,22 @@ class ArchiveSource:
     """Archived messages, which stand in for a broker in replays and tests.
 
     Files are read whole. The job's cap on messages per batch therefore applies only if
-    ``rows_per_file`` says how many a file holds at most; otherwise ``bytes_per_core`` does.
+    ``rows_per_file`` says how many a file holds at most. Otherwise batches are bounded by bytes,
+    unless a batch ``takes_all`` that has arrived.
     """
 
     path: str
     rows_per_file: int | None = None
-    bytes_per_core: int | None = BATCH_BYTES_PER_CORE
+    takes_all: bool = False
 
     seeks_to_latest: ClassVar[bool] = False
 
     def options(self, spark: SparkSession, settings: IngestSettings) -> dict[str, int]:
         """The file source's options that bound a batch."""
+        if self.takes_all:
+            return {}
         if self.rows_per_file is None:
-            return _byte_limit(spark, self.bytes_per_core) if self.bytes_per_core else {}
+            return {"maxBytesPerTrigger": _batch_bytes(spark, settings.max_files)}
         if self.rows_per_file > settings.batch_cap:
             raise ValueError("one file of the archive may hold more messages than a batch")
         return {"maxFilesPerTrigger": settings.batch_cap // self.rows_per_file}
@@ -63,5 +68,6 @@ class ArchiveSource:
         return messages.where(assignment.covers())
 
 
-def _byte_limit(spark: SparkSession, bytes_per_core: int) -> dict[str, int]:
-    return {"maxBytesPerTrigger": bytes_per_core * spark.sparkContext.defaultParallelism}
+def _batch_bytes(spark: SparkSession, max_files: int | None = None) -> int:
+    cacheable = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return min(cacheable, BATCH_BYTES_PER_FILE * max_files) if max_files else cacheable

@@ -37,7 +37,7 @@ class Replay:
     @property
     def source(self) -> ArchiveSource:
         """The inbox as a source of messages; a batch takes all that has been delivered."""
-        return ArchiveSource(self._inbox.uri, bytes_per_core=None)
+        return ArchiveSource(self._inbox.uri, takes_all=True)
 
     def stream(self) -> DataFrame:
         """The inbox as a stream."""

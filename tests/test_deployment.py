@@ -11,6 +11,7 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.error import HTTPError
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support.odd_tables import (
@@ -111,6 +112,24 @@ def test_the_registry_client_sees_new_versions_and_downloads_each_once(monkeypat
         client(["missing"])
 
 
+def test_the_registry_client_outlasts_an_outage_but_not_a_refusal(monkeypatch):
+    def http_error(status):
+        return HTTPError("https://registry.example.com", status, "made up", None, None)
+
+    def answer(request, timeout):
+        if failures:
+            raise failures.pop()
+        return io.StringIO("[]")
+
+    monkeypatch.setattr(registry, "urlopen", answer)
+    client = registry.HttpRegistry("https://registry.example.com", retry_seconds=(0, 0))
+    failures = [TimeoutError(), http_error(503)]
+    assert client(["orders"]).latest("orders") is None
+    for failures in ([http_error(401)], [http_error(503)] * 3):
+        with pytest.raises(HTTPError):
+            client(["orders"])
+
+
 @pytest.fixture
 def command(spark, monkeypatch, capsys):
     monkeypatch.setattr(cli, "build_session", lambda *_: spark)
@@ -148,6 +167,9 @@ def test_an_environment_is_ingested_and_maintained_from_the_command_line(command
     assert command("backfill", *local, "--archive", archive) == "app-events: 2 rows\n"
     assert command("redrive", *local) == "app-events: 0 rows\n"
 
+    command("follow", "unique-events", *local, "--catch-up")
+    assert pq.read_table(tmp_path / "lake/local/streams/unique-events/events").num_rows == 2
+
     next_day = event_message(3, LEAP_DAY + timedelta(days=1))
     write_table(archive / "c.parquet", "kafka_messages", [next_day])
     with pytest.raises(SystemExit, match="app-events/0: 1 missing, 0 surplus"):

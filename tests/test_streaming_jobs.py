@@ -1,15 +1,19 @@
 """Arrival order, batch boundaries, restarts and replays don't change what a stream job keeps."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support.files import Inbox
 from tests.support.model import assert_rows, batch_no, rows_of
+from tests.support.odd_tables import LEAP_DAY, event_message
 from weirhouse.plans import streams
 from weirhouse.plans.inputs import Inputs
+from weirhouse.runtime import local_frame
 from weirhouse.sinks.table import Table
+from weirhouse.sources.registry import SchemaCatalog
 from weirhouse.streaming.events import EnrichedEvents, UniqueEvents
 from weirhouse.streaming.late_routing import LateEventRouter
 from weirhouse.streaming.monitors import DecodeMonitor, TrafficMonitor
@@ -57,10 +61,23 @@ def test_sliding_counts(feed_roughly, workspace, duck):
 
 
 def test_decode_alerts(feed_roughly, workspace, inputs, run):
-    monitor = feed_roughly(DecodeMonitor(workspace.root, inputs.registry()))
+    monitor = feed_roughly(DecodeMonitor(workspace.root, inputs.registry))
     assert_rows(monitor.read(), rows_of(run(streams.stream_decode_alerts)))
 
 
+def test_a_newly_registered_schema_raises_no_alert(spark, workspace, catalog, tmp_path):
+    registered, inbox = [SchemaCatalog([])], Inbox(spark, tmp_path)
+    monitor = DecodeMonitor(workspace.root, lambda: registered[-1])
+    query = monitor.start(inbox.stream(), trigger_seconds=0)
+    for hour in (0, 1):
+        inbox.add([event_message(n, LEAP_DAY.replace(hour=hour)) for n in range(3)])
+        query.processAllAvailable()
+        query.processAllAvailable()
+        registered.append(catalog)
+    query.stop()
+    assert_rows(monitor.read().select("slot_start", "n_failed"), [(LEAP_DAY, 3)])
+
+
 def test_unique_events(feed_roughly, workspace, inputs, run):
     job = feed_roughly(UniqueEvents(workspace.root, inputs.registry), batch_of=batch_no)
     smooth = run(streams.stream_dedupe_events, cuts=[])
@@ -88,6 +105,25 @@ def test_sessions(feed_roughly, workspace, duck):
     assert_rows(job.read(), duck.sql(streams.DEVICE_SESSIONS_SQL).fetchall())
 
 
+def test_a_very_late_row_joins_settled_sessions_that_its_batch_never_reads(spark, workspace):
+    job = DeviceSessions(workspace.root, open_batches=1)
+
+    def process(batch_no, *times):
+        events = [(7, f"2024-02-20T{time}:00", "checkout") for time in times]
+        columns = "device_id bigint, extract_client_timestamp string, event_type string"
+        job.process(local_frame(spark, events, columns), batch_no)
+
+    process(0, "10:00", "11:00")
+    process(1)
+    settled = {file: file.read_bytes() for file in Path(job.home.uri).rglob("*.parquet")}
+    for file in settled:
+        file.write_text("made unreadable for the test")
+    process(2, "10:30")
+    for file, content in settled.items():
+        file.write_bytes(content)
+    assert_rows(job.read(), [(7, datetime(2024, 2, 20, 10), datetime(2024, 2, 20, 11), 3, 3)])
+
+
 def test_late_events(feed_roughly, workspace, inputs, duck):
     def by_ingest_time(row):
         return sum(row.kafka_ingest_time >= datetime(2024, 2, day, 14) for day in (20, 25))

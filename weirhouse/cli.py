@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from weirhouse import plans
 from weirhouse.columns import ENVELOPE
-from weirhouse.deployment import build_job, load_config
+from weirhouse.deployment import FOLLOWERS, build_follower, build_job, load_config
 from weirhouse.operators import maintenance
 from weirhouse.runtime import collect_bounded
 from weirhouse.session import build_session
@@ -42,6 +42,13 @@ def ingest(arguments: argparse.Namespace) -> None:
         job.start().awaitTermination()
 
 
+def follow(arguments: argparse.Namespace) -> None:
+    """Run a further stream over an environment's topics, such as a monitor."""
+    job = _job(arguments)
+    trigger_seconds = None if arguments.catch_up else job.settings.trigger_seconds
+    build_follower(job, arguments.stream).start(job.messages(), trigger_seconds).awaitTermination()
+
+
 def backfill(arguments: argparse.Namespace) -> None:
     """Rebuild the table partitions that an archive of messages covers."""
     job = _job(arguments)
@@ -60,7 +67,7 @@ def redrive(arguments: argparse.Namespace) -> None:
 def repair(arguments: argparse.Namespace) -> None:
     """Fill in null payloads from an archive, decoding with writer schemas."""
     job = _job(arguments)
-    archive, catalog = _archive(job, arguments), job.registry(job.assignment.topics)
+    archive, catalog = _archive(job, arguments), job.schemas()
     for topic, table in _stored_tables(job).items():
         changed = maintenance.repair_payloads(table, archive, catalog, topic, job.settings)
         print(f"{topic}: {len(changed)} partitions repaired")
@@ -147,10 +154,11 @@ def _parser() -> argparse.ArgumentParser:
     deployed.add_argument("--environment", required=True)
     archived = argparse.ArgumentParser(add_help=False)
     archived.add_argument("--archive", required=True, help="Parquet files of messages")
+    streamed = argparse.ArgumentParser(add_help=False)
+    streamed.add_argument("--catch-up", action="store_true", help="stop once nothing is left")
 
-    add(ingest, deployed).add_argument(
-        "--catch-up", action="store_true", help="stop once nothing is left"
-    )
+    add(ingest, deployed, streamed)
+    add(follow, deployed, streamed).add_argument("stream", choices=FOLLOWERS)
     add(status, deployed)
     add(verify, deployed, archived)
     add(backfill, deployed, archived)

@@ -2,6 +2,7 @@
 
 import tomllib
 from collections.abc import Callable, Collection, Mapping
+from dataclasses import replace
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -15,7 +16,20 @@ from weirhouse.sources.assignment import Assignment, UnknownEnvironment
 from weirhouse.sources.kafka import KafkaSource
 from weirhouse.sources.registry import HttpRegistry, Registry, SchemaCatalog
 from weirhouse.sources.tables import SCHEMAS
+from weirhouse.streaming.events import UniqueEvents
 from weirhouse.streaming.ingest import IngestJob, MessageSource
+from weirhouse.streaming.monitors import DecodeMonitor, TrafficMonitor
+from weirhouse.streaming.payments import CheckoutMatches, PaymentStates
+from weirhouse.streaming.runner import BatchJob
+
+# Further streams that can follow an environment's topics, each with a checkpoint of its own.
+FOLLOWERS: dict[str, Callable[[Location, IngestJob], BatchJob]] = {
+    "traffic": lambda home, _: TrafficMonitor(home),
+    "decode-alerts": lambda home, job: DecodeMonitor(home, job.schemas),
+    "unique-events": lambda home, job: UniqueEvents(home, job.registry),
+    "payment-states": lambda home, job: PaymentStates(home, job.registry),
+    "checkout-matches": lambda home, job: CheckoutMatches(home, job.registry),
+}
 
 
 def load_config(path: str | Path, environment: str) -> dict[str, dict]:
@@ -49,6 +63,12 @@ def build_job(
     )
 
 
+def build_follower(job: IngestJob, name: str) -> BatchJob:
+    """One of the ``FOLLOWERS``, with the registry and the table format of an ingest job."""
+    home = job.lake.home / "streams" / name
+    return replace(FOLLOWERS[name](home, job), table_format=job.lake.table_format)
+
+
 def _source(config: Mapping[str, dict]) -> MessageSource:
     if "archive" in config:
         return ArchiveSource(**config["archive"])

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weirhouse.columns import BATCH_NO, COORDINATES, DECODED, TIME_PARTITIONS
-from weirhouse.functions.types import conform
+from weirhouse.functions.types import conform, merge_types
 from weirhouse.operators.decode import route_topic
 from weirhouse.operators.dedupe import distinct_messages
 from weirhouse.operators.joins import skew_join
@@ -138,17 +138,20 @@ def repair_payloads(
     """
     stored = table.read()
     kept_columns = [name for name in (*table.partition_by, BATCH_NO) if name in stored.columns]
-    broken = stored.where(~F.col(DECODED)).select(*COORDINATES, *kept_columns)
-    raw = route_topic(archive, topic).join(distinct_messages(broken), list(COORDINATES), "semi")
-    once = distinct_messages(raw, "msg_timestamp", "msg_value")
-    again = transform_topic(once, catalog, topic, replace(settings, schema_choice="writer"))
-    fixed = again.where(DECODED).drop(*kept_columns).join(broken, list(COORDINATES))
+    by_header = replace(settings, schema_choice="writer")
 
     with Workspace(table.spark, "repair") as scratch:
-        repairs = scratch.materialize(conform(fixed, stored.schema))
+        failed = stored.where(~F.col(DECODED))
+        broken = scratch.materialize(failed.select(*COORDINATES, *kept_columns))
+        wanted = broken.select(*COORDINATES).distinct()
+        raw = skew_join(route_topic(archive, topic), wanted, COORDINATES, "left_semi")
+        again = transform_topic(distinct_messages(raw), catalog, topic, by_header).where(DECODED)
+        fixed = skew_join(broken, again.drop(*kept_columns), COORDINATES, "inner")
+        repairs = scratch.materialize(conform(fixed, merge_types(stored.schema, fixed.schema)))
+
         touched = table.partitions_of(repairs)
         replaced = repairs.select(*COORDINATES, F.lit(False).alias(DECODED)).distinct()
-        others = table.read(partitions=touched).join(replaced, replaced.columns, "left_anti")
+        others = skew_join(table.read(partitions=touched), replaced, replaced.columns, "left_anti")
         marked = repairs.withColumn(REPAIRED, F.lit(True))
         table.rewrite(touched, marked.unionByName(others, allowMissingColumns=True))
     return touched

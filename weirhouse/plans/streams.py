@@ -43,7 +43,7 @@ FROM (
 def stream_decode_alerts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The half hours in which a topic's share of undecodable messages jumped."""
     inputs = Inputs(spark, data_dir)
-    monitor = DecodeMonitor(output_folder(spark, "decode_alerts", root), inputs.registry())
+    monitor = DecodeMonitor(output_folder(spark, "decode_alerts", root), inputs.registry)
     monitor.start(inputs.stream("kafka_messages")).awaitTermination()
     return monitor.read()
 

@@ -1,8 +1,11 @@
 """Which partitions of which topics a job consumes."""
 
 import json
+from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,7 +55,12 @@ class Assignment:
         return json.dumps(self.partitions)
 
     def covers(self) -> Column:
-        """Whether a message is assigned. The test on the topic reaches a Parquet scan."""
-        pairs = [f"{number}/{topic}" for topic, number in self.pairs()]
-        pair = F.concat_ws("/", "partition_no", "topic")
-        return F.col("topic").isin(self.topics) & pair.isin(pairs)
+        """Whether a message is assigned, in a form that reaches a Parquet scan."""
+        topics_with = defaultdict(list)
+        for topic, numbers in self.partitions.items():
+            topics_with[numbers].append(topic)
+        tests = (
+            F.col("topic").isin(topics) & F.col("partition_no").isin(list(numbers))
+            for numbers, topics in topics_with.items()
+        )
+        return reduce(or_, tests, F.lit(False))

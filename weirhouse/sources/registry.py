@@ -3,10 +3,12 @@
 import base64
 import json
 import logging
-from collections.abc import Callable, Collection, Iterable, Iterator
+import time
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 from http import HTTPStatus
+from typing import Any
 from urllib.error import HTTPError
 from urllib.parse import quote
 from urllib.request import Request, urlopen
@@ -92,12 +94,17 @@ def value_schemas(schema_versions: DataFrame) -> DataFrame:
 
 @dataclass
 class HttpRegistry:
-    """A ``Registry`` behind the usual REST interface. A version is downloaded only once."""
+    """A ``Registry`` behind the usual REST interface. A version is downloaded only once.
+
+    A request that fails for a passing reason is repeated after each of ``retry_seconds``, so that
+    a restart of the service does not end the stream.
+    """
 
     url: str
     user: str | None = None
     password: str = field(default="", repr=False)
     timeout_seconds: float = 30
+    retry_seconds: Sequence[float] = (1, 5, 30)
     _known: dict[tuple[str, int], SchemaVersion] = field(default_factory=dict, repr=False)
 
     def __call__(self, topics: Collection[str]) -> SchemaCatalog:
@@ -119,7 +126,18 @@ class HttpRegistry:
             self._known[topic, number] = SchemaVersion(topic, number, found["id"], found["schema"])
         return self._known[topic, number]
 
-    def _get(self, topic: str, resource: str):
+    def _get(self, topic: str, resource: str) -> Any:
+        for pause in self.retry_seconds:
+            try:
+                return self._request(topic, resource)
+            except OSError as error:
+                if isinstance(error, HTTPError) and error.code < HTTPStatus.INTERNAL_SERVER_ERROR:
+                    raise
+                _log.warning("the registry failed, trying again in %s s: %s", pause, error)
+                time.sleep(pause)
+        return self._request(topic, resource)
+
+    def _request(self, topic: str, resource: str) -> Any:
         subject = quote(topic + VALUE_SUFFIX, safe="")
         request = Request(f"{self.url.rstrip('/')}/subjects/{subject}/{resource}")
         if self.user is not None:

@@ -17,7 +17,7 @@ from weirhouse.sinks.audit import start_time
 from weirhouse.sinks.lake import Lake
 from weirhouse.sinks.location import Location
 from weirhouse.sources.assignment import Assignment
-from weirhouse.sources.registry import Registry
+from weirhouse.sources.registry import Registry, SchemaCatalog
 from weirhouse.streaming.runner import start_batches
 
 
@@ -84,16 +84,24 @@ class IngestJob:
         sent = archive.where(F.col("topic").isin(self.assignment.topics))
         return compare_with_source(sent, self.read(COORDINATE_COLUMNS))
 
+    def schemas(self) -> SchemaCatalog:
+        """The schemas that are registered for the job's topics now."""
+        return self.registry(self.assignment.topics)
+
     def loader(self, batch: Batch = NO_BATCH) -> Loader:
-        """A loader for the job's tables, with the schemas that are registered now."""
-        return Loader(self.lake, self.registry(self.assignment.topics), self.settings, batch)
+        """A loader for the job's tables."""
+        return Loader(self.lake, self.schemas(), self.settings, batch)
+
+    def messages(self) -> DataFrame:
+        """The assigned partitions as a stream."""
+        return self.source.stream(self.lake.spark, self.assignment, self.settings)
 
     def load_batch(self, messages: DataFrame, batch: Batch, topics: list[str]) -> None:
         """Land the ``topics`` of one batch."""
         self.loader(batch).append_topics(messages, topics)
 
     def _start(self, trigger_seconds: int | None) -> StreamingQuery:
-        stream = self.source.stream(self.lake.spark, self.assignment, self.settings)
+        stream = self.messages()
         if self.settings.decode_mode != "quarantine":
             stream = stream.drop("msg_key", "timestamp_type")
         if not self.source.seeks_to_latest:

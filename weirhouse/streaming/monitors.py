@@ -1,49 +1,49 @@
-"""Running counts over the message stream.
-
-No watermark is set, because no row may be dropped as late. The state is one small row per topic
-and window, and each batch upserts only the windows that it changed.
-"""
+"""Running counts over the message stream. No row is dropped as late."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weirhouse.columns import BATCH_NO
 from weirhouse.functions.avro import decodes_by
 from weirhouse.functions.text import byte_length
 from weirhouse.functions.times import HALF_HOUR, date_label, slot_start
 from weirhouse.operators.decode import inspect_topics
 from weirhouse.operators.merge import upsert
+from weirhouse.runtime import cached
 from weirhouse.sinks.table import Table
 from weirhouse.sources.registry import SchemaCatalog
 from weirhouse.streaming.runner import BatchJob
 
+_SLOT_KEY = ["topic", "dt", "slot_start"]
+
 
 @dataclass(frozen=True)
-class _Monitor(BatchJob):
-    """Keeps a table of counts per topic and ``time_column`` equal to a streaming aggregation."""
+class TrafficMonitor(BatchJob):
+    """Rows, null values and bytes per topic over sliding windows.
+
+    Spark keeps the counts, one small row per topic and window, without a watermark. Each batch
+    upserts only the windows that it changed.
+    """
+
+    window: str = "30 minutes"
+    slide: str = "10 minutes"
 
     output_mode: ClassVar[str] = "update"
-    time_column: ClassVar[str]
 
     @property
     def _counts(self) -> Table:
         return self.own_table("counts", "dt")
 
-    def process(self, rows: DataFrame, batch_no: int) -> None:
-        changed = rows.withColumn("dt", date_label(self.time_column))
-        upsert(self._counts, changed, ["topic", self.time_column])
-
-
-@dataclass(frozen=True)
-class TrafficMonitor(_Monitor):
-    """Rows, null values and bytes per topic over sliding windows."""
-
-    window: str = "30 minutes"
-    slide: str = "10 minutes"
-
-    time_column: ClassVar[str] = "window_start"
+    def read(self) -> DataFrame:
+        """The counts so far, those of open windows included."""
+        return self._counts.read(
+            "topic string, window_start timestamp, window_end timestamp, n_rows bigint, "
+            "n_null_values bigint, value_bytes bigint"
+        )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         window = F.window("msg_timestamp", self.window, self.slide)
@@ -55,46 +55,67 @@ class TrafficMonitor(_Monitor):
         bounds = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
         return counts.withColumns(bounds).drop("window")
 
-    def read(self) -> DataFrame:
-        """The counts so far, those of open windows included."""
-        return self._counts.read(
-            "topic string, window_start timestamp, window_end timestamp, n_rows bigint, "
-            "n_null_values bigint, value_bytes bigint"
-        )
+    def process(self, rows: DataFrame, batch_no: int) -> None:
+        changed = rows.withColumn("dt", date_label("window_start"))
+        upsert(self._counts, changed, ["topic", "window_start"])
 
 
 @dataclass(frozen=True)
-class DecodeMonitor(_Monitor):
-    """Alerts on half hours in which many of a topic's values fail to decode.
+class DecodeMonitor(BatchJob):
+    """Alerts on half hours in which many of a topic's values fail with their writer schema.
 
-    Each value is tried with its writer schema. An alert needs ``min_failures`` that are more than
-    one in ``one_in`` rows. Later rows can raise it or take it back.
+    An alert needs ``min_failures`` that are more than one in ``one_in`` rows. Later rows can
+    raise it or take it back. ``schemas`` is called in every batch, so the rollout of a new version
+    raises none. Each stored count names the last batch in it, so a replay adds nothing twice.
     """
 
-    catalog: SchemaCatalog
+    schemas: Callable[[], SchemaCatalog]
     min_failures: int = 3
     one_in: int = 10
 
-    time_column: ClassVar[str] = "slot_start"
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        values = stream.where("msg_value IS NOT NULL")
-        tried = inspect_topics(values, self.catalog, "writer", "decodes", decodes_by)
-        failed = ~F.col("decodes")
-        slot = slot_start("msg_timestamp", HALF_HOUR).alias("slot_start")
-        counts = tried.groupBy("topic", slot).agg(
-            F.count("*").alias("n_rows"),
-            F.count_if(failed).alias("n_failed"),
-            F.min(F.when(failed, F.col("msg_timestamp"))).alias("first_failure"),
-        )
-        failures, rows = F.col("n_failed"), F.col("n_rows")
-        alerting = (failures >= self.min_failures) & (failures * self.one_in > rows)
-        return counts.withColumns({"failed_share": failures / rows, "alerting": alerting})
+    @property
+    def _slots(self) -> Table:
+        return self.own_table("slots", "dt")
 
     def read(self) -> DataFrame:
         """The alerts that stand."""
-        slots = self._counts.read(
+        slots = self._slots.read(
             "topic string, slot_start timestamp, n_rows bigint, n_failed bigint, "
             "failed_share double, first_failure timestamp, alerting boolean"
         )
         return slots.where("alerting").drop("alerting")
+
+    def process(self, rows: DataFrame, batch_no: int) -> None:
+        with cached(self._count(rows, batch_no)) as counts:
+            stored = self._slots.read(counts.schema, self._slots.partitions_of(counts))
+            unseen = counts.join(stored.where(F.col(BATCH_NO) == batch_no), _SLOT_KEY, "left_anti")
+            totals = (
+                stored.unionByName(unseen)
+                .groupBy(_SLOT_KEY)
+                .agg(
+                    F.sum("n_rows").alias("n_rows"),
+                    F.sum("n_failed").alias("n_failed"),
+                    F.min("first_failure").alias("first_failure"),
+                    F.max(BATCH_NO).alias(BATCH_NO),
+                )
+            )
+            failures, tried = F.col("n_failed"), F.col("n_rows")
+            alerting = (failures >= self.min_failures) & (failures * self.one_in > tried)
+            judged = totals.withColumns({"failed_share": failures / tried, "alerting": alerting})
+            self._slots.replace_partitions(judged)
+
+    def _count(self, messages: DataFrame, batch_no: int) -> DataFrame:
+        values = messages.where("msg_value IS NOT NULL")
+        tried = inspect_topics(values, self.schemas(), "writer", "decodes", decodes_by)
+        stamp, failed = F.col("msg_timestamp"), ~F.col("decodes")
+        slot = {"dt": date_label(stamp), "slot_start": slot_start(stamp, HALF_HOUR)}
+        return (
+            tried.withColumns(slot)
+            .groupBy(_SLOT_KEY)
+            .agg(
+                F.count("*").alias("n_rows"),
+                F.count_if(failed).alias("n_failed"),
+                F.min(F.when(failed, stamp)).alias("first_failure"),
+                F.lit(batch_no).cast("long").alias(BATCH_NO),
+            )
+        )

@@ -7,14 +7,12 @@ from pyspark.sql import functions as F
 
 from weirhouse.columns import BATCH_NO
 from weirhouse.functions.times import HALF_HOUR, client_time, seconds_between, slot_number
-from weirhouse.operators.dedupe import last_per_key
 from weirhouse.sinks.table import Table
 from weirhouse.streaming.runner import BatchJob
 
-_SESSION_KEY = ("device_id", "session_start")
-_LOG_COLUMNS = (
+_STORED_COLUMNS = (
     "device_id bigint, session_start timestamp, session_end timestamp, n_rows bigint, "
-    f"n_checkouts bigint, {BATCH_NO} bigint"
+    "n_checkouts bigint, changed_in bigint"
 )
 
 
@@ -22,30 +20,34 @@ _LOG_COLUMNS = (
 class DeviceSessions(BatchJob):
     """Groups each device's events into sessions that end after a pause of over ``gap_seconds``.
 
-    No row is too late: it may extend an old session or join two. The sessions are therefore kept
-    as a log, to which each batch adds the sessions that it changed, and an entry without an end
-    for each that merged into an earlier one. A batch reads only the entries of earlier batches,
-    so a replay writes the same again.
+    Each batch merges its events into the sessions that the batch before left open. A session
+    that has not changed for ``open_batches`` is settled and no longer carried along, so the work
+    of a batch does not grow with the history. No row is too late all the same: one that belongs
+    to a settled session, or joins two, is merged with them when the sessions are read.
     """
 
     gap_seconds: int = HALF_HOUR
+    open_batches: int = 2
 
     @property
-    def _log(self) -> Table:
-        return self.own_table("sessions", BATCH_NO)
+    def _sessions(self) -> Table:
+        return self.own_table("sessions", BATCH_NO, "stage")
 
     def read(self) -> DataFrame:
         """All sessions so far, open ones included."""
-        return _standing(self._log.read(_LOG_COLUMNS))
+        newest = max((int(batch) for (batch,) in self._sessions.partitions(depth=1)), default=0)
+        stored = self._sessions.read(f"{_STORED_COLUMNS}, {BATCH_NO} bigint, stage string")
+        current = stored.where((F.col("stage") == "settled") | (F.col(BATCH_NO) == newest))
+        return self._merge(current).drop("changed_in")
 
     def process(self, rows: DataFrame, batch_no: int) -> None:
-        pieces = self._pieces(rows).withColumn("is_new", F.lit(True))
-        if self._log.exists():
-            earlier = self._log.read(_LOG_COLUMNS).where(F.col(BATCH_NO) < batch_no)
-            stored = _standing(earlier.join(pieces, "device_id", "left_semi"))
-            pieces = pieces.unionByName(stored.withColumn("is_new", F.lit(False)))
-        changes = self._merge(pieces).withColumn(BATCH_NO, F.lit(batch_no).cast("long"))
-        self._log.replace_partitions(changes, arranged=True)
+        number = F.lit(batch_no).cast("long")
+        left_open = self._sessions.read(_STORED_COLUMNS, [(str(batch_no - 1), "open")])
+        pieces = self._pieces(rows).withColumn("changed_in", number)
+        is_open = F.col("changed_in") > batch_no - self.open_batches
+        labels = {BATCH_NO: number, "stage": F.when(is_open, "open").otherwise("settled")}
+        sessions = self._merge(pieces.unionByName(left_open)).withColumns(labels)
+        self._sessions.replace_partitions(sessions, arranged=True)
 
     def _pieces(self, events: DataFrame) -> DataFrame:
         """Sum events by slots as long as the gap, within which no session can end.
@@ -63,7 +65,8 @@ class DeviceSessions(BatchJob):
         return pieces.drop("slot")
 
     def _merge(self, pieces: DataFrame) -> DataFrame:
-        timeline = Window.partitionBy("device_id").orderBy("session_start", "is_new")
+        """Join each device's pieces of sessions where they overlap or lie within the gap."""
+        timeline = Window.partitionBy("device_id").orderBy("session_start")
         reached = F.max("session_end").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
         opens = reached.isNull() | (seconds_between(reached, "session_start") > self.gap_seconds)
         numbered = pieces.withColumn("opens", opens).withColumn(
@@ -74,13 +77,6 @@ class DeviceSessions(BatchJob):
             F.max("session_end").alias("session_end"),
             F.sum("n_rows").alias("n_rows"),
             F.sum("n_checkouts").alias("n_checkouts"),
-            F.bool_or("is_new").alias("is_new"),
+            F.max("changed_in").alias("changed_in"),
         )
-        absorbed = numbered.where("NOT is_new AND NOT opens").select(*_SESSION_KEY)
-        changed = sessions.where("is_new").drop("session", "is_new")
-        return changed.unionByName(absorbed, allowMissingColumns=True)
-
-
-def _standing(log: DataFrame) -> DataFrame:
-    newest = last_per_key(log, _SESSION_KEY, [BATCH_NO])
-    return newest.where("session_end IS NOT NULL").drop(BATCH_NO)
+        return sessions.drop("session")

@@ -6,6 +6,7 @@ Hosts, users and passwords are made up for the tests, and nothing here opens a c
 import io
 import json
 import sys
+from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
@@ -13,7 +14,11 @@ from urllib.error import HTTPError
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameReader, DataFrameWriter
+from pyspark.sql.streaming import DataStreamReader
 
+from tests.support.files import Inbox
+from tests.support.model import assert_rows
 from tests.support.odd_tables import (
     LEAP_DAY,
     OLD_EVENT,
@@ -51,6 +56,48 @@ def test_an_environment_overrides_the_shared_sections(example_job):
     assert "made-up" not in repr(production)
 
 
+@pytest.fixture
+def stand_ins(monkeypatch, spark, tmp_path):
+    """Files in place of the broker, and Parquet in place of Delta. Returns the broker's folder."""
+    inbox, save = Inbox(spark, tmp_path), DataFrameWriter.save
+
+    def read_broker(reader, **options):
+        assert options["format"] == "kafka"
+        return inbox.stream().toDF(*CONNECTOR_COLUMNS)
+
+    def as_parquet(choose_format):
+        def choose(builder, name):
+            builder.is_delta = name == "delta"
+            return choose_format(builder, "parquet")
+
+        return choose
+
+    def save_with_log(writer, path):
+        save(writer, path)
+        if writer.is_delta:
+            Path(path, "_delta_log").mkdir(exist_ok=True)
+
+    monkeypatch.setattr(DataStreamReader, "load", read_broker)
+    monkeypatch.setattr(DataFrameWriter, "save", save_with_log)
+    for builder in (DataFrameReader, DataFrameWriter):
+        monkeypatch.setattr(builder, "format", as_parquet(builder.format))
+    return inbox
+
+
+def test_the_example_deployment_runs_against_stand_ins(example_job, stand_ins, workspace, catalog):
+    deployed = example_job("production")
+    lake = replace(deployed.lake, root=workspace.root)
+    job = replace(deployed, lake=lake, registry=lambda topics: catalog)
+    stand_ins.add([event_message(1), event_message(2, schema_id=OLD_EVENT)])
+    job.catch_up()
+
+    audited = lake.audit.read().select("data_tag", "num_records")
+    assert_rows(audited, [("app-events", 2), ("payment-events", 0)])
+    assert_rows(lake.table("app-events").read("event_id bigint"), [(1,), (2,)])
+    assert lake.table("app-events").partitions(depth=1) == [("2024-02-29",)]
+    assert lake.table("payment-events").exists()
+
+
 def test_the_broker_is_read_over_tls_capped_and_without_skipping_losses(example_job):
     job = example_job("staging")
     options = job.source.options(job.assignment, job.settings)

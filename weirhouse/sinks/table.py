@@ -195,7 +195,8 @@ class DeltaTable(Table):
         return (self.location / "_delta_log").exists()
 
     def create(self, columns: StructType) -> None:
-        self.append(self.read(columns).limit(0), arranged=True)
+        writer = self._writer(self.read(columns).limit(0))
+        writer.mode("append").partitionBy(*self.partition_by).save(self.location.uri)
 
     def partitions(self, depth: int | None = None) -> list[Partition]:
         found = self.partitions_of(self.read()) if self.exists() else []

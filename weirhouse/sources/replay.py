@@ -9,13 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from weirhouse.columns import COORDINATES
+from weirhouse.columns import BROKER_PARTITION
 from weirhouse.functions.times import period_number
 from weirhouse.operators.ordered import Blocks, offset_block, total_of
+from weirhouse.runtime import collect_bounded, in_parallel, local_frame
 from weirhouse.sinks.location import Location
 from weirhouse.sources.archive import ArchiveSource, stream_files
 
-MAX_SEGMENT_ROWS = 250_000
+MAX_SEGMENT_ROWS = 500_000
 
 
 class Replay:
@@ -85,16 +86,27 @@ def write_segments(
     those be set.
     """
     rows_per_file = batch_cap // math.ceil(batch_cap / max_rows)
-    block = F.struct("topic", "partition_no", offset_block())
-    numbered = Blocks((), block, COORDINATES).scan(messages, earlier={"place": total_of(F.lit(1))})
-    segment = F.floor(F.coalesce("place", F.lit(0)) / rows_per_file)
-    segments = numbered.withColumn("segment", segment).drop("place")
-    segments.repartition("segment").write.partitionBy("segment").parquet(folder.uri)
+    sizes = collect_bounded(messages.groupBy(*BROKER_PARTITION).count(), "broker partitions")
+    starts, total = [], 0
+    for topic, partition_no, size in sorted(sizes):
+        starts.append((topic, partition_no, total))
+        total += size
+    count = math.ceil(total / rows_per_file)
+
+    log = Blocks(BROKER_PARTITION, offset_block(), ["msg_offset"])
+    ranked = log.scan(messages, earlier={"rank": total_of(F.lit(1))}).fillna(0, "rank")
+    firsts = local_frame(folder.spark, starts, "topic string, partition_no int, first bigint")
+    segment = F.floor((F.col("first") + F.col("rank")) / rows_per_file).cast("int")
+    placed = ranked.join(F.broadcast(firsts), list(BROKER_PARTITION)).withColumn("segment", segment)
+    files = placed.select(*messages.columns, "segment").repartitionById(max(count, 1), "segment")
+    files.write.partitionBy("segment").parquet(folder.uri)
 
-    count = sum(name.startswith("segment=") for name in folder.names())
     oldest = int(time.time()) - count
-    for number in range(count):
+
+    def date_segment(number: int) -> None:
         segment_folder = folder / f"segment={number}"
         for name in segment_folder.names():
             (segment_folder / name).set_modified((oldest + number) * 1000)
+
+    in_parallel(folder.spark, date_segment, range(count))
     return ArchiveSource(folder.uri, rows_per_file)

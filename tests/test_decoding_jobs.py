@@ -1,6 +1,6 @@
 """The other ready-made jobs that decode or encode payloads, against brute force."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from itertools import groupby, pairwise
 
@@ -335,3 +335,18 @@ def test_events_gain_the_attributes_of_their_device(run, tables):
 
     expected = [row(*pair) for pair in tables.records(tables.of_topic("app-events"))]
     assert_rows(run(streams.stream_enrich_events), expected)
+
+
+def test_events_get_the_profile_that_their_device_had_at_the_time(run, tables):
+    timelines = defaultdict(list, profile_changes(tables))
+    for stored in tables.table("device_snapshot"):
+        timelines[stored.device_id].append((stored.updated_at, vars(stored)))
+
+    def row(message, event):
+        past = [each for each in timelines[event["device_id"]] if each[0] <= message.msg_timestamp]
+        profile = sorted(past, key=lambda each: each[0])[-1][1] if past else None
+        found = profile is not None, *fields(profile, "country tier")
+        return *coordinates(message)[1:], *fields(event, "event_id device_id"), *found
+
+    events = tables.records(tables.of_topic("app-events"))
+    assert_rows(run(upkeep.enrich_events_as_of), [row(*event) for event in events])

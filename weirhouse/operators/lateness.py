@@ -38,8 +38,9 @@ class LatenessModel:
         """Train on the rows whose ``label`` is known. Equal rows become one weighted example."""
         examples = (
             events.where(F.col(label).isNotNull())
-            .groupBy(_traits().alias("traits"), F.col(label).cast("double").alias("label"))
+            .groupBy("event_type", "app", "experiments", F.col(label).cast("double").alias("label"))
             .count()
+            .select(_traits().alias("traits"), "label", "count")
         )
         # One example of each class keeps the fit defined when the data shows only one, or none.
         prior = local_frame(

@@ -6,11 +6,12 @@ from functools import reduce
 from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from weirhouse.columns import BROKER_PARTITION
 from weirhouse.functions.text import byte_length
+from weirhouse.functions.times import HALF_HOUR, slot_start
 from weirhouse.operators.dedupe import distinct_messages, last_per_key
 from weirhouse.operators.joins import skew_join
 from weirhouse.operators.landing import Batch, Loader
@@ -126,3 +127,23 @@ def lag_by_partition(consumer_offsets: DataFrame, messages: DataFrame) -> DataFr
     )
     report = positions.join(unread, list(POSITION_KEY), "left")
     return report.fillna(0, ["unread_messages", "unread_bytes", "offset_lag"])
+
+
+def progress_by_slot(
+    consumer_offsets: DataFrame, messages: DataFrame, slot_seconds: int = HALF_HOUR
+) -> DataFrame:
+    """Each consumer's read and unread distinct messages per topic and slot of time.
+
+    A slot is ``ready`` for downstream jobs if neither it nor an earlier one has unread messages.
+    """
+    positions = current_positions(consumer_offsets).drop("epoch_id")
+    slot = slot_start("msg_timestamp", slot_seconds).alias("slot_start")
+    stamped = distinct_messages(messages, slot)
+    unread = F.col("msg_offset") >= F.col("next_offset")
+    slots = (
+        skew_join(stamped, positions, BROKER_PARTITION, "inner", ["msg_offset"])
+        .groupBy("consumer", "topic", "slot_start")
+        .agg(F.count_if(~unread).alias("n_read"), F.count_if(unread).alias("n_unread"))
+    )
+    so_far = Window.partitionBy("consumer", "topic").orderBy("slot_start")
+    return slots.withColumn("ready", F.sum("n_unread").over(so_far) == 0)

@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from weirhouse.columns import MESSAGE_ORDER
 from weirhouse.functions.text import whole_number
 from weirhouse.functions.times import MINUTE, slot_number
+from weirhouse.functions.types import as_struct
 from weirhouse.operators.decode import decode_topic
 from weirhouse.operators.dedupe import last_per_key
+from weirhouse.operators.joins import as_of_join
 from weirhouse.operators.ordered import Blocks, highest, lowest, total_of
 from weirhouse.sinks.location import Location, Workspace
 from weirhouse.sinks.table import Table
@@ -118,3 +120,27 @@ def state_history(changes: DataFrame, tracked: Sequence[str], workspace: Workspa
         "next.msg_timestamp AS valid_to",
         "n_from_here - coalesce(next.n_from_here, 0) AS n_changes",
     )
+
+
+def with_profile_then(
+    events: DataFrame, snapshot: DataFrame, changes: DataFrame, workspace: Workspace
+) -> DataFrame:
+    """Add the ``profile`` that each event's device had at the event's ``msg_timestamp``.
+
+    It is null if the device was not known yet, or deleted. As in a merge, a stored profile
+    outranks a change of the same instant.
+    """
+    fields = as_struct(PROFILE_FIELDS).names
+    stored = snapshot.select(
+        "device_id",
+        F.col("updated_at").alias("msg_timestamp"),
+        F.struct(*fields).alias("payload"),
+        F.lit(True).alias("is_stored"),
+    )
+    states = last_per_key(
+        stored.unionByName(changes, allowMissingColumns=True),
+        ["device_id", "msg_timestamp"],
+        ["is_stored", "partition_no", "msg_offset"],
+    )
+    versions = states.selectExpr("device_id", "msg_timestamp", "payload AS profile")
+    return as_of_join(events, versions, "device_id", "msg_timestamp", workspace)

@@ -1,16 +1,17 @@
 """Quality checks on messages and on the rows of an event table."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from functools import partial, reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from weirhouse.columns import CLIENT_TIME_FIELD
 from weirhouse.functions.avro import decode_avro_by
 from weirhouse.functions.times import HOUR, client_time, lag_seconds, micros_between, slot_start
-from weirhouse.functions.types import as_struct
+from weirhouse.functions.types import as_struct, quoted
 from weirhouse.operators.decode import inspect_topics
 from weirhouse.operators.dedupe import distinct_messages
 from weirhouse.runtime import together
@@ -48,6 +49,23 @@ def hourly_quality(messages: DataFrame, catalog: SchemaCatalog) -> DataFrame:
     )
 
 
+def null_drift(rows: DataFrame, period: str) -> DataFrame:
+    """Each column's share of nulls per ``period``, and its change since the period before.
+
+    The fields of nested records count as columns. All are counted in one scan.
+    """
+    names = list(_leaf_columns(rows.drop(period).schema))
+    nulls = [F.count_if(F.isnull(".".join(map(quoted, path)))) for path in names]
+    labels = F.lit([".".join(path) for path in names])
+    counts = rows.groupBy(period).agg(
+        F.count("*").alias("n_rows"), F.map_from_arrays(labels, F.array(*nulls)).alias("nulls")
+    )
+    share = F.col("n_null") / F.col("n_rows")
+    before = F.lag(share).over(Window.partitionBy("column_name").orderBy(period))
+    by_column = counts.select(period, F.explode("nulls").alias("column_name", "n_null"), "n_rows")
+    return by_column.withColumns({"null_share": share, "change": share - before})
+
+
 def event_rules(max_seconds_ahead: int = 300) -> dict[str, Column]:
     """The ways an event row can be wrong. A row without a payload breaks no further rule."""
     sent = client_time()
@@ -75,3 +93,11 @@ def publish_valid_rows(
         lambda: published.append(rows.where(~fails)),
         lambda: quarantine.append(rows.where(fails).withColumn("broken_rules", broken)),
     )
+
+
+def _leaf_columns(columns: StructType) -> Iterator[tuple[str, ...]]:
+    for field in columns:
+        if isinstance(field.dataType, StructType):
+            yield from ((field.name, *path) for path in _leaf_columns(field.dataType))
+        else:
+            yield (field.name,)

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirhouse.columns import CLIENT_TIME_FIELD, COORDINATES
+from weirhouse.functions.times import date_label
 from weirhouse.operators import client_clocks, graphs, rollups
 from weirhouse.operators.lateness import LatenessModel, is_late
+from weirhouse.operators.quality import null_drift
 from weirhouse.plans.inputs import Inputs, new_table, utc
-from weirhouse.plans.sql_terms import EVENTS
+from weirhouse.plans.sql_terms import EVENTS, day
 from weirhouse.sinks.location import Workspace
 
 
@@ -57,6 +59,29 @@ FROM (
 """
 
 
+def column_null_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each payload column's share of nulls per day; a jump shows when producers changed."""
+    events = Inputs(spark, data_dir)["landed_events"]
+    dated = events.withColumn("dt", date_label("kafka_ingest_time"))
+    return null_drift(dated.drop(*COORDINATES, "kafka_ingest_time"), "dt")
+
+
+COLUMN_NULL_DRIFT_SQL = f"""
+WITH days AS (
+    SELECT dt, count(*) AS n_rows, count(*) - count(COLUMNS(* EXCLUDE dt)) AS "\\0"
+    FROM (
+        SELECT * EXCLUDE (topic, partition_no, msg_offset, kafka_ingest_time, app),
+            app.platform AS "app.platform", app.app_version AS "app.app_version",
+            {day("kafka_ingest_time")} AS dt
+        FROM landed_events
+    ) GROUP BY dt
+)
+SELECT dt, column_name, n_null, n_rows, n_null / n_rows AS null_share,
+    null_share - lag(null_share) OVER (PARTITION BY column_name ORDER BY dt) AS change
+FROM (UNPIVOT days ON COLUMNS(* EXCLUDE (dt, n_rows)) INTO NAME column_name VALUE n_null)
+"""
+
+
 def device_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each device's clock runs ahead or behind, judged by the lags of its events."""
     return client_clocks.clock_states(Inputs(spark, data_dir)["landed_events"])

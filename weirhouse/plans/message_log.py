@@ -10,11 +10,16 @@ from weirhouse.functions.text import byte_length, lower_hex
 from weirhouse.operators import broker
 from weirhouse.operators.archives import COMPACTION_KEY, compact_log, key_is_sampled, sample_by_key
 from weirhouse.operators.dedupe import distinct_messages
-from weirhouse.operators.positions import lag_by_partition
+from weirhouse.operators.positions import lag_by_partition, progress_by_slot
 from weirhouse.plans.inputs import Inputs, new_table
 from weirhouse.plans.sql_terms import DISTINCT_MESSAGES, MESSAGE_ROWS, PRODUCTION_PARTITIONS
 from weirhouse.sinks.location import Workspace
 
+_POSITIONS_SQL = """(
+    SELECT consumer, topic, partition_no, arg_max(next_offset, epoch_id) AS next_offset
+    FROM consumer_offsets GROUP BY ALL
+)"""
+
 
 def minute_bucket_widths(
     spark: SparkSession, data_dir: str, widths: Sequence[int] = (7, 15, 30, 90)
@@ -60,14 +65,30 @@ SELECT consumer, p.topic, p.partition_no, next_offset, count(msg_offset) AS unre
     coalesce(sum(octet_length(msg_value)), 0)::BIGINT AS unread_bytes,
     coalesce(max(msg_offset + 1 - next_offset), 0) AS offset_lag,
     min(msg_timestamp) AS oldest_unread
-FROM (SELECT consumer, topic, partition_no, arg_max(next_offset, epoch_id) AS next_offset
-    FROM consumer_offsets GROUP BY ALL) p
+FROM {_POSITIONS_SQL} p
 LEFT JOIN {DISTINCT_MESSAGES} m
     ON m.topic = p.topic AND m.partition_no = p.partition_no AND msg_offset >= next_offset
 GROUP BY ALL
 """
 
 
+def partition_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The half hours that each consumer has read in full, so that downstream jobs can start."""
+    inputs = Inputs(spark, data_dir)
+    return progress_by_slot(inputs["consumer_offsets"], inputs["kafka_messages"])
+
+
+PARTITION_READINESS_SQL = f"""
+SELECT *, bool_and(n_unread = 0) OVER (PARTITION BY consumer, topic ORDER BY slot_start) AS ready
+FROM (
+    SELECT consumer, topic, time_bucket(INTERVAL 30 MINUTES, msg_timestamp) AS slot_start,
+        count(*) FILTER (msg_offset < next_offset) AS n_read,
+        count(*) FILTER (msg_offset >= next_offset) AS n_unread
+    FROM {_POSITIONS_SQL} JOIN {DISTINCT_MESSAGES} USING (topic, partition_no) GROUP BY ALL
+)
+"""
+
+
 def partition_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overloaded broker partitions, the keys behind them, and partitions that nobody consumes."""
     inputs = Inputs(spark, data_dir)

@@ -122,6 +122,27 @@ def device_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
         return new_table("profile_history", history).read()
 
 
+def enrich_events_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each event with the country and tier that its device had when it was sent.
+
+    Unlike a join with the current profiles, a backfill then gives the same rows whenever it runs.
+    """
+    inputs = Inputs(spark, data_dir)
+    catalog, ids = inputs.registry([EVENT_TOPIC]), "event_id bigint, device_id bigint"
+    records = decoded_records(inputs["kafka_messages"], catalog, EVENT_TOPIC, ids)
+    with Workspace(spark, "profile_timeline") as scratch:
+        enriched = profiles.with_profile_then(
+            scratch.materialize(records),
+            inputs["device_snapshot"],
+            _profile_changes(inputs),
+            scratch,
+        ).selectExpr(
+            *("partition_no", "msg_offset", "event_id", "device_id"),
+            *("profile IS NOT NULL AS known_device", "profile.country", "profile.tier"),
+        )
+        return new_table("events_as_of", enriched).read()
+
+
 def merge_new_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the archive's events to a table of the landed ones, skipping all that it already has."""
     inputs = Inputs(spark, data_dir)

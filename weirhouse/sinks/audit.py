@@ -49,13 +49,12 @@ class AuditTrail:
 
     def read(self, since: datetime | None = None) -> DataFrame:
         """All audit rows, or those of work that began at or after ``since``."""
-        spark = self.location.spark
-        if not self.location.exists():
-            return local_frame(spark, [], AUDIT_COLUMNS)
-        rows = spark.read.schema(f"{AUDIT_COLUMNS}, dt string, topic string").parquet(
-            self.location.uri
-        )
-        if since is not None:
-            recent = (F.col("dt") >= str(since.date())) & (F.col("process_start_time") >= since)
-            rows = rows.where(recent)
-        return rows.drop("dt", "topic")
+        first_day = f"dt={since.astimezone(UTC).date()}" if since else "dt="
+        days = [
+            (self.location / name).uri
+            for name in self.location.names()
+            if name.startswith("dt=") and name >= first_day
+        ]
+        reader = self.location.spark.read.schema(AUDIT_COLUMNS)
+        rows = reader.parquet(*days, recursiveFileLookup=True)
+        return rows.where(F.col("process_start_time") >= since) if since else rows

@@ -8,7 +8,7 @@ import pytest
 from tests.support.model import Model
 from tests.support.odd_tables import schema_versions, write_odd_tables
 from weirhouse.runtime import local_frame
-from weirhouse.session import build_session
+from weirhouse.session import build_session, single_machine
 from weirhouse.sinks.location import Workspace
 from weirhouse.sources.registry import SchemaCatalog
 from weirhouse.sources.tables import SCHEMAS
@@ -40,16 +40,15 @@ def spark(tmp_path_factory):
     session = build_session(
         "tests",
         {
+            **single_machine(cores=8),
             # A failed task is tried again, as on a cluster.
-            "spark.master": "local[*,2]",
-            "spark.sql.shuffle.partitions": "8",
+            "spark.master": "local[8,2]",
             # On so few rows the JVM's optimizing compiler costs more time than it saves.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             # An awkward zone, since no result may depend on it.
             "spark.sql.session.timeZone": "Pacific/Chatham",
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
-            "spark.ui.showConsoleProgress": "false",
         },
     )
     session.sparkContext.setLogLevel("OFF")

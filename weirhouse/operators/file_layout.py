@@ -61,16 +61,18 @@ def arrange_files(
         by_files[min(wanted, settings.max_files or cores)].append(number)
 
     extra_files = sum((files - 1) * len(numbers) for files, numbers in by_files.items())
-    worthwhile = max(cores, volume.total_bytes // MIN_TASK_BYTES, *by_files)
-    tasks = max(1, min(volume.partitions + extra_files, worthwhile))
+    all_files = max(1, volume.partitions + extra_files)
+    tasks = min(all_files, max(cores, volume.total_bytes // MIN_TASK_BYTES, *by_files))
 
+    # A task that writes several partitions takes neighbours, since those share their folders.
     partition = _partition_number(time, settings.bucket_minutes)
+    first_task = F.floor(partition * tasks / all_files)
     draw = F.hash(*COORDINATES, F.spark_partition_id())
     steps = [
         F.when(partition.isin(numbers), F.pmod(draw, files) * (tasks // files))
         for files, numbers in by_files.items()
     ]
-    task = F.pmod(partition + F.coalesce(*steps, F.lit(0)), tasks).cast("int")
+    task = F.pmod(first_task + F.coalesce(*steps, F.lit(0)), tasks).cast("int")
     return rows.withColumn("_task", task).repartitionById(tasks, "_task").drop("_task")
 
 

@@ -9,10 +9,30 @@ RECOMMENDED = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Plans are rebuilt in every batch, and recording call sites triples the cost of that.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A batch of many topics needs more generated classes than the default of 100.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
 }
 
 
+def single_machine(cores: int) -> dict[str, str]:
+    """Overrides for a session without a cluster.
+
+    Without its native library, Hadoop starts a process for every local file that it creates or
+    renames. These plainer classes write no checksum files and so need fewer of them.
+    """
+    return {
+        "spark.master": f"local[{cores}]",
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing"
+            ".FileSystemBasedCheckpointFileManager"
+        ),
+        "spark.ui.showConsoleProgress": "false",
+    }
+
+
 def build_session(
     app_name: str = "weirhouse", overrides: dict[str, str] | None = None
 ) -> SparkSession:

@@ -22,10 +22,13 @@ def parquet_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer that commits only its own tasks.
 
     Under the default attempt id, a commit would also publish the finished tasks that a killed
-    application left in ``_temporary``.
+    application left in ``_temporary``. There is no ``_SUCCESS`` file, as a table is never done.
     """
-    attempt = secrets.randbelow(2**31)
-    return rows.write.format("parquet").option("mapreduce.job.application.attempt.id", attempt)
+    options = {
+        "mapreduce.job.application.attempt.id": secrets.randbelow(2**31),
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs": False,
+    }
+    return rows.write.format("parquet").options(**options)
 
 
 @dataclass(frozen=True)

@@ -12,8 +12,8 @@ from tests.support.model import assert_rows, grouped, rows_of
 from weirhouse.operators.decode import decoded_records
 from weirhouse.operators.file_layout import Volume, arrange_files, measure_topics
 from weirhouse.operators.graphs import chain_roots, connected_components
-from weirhouse.operators.joins import skew_join
-from weirhouse.operators.ordered import Blocks, highest, lowest, total_of
+from weirhouse.operators.joins import as_of_join, skew_join
+from weirhouse.operators.ordered import Blocks, even_blocks, highest, lowest, total_of
 from weirhouse.operators.transform import transform_topic
 from weirhouse.plans import decoding, events, message_log, operations
 from weirhouse.plans.inputs import Inputs
@@ -99,6 +99,33 @@ def test_blocked_windows_equal_plain_ones(spark):
     assert_rows(blocks.preceding(scanned, "value", 4, "recent"), rows_of(plain))
 
 
+def test_a_burst_of_one_key_at_one_instant_is_cut_into_even_blocks(
+    spark, workspace, session_setting
+):
+    session_setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    burst = spark.range(8000).selectExpr("7 AS key", "timestamp_seconds(0) AS time", "id")
+    numbered, blocks = even_blocks(burst, ["key"], ["time", "id"], workspace)
+    assert max(size for _, size in rows_of(numbered.groupBy("block_no").count())) < 2000
+    ranked = blocks.scan(numbered, earlier={"rank": total_of(F.lit(1))})
+    assert_rows(ranked.select("id", "rank"), [(n, n or None) for n in range(8000)])
+
+
+@pytest.mark.usefixtures("without_broadcast")
+def test_an_as_of_join_carries_versions_across_blocks(spark, workspace, session_setting):
+    session_setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rng = random.Random(2)
+    asked = [(rng.choice([None, 1, 1, 1, 2, 3]), rng.randrange(300)) for _ in range(500)]
+    versions = [(1, 10, "first"), (1, 200, None), (1, 201, "third"), (2, 150, "only")]
+
+    def then(key, at):
+        return [None, *(value for k, since, value in versions if k == key and since <= at)][-1]
+
+    rows = local_frame(spark, asked, "key int, at int")
+    history = local_frame(spark, versions, "key int, at int, value string")
+    joined = as_of_join(rows, history, "key", "at", workspace)
+    assert_rows(joined, [(*row, then(*row)) for row in asked])
+
+
 @pytest.mark.usefixtures("without_broadcast")
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, how):

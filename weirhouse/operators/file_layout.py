@@ -16,6 +16,8 @@ from weirhouse.settings import IngestSettings
 
 # Below this many message bytes, starting a task costs more than sorting its rows into files.
 MIN_TASK_BYTES = 4 * 1024**2
+# A partition number, an offset and a timestamp: even a message without a value makes a row.
+_ENVELOPE_BYTES = 20
 
 
 @dataclass(frozen=True)
@@ -23,7 +25,7 @@ class Volume:
     """What a batch holds of one topic.
 
     Attributes:
-        total_bytes: The bytes of its message values.
+        total_bytes: The bytes of its messages.
         partitions: How many table partitions they belong to.
         busy: The bytes of those that are worth more than one file, by partition number.
     """
@@ -36,7 +38,8 @@ class Volume:
 def measure_topics(messages: DataFrame, settings: IngestSettings) -> dict[str, Volume]:
     """The volume of every topic that has messages."""
     number = _partition_number("msg_timestamp", settings.bucket_minutes).alias("number")
-    sizes = messages.groupBy("topic", number).agg(F.sum(byte_length("msg_value")).alias("bytes"))
+    message_bytes = byte_length("msg_value") + _ENVELOPE_BYTES
+    sizes = messages.groupBy("topic", number).agg(F.sum(message_bytes).alias("bytes"))
     busy = F.when(F.col("bytes") > settings.target_file_bytes, F.struct("number", "bytes"))
     volumes = sizes.groupBy("topic").agg(
         F.sum("bytes"), F.count("*"), F.map_from_entries(F.collect_list(busy))

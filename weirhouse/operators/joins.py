@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from weirhouse.functions.times import MINUTE, slot_number
-from weirhouse.operators.ordered import Blocks, highest
+from weirhouse.operators.ordered import even_blocks, highest
 from weirhouse.sinks.location import Workspace
 
 SALTS = 256
@@ -60,15 +59,14 @@ def as_of_join(
     """Give each row the other columns of its key's newest version at or before its ``time``.
 
     ``versions`` has at most one row per key and time. The instants that rows ask for are sorted
-    in among the versions, a minute at a time, so a row is never paired with more than one.
+    in among the versions, block by block, so a row is never paired with more than one.
     """
     values = [name for name in versions.columns if name not in (key, time)]
     known = versions.select(key, time, F.struct(time, *values).alias("_version"))
     timeline = known.unionByName(rows.select(key, time).distinct(), allowMissingColumns=True)
-    ordered = Blocks([key], slot_number(time, MINUTE), [time, "_asks"]).scan(
-        workspace.materialize(timeline.withColumn("_asks", F.col("_version").isNull())),
-        earlier={"_newest": highest("_version")},
-    )
+    timeline = timeline.withColumn("_asks", F.col("_version").isNull())
+    numbered, blocks = even_blocks(timeline, [key], [time, "_asks"], workspace)
+    ordered = blocks.scan(numbered, earlier={"_newest": highest("_version")})
     answers = ordered.where("_asks AND _newest IS NOT NULL").select(
         key, time, *(F.col("_newest")[name].alias(name) for name in values)
     )

@@ -11,6 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from weirhouse.sinks.location import Workspace
+
 _BLOCK = "_block"
 
 
@@ -99,6 +101,18 @@ class Blocks:
         return joined.select(*rows.columns, last(F.concat("_tail", name)).alias(name))
 
 
+def even_blocks(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], workspace: Workspace
+) -> tuple[DataFrame, Blocks]:
+    """Number blocks of about equal size, for an order that no fixed cut would bound.
+
+    A burst within one second is split like any other run of rows. The borders come from a sample,
+    so the rows are written down with their ``block_no`` before anything relies on it.
+    """
+    ranges = rows.repartitionByRange(*keys, *order).withColumn("block_no", F.spark_partition_id())
+    return workspace.materialize(ranges), Blocks(keys, F.col("block_no"), order)
+
+
 def _before(
     keys: Sequence[str], order: Sequence[str], direction: Callable[[str], Column]
 ) -> WindowSpec:

@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 
 from weirhouse.columns import MESSAGE_ORDER
 from weirhouse.functions.text import whole_number
-from weirhouse.functions.times import MINUTE, slot_number
 from weirhouse.functions.types import as_struct
 from weirhouse.operators.decode import decode_topic
 from weirhouse.operators.dedupe import last_per_key
 from weirhouse.operators.joins import as_of_join
-from weirhouse.operators.ordered import Blocks, highest, lowest, total_of
+from weirhouse.operators.ordered import even_blocks, highest, lowest, total_of
 from weirhouse.sinks.location import Location, Workspace
 from weirhouse.sinks.table import Table
 from weirhouse.sources.registry import SchemaCatalog
@@ -92,15 +91,15 @@ def state_history(changes: DataFrame, tracked: Sequence[str], workspace: Workspa
 
     A deletion ends a run and has no row of its own.
     """
-    timeline = Blocks(["device_id"], slot_number("msg_timestamp", MINUTE), MESSAGE_ORDER)
 
     def in_order(*columns: str) -> Column:
         return F.struct(*MESSAGE_ORDER, *columns)
 
     state = F.when(F.col("payload").isNotNull(), F.struct(*(f"payload.{name}" for name in tracked)))
-    states = changes.select("device_id", *MESSAGE_ORDER, state.alias("state")).distinct()
+    once = changes.select("device_id", *MESSAGE_ORDER, state.alias("state")).distinct()
+    states, timeline = even_blocks(once, ["device_id"], MESSAGE_ORDER, workspace)
     compared = timeline.scan(
-        workspace.materialize(states),
+        states,
         earlier={"previous": highest(in_order("state"))},
         later={"n_later": total_of(F.lit(1))},
     )

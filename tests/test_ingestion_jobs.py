@@ -19,7 +19,7 @@ from tests.support.model import (
     sent_at,
 )
 from weirhouse.columns import COORDINATE_COLUMNS
-from weirhouse.plans import ingestion
+from weirhouse.plans import ingestion, recovery
 from weirhouse.sinks.lake import Lake
 from weirhouse.sinks.location import Location
 
@@ -163,7 +163,7 @@ def test_a_redrive_lands_what_only_writer_schemas_can_read(run, tables):
         return None
 
     counts = Counter(filter(None, map(way, tables.consumed())))
-    assert_rows(run(ingestion.redrive_dead_letters), [(*key, n) for key, n in counts.items()])
+    assert_rows(run(recovery.redrive_dead_letters), [(*key, n) for key, n in counts.items()])
 
 
 @slow
@@ -176,7 +176,7 @@ def test_a_rollback_removes_one_batch_from_every_table(run, tables):
         removed = len(before) - len(after)
         return topic, len(before), removed, len(after), count_decoded(tables, after)
 
-    assert_rows(run(ingestion.rollback_bad_batch), map(row, tables.assigned()))
+    assert_rows(run(recovery.rollback_bad_batch), map(row, tables.assigned()))
 
 
 @slow
@@ -195,7 +195,7 @@ def test_consumers_resume_from_saved_offsets_or_fail_alone(run, tables):
         landed = [m for m in log[key[1:]] if m.msg_offset >= starts[key] and key[0] not in failed]
         return *key, starts[key], is_lost(key), len(landed), count_decoded(tables, landed)
 
-    assert_rows(run(ingestion.ingest_from_saved_offsets), map(row, starts))
+    assert_rows(run(recovery.ingest_from_saved_offsets), map(row, starts))
 
 
 @slow

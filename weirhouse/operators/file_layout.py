@@ -57,19 +57,18 @@ def arrange_files(
     the task that read them, so neither a hot key nor a much-repeated message ends up in one file.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    # File counts are rounded up to powers of two, which leaves few cases to tell apart per row.
-    by_files = defaultdict(list)
-    for number, size in volume.busy.items():
-        wanted = 2 ** math.ceil(math.log2(size / settings.target_file_bytes))
-        by_files[min(wanted, settings.max_files or cores)].append(number)
-
+    by_files = _busy_by_files(volume, settings.target_file_bytes, settings.max_files or cores)
     extra_files = sum((files - 1) * len(numbers) for files, numbers in by_files.items())
     all_files = max(1, volume.partitions + extra_files)
     tasks = min(all_files, max(cores, volume.total_bytes // MIN_TASK_BYTES, *by_files))
 
-    # A task that writes several partitions takes neighbours, since those share their folders.
-    partition = _partition_number(time, settings.bucket_minutes)
-    first_task = F.floor(partition * tasks / all_files)
+    # Partitions go to the tasks in turn. Where only the number of files matters and not their
+    # size, a task takes neighbours instead, since those share their folders.
+    first_task = partition = _partition_number(time, settings.bucket_minutes)
+    if volume.total_bytes <= settings.target_file_bytes:
+        first_task = F.floor(partition * tasks / all_files)
+
+    # The further files of a busy partition lie at even steps along the ring of tasks.
     draw = F.hash(*COORDINATES, F.spark_partition_id())
     steps = [
         F.when(partition.isin(numbers), F.pmod(draw, files) * (tasks // files))
@@ -79,6 +78,14 @@ def arrange_files(
     return rows.withColumn("_task", task).repartitionById(tasks, "_task").drop("_task")
 
 
+def _busy_by_files(volume: Volume, file_bytes: int, max_files: int) -> dict[int, list[int]]:
+    """The busy partitions by their file count. Powers of two leave few cases to test per row."""
+    by_files = defaultdict(list)
+    for number, size in volume.busy.items():
+        by_files[min(2 ** math.ceil(math.log2(size / file_bytes)), max_files)].append(number)
+    return by_files
+
+
 def _partition_number(time: str, bucket_minutes: int) -> Column:
     """Table partitions that follow each other in time get numbers that do."""
     bucket = F.floor(F.pmod(slot_number(time, MINUTE), 60) / bucket_minutes)

@@ -4,13 +4,14 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirhouse.functions.times import client_time, lag_seconds
-from weirhouse.runtime import cached, local_frame
+from weirhouse.runtime import local_frame
 from weirhouse.settings import DEFAULTS
+from weirhouse.sinks.location import Workspace
 
 _CATEGORIES = ("event_type", "app.platform", "app.app_version")
 
@@ -48,13 +49,14 @@ class LatenessModel:
             [(list(_CATEGORIES), outcome, 1) for outcome in (0.0, 1.0)],
             "traits array<string>, label double, count bigint",
         )
-        encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=max_traits)
         trainer = LogisticRegression(weightCol="count", regParam=0.003, maxIter=30)
-        with cached(examples.union(prior)) as training:
-            vocabulary = encoder.fit(training)
-            fitted = trainer.fit(vocabulary.transform(training))
-        weights = dict(zip(vocabulary.vocabulary, fitted.coefficients.toArray().tolist()))
-        return cls(fitted.intercept, weights)
+        # Written out, the examples lie in as many parts as they fill, which keeps each pass short.
+        with Workspace(events.sparkSession, "examples") as scratch:
+            training = scratch.materialize(examples.union(prior))
+            traits = _commonest_traits(training, max_traits)
+            encoder = CountVectorizerModel.from_vocabulary(traits, "traits", "features")
+            fitted = trainer.fit(encoder.transform(training))
+        return cls(fitted.intercept, dict(zip(traits, fitted.coefficients.toArray().tolist())))
 
     def probability(self) -> Column:
         """The chance that an event is late."""
@@ -66,6 +68,13 @@ class LatenessModel:
         return 1 / (1 + F.exp(-F.aggregate(_traits(), F.lit(self.intercept), add_weight)))
 
 
+def _commonest_traits(examples: DataFrame, limit: int) -> list[str]:
+    """Ties go by name, so that every run learns the same model."""
+    seen = examples.select(F.explode("traits").alias("trait"), "count")
+    counts = seen.groupBy("trait").agg(F.sum("count").alias("count"))
+    return [row.trait for row in counts.orderBy(F.desc("count"), "trait").take(limit)]
+
+
 def _traits() -> Column:
     categories = F.array(*(F.concat_ws("=", F.lit(name), name) for name in _CATEGORIES))
     experiments = F.transform(

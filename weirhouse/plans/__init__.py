@@ -1,6 +1,6 @@
 """Ready-to-run jobs over a folder of tables.
 
-Every public function takes ``(spark, data_dir)``, wires sources, operators and sinks together
-and returns a DataFrame. A constant ending in ``_SQL`` states the same result for DuckDB; the
-tests compare the two.
+Every job takes ``(spark, data_dir)``, wires sources, operators and sinks together and returns a
+DataFrame. A constant ending in ``_SQL`` states the same result for DuckDB; the tests compare the
+two.
 """

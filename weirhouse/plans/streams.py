@@ -72,9 +72,11 @@ def stream_upsert_payments(
     job = PaymentStates(output_folder(spark, "payment_states"), inputs.registry)
     payments = route_topic(inputs["kafka_messages"], PAYMENT_TOPIC)
     with inputs.replay([stopped_at], payments) as replay:
-        for _ in ("before the stop", "after it"):
-            replay.deliver()
-            job.start(replay.stream()).awaitTermination()
+        replay.deliver()
+        job.start(replay.stream()).awaitTermination()
+        # The rest arrives while the job is down.
+        replay.deliver()
+        job.start(replay.stream()).awaitTermination()
     return job.read()
 
 

@@ -11,6 +11,8 @@ RECOMMENDED = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A batch of many topics needs more generated classes than the default of 100.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Otherwise a small cached result keeps all its shuffle partitions, however empty.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.ui.enabled": "false",
 }
 

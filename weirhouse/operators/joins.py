@@ -1,5 +1,6 @@
 """Joins that stay balanced when a few keys hold much of the left side."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -8,10 +9,10 @@ from pyspark.sql import functions as F
 from weirhouse.operators.ordered import even_blocks, highest
 from weirhouse.sinks.location import Workspace
 
-SALTS = 256
-MAX_HOT_KEYS = 200
-
 _SALT = "_salt"
+# Salts fall on tasks at random, so a key needs many more of them than the tasks it would fill.
+_SALTS_PER_TASK = 32
+_TRACKED_PER_TASK, _FEWEST_TRACKED, _MOST_TRACKED = 16, 1_000, 1_000_000
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -20,11 +21,45 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
 
-def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the keys with over 1/200 of the rows, found with a sketch of fixed size."""
-    sketch = F.call_function("approx_top_k", F.xxhash64(*keys), F.lit(MAX_HOT_KEYS))
+def salts_by_key(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """How many salts each hot key needs, by the key's hash.
+
+    A key is hot if it has over half the rows of an average task, and gets salts in proportion to
+    its rows. The sketch that finds such keys grows with the number of tasks, not with the data.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tracked = min(max(_TRACKED_PER_TASK * tasks, _FEWEST_TRACKED), _MOST_TRACKED)
+    sizes = F.lit(min(2 * tasks, tracked)), F.lit(tracked)
+    sketch = F.call_function("approx_top_k", F.xxhash64(*keys), *sizes)
     top, total = rows.agg(sketch, F.count("*")).first()
-    return [key for key, count in top if count * MAX_HOT_KEYS > total]
+    loads = ((key, count * tasks / total) for key, count in top if count > 1)
+    return {key: 4 ** math.ceil(math.log(_SALTS_PER_TASK * load, 4)) for key, load in loads if load > 0.5}
+
+
+def salt_hot_keys(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], spread_by: Sequence[str] = ()
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides of a join and the columns to join on, with a salt if ``rows`` has hot keys.
+
+    The rows of each hot key are spread over many tasks, and only those keys' rows of ``other`` are
+    copied to all of them. The salt comes from ``spread_by`` and the task that read the row. So
+    even identical rows are spread, and a lost task that is run again gives the same salts.
+
+    Finding the keys takes a pass over ``rows``, so cache them if they are costly.
+    """
+    salts = salts_by_key(rows, keys)
+    if not salts:
+        return rows, other, list(keys)
+    n_salts = F.lit(1)
+    for count in set(salts.values()):
+        hot = F.xxhash64(*keys).isin([key for key in salts if salts[key] == count])
+        n_salts = F.when(hot, count).otherwise(n_salts)
+    salted = rows.withColumn(_SALT, F.pmod(F.hash(F.spark_partition_id(), *spread_by), n_salts))
+    same_types = {key: F.col(key).cast(rows.schema[key].dataType.simpleString()) for key in keys}
+    copies = other.withColumns(same_types).withColumn(
+        _SALT, F.explode(F.sequence(F.lit(0), n_salts - 1))
+    )
+    return salted, copies, [*keys, _SALT]
 
 
 def skew_join(
@@ -36,21 +71,13 @@ def skew_join(
 ) -> DataFrame:
     """Inner, left, semi or anti join of many ``rows`` with few rows of ``other`` per key.
 
-    If one side is small, Spark broadcasts it and nothing is shuffled. Otherwise the rows of each
-    hot key are spread over many tasks by a salt, and only those keys' rows of ``other`` are
-    copied to all of them. The salt comes from ``spread_by`` and the task that read the row. So
-    even identical rows are spread, and a lost task that is run again gives the same salts.
+    If one side is small, Spark broadcasts it and nothing is shuffled. Otherwise hot keys are
+    salted, see ``salt_hot_keys``.
     """
     if fits_broadcast(other) or (how == "inner" and fits_broadcast(rows)):
         return rows.join(other, list(keys), how)
-    hot = F.xxhash64(*keys).isin(hot_key_hashes(rows, keys))
-    salt = F.when(hot, F.pmod(F.hash(F.spark_partition_id(), *spread_by), SALTS)).otherwise(0)
-    last_salt = F.when(hot, SALTS - 1).otherwise(0)
-    same_types = {key: F.col(key).cast(rows.schema[key].dataType) for key in keys}
-    copies = other.withColumns(same_types).withColumn(
-        _SALT, F.explode(F.sequence(F.lit(0), last_salt))
-    )
-    return rows.withColumn(_SALT, salt).join(copies, [*keys, _SALT], how).drop(_SALT)
+    salted, copies, salted_keys = salt_hot_keys(rows, other, keys, spread_by)
+    return salted.join(copies, salted_keys, how).drop(_SALT)
 
 
 def as_of_join(

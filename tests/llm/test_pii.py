@@ -139,5 +139,6 @@ def test_the_sample_keeps_its_matches_and_clean_texts_get_no_span(spark, corpus_
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
         assert list(row[1:5]) == [sum(span[0] == kind for span in matches) for kind in PATTERNS]
         assert set(listed) <= set(row.spans.split(","))
-        has_secret = re.search("(?i)password=|token = |AKIA|[0-9]{16}", texts[row.doc_id])
-        assert bool(row.spans) == bool(matches or has_secret)
+        has_secret = re.search("(?i)password=|token = |AKIA", texts[row.doc_id])
+        has_card = any(map(plain_matches, re.findall("[0-9]{16}", texts[row.doc_id])))
+        assert bool(row.spans) == bool(matches or has_secret or has_card)

@@ -26,7 +26,7 @@ FORMATS = {
         "<{byte}.{byte}.{byte}.{byte}>:####",
         "<{hex}:{hex}:{hex}:{hex}:{hex}:{hex}:{hex}:{hex}>",
     ),
-    "card": ("<{card}>", "<{spaced_card}>", "card <{dashed_card}>"),
+    "card": ("<{card}>", "<{spaced_card}>", "card <{dashed_card}>", "{byte} <{card}>", "<{card}> ##/##"),
     "phone": (
         "<+# (###) ###-####>",
         "<+## ### #######>",
@@ -83,7 +83,7 @@ def planted_lines(
     def context() -> str:
         words = random.choice(sources) if sources else [_draw(random, "word") for _ in range(6)]
         first = random.randrange(len(words))
-        return "".join(f"{word} " for word in words[first : first + random.choice((0, 1, 3, 6))])
+        return "".join(f"{word} " for word in words[first : first + random.choice((0, 0, 1, 3, 5))])
 
     for _ in range(count):
         line, spans = context(), []

@@ -50,14 +50,16 @@ def candidates(line: str) -> Iterator[Candidate]:
         text = line[starts[first] : ends[last]]
         digits = digits_of(text)
         cue = next((word for word in words[first - 3 : first][::-1] if len(word) > 1), "")
+        checked = 12 < len(digits) < 20 and passes_luhn(digits)
         return (
             ("bias",),
             ("shape", shape),
-            ("layout", shape, len(digits)),
+            ("layout", shape, len(digits), checked),
             ("length", shape, len(text).bit_length()),
             ("words", shape.count(" ")),
             ("plain words", shape.split().count("a")),
-            ("checksum", min(len(digits), 24), 12 < len(digits) < 20 and passes_luhn(digits)),
+            ("checksum", min(len(digits), 24), checked),
+            ("checksum and words", checked, shape.count(" ")),
             ("pattern", matched.get((starts[first], ends[last]))),
             ("ends", shapes[first], shapes[last]),
             ("first", words[first][:4]),

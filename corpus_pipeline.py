@@ -28,12 +28,12 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group of similar texts, once. Texts without words form no group."""
+    """Keep the lowest id of each group of similar texts, once. Wordless texts form no group."""
     return drop_near_duplicates(docs, Workspace(spark, "near-duplicates"))
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents with ten consecutive words of a benchmark item, or all of a shorter one."""
+    """Drop documents with ten consecutive words of a benchmark item, or all of a shorter one."""
     workspace = Workspace(spark, "decontamination")
     found = find_contamination(docs, corpus_table(spark, sf_dir, "benchmark"), workspace)
     return without(docs, workspace.materialize(found.where("n_hit > 0")))

@@ -58,7 +58,9 @@ def odd_rows():
 
 def documents(spark, rows, clashing=True):
     """Rows of an id, a text and perhaps a language, as a table in several partitions."""
-    full = [(doc_id, text, *(rest or [None]), None, len(text or "")) for doc_id, text, *rest in rows]
+    full = [
+        (doc_id, text, *(rest or [None]), None, len(text or "")) for doc_id, text, *rest in rows
+    ]
     frame = local_frame(spark, full, DOCUMENTS).coalesce(3)
     return with_clashing_columns(frame) if clashing else frame
 

@@ -47,7 +47,7 @@ def all_pairs(rows, width):
 
 
 def hard_texts():
-    """Groups around the threshold without a centre, a chain, copies, and a passage shared by many."""
+    """Groups around the threshold without a centre, a chain, copies, and a common passage."""
     rng, texts = random.Random(3), []
     for group, size in enumerate((3, 10, 30, 120)):
         for _ in range(size):

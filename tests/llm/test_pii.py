@@ -29,7 +29,9 @@ PATTERNS = {
     "card": r"[0-9]([\x20-]?[0-9])+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-FRAGMENTS = [*"a_@.+- (é0", "b.c", "@d.e", "1.2", ".255", ".256", ".0007", "4242", "4242424242424242"]
+FRAGMENTS = [
+    *"a_@.+- (é0", "b.c", "@d.e", "1.2", ".255", ".256", ".0007", "4242", "4242424242424242"
+]
 
 
 def plain_matches(text):
@@ -50,7 +52,9 @@ def plain_matches(text):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return train_span_model(documents(spark, [*odd_rows(), *((n, prose(n, 40)) for n in range(300))]))
+    return train_span_model(
+        documents(spark, [*odd_rows(), *((n, prose(n, 40)) for n in range(300))])
+    )
 
 
 @settings(max_examples=1000, deadline=None)
@@ -77,10 +81,14 @@ def test_the_dynamic_program_equals_a_list_of_all_segmentations():
                 start, end = spans[number]
                 total += scores[number, labels[number]] if start >= done else -np.inf
                 path, done = path + [0] * (start > done) + [labels[number]], end
-            weights[labels] = np.exp(total + sum(transitions[step] for step in pairwise([*path, 0])))
+            weights[labels] = np.exp(
+                total + sum(transitions[step] for step in pairwise([*path, 0]))
+            )
 
         best = max(weights, key=weights.get)
-        assert Lattice(spans).best_path(scores, transitions) == {n: y for n, y in enumerate(best) if y}
+        assert Lattice(spans).best_path(scores, transitions) == {
+            n: y for n, y in enumerate(best) if y
+        }
         chances, _ = Lattice(spans).expectations(scores, transitions)
         for number, label in product(range(len(spans)), (1, 2)):
             share = sum(weight for labels, weight in weights.items() if labels[number] == label)
@@ -121,7 +129,9 @@ def test_odd_rows_are_left_as_they_are(spark, model):
 
 
 def test_annotated_lines_teach_a_new_kind_even_to_an_empty_corpus(spark):
-    lines = [(f"our badge B/{n}/X is", [("badge", 10, 17)]) for n in range(100, 130)] + [(None, None)]
+    lines = [(f"our badge B/{n}/X is", [("badge", 10, 17)]) for n in range(100, 130)] + [
+        (None, None)
+    ]
     columns = "text string, spans array<struct<kind: string, start: int, end: int>>"
     nothing = documents(spark, [])
     model = train_span_model(nothing, spark.createDataFrame(lines, columns), SpanTraining(50))

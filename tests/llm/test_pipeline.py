@@ -19,7 +19,9 @@ def write_tables(spark, folder, docs):
     tables = {
         "documents": docs,
         "labels": local_frame(spark, labels, "doc_id bigint, quality int"),
-        "benchmark": local_frame(spark, [(1, prose("question", 15))], "item_id bigint, text string"),
+        "benchmark": local_frame(
+            spark, [(1, prose("question", 15))], "item_id bigint, text string"
+        ),
     }
     for name, rows in tables.items():
         rows.write.parquet(f"{folder}/{name}.parquet")

@@ -112,7 +112,9 @@ def test_shards_of_a_bounded_sample_learn_together_and_score_odd_rows(spark):
     rows = [(n, (prose if n % 5 else junk)(n, 60)) for n in range(600)]
     known = [(n, int(n % 5 > 0)) for n in range(500)] + [(None, 1), (1, None), (2, 0), (9000, 1)]
     docs = documents(spark, rows + odd_rows())
-    model = train_quality_classifier(docs, labels(spark, known), ftrl=Ftrl(max_rows=400, shard_rows=150))
+    model = train_quality_classifier(
+        docs, labels(spark, known), ftrl=Ftrl(max_rows=400, shard_rows=150)
+    )
     scores = model.score(docs)
     assert scores.where(F.col("score").between(0, 1)).count() == docs.count()
     unseen = scores.where("doc_id BETWEEN 500 AND 599").selectExpr("doc_id", "score > 0.5")

@@ -82,7 +82,11 @@ def test_a_hot_url_with_ties_is_matched_as_by_a_plain_search(spark, workspace, s
 
     def visits(prefix, count, last_second):
         return [
-            (f"{prefix}{n}", f"http://example.org/{rng.choice('aaaabcde')}", rng.randrange(last_second))
+            (
+                f"{prefix}{n}",
+                f"http://example.org/{rng.choice('aaaabcde')}",
+                rng.randrange(last_second),
+            )
             for n in range(count)
         ]
 
@@ -92,7 +96,9 @@ def test_a_hot_url_with_ties_is_matched_as_by_a_plain_search(spark, workspace, s
         earlier = [(at, other) for other, page, at in responses if page == url and at < second]
         expected.append((name, f"body of {max(earlier)[1]}" if earlier else None))
     records = [record(*row, tag) for row in responses] + [revisit(*row, tag) for row in revisits]
-    assert_rows(resolve(spark, workspace, records).selectExpr("record_id", "string(body)"), expected)
+    assert_rows(
+        resolve(spark, workspace, records).selectExpr("record_id", "string(body)"), expected
+    )
 
 
 def test_no_records_give_no_rows(spark, workspace):
@@ -101,7 +107,8 @@ def test_no_records_give_no_rows(spark, workspace):
 
 def test_plain_and_gzipped_files_are_read_with_their_odd_records(spark, tmp_path):
     def framed(name, block, length=None, date="2024-01-01T00:00:09Z"):
-        fields = f"WARC-Record-ID: {name}\r\nWARC-Target-URI: <http://example.org/>\r\nWARC-Date: {date}"
+        fields = f"WARC-Record-ID: {name}\r\nWARC-Target-URI: <http://example.org/>"
+        fields += f"\r\nWARC-Date: {date}"
         head = f"WARC/1.1\r\n{fields}\r\nContent-Length: {length or len(block)}\r\n\r\n"
         return head.encode() + block + b"\r\n\r\n"
 

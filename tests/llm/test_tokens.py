@@ -84,7 +84,9 @@ def test_a_full_memo_changes_no_id(monkeypatch):
     monkeypatch.setattr("weirhouse.llm.tokenizer.MEMO_WORDS", 20)
     for seed in range(4):
         text = prose(seed, 100)
-        assert encoder(BYTE_BPE).encode([text.encode()], 0)[0].tobytes() == id_bytes(BYTE_BPE, text, 0)
+        assert encoder(BYTE_BPE).encode([text.encode()], 0)[0].tobytes() == id_bytes(
+            BYTE_BPE, text, 0
+        )
 
 
 @settings(deadline=None, max_examples=300)
@@ -185,7 +187,9 @@ def test_the_sample_is_packed_whole_and_tightly(spark, corpus_dir, sample):
         ids, done = id_bytes(BYTE_BPE, text, 0), 0
         for piece in sorted(by_doc[doc_id], key=lambda piece: piece.start):
             checksum = zlib.crc32(ids[4 * done : 4 * (done + piece.length)])
-            assert (piece.start, piece.ids_crc32, 4 * piece.doc_tokens) == (done, checksum, len(ids))
+            assert (piece.start, piece.ids_crc32, 4 * piece.doc_tokens) == (
+                done, checksum, len(ids)
+            )
             done += piece.length
         assert 4 * done == len(ids)
     assert set(sorted(sequence_sizes(pieces))[1:]) == {1024}
@@ -202,7 +206,9 @@ def test_odd_rows_and_a_flood_of_one_row_are_packed_alike_however_partitioned(sp
         return [(doc_id, *entry) for entry in enumerate(np.frombuffer(ids, "<u4").tolist(), start)]
 
     found = Counter(x for piece in pieces for x in placed(piece.doc_id, piece.start, piece.ids))
-    assert found == Counter(x for n, text in rows for x in placed(n, 0, id_bytes(BYTE_BPE, text, 0)))
+    assert found == Counter(
+        x for n, text in rows for x in placed(n, 0, id_bytes(BYTE_BPE, text, 0))
+    )
     assert_rows(pack_documents(documents(spark, rows[::-1]), BYTE_BPE, packing), rows_of(packed))
 
 

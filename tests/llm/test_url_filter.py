@@ -19,7 +19,8 @@ from weirhouse.llm.url_filter import (
 from weirhouse.runtime import local_frame
 
 RULES = "host string, path string, verdict string"
-SHADY, PLAIN = "lucky spin bonus cash win slots".split(), "garden city news book river school".split()
+SHADY = "lucky spin bonus cash win slots".split()
+PLAIN = "garden city news book river school".split()
 
 
 def word_counts(spark):
@@ -81,8 +82,12 @@ def test_unseen_concatenations_are_judged_by_their_words(spark, workspace):
     ]
     examples = local_frame(spark, [*hosts[::2], (None, "block")], "url string, verdict string")
     unseen = pages(spark, [(n, url) for n, (url, _) in enumerate(hosts[1::2])])
-    judged = filter_urls(unseen, local_frame(spark, [], RULES), word_counts(spark), workspace, examples)
-    assert_rows(judged.select("page_id", "verdict"), [(n, v) for n, (_, v) in enumerate(hosts[1::2])])
+    judged = filter_urls(
+        unseen, local_frame(spark, [], RULES), word_counts(spark), workspace, examples
+    )
+    assert_rows(
+        judged.select("page_id", "verdict"), [(n, v) for n, (_, v) in enumerate(hosts[1::2])]
+    )
 
 
 @pytest.mark.usefixtures("without_broadcast")

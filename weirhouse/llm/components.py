@@ -31,7 +31,9 @@ def lowest_reachable(
 
     lower = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))
     ends = links.select(F.explode(F.array("a", "b")).alias("doc_id"), lower.alias("hub"))
-    hubs = workspace.materialize(ends.groupBy("doc_id").agg(F.min_by("hub", rank("hub")).alias("hub")))
+    hubs = workspace.materialize(
+        ends.groupBy("doc_id").agg(F.min_by("hub", rank("hub")).alias("hub"))
+    )
     for end, other in (("a", "b"), ("b", "a")):
         moved = skew_join(links, hubs.toDF(end, "hub"), [end], "inner", [other])
         links = moved.select(F.col("hub").alias(end), other)

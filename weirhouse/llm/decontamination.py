@@ -97,7 +97,9 @@ def find_contamination(
     hits = candidates.where(_shared_shingles() >= F.col("needed")).select(
         "key", "words", "start", (F.col("start") + F.size("words")).alias("end")
     )
-    places = hits.groupBy("key", "words").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    places = hits.groupBy("key", "words").agg(
+        F.collect_set(F.struct("start", "end")).alias("spans")
+    )
     owners = item_windows.select("words", "item_id").distinct()
     found = (
         skew_join(workspace.materialize(places), owners, ["words"], "inner", ["key"])

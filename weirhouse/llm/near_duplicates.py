@@ -20,7 +20,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weirhouse.llm.components import lowest_reachable
-from weirhouse.llm.corpus import KEY_TYPE, blocks, document_key, only, per_worker, text_bytes, without
+from weirhouse.llm.corpus import (
+    KEY_TYPE,
+    blocks,
+    document_key,
+    only,
+    per_worker,
+    text_bytes,
+    without,
+)
 from weirhouse.llm.words import SPACED_WORDS, Words, chain_hash, tally
 from weirhouse.operators.joins import skew_join
 from weirhouse.runtime import together
@@ -139,7 +147,9 @@ def drop_near_duplicates(
     """``docs`` with only the lowest id of each group, and of rows equal in id and text only one."""
     found = find_near_duplicates(docs, workspace, similarity)
     kept = F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
-    affected = workspace.materialize(found.groupBy("key", kept).count().where("NOT kept OR count > 1"))
+    affected = workspace.materialize(
+        found.groupBy("key", kept).count().where("NOT kept OR count > 1")
+    )
     once, repeated = without(docs, affected), affected.where("kept")
     if repeated.isEmpty():
         return once
@@ -270,7 +280,9 @@ def _prefix_pairs(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
     size, rest = F.col("size"), F.col("rest")
     # The smaller text of a pair has to share more of itself, so its prefix is shorter.
     smaller = prefixes.where(similarity.reached(rest, 2 * size)).selectExpr(
-        "shingle", "key AS other", "group AS other_group", "size AS other_size", "rest AS other_rest"
+        "shingle",
+        "key AS other",
+        *(f"{name} AS other_{name}" for name in ("group", "size", "rest")),
     )
     summaries = smaller.groupBy("shingle", "other_group").agg(
         F.min("other_size").alias("other_size"), F.max("other_rest").alias("other_rest")

@@ -85,7 +85,7 @@ class Bm25Index:
         self._unused = np.ones(len(texts), bool)
 
     def neighbours(self, seed: int | None) -> Iterator[int]:
-        """Use up documents, the best match first; the unrelated and ties go in the shard's order."""
+        """Use up documents, the best match first; ties and the unrelated go in shard order."""
         for query in self._queries(seed):
             found = ranges(self._list_starts[query], self._list_sizes[query])
             scores = np.bincount(self._docs[found], self._scores[found], len(self._unused))

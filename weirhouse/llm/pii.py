@@ -1,6 +1,6 @@
 """Finds and masks personal data with fixed patterns and a semi-Markov CRF, without a shuffle."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,7 +16,9 @@ from weirhouse.llm.pii_patterns import Span, pattern_spans
 from weirhouse.llm.span_model import TRIGGER, SpanModel, fit_span_model
 
 _SPANS = pa.list_(
-    pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "by_pattern": pa.bool_()})
+    pa.struct(
+        {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "by_pattern": pa.bool_()}
+    )
 )
 _CARRIER_CHARACTERS = 200
 

@@ -26,7 +26,9 @@ FORMATS = {
         "<{byte}.{byte}.{byte}.{byte}>:####",
         "<{hex}:{hex}:{hex}:{hex}:{hex}:{hex}:{hex}:{hex}>",
     ),
-    "card": ("<{card}>", "<{spaced_card}>", "card <{dashed_card}>", "{byte} <{card}>", "<{card}> ##/##"),
+    "card": (
+        "<{card}>", "<{spaced_card}>", "card <{dashed_card}>", "{byte} <{card}>", "<{card}> ##/##"
+    ),
     "phone": (
         "<+# (###) ###-####>",
         "<+## ### #######>",
@@ -131,6 +133,8 @@ def _draw(random: Random, name: str) -> str:
         "dashed_card": lambda: card("-"),
         "not_a_card": lambda: card("", valid=False),
         "tld": lambda: random.choice(("com", "org", "net", "de", "fr", "es")),
-        "title": lambda: random.choice(("Mr.", "Mrs.", "Ms.", "Dr.", "Herr", "Frau", "Mme", "Sra.")),
+        "title": lambda: random.choice(
+            ("Mr.", "Mrs.", "Ms.", "Dr.", "Herr", "Frau", "Mme", "Sra.")
+        ),
         "street": lambda: random.choice(("Street", "Avenue", "Road", "Lane")),
     }[name]()

@@ -97,7 +97,9 @@ def binomial_p_value(errors: Column, trials: Column, rate: float) -> Column:
 def measure_documents(docs: DataFrame, control: RiskControl = RiskControl()) -> DataFrame:
     """Every row's ``key``, ``stratum``, text statistics and ``base_failed``."""
     stratum = F.coalesce(F.col(control.stratum).cast("string"), F.lit("")).alias("stratum")
-    measured = docs.select(document_key(), stratum, F.inline(F.array(text_statistics(whole_text()))))
+    measured = docs.select(
+        document_key(), stratum, F.inline(F.array(text_statistics(whole_text())))
+    )
     repetitive = 100 * F.col("n_repeat_words") > control.max_repeat_percent * F.col("n_words")
     return measured.withColumn("base_failed", (F.col("n_words") < control.min_words) | repetitive)
 
@@ -192,7 +194,9 @@ def _error_curves(rows: DataFrame, group: str, lowest: int, highest: int) -> Dat
     every_level = F.explode(F.sequence(F.lit(lowest), F.lit(highest))).alias("level")
     grid = counts.select(group).distinct().select(group, every_level)
     whole = Window.partitionBy(group)
-    kept = {name: F.zeroifnull(F.sum(name).over(whole.orderBy("level"))) for name in ("good", "bad")}
+    kept = {
+        name: F.zeroifnull(F.sum(name).over(whole.orderBy("level"))) for name in ("good", "bad")
+    }
     n_good = F.sum("good").over(whole)
     curves = counts.unionByName(grid, allowMissingColumns=True).withColumns(
         {

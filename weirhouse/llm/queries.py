@@ -70,7 +70,9 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     training_labels = corpus_table(spark, data_dir, "labels").where(~held_out)
     scores = train_quality_classifier(docs, training_labels).score(docs)
     predicted = (F.col("score") >= MIN_QUALITY_SCORE).cast("int")
-    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    return scores.select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +97,7 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of near duplicates by four-word shingles, and whether it is the first."""
+    """Each document's group of near duplicates by four-word shingles, and whether it stays."""
     docs = corpus_table(spark, data_dir, "documents")
     groups = find_near_duplicates(docs, Workspace(spark, "groups"), Similarity(shingle_words=4))
     return groups.drop("key").withColumn("kept", F.expr("doc_id <=> component_id"))
@@ -129,4 +131,6 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = corpus_table(spark, data_dir, "documents")
     pieces = pack_documents(docs, tokenizer_file(PACKING_VOCABULARY))
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )

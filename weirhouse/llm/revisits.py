@@ -17,7 +17,10 @@ PERMITTED_HEADERS = (
     "age", "cache-control", "content-location", "date", "etag", "expires", "last-modified", "vary",
 )
 
-_URL = r"^(?:https?://)?(?:[^/?#@]*@)?(?:www\.)?([^/?#]*?)\.?(?::80|:443)?(/[^?#]*)?(?:\?([^#]*))?(?:#|$)"
+_URL = (
+    r"(?i)^(?:https?://)?(?:[^/?#@]*@)?(?:www\.)?([^/?#]*?)\.?(?::80|:443)?"
+    r"(/[^?#]*)?(?:\?([^#]*))?(?:#|$)"
+)
 _TRACKING_PARAMETER = r"(?i)^(utm_\w*|fbclid|gclid)?(=|$)"
 
 
@@ -27,7 +30,7 @@ def canonical_url(url: Column) -> Column:
     The web scheme, user, ``www.``, default port, fragment and tracking parameters go, the host is
     put in lower case and the other parameters in order.
     """
-    host, path, query = (F.regexp_extract(F.trim(url), f"(?i){_URL}", group) for group in (1, 2, 3))
+    host, path, query = (F.regexp_extract(F.trim(url), _URL, group) for group in (1, 2, 3))
     parameters = F.filter(F.split(query, "&"), lambda one: ~one.rlike(_TRACKING_PARAMETER))
     ordered = F.nullif(F.array_join(F.sort_array(parameters), "&"), F.lit(""))
     page = F.concat(F.lower(host), F.when(path == "", "/").otherwise(path))
@@ -59,7 +62,9 @@ def resolve_revisits(
     is_full = F.coalesce((kind == "response") & (status == 200) & intact, F.lit(False))
     by_profile = (kind == "revisit") & F.col("profile").contains("server-not-modified")
     not_modified = by_profile | (kind.isin("revisit", "response") & (status == 304))
-    capture = F.struct("record_id", F.xxhash64("url", "fetched_at", "headers", "body").alias("hash"))
+    capture = F.struct(
+        "record_id", F.xxhash64("url", "fetched_at", "headers", "body").alias("hash")
+    )
     headers = _lower_names(F.col("headers"))
     updates = F.filter(headers, lambda header: header["name"].isin(*permitted_headers))
 
@@ -76,7 +81,9 @@ def resolve_revisits(
     matched = workspace.materialize(_match_earlier(workspace.materialize(timeline), workspace))
 
     wanted = matched.where("outcome = 'resolved'").withColumn("capture", F.col("source.capture"))
-    contents = records.where(is_full).select(capture.alias("capture"), headers.alias("headers"), "body")
+    contents = records.where(is_full).select(
+        capture.alias("capture"), headers.alias("headers"), "body"
+    )
     wanted, contents, keys = salt_hot_keys(wanted, contents, ["capture"], ["record_id"])
     resolved = wanted.join(contents.dropDuplicates(keys).hint("merge"), keys)
     kept = F.filter("headers", lambda header: ~F.array_contains("updates.name", header["name"]))

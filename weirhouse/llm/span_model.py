@@ -148,7 +148,7 @@ class Lattice:
 
 @dataclass(frozen=True)
 class SpanModel:
-    """``weights`` has a row per feature of ``rows`` and a column per label; row 0 is for unknown ones."""
+    """``weights`` has a column per label and a row per feature; row 0 is for unknown features."""
 
     kinds: tuple[str, ...]
     rows: dict[tuple, int]
@@ -176,7 +176,7 @@ class SpanModel:
 def fit_span_model(
     examples: Sequence[tuple[str, Sequence[Span]]], epochs: int, rate: float = 0.5
 ) -> SpanModel:
-    """Maximise the conditional likelihood with AdaGrad. Spans that are no candidates are skipped."""
+    """Maximise the conditional likelihood with AdaGrad. Only candidate spans can be learned."""
     kinds = tuple(sorted({span.kind for _, spans in examples for span in spans}))
     rows, lines = {}, []
     transitions = np.zeros((len(kinds) + 1, len(kinds) + 1))

@@ -104,7 +104,7 @@ def write_token_file(
 
 
 class TokenFile:
-    """Reads any range of a file's ids from the chunks that hold it. Trainers can use it as it is."""
+    """Reads any range of a file's ids from the chunks that hold it. It needs no Spark."""
 
     def __init__(self, source: BinaryIO):
         self._source = source
@@ -169,7 +169,9 @@ def write_tokens(
             files, path = arrow_path(f"{uri}/{name}")
             with files.open_output_stream(path) as sink:
                 n_documents, n_ids = write_token_file(sink, chain([first_run], runs), layout)
-            yield pa.record_batch({"file": [name], "n_tokens": [n_ids], "n_documents": [n_documents]})
+            yield pa.record_batch(
+                {"file": [name], "n_tokens": [n_ids], "n_documents": [n_documents]}
+            )
 
     order = F.col("doc_id"), F.xxhash64("text")
     written = (

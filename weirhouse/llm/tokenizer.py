@@ -23,7 +23,7 @@ MEMO_WORD_BYTES = 40
 # The last byte but one of every white space character beyond ASCII.
 _WIDE_SPACE_MARKS = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xC2])
 _LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
-_PROBE = "It's a  test, e.g. of\n\n 12.5 Café camelCase\N{NO-BREAK SPACE} words .\nThe end.\nYes,  \n"
+_PROBE = "It's a  test, e.g. of\n\n 12.5 Café camelCase\xa0 words .\nThe end.\nYes,  \n"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

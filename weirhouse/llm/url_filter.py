@@ -88,7 +88,9 @@ def segment_names(
 
     # Of two costs for one word the lower comes last, and so holds.
     entry = F.when(F.isnotnull("cost"), F.struct("cost", "word"))
-    substrings = names.select("name").distinct().withColumn("word", F.explode(F.array_distinct(parts)))
+    substrings = names.select("name").distinct().withColumn(
+        "word", F.explode(F.array_distinct(parts))
+    )
     return (
         skew_join(substrings, costs, ["word"], "left", ["name"])
         .groupBy("name")
@@ -109,9 +111,8 @@ def naive_bayes_odds(tokens: DataFrame, labels: DataFrame, workspace: Workspace)
         certain = F.lit(math.inf if n_blocked else -math.inf)
         return tokens.select("address", certain.alias("log_odds")).distinct()
 
-    counts = workspace.materialize(
-        tokens.join(labels, "address").groupBy("token").agg(blocked.alias("bad"), allowed.alias("good"))
-    )
+    by_token = tokens.join(labels, "address").groupBy("token")
+    counts = workspace.materialize(by_token.agg(blocked.alias("bad"), allowed.alias("good")))
     n_tokens, all_bad, all_good = counts.agg(F.count("*"), F.sum("bad"), F.sum("good")).first()
 
     def log_chance(count: str, total: int | None) -> Column:
@@ -149,15 +150,13 @@ def filter_urls(
         addresses = addresses.union(examples.drop("verdict"))
     addresses = workspace.materialize(addresses.distinct())
 
-    host_names, path_names = (
-        addresses.select("address", F.lit(part).alias("part"), F.explode(_names(part)).alias("name"))
-        for part in ("host", "path")
-    )
-    names = host_names.union(path_names)
+    names = _names(addresses, "host").union(_names(addresses, "path"))
     segments = segment_names(names, workspace.materialize(word_counts), blocked_words)
     words = skew_join(names, workspace.materialize(segments), ["name"], "inner", ["address"])
     words = words.select("address", "part", F.explode("words").alias("word"))
-    tokens = workspace.materialize(words.select("address", F.concat_ws(":", "part", "word").alias("token")))
+    tokens = workspace.materialize(
+        words.select("address", F.concat_ws(":", "part", "word").alias("token"))
+    )
 
     if examples is None:
         marked, blocks = tokens, F.col("token").isin([f"host:{word}" for word in blocked_words])
@@ -177,8 +176,9 @@ def _locate(rows: DataFrame, kept: str) -> DataFrame:
     return parts.withColumn("address", F.unhex(F.md5(F.concat("host", "path"))))
 
 
-def _names(part: str) -> Column:
-    return F.regexp_extract_all(F.lower(part), F.lit(_NAME), 0)
+def _names(addresses: DataFrame, part: str) -> DataFrame:
+    name = F.explode(F.regexp_extract_all(F.lower(part), F.lit(_NAME), 0))
+    return addresses.select("address", F.lit(part).alias("part"), name.alias("name"))
 
 
 def _best_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:

@@ -51,7 +51,7 @@ def parse_records(stream: BinaryIO) -> Iterator[dict]:
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """The records of the plain or gzipped files that ``path`` names, with the columns of ``RECORD``.
+    """The records of the plain or gzipped files at ``path``, with the columns of ``RECORD``.
 
     Bodies are as the server sent them. An unreadable date is null.
     """
@@ -77,7 +77,9 @@ def _file_records(uri: str) -> Iterator[dict]:
     files, path = arrow_path(uri)
     with io.BufferedReader(files.open_input_stream(path, compression=None)) as stream:
         zipped = stream.peek(2).startswith(b"\x1f\x8b")
-        yield from parse_records(io.BufferedReader(gzip.open(stream), 1 << 16) if zipped else stream)
+        yield from parse_records(
+            io.BufferedReader(gzip.open(stream), 1 << 16) if zipped else stream
+        )
 
 
 def _header_fields(stream: BinaryIO) -> list[tuple[str, str]]:

@@ -15,6 +15,7 @@ _PRIMITIVES = {
     "bytes": pa.binary(),
     "string": pa.string(),
 }
+_WIDTHS = {"null": 0, "boolean": 1, "float": 4, "double": 8}
 _TIMES = {
     ("int", "date"): pa.date32(),
     ("long", "timestamp-millis"): pa.timestamp("us", "UTC"),
@@ -37,7 +38,8 @@ class AvroType:
     """One type of a schema.
 
     ``names`` are a record's field names or an enum's symbols. ``members`` are a record's field
-    types, a union's branches or the item type of an array or map.
+    types, a union's branches or the item type of an array or map. A record has ``aliases`` and
+    ``defaults`` for each field, and an enum one default. Defaults are JSON text, or None.
     """
 
     kind: str
@@ -47,6 +49,16 @@ class AvroType:
     size: int = 0
     precision: int = 0
     scale: int = 0
+    name: str = ""
+    aliases: tuple[tuple[str, ...], ...] = ()
+    defaults: tuple[str | None, ...] = ()
+
+    def width(self) -> int | None:
+        """The bytes of a value, if all values have as many."""
+        if self.kind == "record":
+            widths = [member.width() for member in self.members]
+            return None if None in widths else sum(widths)
+        return self.size if self.kind == "fixed" else _WIDTHS.get(self.kind)
 
     def column_type(self) -> pa.DataType:
         """The type of a column of such values."""
@@ -111,14 +123,21 @@ def _parse(node: str | list | dict, namespace: str, known: dict[str, AvroType])
             raise ValueError(f"the fields of {name} need distinct names")
         inner = name.rpartition(".")[0]
         members = tuple(_parse(field["type"], inner, known) for field in node["fields"])
-        known[name] = AvroType(kind, names, members)
+        aliases = tuple(tuple(field.get("aliases") or ()) for field in node["fields"])
+        defaults = tuple(map(_default, node["fields"]))
+        known[name] = AvroType(kind, names, members, aliases=aliases, defaults=defaults)
     elif kind == "enum":
-        known[name] = AvroType(kind, tuple(node["symbols"]))
+        known[name] = AvroType(kind, tuple(node["symbols"]), defaults=(_default(node),))
     else:
         known[name] = _annotate(AvroType(kind, size=int(node["size"])), node)
+    known[name] = replace(known[name], name=name.rpartition(".")[2])
     return known[name]
 
 
+def _default(node: dict) -> str | None:
+    return json.dumps(node["default"]) if "default" in node else None
+
+
 def _annotate(base: AvroType, node: dict) -> AvroType:
     """Apply a logical type. Avro says to ignore one that is unknown or malformed."""
     logical = node.get("logicalType")

@@ -8,10 +8,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from weirhouse.functions.avro_schema import AvroType, InvalidSchema
+from weirhouse.functions.avro_schema import AvroType
 from weirhouse.functions.types import quoted
 
 _MISFIT = "binary(null)"
+_DIGITS_OF_A_LONG = 18
 
 
 def encode_avro(columns: T.StructType, record: AvroType) -> Column:
@@ -128,10 +129,17 @@ def _little_endian(number: str, java_class: str, to_bits: str, size: int) -> str
 
 def _decimal_bytes(number: str, avro: AvroType) -> str:
     """The unscaled value in big-endian two's complement."""
-    if avro.precision > 18:
-        raise InvalidSchema("decimals of more than 18 digits cannot be encoded")
-    exact = f"try_cast({number} as decimal({avro.precision}, {avro.scale}))"
-    digits = f"lpad(hex(bigint(if({exact} = {number}, {exact}, null) * {10**avro.scale})), 16, '0')"
+    rounded = f"try_cast({number} as decimal({avro.precision}, {avro.scale}))"
+    exact = f"if({rounded} = {number}, {rounded}, null)"
+    if avro.precision <= _DIGITS_OF_A_LONG:
+        digits = f"lpad(hex(bigint({exact} * {10**avro.scale})), 16, '0')"
+    else:
+        # A product would be rounded, so the point is taken out of the number's text instead.
+        text = f"translate(format_number({exact}, {avro.scale}), ',.', '')"
+        unscaled = f"cast({text} as decimal(38, 0))"
+        high = f"hex({unscaled} div {2**64} - if({unscaled} % {2**64} < 0, 1, 0))"
+        low = f"conv(string(pmod({unscaled}, {2**64})), 10, 16)"
+        digits = f"concat(lpad({high}, 16, '0'), lpad({low}, 16, '0'))"
     if avro.kind == "fixed":
         padding = f"repeat(if({number} < 0, 'F', '0'), {2 * avro.size})"
         return f"unhex(right(concat({padding}, {digits}), {2 * avro.size}))"

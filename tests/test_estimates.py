@@ -162,3 +162,16 @@ def test_the_lateness_model_copes_without_both_classes(spark, tables, label):
     landed = Inputs(spark, tables.folder)["landed_events"].drop("extract_client_timestamp")
     model = LatenessModel.fit(landed.withColumn("is_late", F.lit(label).cast("boolean")))
     assert all(0 < chance <= 0.5 for (chance,) in rows_of(landed.select(model.probability())))
+
+
+@pytest.mark.slow
+def test_the_rarest_of_many_traits_still_counts(spark, caplog):
+    landed = spark.range(60_030).selectExpr(
+        "'tap' AS event_type",
+        "named_struct('platform', 'WEB', 'app_version', '1') AS app",
+        "array(if(id < 30, 'rare', string(id % 600))) AS experiments",
+        "id < 30 AS is_late",
+    )
+    chance = LatenessModel.fit(landed).probability()
+    assert dict(landed.groupBy("is_late").agg(F.avg(chance) > 0.1).collect()) == {1: True, 0: False}
+    assert "converged" not in caplog.text

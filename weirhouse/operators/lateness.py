@@ -1,5 +1,6 @@
 """A model of which events arrive late, for rows whose client time does not tell."""
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -9,11 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirhouse.functions.times import client_time, lag_seconds
-from weirhouse.runtime import local_frame
+from weirhouse.runtime import collect_bounded, local_frame
 from weirhouse.settings import DEFAULTS
 from weirhouse.sinks.location import Workspace
 
 _CATEGORIES = ("event_type", "app.platform", "app.app_version")
+TRAIT_SLOTS = 1 << 16
+
+_log = logging.getLogger(__name__)
 
 
 def is_late(after_seconds: int = DEFAULTS.trigger_seconds) -> Column:
@@ -25,60 +29,59 @@ def is_late(after_seconds: int = DEFAULTS.trigger_seconds) -> Column:
 class LatenessModel:
     """Logistic regression on an event's type, platform, app version and experiments.
 
-    ``weights`` holds the log-odds that a trait such as ``event_type=sync`` adds. A null value is
-    a trait of its own, and traits without a weight add nothing.
+    Every trait, such as ``event_type=sync``, is hashed into one of ``TRAIT_SLOTS``, and ``weights``
+    holds the log-odds that a slot adds. So all traits count, however many there are. A null value
+    is a trait of its own.
     """
 
     intercept: float
-    weights: Mapping[str, float]
+    weights: Mapping[int, float]
 
     @classmethod
     def fit(
-        cls, events: DataFrame, label: str = "is_late", max_traits: int = 512
+        cls, events: DataFrame, label: str = "is_late", max_iterations: int = 200
     ) -> "LatenessModel":
         """Train on the rows whose ``label`` is known. Equal rows become one weighted example."""
         examples = (
             events.where(F.col(label).isNotNull())
             .groupBy("event_type", "app", "experiments", F.col(label).cast("double").alias("label"))
             .count()
-            .select(_traits().alias("traits"), "label", "count")
+            .select(_trait_slots().cast("array<string>").alias("slots"), "label", "count")
         )
         # One example of each class keeps the fit defined when the data shows only one, or none.
         prior = local_frame(
             events.sparkSession,
-            [(list(_CATEGORIES), outcome, 1) for outcome in (0.0, 1.0)],
-            "traits array<string>, label double, count bigint",
+            [([str(TRAIT_SLOTS)], outcome, 1) for outcome in (0.0, 1.0)],
+            "slots array<string>, label double, count bigint",
         )
-        trainer = LogisticRegression(weightCol="count", regParam=0.003, maxIter=30)
+        trainer = LogisticRegression(weightCol="count", regParam=0.003, maxIter=max_iterations)
         # Written out, the examples lie in as many parts as they fill, which keeps each pass short.
         with Workspace(events.sparkSession, "examples") as scratch:
             training = scratch.materialize(examples.union(prior))
-            traits = _commonest_traits(training, max_traits)
-            encoder = CountVectorizerModel.from_vocabulary(traits, "traits", "features")
+            used = training.select(F.explode("slots")).distinct()
+            slots = sorted(slot for (slot,) in collect_bounded(used, "slots", TRAIT_SLOTS + 1))
+            encoder = CountVectorizerModel.from_vocabulary(slots, "slots", "features")
             fitted = trainer.fit(encoder.transform(training))
-        return cls(fitted.intercept, dict(zip(traits, fitted.coefficients.toArray().tolist())))
+        if fitted.summary.totalIterations >= max_iterations:
+            _log.warning("the lateness model has not converged in %d iterations", max_iterations)
+        weights = zip(map(int, slots), fitted.coefficients.toArray().tolist(), strict=True)
+        return cls(fitted.intercept, dict(weights))
 
     def probability(self) -> Column:
         """The chance that an event is late."""
-        weights = F.create_map(*(F.lit(part) for entry in self.weights.items() for part in entry))
-
-        def add_weight(total: Column, trait: Column) -> Column:
-            return total + F.coalesce(F.try_element_at(weights, trait), F.lit(0.0))
-
-        return 1 / (1 + F.exp(-F.aggregate(_traits(), F.lit(self.intercept), add_weight)))
-
-
-def _commonest_traits(examples: DataFrame, limit: int) -> list[str]:
-    """Ties go by name, so that every run learns the same model."""
-    seen = examples.select(F.explode("traits").alias("trait"), "count")
-    counts = seen.groupBy("trait").agg(F.sum("count").alias("count"))
-    return [row.trait for row in counts.orderBy(F.desc("count"), "trait").take(limit)]
+        table = ",".join(str(self.weights.get(slot, 0)) for slot in range(TRAIT_SLOTS))
+        weights = F.split(F.lit(table), ",").cast("array<double>")
+        log_odds = F.aggregate(
+            _trait_slots(), F.lit(self.intercept), lambda total, slot: total + weights[slot]
+        )
+        return 1 / (1 + F.exp(-log_odds))
 
 
-def _traits() -> Column:
+def _trait_slots() -> Column:
     categories = F.array(*(F.concat_ws("=", F.lit(name), name) for name in _CATEGORIES))
     experiments = F.transform(
         F.sort_array(F.array_distinct(F.coalesce("experiments", F.array()))),
         lambda name: F.concat_ws("=", F.lit("experiment"), name),
     )
-    return F.concat(categories, experiments)
+    traits = F.concat(categories, experiments)
+    return F.transform(traits, lambda trait: F.pmod(F.hash(trait), F.lit(TRAIT_SLOTS)))

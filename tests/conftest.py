@@ -13,7 +13,8 @@ from weirhouse.sinks.location import Workspace
 from weirhouse.sources.registry import SchemaCatalog
 from weirhouse.sources.tables import SCHEMAS
 
-GROWING_TABLES = SCHEMAS.keys() - {"schema_versions", "topic_assignments", "consumer_offsets"}
+FIXED_TABLES = {"schema_versions", "partner_schemas", "topic_assignments", "consumer_offsets"}
+GROWING_TABLES = SCHEMAS.keys() - FIXED_TABLES
 
 
 def pytest_addoption(parser):

@@ -1,5 +1,6 @@
 """Looking at stored files, and putting new ones where a stream finds them."""
 
+from contextlib import contextmanager
 from pathlib import Path
 
 from tests.support.odd_tables import write_table
@@ -12,6 +13,19 @@ def data_files(table):
     return {str(path) for path in Path(table.location.uri).rglob("*.parquet")}
 
 
+@contextmanager
+def unreadable(files):
+    """Spoil files for a block, so that any job that reads or replaces them is found out."""
+    contents = {Path(file): Path(file).read_bytes() for file in files}
+    assert contents
+    for file in contents:
+        file.write_text("made unreadable for the test")
+    yield
+    for file, content in contents.items():
+        assert file.exists()
+        file.write_bytes(content)
+
+
 class Inbox:
     """A folder that rows of one of the platform's tables arrive in."""
 

@@ -99,11 +99,11 @@ def distinct(messages):
 
 
 class Model:
-    def __init__(self, folder):
+    def __init__(self, folder, messages="kafka_messages", registry="schema_versions"):
         self.folder = str(folder)
-        self.messages = self.table("kafka_messages")
+        self.messages = self.table(messages)
         self.assignments = self.table("topic_assignments")
-        versions = sorted(self.table("schema_versions"), key=lambda row: row.schema_version)
+        versions = sorted(self.table(registry), key=lambda row: row.schema_version)
         self._subjects = grouped(versions, lambda row: row.subject)
         for version in versions:
             version.record = self._record(version.schema_json)

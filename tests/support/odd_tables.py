@@ -125,6 +125,10 @@ ODD_SCHEMAS = {
     "upper-VALUE": [json.dumps(record(a="int"))],
     "twice-value-value": ['{"type": "record", "name": "R", "fields": []}'],
     "not-json-value": [json.dumps(record(a="int")), "message Ping {}"],
+    "two-docs-value": [
+        json.dumps(record(a="int")),
+        '{"doc": "one", "doc": "two", "type": "record", "fields": [{"name": "b", "type": "int"}]}',
+    ],
     "trailing-value": [json.dumps(record(**_CLIENT_TIME)) + " junk"],
     "no-list-value": ['{"type": "record", "fields": {"name": "dt"}}', '["record"]', "null"],
     "clashing-value": [
@@ -212,6 +216,8 @@ def write_odd_tables(folder, seed=0, **replaced):
         ],
         "table_commits": commits,
         "audit_records": audit,
+        "stored_messages": [message[2:6] for message in rng.choices(messages, k=len(messages))],
+        **_partner_tables(rng),
     }
     for name, rows in {**tables, **replaced}.items():
         write_table(folder / f"{name}.parquet", name, rng.sample(rows, len(rows)))
@@ -389,3 +395,28 @@ def _commits_and_audit(rng):
             commits.append((tag, version * 2, end, rng.choice(["WRITE"] * 5 + ["write"]), metrics))
             audit += [(tag, count, start, end)] * rng.choice([1] * 8 + [0, 2])
     return commits, audit
+
+
+def _partner_tables(rng):
+    """Wallet moves of two versions, and kiosk scans with a nine-byte header."""
+    schemas = {
+        1: ("wallet-moves", record(move_id="int", points=["int", "string"], rate="int")),
+        2: ("wallet-moves", record(points="long", move_id="long", rate="double")),
+        3: ("kiosk-scans", record(scan_id="long", **_CLIENT_TIME)),
+    }
+    clocks = "29.02.2024 23:59:59", "30.02.2024 00:00:00", "1.03.2024 00:00:00"
+    messages = []
+    for offset in range(120):
+        schema_id, (topic, schema) = rng.choice(list(schemas.items()))
+        payload = {"move_id": offset, "scan_id": offset, "rate": 2 if schema_id == 1 else 0.5}
+        payload["points"] = rng.choice([5, "five"] if schema_id == 1 else [2**40])
+        payload["extract_client_timestamp"] = rng.choice([None, LEAP_DAY.isoformat(), *clocks])
+        header = schema_id.to_bytes(9 if topic == "kiosk-scans" else 5)
+        value = header + plain_avro.encode(schema, payload)
+        value = _spoil(rng, value) if rng.random() < 0.25 else value
+        messages += [(None, value, topic, offset % 2, offset, _stamp(rng), 0)] * rng.choice([1, 2])
+    versions = [
+        (f"{topic}-value", number, number, json.dumps(schema), LEAP_DAY)
+        for number, (topic, schema) in schemas.items()
+    ]
+    return {"partner_messages": messages, "partner_schemas": versions}

@@ -5,9 +5,11 @@ Hosts, users and passwords are made up for the tests, and nothing here opens a c
 
 import io
 import json
+import re
 import sys
+from collections import defaultdict
 from dataclasses import replace
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.error import HTTPError
@@ -30,6 +32,8 @@ from weirhouse import cli
 from weirhouse.columns import ENVELOPE_COLUMNS
 from weirhouse.credentials import resolve_secret
 from weirhouse.deployment import build_job, load_config
+from weirhouse.operators.commits import audit_mismatches
+from weirhouse.runtime import local_frame
 from weirhouse.sinks.table import DeltaTable
 from weirhouse.sources import registry
 from weirhouse.sources.kafka import CONNECTOR_COLUMNS, to_envelope
@@ -60,6 +64,7 @@ def test_an_environment_overrides_the_shared_sections(example_job):
 def stand_ins(monkeypatch, spark, tmp_path):
     """Files in place of the broker, and Parquet in place of Delta. Returns the broker's folder."""
     inbox, save = Inbox(spark, tmp_path), DataFrameWriter.save
+    commits, sizes = defaultdict(list), defaultdict(int)
 
     def read_broker(reader, **options):
         assert options["format"] == "kafka"
@@ -76,7 +81,17 @@ def stand_ins(monkeypatch, spark, tmp_path):
         save(writer, path)
         if writer.is_delta:
             Path(path, "_delta_log").mkdir(exist_ok=True)
+            size = sum(pq.read_metadata(file).num_rows for file in Path(path).rglob("*.parquet"))
+            metrics, sizes[path] = {"numOutputRows": str(size - sizes[path])}, size
+            commits[path].insert(0, (len(commits[path]), datetime.now(UTC), "WRITE", metrics))
 
+    def describe_history(statement):
+        path, limit = re.fullmatch(r"DESCRIBE HISTORY delta.`(.*)`( LIMIT 1)?", statement).groups()
+        columns = "version bigint, timestamp timestamp, operation string"
+        newest = commits[path][: 1 if limit else None]
+        return local_frame(spark, newest, f"{columns}, operationMetrics map<string, string>")
+
+    monkeypatch.setattr(spark, "sql", describe_history)
     monkeypatch.setattr(DataStreamReader, "load", read_broker)
     monkeypatch.setattr(DataFrameWriter, "save", save_with_log)
     for builder in (DataFrameReader, DataFrameWriter):
@@ -97,6 +112,12 @@ def test_the_example_deployment_runs_against_stand_ins(example_job, stand_ins, w
     assert lake.table("app-events").partitions(depth=1) == [("2024-02-29",)]
     assert lake.table("payment-events").exists()
 
+    stand_ins.add([event_message(3)])
+    job.catch_up()
+    events, payments = (lake.table(topic).history(topic) for topic in job.assignment.topics)
+    assert lake.audit.read().count() == 4
+    assert_rows(audit_mismatches(events.union(payments), lake.audit.read()), [])
+
 
 def test_the_broker_is_read_over_tls_capped_and_without_skipping_losses(example_job):
     job = example_job("staging")
@@ -223,9 +244,13 @@ def test_an_environment_is_ingested_and_maintained_from_the_command_line(command
         command("verify", *local, "--archive", archive)
     command("ingest", *local, "--catch-up")
 
-    left_over = f"still to be removed: {tmp_path}/lake/local/data/app-events"
-    assert f"{left_over}/dt=2024-02-29\n" in command("expire", *local, "--keep-days", 1)
-    assert f"{left_over}/dt=2024-03-01/hour=00" in command("rollback", *local, "--batch", 2)
+    assert command("expire", *local, "--keep-days", 2) == "app-events: 0 days expired\n"
+    files = set((tmp_path / "lake").rglob("*.parquet"))
+    with pytest.raises(SystemExit, match="remove these folders.*\n.*app-events/dt=2024-02-29$"):
+        command("expire", *local, "--keep-days", 1)
+    with pytest.raises(SystemExit, match="app-events/dt=2024-03-01/hour=00/minute=00$"):
+        command("rollback", *local, "--batch", 2)
+    assert set((tmp_path / "lake").rglob("*.parquet")) == files
 
 
 def test_the_environment_is_required_and_must_be_known(command, capsys):

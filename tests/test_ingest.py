@@ -5,28 +5,33 @@ from collections import Counter
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.support.files import Inbox, data_files
 from tests.support.model import assert_rows, rows_of
 from tests.support.odd_tables import BY_ID, LEAP_DAY, NEW_EVENT, OLD_EVENT, event_message, record
 from tests.support.plain_avro import varint
 from weirhouse.columns import COORDINATE_COLUMNS, ENVELOPE
+from weirhouse.functions.avro import has_connector
+from weirhouse.functions.types import FieldClash
 from weirhouse.operators.completeness import compare_with_source, latest_schema_outcomes
 from weirhouse.operators.landing import Loader, UndecodableMessage
+from weirhouse.operators.maintenance import roll_back_batch
 from weirhouse.operators.positions import DataLoss, Position, check_positions, resume_consumer
-from weirhouse.operators.transform import FieldClash, transform_topic
+from weirhouse.operators.transform import transform_topic
 from weirhouse.runtime import local_frame
 from weirhouse.settings import IngestSettings
 from weirhouse.sinks.audit import AuditTrail
 from weirhouse.sinks.lake import Lake
-from weirhouse.sinks.table import Table
+from weirhouse.sinks.table import RemovalNeeded, Table
 from weirhouse.sources.archive import ArchiveSource
 from weirhouse.sources.assignment import Assignment
-from weirhouse.sources.registry import SchemaCatalog, SchemaVersion
-from weirhouse.sources.replay import Replay, write_segments
+from weirhouse.sources.registry import SchemaCatalog, SchemaVersion, UnusableSchema
+from weirhouse.sources.replay import Backlog, Replay
 from weirhouse.sources.tables import SCHEMAS
 from weirhouse.streaming.ingest import IngestJob
 
@@ -189,16 +194,142 @@ def test_a_restart_from_latest_skips_nothing_even_if_no_batch_ever_ran(job, inbo
     assert_rows(job.read("event_id bigint"), [(1,)])
 
 
-def test_a_capped_batch_takes_several_segments_in_offset_order(spark, job, workspace):
-    backlog = local_frame(spark, [event_message(n * 30_000) for n in range(14)], ENVELOPE)
-    source = write_segments(backlog, workspace.root / "log", batch_cap=6, max_rows=2)
-    replace(with_settings(job, max_batch_messages=6), source=source).catch_up()
-    expected = [(n * 30_000, n // 6) for n in range(14)]
-    assert_rows(job.read("msg_offset bigint, _batch_no bigint"), expected)
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "10m"])
+def test_a_backlog_is_cut_in_offset_order_with_one_shuffle_of_payloads(
+    spark, workspace, session_setting, broadcast_bytes
+):
+    session_setting("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
+    messages = local_frame(spark, [event_message(n * 30_000) for n in range(14)] * 2, ENVELOPE)
+    portions = Backlog(messages, workspace).in_portions(6)
+    assert_rows(portions.select("msg_offset", "period"), [(n * 30_000, n // 6) for n in range(14)])
+    plan = spark._jvm.PythonSQLUtils.explainString(portions._jdf.queryExecution(), "formatted")
+    assert sum(") Exchange" in node and "msg_value" in node for node in plan.split("\n\n")) == 1
+
+
+def test_an_archive_keeps_a_cap_on_messages_or_refuses_it(spark, job, inbox):
+    for first in (0, 2, 4):
+        inbox.add([event_message(first), event_message(first + 1)])
+    capped = with_settings(job, max_batch_messages=4)
+    with pytest.raises(ValueError, match="rows_per_file"):
+        capped.catch_up()
+    source = replace(job.source, rows_per_file=2)
+    replace(capped, source=source).catch_up()
+    assert_rows(job.read("_batch_no bigint"), [(0,)] * 4 + [(1,)] * 2)
     with pytest.raises(ValueError, match="more messages than a batch"):
         source.options(spark, IngestSettings(max_batch_messages=1))
 
 
+def test_the_batches_of_an_archive_grow_with_the_cluster(job):
+    def batch_bytes(cores):
+        cluster = SimpleNamespace(sparkContext=SimpleNamespace(defaultParallelism=cores))
+        return job.source.options(cluster, job.settings)["maxBytesPerTrigger"]
+
+    assert batch_bytes(8000) == 1000 * batch_bytes(8)
+
+
+def test_an_added_partition_catches_up_once_despite_a_crash(job, inbox, monkeypatch):
+    def arrive(offset):
+        key, value, topic, _, *rest = event_message(offset)
+        inbox.add([(key, value, topic, partition, *rest) for partition in (0, 1, 1)])
+
+    def crash(*_):
+        raise OSError("before the audit row")
+
+    arrive(1)
+    job.catch_up()
+    first_files, wider = data_files(job.lake.table(TOPIC)), Assignment.of({TOPIC: [0, 1]})
+    job = replace(job, assignment=wider)
+    arrive(2)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(AuditTrail, "record", crash)
+        job.catch_up()
+    arrive(3)
+    for _ in range(2):
+        job.catch_up()
+    expected = [(partition, offset) for partition in (0, 1, 1) for offset in (1, 2, 3)]
+    assert_rows(job.read("partition_no int, msg_offset bigint"), expected)
+    assert_rows(job.reconcile().select("audited_records"), [(9,)])
+    assert first_files < data_files(job.lake.table(TOPIC))
+
+
+@pytest.mark.parametrize("choice", ["latest", "writer"])
+def test_an_unusable_schema_stops_the_batch_until_it_is_mended(job, inbox, choice):
+    job = with_settings(job, schema_choice=choice)
+    text = json.dumps(record(app="other.subject.App"))
+    unusable = SchemaCatalog([SchemaVersion(TOPIC, 1, NEW_EVENT, text)])
+    inbox.add([event_message(1)])
+    with pytest.raises(StreamingQueryException, match=UnusableSchema.__name__):
+        replace(job, registry=lambda topics: unusable).catch_up()
+    assert not job.lake.table(TOPIC).exists()
+    job.catch_up()
+    assert_rows(job.read("event_id bigint, _batch_no bigint"), [(1, 0)])
+
+
+def test_fields_that_differ_in_case_keep_their_values_or_are_refused(spark):
+    versions = (
+        record(**{name: "int", inner: ["null", record("Inner", **{name: "int"})]})
+        for name, inner in (("userId", "More"), ("userid", "more"))
+    )
+    messages = messages_of(spark, (1, b"\x02\x02\x04"), (2, b"\x06\x02\x08"))
+    by_header = IngestSettings(schema_choice="writer")
+    rows = transform_topic(messages, catalog_of(*versions), TOPIC, by_header)
+    assert_rows(rows.select("userid", "more"), [(1, (2,)), (3, (4,))])
+    with pytest.raises(FieldClash, match="only in case"):
+        transform_topic(messages, catalog_of(record(id="int", ID="int")), TOPIC)
+
+
+def test_the_connector_decodes_where_it_is_present_and_the_mode_allows(spark, monkeypatch):
+    def stand_in(body, schema, options):
+        """It gives a body's length, and like the connector a record of nulls if it fails."""
+        return F.struct(F.nullif(F.octet_length(body), F.lit(0)).alias("size"))
+
+    def decoded(**settings):
+        messages, catalog = messages_of(spark, (1, varint(7)), (1, b"")), catalog_of(
+            record(size="int")
+        )
+        rows = transform_topic(messages, catalog, TOPIC, IngestSettings(**settings))
+        return rows_of(rows.select("size", "_decoded"))
+
+    assert not has_connector(spark.sparkContext) and decoded() == [(7, True), (None, False)]
+    monkeypatch.setattr("weirhouse.operators.decode.has_connector", lambda context: True)
+    monkeypatch.setattr("weirhouse.functions.avro.from_avro", stand_in)
+    assert decoded() == [(1, True), (None, False)]
+    for other in (
+        {"use_avro_connector": False}, {"decode_mode": "strict"}, {"schema_choice": "writer"}
+    ):
+        assert decoded(**other) == [(7, True), (None, False)]
+
+
+def test_header_length_and_clock_format_are_settings(spark, job):
+    settings = IngestSettings(
+        header_bytes=9,
+        client_time_format="dd/MM/yyyy 'at' HH.mm.ss,SS",
+        schema_choice="writer",
+        decode_mode="quarantine",
+    )
+    clocks = b"29/02/2024 at 00.00.00,25", b"29/02/2024 at 00:00:00,25", b"2024-02-29T00:00:00"
+    sent = [(0, b"\0\0\0\1" + varint(len(clock)) + clock) for clock in clocks]
+    catalog = catalog_of(record(extract_client_timestamp="string"))
+    Loader(job.lake, catalog, settings).append(messages_of(spark, *sent, (1, b"\0")), TOPIC)
+    assert_rows(job.read("client_timestamp timestamp"), [(LEAP_DAY,), (None,), (None,)])
+    assert_rows(job.lake.quarantine("ingest", TOPIC).read("reason string"), [("too_short",)])
+    with pytest.raises(ValueError, match="just the fields"):
+        transform_topic(
+            messages_of(spark), catalog, TOPIC, IngestSettings(client_time_format="d.M.yy")
+        )
+
+
+def test_a_rollback_that_cannot_drop_a_partition_changes_nothing(job, inbox):
+    for batch in ([event_message(1)], [event_message(2), event_message(3, LATER)]):
+        inbox.add(batch)
+        job.catch_up()
+    table = job.lake.table(TOPIC)
+    files = data_files(table)
+    with pytest.raises(RemovalNeeded, match="hour=01"):
+        roll_back_batch(replace(table, location=replace(table.location, remover=None)), 1)
+    assert data_files(table) == files
+
+
 def test_a_period_without_rows_starts_no_batch(spark, job, workspace):
     messages = local_frame(spark, [event_message(1, LATER)], ENVELOPE)
     replay = Replay(messages, "msg_timestamp", [LATER.replace(tzinfo=UTC)], workspace.root / "feed")
@@ -254,6 +385,7 @@ def test_a_consumer_that_failed_before_saving_lands_nothing_twice(spark, job, ca
         position = Position("me", TOPIC, 0, 3, 5, 5, highest, False)
         resume_consumer([position], log, job.loader(), Table(job.lake.home / f"lost-{highest}"))
     assert_rows(job.read("msg_offset bigint"), [(5,), (6,), (7,)])
+    assert job.lake.audit.totals(4) == {TOPIC: 3}
 
 
 def test_a_retyped_field_of_an_old_version_gets_its_own_column(spark):
@@ -281,9 +413,9 @@ def test_quarantined_messages_land_once_after_their_schema_is_registered(job, in
     replace(job, registry=lambda topics: catalog_of(BY_ID[OLD_EVENT])).catch_up()
     assert_rows(job.read("event_id bigint"), [(1,)])
 
-    assert [job.loader().redrive(topic) for topic in (TOPIC, TOPIC, "silent")] == [2, 0, 0]
-    assert_rows(job.read("event_id bigint"), [(1,), (2,), (2,)])
-    assert_rows(job.reconcile().select("table_rows", "audited_records"), [(3, 3), (0, 0)])
+    assert [job.loader().redrive(topic) for topic in (TOPIC, TOPIC, "silent")] == [1, 0, 0]
+    assert_rows(job.read("event_id bigint"), [(1,), (2,)])
+    assert_rows(job.reconcile().select("table_rows", "audited_records"), [(2, 2), (0, 0)])
 
 
 def test_tables_are_compared_with_their_source_message_by_message(spark):

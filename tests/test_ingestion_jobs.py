@@ -18,6 +18,7 @@ from tests.support.model import (
     rows_of,
     sent_at,
 )
+from tests.support.odd_tables import event_message, schema_versions, write_table
 from weirhouse.columns import COORDINATE_COLUMNS
 from weirhouse.plans import ingestion, recovery
 from weirhouse.sinks.lake import Lake
@@ -73,6 +74,33 @@ def test_the_continuous_job_lands_and_audits_its_first_trigger(run, tables):
     assert_rows(run(ingestion.ingest_live_broker), expected)
 
 
+@slow
+def test_the_continuous_job_drains_an_archive_of_several_batches(spark, tmp_path, monkeypatch):
+    write_table(tmp_path / "schema_versions.parquet", "schema_versions", schema_versions())
+    assigned = [("production", "app-events", [0])]
+    write_table(tmp_path / "topic_assignments.parquet", "topic_assignments", assigned)
+    (archive := tmp_path / "kafka_messages.parquet").mkdir()
+    for offset in range(3):
+        write_table(archive / f"{offset}.parquet", "kafka_messages", [event_message(offset)])
+    monkeypatch.setattr("weirhouse.sources.archive.BATCH_BYTES_PER_CORE", 1)
+    assert_rows(ingestion.ingest_live_broker(spark, str(tmp_path)), [("app-events", 3, 3, 3, 3)])
+
+
+@slow
+def test_added_partitions_catch_up_while_the_others_resume(run, tables):
+    by_partition = grouped(tables.messages, lambda m: (m.topic, m.partition_no))
+    usual = {(topic, n) for topic, numbers in tables.assigned().items() for n in numbers}
+
+    def row(partition):
+        final, offsets = by_partition[partition], [m.msg_offset for m in by_partition[partition]]
+        was_consumed = partition in usual and partition[0] != "payment-events"
+        before = sum(was_consumed and m.msg_timestamp < datetime(2024, 2, 29, 12) for m in final)
+        span = min(offsets, default=None), max(offsets, default=None)
+        return *partition, before, len(final), count_decoded(tables, final), *span
+
+    assert_rows(run(ingestion.ingest_widened_assignment), map(row, usual | {("app-events", 7)}))
+
+
 @slow
 def test_a_restart_neither_loses_nor_repeats_rows(run, tables):
     by_partition = grouped(tables.consumed(), lambda m: (m.topic, m.partition_no))
@@ -162,7 +190,9 @@ def test_a_redrive_lands_what_only_writer_schemas_can_read(run, tables):
             return message.topic, tables.writer_schema(message).schema_version, True
         return None
 
-    counts = Counter(filter(None, map(way, tables.consumed())))
+    streamed = [m for m in tables.consumed() if tables.latest(m) is not None]
+    set_aside = distinct(m for m in tables.consumed() if tables.latest(m) is None)
+    counts = Counter(filter(None, map(way, streamed + set_aside)))
     assert_rows(run(recovery.redrive_dead_letters), [(*key, n) for key, n in counts.items()])
 
 
@@ -180,7 +210,7 @@ def test_a_rollback_removes_one_batch_from_every_table(run, tables):
 
 
 @slow
-def test_consumers_resume_from_saved_offsets_or_fail_alone(run, tables):
+def test_consumers_resume_from_saved_offsets_or_fail_alone(spark, run, tables, tmp_path):
     log = grouped(distinct(tables.messages), lambda m: (m.topic, m.partition_no))
     saved = sorted(tables.table("consumer_offsets"), key=lambda row: row.epoch_id)
     starts = {(row.consumer, row.topic, row.partition_no): row.next_offset for row in saved}
@@ -195,7 +225,17 @@ def test_consumers_resume_from_saved_offsets_or_fail_alone(run, tables):
         landed = [m for m in log[key[1:]] if m.msg_offset >= starts[key] and key[0] not in failed]
         return *key, starts[key], is_lost(key), len(landed), count_decoded(tables, landed)
 
-    assert_rows(run(recovery.ingest_from_saved_offsets), map(row, starts))
+    assert_rows(run(recovery.ingest_from_saved_offsets, root=str(tmp_path)), map(row, starts))
+
+    def row_of_rerun(key):
+        ends = [m.msg_offset + 1 for m in log[key[1:]] if key[0] not in failed]
+        return *key, max(ends, default=starts[key]), *row(key)[4:]
+
+    again = run(recovery.ingest_from_saved_offsets, root=str(tmp_path))
+    assert_rows(again, map(row_of_rerun, starts))
+    for consumer, rows in grouped(map(row, starts), lambda own: own[0]).items():
+        audited = rows_of(Lake(Location(spark, str(tmp_path)), consumer).audit.read())
+        assert sum(entry[1] for entry in audited) == sum(own[5] for own in rows)
 
 
 @slow

@@ -1,14 +1,16 @@
 """Arrival order, batch boundaries, restarts and replays don't change what a stream job keeps."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support.files import Inbox
+from tests.support.files import Inbox, data_files, unreadable
 from tests.support.model import assert_rows, batch_no, rows_of
-from tests.support.odd_tables import LEAP_DAY, event_message
+from tests.support.odd_tables import LEAP_DAY, TOPIC_IDS, event_message
+from weirhouse.columns import ENVELOPE
 from weirhouse.plans import streams
 from weirhouse.plans.inputs import Inputs
 from weirhouse.runtime import local_frame
@@ -67,7 +69,7 @@ def test_decode_alerts(feed_roughly, workspace, inputs, run):
 
 def test_a_newly_registered_schema_raises_no_alert(spark, workspace, catalog, tmp_path):
     registered, inbox = [SchemaCatalog([])], Inbox(spark, tmp_path)
-    monitor = DecodeMonitor(workspace.root, lambda: registered[-1])
+    monitor = DecodeMonitor(workspace.root, lambda topics: registered[-1])
     query = monitor.start(inbox.stream(), trigger_seconds=0)
     for hour in (0, 1):
         inbox.add([event_message(n, LEAP_DAY.replace(hour=hour)) for n in range(3)])
@@ -95,6 +97,23 @@ def test_payment_states(feed_roughly, workspace, inputs, run):
     assert_rows(job.read(), rows_of(run(streams.stream_upsert_payments)))
 
 
+@pytest.mark.parametrize("job_type", [UniqueEvents, PaymentStates])
+def test_one_very_old_id_leaves_the_files_of_other_ids_alone(spark, workspace, catalog, job_type):
+    job = job_type(workspace.root, lambda topics: catalog)
+    payment = {"amount": Decimal("1.00"), "currency": "EUR", "status": "AUTHORIZED"}
+
+    def process(batch_no, *ids):
+        day, schema_id = LEAP_DAY + timedelta(days=batch_no), TOPIC_IDS[job.topic][0]
+        sent = [event_message(n, day, schema_id, job.topic, payment_id=n, **payment) for n in ids]
+        job.process(local_frame(spark, sent, ENVELOPE), batch_no)
+        return data_files(Table(job.home))
+
+    oldest = process(0, 1)
+    with unreadable(process(1, 50_000_000) - oldest):
+        process(2, 1, 99_000_000)
+    assert (job.read() if job_type is PaymentStates else job.table.read()).count() == 3
+
+
 def test_checkout_matches(feed_roughly, workspace, inputs, run):
     job = feed_roughly(CheckoutMatches(workspace.root, inputs.registry))
     assert_rows(job.read(), rows_of(run(streams.stream_checkout_payments)))
@@ -115,12 +134,8 @@ def test_a_very_late_row_joins_settled_sessions_that_its_batch_never_reads(spark
 
     process(0, "10:00", "11:00")
     process(1)
-    settled = {file: file.read_bytes() for file in Path(job.home.uri).rglob("*.parquet")}
-    for file in settled:
-        file.write_text("made unreadable for the test")
-    process(2, "10:30")
-    for file, content in settled.items():
-        file.write_bytes(content)
+    with unreadable(Path(job.home.uri).rglob("*.parquet")):
+        process(2, "10:30")
     assert_rows(job.read(), [(7, datetime(2024, 2, 20, 10), datetime(2024, 2, 20, 11), 3, 3)])
 
 

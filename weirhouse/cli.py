@@ -6,17 +6,18 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 from importlib import import_module
 
 from pyspark.sql import DataFrame
 
 from weirhouse import plans
-from weirhouse.columns import ENVELOPE
 from weirhouse.deployment import FOLLOWERS, build_follower, build_job, load_config
 from weirhouse.operators import maintenance
 from weirhouse.runtime import collect_bounded
 from weirhouse.session import build_session
-from weirhouse.sinks.table import Table
+from weirhouse.sinks.table import RemovalNeeded, Table
+from weirhouse.sources.archive import ArchiveSource
 from weirhouse.sources.assignment import UnknownEnvironment
 from weirhouse.streaming.ingest import IngestJob
 
@@ -75,9 +76,8 @@ def repair(arguments: argparse.Namespace) -> None:
 
 def rollback(arguments: argparse.Namespace) -> None:
     """Take one batch back out of an environment's topic tables."""
-    for topic, table in _stored_tables(_job(arguments)).items():
-        changed = maintenance.roll_back_batch(table, arguments.batch)
-        print(f"{topic}: {len(changed)} partitions held the batch")
+    undo = partial(maintenance.roll_back_batch, batch_no=arguments.batch)
+    _remove_rows(_job(arguments), undo, "partitions held the batch")
 
 
 def compact(arguments: argparse.Namespace) -> None:
@@ -90,8 +90,8 @@ def compact(arguments: argparse.Namespace) -> None:
 
 def expire(arguments: argparse.Namespace) -> None:
     """Enforce a retention period on an environment's topic tables."""
-    for topic, table in _stored_tables(_job(arguments)).items():
-        print(f"{topic}: {len(maintenance.expire_days(table, arguments.keep_days))} days expired")
+    retain = partial(maintenance.expire_days, keep_days=arguments.keep_days)
+    _remove_rows(_job(arguments), retain, "days expired")
 
 
 def verify(arguments: argparse.Namespace) -> None:
@@ -184,11 +184,20 @@ def _parser() -> argparse.ArgumentParser:
 def _job(arguments: argparse.Namespace) -> IngestJob:
     config = load_config(arguments.config, arguments.environment)
     spark = build_session(f"weirhouse-{arguments.environment}", config.get("spark"))
-    return build_job(spark, config, arguments.environment, remover=_leave_to_operator)
+    return build_job(spark, config, arguments.environment)
 
 
-def _leave_to_operator(folder: str) -> None:
-    print(f"still to be removed: {folder}")
+def _remove_rows(job: IngestJob, remove: Callable[[Table], Sequence], what: str) -> None:
+    """Apply ``remove`` to every table, and fail if folders have to go first; see ``Location``."""
+    folders = []
+    for topic, table in _stored_tables(job).items():
+        try:
+            print(f"{topic}: {len(remove(table))} {what}")
+        except RemovalNeeded as needed:
+            print(f"{topic}: unchanged")
+            folders += needed.folders
+    if folders:
+        raise SystemExit("\n".join(["remove these folders and run the command again:", *folders]))
 
 
 def _stored_tables(job: IngestJob) -> dict[str, Table]:
@@ -197,5 +206,4 @@ def _stored_tables(job: IngestJob) -> dict[str, Table]:
 
 
 def _archive(job: IngestJob, arguments: argparse.Namespace) -> DataFrame:
-    reader = job.lake.spark.read.schema(ENVELOPE).option("recursiveFileLookup", True)
-    return reader.parquet(arguments.archive)
+    return ArchiveSource(arguments.archive).read(job.lake.spark)

@@ -16,6 +16,8 @@ MESSAGE_ORDER = ("msg_timestamp", "partition_no", "msg_offset")
 LANDED_ORDER = ("kafka_ingest_time", "partition_no", "msg_offset")
 
 CLIENT_TIME_FIELD = "extract_client_timestamp"
+CLIENT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
+HEADER_BYTES = 5
 
 # How a row came to be in a topic table.
 SCHEMA_VERSION = "_schema_version"

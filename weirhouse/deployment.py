@@ -25,7 +25,7 @@ from weirhouse.streaming.runner import BatchJob
 # Further streams that can follow an environment's topics, each with a checkpoint of its own.
 FOLLOWERS: dict[str, Callable[[Location, IngestJob], BatchJob]] = {
     "traffic": lambda home, _: TrafficMonitor(home),
-    "decode-alerts": lambda home, job: DecodeMonitor(home, job.schemas),
+    "decode-alerts": lambda home, job: DecodeMonitor(home, job.registry),
     "unique-events": lambda home, job: UniqueEvents(home, job.registry),
     "payment-states": lambda home, job: PaymentStates(home, job.registry),
     "checkout-matches": lambda home, job: CheckoutMatches(home, job.registry),

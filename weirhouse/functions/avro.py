@@ -1,11 +1,12 @@
 """Decoding of binary columns that hold Avro records."""
 
 from collections.abc import Callable, Mapping
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
+from pyspark import SparkContext, cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -76,11 +77,18 @@ def field_states_by(key: Column, body: Column, schemas: Mapping[int, AvroType])
     return _read(key, body, schemas, states, T.ArrayType(T.ByteType()))
 
 
+@cache
+def has_connector(context: SparkContext) -> bool:
+    """Whether the application was started with the spark-avro package."""
+    classes = getattr(context._jvm, "org.apache.spark.util.Utils")
+    return classes.classIsLoadable("org.apache.spark.sql.avro.AvroDataToCatalyst")
+
+
 def decode_with_connector(body: Column, schema_json: str) -> Column:
     """Decode in the JVM with the spark-avro package.
 
     The connector reports a failure as a record of nulls, so such a record counts as undecodable.
-    It also trusts length prefixes and does not check text, which is why it is not the default.
+    It also trusts length prefixes and does not check text, so the strict modes do not use it.
     """
     record = from_avro(body, schema_json, {"mode": "PERMISSIVE"})
     filled = [record[name].isNotNull() for name in parse_record(schema_json).names]

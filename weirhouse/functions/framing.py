@@ -1,22 +1,24 @@
-"""The header of a message value: a zero byte, then a schema id in four big-endian bytes."""
+"""The header of a message value: a zero byte, then a big-endian schema id, usually of 4 bytes."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-HEADER_BYTES = 5
+from weirhouse.columns import HEADER_BYTES
+
 MAGIC = b"\x00"
 _TO_THE_END = 2**31 - 1
 
 
-def strip_header(value: Column | str = "msg_value") -> Column:
+def strip_header(value: Column | str = "msg_value", header_bytes: int = HEADER_BYTES) -> Column:
     """The bytes after the header, which is not looked at."""
-    return F.substring(value, HEADER_BYTES + 1, _TO_THE_END)
+    return F.substring(value, header_bytes + 1, _TO_THE_END)
 
 
-def header_id(value: Column | str = "msg_value") -> Column:
+def header_id(value: Column | str = "msg_value", header_bytes: int = HEADER_BYTES) -> Column:
     """The schema id in the header; null if the value is too short or lacks the zero byte."""
-    framed = (F.octet_length(value) >= HEADER_BYTES) & (F.substring(value, 1, 1) == F.lit(MAGIC))
-    return F.when(framed, F.conv(F.hex(F.substring(value, 2, 4)), 16, 10).cast("long"))
+    framed = (F.octet_length(value) >= header_bytes) & (F.substring(value, 1, 1) == F.lit(MAGIC))
+    digits = F.conv(F.hex(F.substring(value, 2, header_bytes - 1)), 16, 10)
+    return F.when(framed, digits.try_cast("long"))
 
 
 def add_header(body: Column, schema_id: int) -> Column:

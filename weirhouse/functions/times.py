@@ -1,12 +1,13 @@
 """Times of messages and clients. Everything is UTC, whatever the session's time zone."""
 
+import re
 from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from weirhouse.columns import CLIENT_TIME_FIELD
+from weirhouse.columns import CLIENT_TIME_FIELD, CLIENT_TIME_FORMAT
 from weirhouse.settings import require_positive
 
 MINUTE = 60
@@ -18,6 +19,8 @@ _STRICT_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\z"
 _LOOSE_TIME = (
     r"\A((?:19|2\d)\d\d-\d\d?-\d\d?[T ]\d\d?:\d\d?:\d\d?)(?:\.\d+)?(Z|[+-]\d\d:[0-5]\d)?\z"
 )
+_FORMAT_FIELDS = ("yyyy", "MM", "dd", "HH", "mm", "ss")
+_FORMAT_PART = re.compile(r"'([^']+)'|(([A-Za-z])\3*)|(.)")
 _EPOCH_MILLIS = r"\A\d{13}\z"
 
 
@@ -62,15 +65,41 @@ def time_partitions(time: Column | str, width: int = 30) -> dict[str, Column]:
     return {"dt": date_label(time), "hour": hour_label(time), "minute": minute_label(time, width)}
 
 
-def client_time(text: Column | str = CLIENT_TIME_FIELD) -> Column:
-    """Parse exactly ``yyyy-MM-ddTHH:mm:ss``; any other text or an impossible date gives null."""
+def client_time(
+    text: Column | str = CLIENT_TIME_FIELD, time_format: str = CLIENT_TIME_FORMAT
+) -> Column:
+    """Parse text in exactly ``time_format``; any other text or an impossible date gives null."""
     text = F.col(text) if isinstance(text, str) else text
+    if time_format != CLIENT_TIME_FORMAT:
+        pattern = format_pattern(time_format)
+        reordered = F.regexp_replace(text, pattern, "${yyyy}-${MM}-${dd}T${HH}:${mm}:${ss}")
+        text = F.when(text.rlike(pattern), reordered)
     strict = F.when(text.rlike(_STRICT_TIME), text)
     # Counting from 1970 on a clock without a zone saves looking up UTC for every row.
     since_1970 = strict.try_cast("timestamp_ntz") - F.expr("TIMESTAMP_NTZ '1970-01-01'")
     return F.timestamp_seconds(since_1970.cast("long"))
 
 
+def format_pattern(time_format: str) -> str:
+    """A regular expression for a time format, with a named group for each field.
+
+    A format has ``yyyy``, ``MM``, ``dd``, ``HH``, ``mm`` and ``ss`` once each. It may have an ``S``
+    for each digit of a fraction, which is dropped. Other letters must be in single quotes.
+    """
+    fields, pattern = [], ""
+    for in_quotes, field, letter, other in _FORMAT_PART.findall(time_format):
+        if not field:
+            pattern += rf"\Q{in_quotes or other}\E"
+        elif letter == "S":
+            pattern += rf"\d{{{len(field)}}}"
+        else:
+            fields.append(field)
+            pattern += rf"(?<{field}>\d{{{len(field)}}})"
+    if sorted(fields) != sorted(_FORMAT_FIELDS):
+        raise ValueError(f"{time_format!r} must have just the fields {', '.join(_FORMAT_FIELDS)}")
+    return rf"\A{pattern}\z"
+
+
 def loose_time(text: Column) -> Column:
     """Parse a date and time from 1900 to 2999 that may be unpadded, fractional or zoned.
 

@@ -16,6 +16,10 @@ class IncompatibleTypes(ValueError):
     """No type holds the values of both the old and the new column."""
 
 
+class FieldClash(ValueError):
+    """A payload field is named like another one, or like one of the table's own columns."""
+
+
 def merge_types(old: T.DataType, new: T.DataType, path: str = "row") -> T.DataType:
     """The narrowest type that holds both. Fields match by name, and new ones go last."""
     match old, new:

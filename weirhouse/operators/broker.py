@@ -118,18 +118,21 @@ def rewind_points(messages: DataFrame, slot_seconds: int = times.HALF_HOUR) -> D
     """The offset from which a partition must be read again to get all stamped from a slot on.
 
     Stamps need not rise with offsets, so this is the lowest offset of that slot or any later one.
-    The windows run over one row per slot, not over messages.
+    Every partition has a row for each slot in which its topic has messages. One that has none from
+    then on starts at its end. The windows run over one row per slot, not over messages.
     """
     slot = times.slot_start("msg_timestamp", slot_seconds).alias("slot_start")
-    slots = messages.groupBy(*BROKER_PARTITION, slot).agg(
+    filled = messages.groupBy(*BROKER_PARTITION, slot).agg(
         F.min("msg_offset").alias("lowest"), F.max("msg_offset").alias("highest")
     )
+    topic_slots = filled.select("topic", "slot_start").distinct()
+    every = filled.select(*BROKER_PARTITION).distinct().join(topic_slots, "topic")
+    slots = every.join(filled, [*BROKER_PARTITION, "slot_start"], "left")
     partition = Window.partitionBy(*BROKER_PARTITION)
-    start = F.min("lowest").over(partition.orderBy(F.desc("slot_start")))
-    to_read = F.max("highest").over(partition) - start + 1
-    return slots.select(
-        *BROKER_PARTITION, "slot_start", start.alias("start_offset"), to_read.alias("n_offsets")
-    )
+    end = F.max("highest").over(partition) + 1
+    start = F.coalesce(F.min("lowest").over(partition.orderBy(F.desc("slot_start"))), end)
+    bounds = start.alias("start_offset"), (end - start).alias("n_offsets")
+    return slots.select(*BROKER_PARTITION, "slot_start", *bounds)
 
 
 def intake_peaks(messages: DataFrame, settings: IngestSettings = DEFAULTS) -> DataFrame:

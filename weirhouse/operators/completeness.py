@@ -1,6 +1,7 @@
 """Checks of topic tables against the messages that they were, or will be, made from."""
 
-from functools import partial
+from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,9 @@ from weirhouse.functions.times import client_time, time_partitions
 from weirhouse.functions.types import as_struct, quoted
 from weirhouse.operators.decode import decode_topic, inspect_topics, shared_layout
 from weirhouse.operators.dedupe import distinct_messages
+from weirhouse.runtime import cached
 from weirhouse.settings import DEFAULTS, IngestSettings
+from weirhouse.sinks.location import Workspace
 from weirhouse.sources.registry import SchemaCatalog
 
 _EXACT_TIMES = {
@@ -30,12 +33,15 @@ def preview_partitions(
     """
     field = settings.client_time_field
     read = partial(decode_avro_by, fields=as_struct(f"{quoted(field)} string"))
-    tried = inspect_topics(messages, catalog, settings.schema_choice, "payload", read)
+    tried = inspect_topics(
+        messages, catalog, settings.schema_choice, "payload", read, settings.header_bytes
+    )
+    sent = client_time(F.col("payload")[field], settings.client_time_format)
     labelled = tried.withColumns(time_partitions("msg_timestamp", settings.bucket_minutes))
     return labelled.groupBy("topic", *TIME_PARTITIONS).agg(
         F.count("*").alias("n_rows"),
         F.count("payload").alias("n_decoded"),
-        F.count(client_time(F.col("payload")[field])).alias("n_client_time"),
+        F.count(sent).alias("n_client_time"),
     )
 
 
@@ -63,6 +69,17 @@ def compare_with_source(messages: DataFrame, landed: DataFrame) -> DataFrame:
     )
 
 
+def outcomes_by_topic(
+    messages: DataFrame, catalog: SchemaCatalog, topics: Sequence[str]
+) -> DataFrame:
+    """``latest_schema_outcomes`` of several topics, from one scan of ``messages``."""
+    with cached(messages.select(*COORDINATES, "msg_timestamp", "msg_value")) as values:
+        # Without topics, one that cannot exist still gives the columns.
+        outcomes = (latest_schema_outcomes(values, catalog, topic) for topic in topics or [""])
+        workspace = Workspace(messages.sparkSession, "outcomes")
+        return workspace.materialize(reduce(DataFrame.union, outcomes))
+
+
 def latest_schema_outcomes(messages: DataFrame, catalog: SchemaCatalog, topic: str) -> DataFrame:
     """What the topic's latest schema makes of distinct messages whose header does not name it.
 

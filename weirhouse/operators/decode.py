@@ -7,11 +7,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from weirhouse.columns import CLIENT_TIME_FIELD
-from weirhouse.functions.avro import decode_avro_by, decode_with_connector, record_type
+from weirhouse.columns import CLIENT_TIME_FIELD, HEADER_BYTES
+from weirhouse.functions.avro import (
+    decode_avro_by,
+    decode_with_connector,
+    has_connector,
+    record_type,
+)
 from weirhouse.functions.avro_schema import AvroType
-from weirhouse.functions.framing import HEADER_BYTES, header_id, strip_header
-from weirhouse.functions.types import as_struct, can_merge, merge_types
+from weirhouse.functions.framing import header_id, strip_header
+from weirhouse.functions.types import FieldClash, as_struct, can_merge, merge_types
 from weirhouse.runtime import local_frame
 from weirhouse.settings import SchemaChoice
 from weirhouse.sources.registry import SchemaCatalog, SchemaVersion
@@ -42,6 +47,29 @@ def shared_layout(schemas: Sequence[SchemaVersion]) -> tuple[dict[int, AvroType]
     return records, shared or _NO_SCHEMA
 
 
+def spelled_like(avro: AvroType, column: T.DataType) -> AvroType:
+    """The type with its fields, at any depth, spelled as in the column that is to hold it.
+
+    Columns match in any case, so a field keeps its column when a version changes only its case.
+    Two such fields within one record would share a column, and are refused.
+    """
+    if avro.kind == "record":
+        if len({name.lower() for name in avro.names}) < len(avro.names):
+            raise FieldClash(f"some of the fields {list(avro.names)} differ only in case")
+        by_name = {field.name.lower(): field for field in column}
+        fields = [by_name[name.lower()] for name in avro.names]
+        avro = replace(avro, names=tuple(field.name for field in fields))
+        inner = [field.dataType for field in fields]
+    elif avro.is_tagged_union():
+        branches = iter(column)
+        inner = [None if each.kind == "null" else next(branches).dataType for each in avro.members]
+    elif avro.kind in ("array", "map"):
+        inner = [column.elementType if avro.kind == "array" else column.valueType]
+    else:
+        inner = [column] * len(avro.members)
+    return replace(avro, members=tuple(map(spelled_like, avro.members, inner)))
+
+
 def decode_topic(
     messages: DataFrame,
     catalog: SchemaCatalog,
@@ -49,25 +77,31 @@ def decode_topic(
     choice: SchemaChoice,
     fields: T.StructType | str | None = None,
     use_connector: bool = False,
+    header_bytes: int = HEADER_BYTES,
 ) -> DataFrame:
     """One topic's messages with ``schema_version`` and a ``payload`` struct.
 
     The payload is null if the value is null, has no schema or does not decode. It has the
-    registered fields, or just ``fields``. With the ``latest`` schema the header is not looked at.
+    registered fields, or just ``fields``. With the ``latest`` schema the header is not looked at,
+    and ``use_connector`` lets the JVM decode all fields if Spark's Avro connector is present.
     """
     schemas = catalog.candidates(topic, choice)
     if choice == "writer" and schemas:
         pairs = ", ".join(f"{schema.schema_id}L, {schema.version}" for schema in schemas)
-        version = F.try_element_at(F.expr(f"map({pairs})"), header_id())
+        version = F.try_element_at(F.expr(f"map({pairs})"), header_id(header_bytes=header_bytes))
     else:
         version = F.lit(schemas[-1].version if schemas else None).cast("int")
 
     records, registered = shared_layout(schemas)
-    if use_connector and choice == "latest" and records and fields is None:
-        payload = decode_with_connector(strip_header(), schemas[-1].text)
+    if fields is None:
+        records = {number: spelled_like(record, registered) for number, record in records.items()}
+    body = strip_header(header_bytes=header_bytes)
+    suits_connector = choice == "latest" and records and fields is None
+    if use_connector and suits_connector and has_connector(messages.sparkSession.sparkContext):
+        payload = decode_with_connector(body, schemas[-1].text)
     else:
         wanted = registered if fields is None else as_struct(fields)
-        payload = decode_avro_by(F.col("schema_version"), strip_header(), records, wanted)
+        payload = decode_avro_by(F.col("schema_version"), body, records, wanted)
     versioned = route_topic(messages, topic).withColumn("schema_version", version)
     return versioned.withColumn("payload", payload)
 
@@ -87,6 +121,7 @@ def inspect_topics(
     choice: SchemaChoice,
     name: str,
     read: Callable[[Column, Column, Mapping[int, AvroType]], Column],
+    header_bytes: int = HEADER_BYTES,
 ) -> DataFrame:
     """Apply a decoding function to the messages of all topics in one pass, as column ``name``.
 
@@ -100,20 +135,21 @@ def inspect_topics(
     )
     keys = ["topic"]
     if choice == "writer":
-        messages, keys = messages.withColumn("_schema_id", header_id()), ["topic", "_schema_id"]
+        messages = messages.withColumn("_schema_id", header_id(header_bytes=header_bytes))
+        keys.append("_schema_id")
     records = {key: schema.record for key, schema in enumerate(schemas) if schema.record}
-    result = read(F.col("_schema_key"), strip_header(), records)
+    result = read(F.col("_schema_key"), strip_header(header_bytes=header_bytes), records)
     keyed = messages.join(F.broadcast(index), keys, "left")
     return keyed.withColumn(name, result).drop("_schema_id", "_schema_key")
 
 
-def rejection_reason() -> Column:
+def rejection_reason(header_bytes: int = HEADER_BYTES) -> Column:
     """Why a row from ``decode_topic`` has no payload; null if it has one."""
     return (
         F.when(F.col("payload").isNotNull(), None)
         .when(F.col("msg_value").isNull(), "null_value")
-        .when(F.octet_length("msg_value") < HEADER_BYTES, "too_short")
-        .when(header_id().isNull(), "bad_magic")
+        .when(F.octet_length("msg_value") < header_bytes, "too_short")
+        .when(header_id(header_bytes=header_bytes).isNull(), "bad_magic")
         .when(F.col("schema_version").isNull(), "unknown_schema")
         .otherwise("bad_body")
     )

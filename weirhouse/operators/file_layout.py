@@ -62,19 +62,15 @@ def arrange_files(
     all_files = max(1, volume.partitions + extra_files)
     tasks = min(all_files, max(cores, volume.total_bytes // MIN_TASK_BYTES, *by_files))
 
-    # Partitions go to the tasks in turn. Where only the number of files matters and not their
-    # size, a task takes neighbours instead, since those share their folders.
-    first_task = partition = _partition_number(time, settings.bucket_minutes)
-    if volume.total_bytes <= settings.target_file_bytes:
-        first_task = F.floor(partition * tasks / all_files)
-
-    # The further files of a busy partition lie at even steps along the ring of tasks.
+    # Partitions go to the tasks in turn, and the further files of a busy one lie at even steps
+    # along the ring of tasks.
+    partition = _partition_number(time, settings.bucket_minutes)
     draw = F.hash(*COORDINATES, F.spark_partition_id())
     steps = [
         F.when(partition.isin(numbers), F.pmod(draw, files) * (tasks // files))
         for files, numbers in by_files.items()
     ]
-    task = F.pmod(first_task + F.coalesce(*steps, F.lit(0)), tasks).cast("int")
+    task = F.pmod(partition + F.coalesce(*steps, F.lit(0)), tasks).cast("int")
     return rows.withColumn("_task", task).repartitionById(tasks, "_task").drop("_task")
 
 

@@ -33,7 +33,12 @@ def salts_by_key(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     sketch = F.call_function("approx_top_k", F.xxhash64(*keys), *sizes)
     top, total = rows.agg(sketch, F.count("*")).first()
     loads = ((key, count * tasks / total) for key, count in top if count > 1)
-    return {key: 4 ** math.ceil(math.log(_SALTS_PER_TASK * load, 4)) for key, load in loads if load > 0.5}
+    # Powers of four leave few cases to test per row.
+    return {
+        key: 4 ** math.ceil(math.log(_SALTS_PER_TASK * load, 4))
+        for key, load in loads
+        if load > 0.5
+    }
 
 
 def salt_hot_keys(

@@ -1,9 +1,10 @@
 """Writing a batch of messages to topic tables, with an audit row for every write."""
 
 import logging
-from collections.abc import Callable, Collection
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import dataclass, field, replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from weirhouse.columns import (
     ENVELOPE_COLUMNS,
 )
 from weirhouse.functions.avro import decodes_by
+from weirhouse.functions.framing import header_id
 from weirhouse.functions.times import date_label
 from weirhouse.operators.decode import inspect_topics, rejection_reason, route_topic
 from weirhouse.operators.dedupe import distinct_messages
@@ -29,7 +31,7 @@ from weirhouse.sinks.audit import start_time
 from weirhouse.sinks.lake import Lake
 from weirhouse.sinks.table import Table
 from weirhouse.sources.assignment import Assignment
-from weirhouse.sources.registry import SchemaCatalog
+from weirhouse.sources.registry import SchemaCatalog, UnusableSchema
 
 _log = logging.getLogger(__name__)
 
@@ -47,10 +49,12 @@ class Batch:
     """The numbered batch that a load belongs to, if any.
 
     If it ``may_be_replay``, the load first looks for rows that an earlier attempt left behind.
+    What such an attempt has ``audited``, by topic, is not reported again.
     """
 
     number: int | None = None
     may_be_replay: bool = False
+    audited: Mapping[str, int] = field(default_factory=dict)
 
 
 NO_BATCH = Batch()
@@ -95,9 +99,12 @@ class Loader:
         return self._load(messages, topic, store, distinct)
 
     def append_nothing(self, topic: str) -> int:
-        """Audit a topic that has no messages, and give its readers a table if it has none yet."""
+        """Audit a topic that has no messages, and give its readers a table if it has none yet.
+
+        A table with a history gets an empty commit, so that every audit row reports one.
+        """
         started, table = start_time(), self.lake.table(topic)
-        if not table.exists():
+        if not table.exists() or table.last_commit_time():
             nothing = local_frame(self.lake.spark, [], ENVELOPE)
             table.create(transform_topic(nothing, self.catalog, topic, self.settings).schema)
         return self._audited(topic, 0, started)
@@ -108,18 +115,19 @@ class Loader:
         Each distinct message is stored once, whatever an earlier load left, so a backfill can be
         repeated. The archive must hold all messages of the partitions that it touches.
         """
-        assigned = archive.where(assignment.covers())
+        with cached(archive.where(assignment.covers())) as assigned:
+            return self.each_topic(partial(self.rebuild, assigned), assignment.topics)
 
-        def rebuild(topic: str) -> int:
-            def store(rows: DataFrame) -> int:
-                return self.lake.table(topic).replace_partitions(self._tagged(rows))
+    def rebuild(self, messages: DataFrame, topic: str) -> int:
+        """``backfill`` for one topic of ``messages``."""
 
-            return self._load(assigned, topic, store, distinct=True)
+        def store(rows: DataFrame) -> int:
+            return self.lake.table(topic).replace_partitions(self._tagged(rows))
 
-        return self.each_topic(rebuild, assignment.topics)
+        return self._load(messages, topic, store, distinct=True)
 
     def redrive(self, topic: str) -> int:
-        """Land the quarantined messages that decode with their writer schema by now.
+        """Land each quarantined message once if it decodes with its writer schema by now.
 
         The quarantine stays as it is and messages that the table has are skipped, so this can be
         repeated whenever a missing schema has been registered.
@@ -127,7 +135,7 @@ class Loader:
         started, table = start_time(), self.lake.table(topic)
         set_aside = self.lake.quarantine(self.settings.job_name, topic).read(ENVELOPE)
         by_header = replace(self.settings, schema_choice="writer")
-        retried = transform_topic(set_aside, self.catalog, topic, by_header)
+        retried = transform_topic(distinct_messages(set_aside), self.catalog, topic, by_header)
         with cached(retried.where(DECODED)) as rows:
             written = table.append(self._tagged(_not_in(table, rows)))
         return self._audited(topic, written, started)
@@ -142,6 +150,7 @@ class Loader:
     ) -> int:
         """Decode a topic the way the settings ask, ``store`` its table rows and audit that."""
         started, messages = start_time(), route_topic(messages, topic)
+        self._require_usable_schemas(messages, topic)
         if self.settings.decode_mode == "strict":
             self._require_decodable(messages)
         if distinct:
@@ -152,7 +161,8 @@ class Loader:
 
         # Only rejected messages need their bytes any longer, so the cache holds no others.
         raw_if_rejected = F.when(F.col("payload").isNull(), F.col("msg_value"))
-        judged = decoded.withColumns({"reason": rejection_reason(), "msg_value": raw_if_rejected})
+        reason = rejection_reason(self.settings.header_bytes)
+        judged = decoded.withColumns({"reason": reason, "msg_value": raw_if_rejected})
         with cached(judged):
             written, _ = together(
                 self.lake.spark,
@@ -161,10 +171,25 @@ class Loader:
             )
         return self._audited(topic, written, started)
 
+    def _require_usable_schemas(self, messages: DataFrame, topic: str) -> None:
+        """Stop before a schema that cannot be parsed would blank the messages that need it.
+
+        A quarantine takes the messages of such a writer schema, since it keeps their bytes.
+        """
+        by_header = self.settings.schema_choice == "writer"
+        if by_header and self.settings.decode_mode == "quarantine":
+            return
+        for schema in self.catalog.candidates(topic, self.settings.schema_choice):
+            if schema.record is None:
+                named = header_id(header_bytes=self.settings.header_bytes) == schema.schema_id
+                if not (messages.where(named) if by_header else messages).isEmpty():
+                    raise UnusableSchema(f"version {schema.version} of {topic} cannot be parsed")
+
     def _require_decodable(self, messages: DataFrame) -> None:
         """Find the first bad value in one pass that shuffles and keeps no payloads."""
         values = messages.where("msg_value IS NOT NULL")
-        tried = inspect_topics(values, self.catalog, self.settings.schema_choice, "ok", decodes_by)
+        choice, header_bytes = self.settings.schema_choice, self.settings.header_bytes
+        tried = inspect_topics(values, self.catalog, choice, "ok", decodes_by, header_bytes)
         first_bad = tried.where("NOT ok").agg(F.min(F.struct(*COORDINATES))).first()[0]
         if first_bad is not None:
             raise UndecodableMessage(*first_bad)
@@ -194,7 +219,9 @@ class Loader:
         return rows.withColumn(BATCH_NO, F.lit(self.batch.number).cast("long"))
 
     def _audited(self, topic: str, written: int, started: datetime) -> int:
-        self.lake.audit.record(topic, written, started, self.batch.number)
+        unreported = written - self.batch.audited.get(topic, 0)
+        committed = self.lake.table(topic).last_commit_time()
+        self.lake.audit.record(topic, unreported, started, self.batch.number, committed)
         _log.info("wrote %d rows of %s in batch %s", written, topic, self.batch.number)
         return written
 

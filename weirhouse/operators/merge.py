@@ -1,13 +1,18 @@
 """Merging rows into stored tables. Every merge can be repeated without changing the result."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from weirhouse.functions.types import quoted
 from weirhouse.runtime import cached
 from weirhouse.sinks.table import Table
 
+_NARROWEST_RANGE_BITS = 20
+_LEADING_BITS = 8
+
 
 def upsert(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
     """Insert ``rows`` or let them replace the stored rows with their keys.
@@ -24,18 +29,52 @@ def upsert(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
         table.replace_partitions(others.unionByName(rows, allowMissingColumns=True))
 
 
-def stored_near(table: Table, rows: DataFrame, key: str) -> DataFrame:
-    """The stored rows within the key range of ``rows``.
+@dataclass(frozen=True)
+class KeyedTable:
+    """A partitioned table with one row per whole-number ``key``, and an index of where each is.
 
-    Where keys grow with time, Parquet's statistics then skip nearly all of a large table.
+    The index is a narrow table, partitioned by ranges of keys. A batch reads only the ranges that
+    its keys fall in, and then only the table partitions that hold any of them. Keys enter the
+    index before their rows are written, so after a crash it can only point at too much.
     """
-    low, high = rows.agg(F.min(key), F.max(key)).first()
-    return table.read().where(F.col(key).between(low, high))
 
+    table: Table
+    key: str
 
-def insert_unseen(table: Table, rows: DataFrame, key: str) -> int:
-    """Append those of ``rows``, one per key, whose key is not stored yet, and count them."""
-    if not table.exists():
-        return table.append(rows)
-    with cached(rows):
-        return table.append(rows.join(stored_near(table, rows, key), key, "left_anti"))
+    @property
+    def _index(self) -> Table:
+        return type(self.table)(self.table.location / "_keys", ("key_range",), (self.key,))
+
+    def stored(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that have one of the keys of ``rows``, which should be cached."""
+        if not self.table.exists():
+            return rows.limit(0)
+        if not self._index.partitions():
+            self._note(self.table.read())
+        keys = rows.select(self.key)
+        entries = self._index.read(partitions=self._index.partitions_of(self._ranged(keys)))
+        holding = self.table.partitions_of(entries.join(keys, self.key, "left_semi"))
+        return self.table.read(partitions=holding).join(keys, self.key, "left_semi")
+
+    def insert_unseen(self, rows: DataFrame) -> int:
+        """Append those of ``rows``, one per key, whose key is not stored yet, and count them."""
+        with cached(rows):
+            unseen = rows.join(self.stored(rows).select(self.key), self.key, "left_anti")
+            self._note(unseen)
+            return self.table.append(unseen.select(*map(quoted, rows.columns)))
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Insert ``rows`` or let them replace the stored ones; see ``upsert``."""
+        with cached(rows):
+            self._note(rows)
+            upsert(self.table, rows, [self.key])
+
+    def _note(self, rows: DataFrame) -> None:
+        self._index.append(self._ranged(rows.select(self.key, *self.table.partition_by)))
+
+    def _ranged(self, rows: DataFrame) -> DataFrame:
+        """Ranges widen as keys grow, so even random 64-bit keys make a bounded number of them."""
+        key = f"bigint({quoted(self.key)})"
+        dropped = f"greatest(length(bin({key})) - {_LEADING_BITS}, {_NARROWEST_RANGE_BITS})"
+        lowest = f"shiftleft(shiftright({key}, {dropped}), {dropped})"
+        return rows.withColumn("key_range", F.expr(lowest))

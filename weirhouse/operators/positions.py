@@ -16,6 +16,7 @@ from weirhouse.operators.dedupe import distinct_messages, last_per_key
 from weirhouse.operators.joins import skew_join
 from weirhouse.operators.landing import Batch, Loader
 from weirhouse.runtime import local_frame
+from weirhouse.sinks.location import Workspace
 from weirhouse.sinks.table import Table
 from weirhouse.sources.tables import SCHEMAS
 
@@ -80,12 +81,13 @@ def resume_consumer(
     """Land the distinct messages that one consumer has not read, then save its new positions.
 
     If any position is lost, ``DataLoss`` is raised before anything is written. A run that fails
-    later saves no positions, and the next one adds only the rows that are still missing.
+    later saves no positions, and the next one adds and audits only the rows that are still missing.
     """
     if lost := [position for position in positions if position.data_loss]:
         raise DataLoss(lost)
     epoch = max(position.epoch_id for position in positions) + 1
-    loader = replace(loader, batch=Batch(epoch, may_be_replay=True))
+    audited = loader.lake.audit.totals(epoch)
+    loader = replace(loader, batch=Batch(epoch, may_be_replay=True, audited=audited))
 
     def land(topic: str) -> int:
         unread = [
@@ -130,20 +132,31 @@ def lag_by_partition(consumer_offsets: DataFrame, messages: DataFrame) -> DataFr
 
 
 def progress_by_slot(
-    consumer_offsets: DataFrame, messages: DataFrame, slot_seconds: int = HALF_HOUR
+    consumer_offsets: DataFrame,
+    messages: DataFrame,
+    workspace: Workspace,
+    slot_seconds: int = HALF_HOUR,
 ) -> DataFrame:
     """Each consumer's read and unread distinct messages per topic and slot of time.
 
     A slot is ``ready`` for downstream jobs if neither it nor an earlier one has unread messages.
+    Nothing counts as read in a partition where the consumer has no position, or a lost one. What a
+    lost position has missed may belong to any slot, so then none of that topic is ready.
     """
-    positions = current_positions(consumer_offsets).drop("epoch_id")
     slot = slot_start("msg_timestamp", slot_seconds).alias("slot_start")
+    positions = check_positions(consumer_offsets, messages)
+    topics = positions.groupBy("consumer", "topic").agg(F.bool_or("data_loss").alias("has_lost"))
+    sound = positions.where("NOT data_loss").select(*POSITION_KEY, "next_offset")
+    partitions = topics.join(messages.select(*BROKER_PARTITION).distinct(), "topic")
+    owed = workspace.materialize(partitions.join(sound, list(POSITION_KEY), "left"))
+
+    read = (F.col("msg_offset") < F.col("next_offset")).eqNullSafe(True)
     stamped = distinct_messages(messages, slot)
-    unread = F.col("msg_offset") >= F.col("next_offset")
     slots = (
-        skew_join(stamped, positions, BROKER_PARTITION, "inner", ["msg_offset"])
-        .groupBy("consumer", "topic", "slot_start")
-        .agg(F.count_if(~unread).alias("n_read"), F.count_if(unread).alias("n_unread"))
+        skew_join(stamped, owed, BROKER_PARTITION, "inner", ["msg_offset"])
+        .groupBy("consumer", "topic", "slot_start", "has_lost")
+        .agg(F.count_if(read).alias("n_read"), F.count_if(~read).alias("n_unread"))
     )
     so_far = Window.partitionBy("consumer", "topic").orderBy("slot_start")
-    return slots.withColumn("ready", F.sum("n_unread").over(so_far) == 0)
+    ready = ~F.col("has_lost") & (F.sum("n_unread").over(so_far) == 0)
+    return slots.withColumn("ready", ready).drop("has_lost")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from weirhouse.columns import MESSAGE_ORDER
 from weirhouse.functions.text import whole_number
-from weirhouse.functions.types import as_struct
+from weirhouse.functions.types import as_struct, conform
 from weirhouse.operators.decode import decode_topic
 from weirhouse.operators.dedupe import last_per_key
 from weirhouse.operators.joins import as_of_join
@@ -19,7 +19,10 @@ from weirhouse.sources.registry import SchemaCatalog
 from weirhouse.topics import PROFILE_TOPIC
 
 PROFILE_FIELDS = "account_id bigint, country string, tier string, storage_bytes bigint"
-PROFILE_COLUMNS = f"device_id bigint, {PROFILE_FIELDS}, updated_at timestamp, merge_action string"
+_STORED_COLUMNS = (
+    "device_id bigint, msg_timestamp timestamp, partition_no int, msg_offset bigint, "
+    f"payload struct<{PROFILE_FIELDS}>, in_snapshot boolean"
+)
 
 
 def profile_changes(
@@ -44,7 +47,11 @@ def deleted_devices(messages: DataFrame, topic: str = PROFILE_TOPIC) -> DataFram
 
 @dataclass(frozen=True)
 class ProfileTable:
-    """One row per device, in hash buckets, with what the last change did to it."""
+    """Each device's profile, in hash buckets.
+
+    A merge only appends its changes, deletions included, so it costs the same however large the
+    table is. Readers take each device's newest row, and ``compact`` drops the others.
+    """
 
     location: Location
     buckets: int = 8
@@ -54,33 +61,35 @@ class ProfileTable:
         return Table(self.location, ("bucket",))
 
     def read(self) -> DataFrame:
-        """The current profiles."""
-        return self._table.read(PROFILE_COLUMNS)
+        """The current profiles, with what the changes have done to each since the snapshot."""
+        return self._newest().where("payload IS NOT NULL").selectExpr(
+            "device_id",
+            "payload.*",
+            "msg_timestamp AS updated_at",
+            "CASE WHEN msg_offset IS NULL THEN 'kept' WHEN in_snapshot THEN 'updated' "
+            "ELSE 'inserted' END AS merge_action",
+        )
 
     def load(self, snapshot: DataFrame) -> None:
         """Start the table from a snapshot."""
-        self._table.append(self._bucketed(snapshot.withColumn("merge_action", F.lit("kept"))))
+        self._append(_as_changes(snapshot).withColumn("in_snapshot", F.lit(True)))
 
     def merge(self, changes: DataFrame) -> None:
         """Apply each device's last change, unless the stored profile is as new or newer."""
-        with Workspace(self.location.spark, "profiles") as scratch:
-            last = scratch.materialize(last_per_key(changes, ["device_id"], MESSAGE_ORDER))
-            touched = self._table.partitions_of(self._bucketed(last))
-            stored = self._table.read(PROFILE_COLUMNS, touched)
-
-            is_new = F.col("updated_at").isNull()
-            applies = (is_new | (F.col("msg_timestamp") > F.col("updated_at"))).eqNullSafe(True)
-            changed = {
-                **{name: F.col("payload")[name] for name in last.schema["payload"].dataType.names},
-                "updated_at": F.col("msg_timestamp"),
-                "merge_action": F.when(is_new, "inserted").otherwise("updated"),
-            }
-            chosen = {
-                name: F.when(applies, new).otherwise(F.col(name)) for name, new in changed.items()
-            }
-            remains = ~applies | F.col("payload").isNotNull()
-            merged = stored.join(last, "device_id", "full").where(remains).withColumns(chosen)
-            self._table.rewrite(touched, self._bucketed(merged.select(stored.columns)))
+        self._append(last_per_key(changes, ["device_id"], MESSAGE_ORDER))
+
+    def compact(self) -> None:
+        """Keep one row per device. A deletion stays, so that no older change revives the device."""
+        self._table.replace_partitions(self._bucketed(self._newest()))
+
+    def _append(self, rows: DataFrame) -> None:
+        self._table.append(self._bucketed(conform(rows, _STORED_COLUMNS)))
+
+    def _newest(self) -> DataFrame:
+        order = ["msg_timestamp", F.isnull("msg_offset"), "partition_no", "msg_offset"]
+        ever = F.bool_or("in_snapshot").alias("ever")
+        newest = last_per_key(self._table.read(_STORED_COLUMNS), ["device_id"], order, ever)
+        return newest.withColumn("in_snapshot", F.col("ever")).drop("ever")
 
     def _bucketed(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("bucket", F.pmod(F.xxhash64("device_id"), self.buckets))
@@ -129,13 +138,7 @@ def with_profile_then(
     It is null if the device was not known yet, or deleted. As in a merge, a stored profile
     outranks a change of the same instant.
     """
-    fields = as_struct(PROFILE_FIELDS).names
-    stored = snapshot.select(
-        "device_id",
-        F.col("updated_at").alias("msg_timestamp"),
-        F.struct(*fields).alias("payload"),
-        F.lit(True).alias("is_stored"),
-    )
+    stored = _as_changes(snapshot).withColumn("is_stored", F.lit(True))
     states = last_per_key(
         stored.unionByName(changes, allowMissingColumns=True),
         ["device_id", "msg_timestamp"],
@@ -143,3 +146,8 @@ def with_profile_then(
     )
     versions = states.selectExpr("device_id", "msg_timestamp", "payload AS profile")
     return as_of_join(events, versions, "device_id", "msg_timestamp", workspace)
+
+
+def _as_changes(snapshot: DataFrame) -> DataFrame:
+    payload = F.struct(*as_struct(PROFILE_FIELDS).names).alias("payload")
+    return snapshot.select("device_id", F.col("updated_at").alias("msg_timestamp"), payload)

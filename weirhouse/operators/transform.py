@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from weirhouse.columns import BATCH_NO, COORDINATES, DECODED, RESERVED_FIELDS, SCHEMA_VERSION
 from weirhouse.functions.times import client_time, date_label, time_partitions
-from weirhouse.functions.types import quoted
+from weirhouse.functions.types import FieldClash, quoted
 from weirhouse.operators.decode import decode_topic
 from weirhouse.settings import DEFAULTS, IngestSettings
 from weirhouse.sources.registry import SchemaCatalog
@@ -13,10 +13,6 @@ from weirhouse.sources.registry import SchemaCatalog
 _TAKEN = {*RESERVED_FIELDS, SCHEMA_VERSION, DECODED, BATCH_NO}
 
 
-class FieldClash(ValueError):
-    """A payload field is named like one of the table's own columns."""
-
-
 def transform_topic(
     messages: DataFrame, catalog: SchemaCatalog, topic: str, settings: IngestSettings = DEFAULTS
 ) -> DataFrame:
@@ -29,7 +25,12 @@ def decode_for_table(
 ) -> DataFrame:
     """``decode_topic`` with all registered fields, the way ``settings`` ask."""
     return decode_topic(
-        messages, catalog, topic, settings.schema_choice, use_connector=settings.use_avro_connector
+        messages,
+        catalog,
+        topic,
+        settings.schema_choice,
+        use_connector=settings.use_avro_connector and settings.decode_mode == "permissive",
+        header_bytes=settings.header_bytes,
     )
 
 
@@ -50,7 +51,7 @@ def table_rows(decoded: DataFrame, settings: IngestSettings = DEFAULTS) -> DataF
     derived = {
         "kafka_ingest_time": F.col("msg_timestamp"),
         **time_partitions("msg_timestamp", settings.bucket_minutes),
-        "client_timestamp": client_time(client_text.cast("string")),
+        "client_timestamp": client_time(client_text.cast("string"), settings.client_time_format),
     }
     timed = decoded.withColumns(derived).withColumn("client_dt", date_label("client_timestamp"))
     return timed.selectExpr(

@@ -1,7 +1,5 @@
 """Batch jobs that decode messages into rows, or encode rows into messages."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +8,7 @@ from weirhouse.functions.framing import header_id
 from weirhouse.functions.text import lower_hex, sorted_entries
 from weirhouse.functions.types import conform
 from weirhouse.operators.archives import with_encoded_message
-from weirhouse.operators.completeness import latest_schema_outcomes, preview_partitions
+from weirhouse.operators.completeness import outcomes_by_topic, preview_partitions
 from weirhouse.operators.decode import decode_topic, decoded_records, route_topic
 from weirhouse.operators.dedupe import distinct_messages
 from weirhouse.operators.nested import unnest
@@ -19,6 +17,7 @@ from weirhouse.operators.transform import transform_topic
 from weirhouse.plans.inputs import Inputs, new_table
 from weirhouse.sinks.location import Workspace
 from weirhouse.sinks.table import Table
+from weirhouse.sources.registry import topics_of
 from weirhouse.topics import CRASH_TOPIC, EVENT_TOPIC, PAYMENT_TOPIC
 
 _EVENT_FIELDS = (
@@ -66,9 +65,7 @@ def latest_schema_misreads(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     assignment = inputs.assignment()
     messages = inputs["kafka_messages"].where(assignment.covers())
-    catalog = inputs.registry(assignment.topics)
-    topics = [latest_schema_outcomes(messages, catalog, topic) for topic in assignment.topics]
-    return reduce(DataFrame.union, topics)
+    return outcomes_by_topic(messages, inputs.registry(assignment.topics), assignment.topics)
 
 
 def decode_all_avro_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +99,8 @@ def decode_by_schema_id(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic and hour: what fails to decode, what lacks a client time, and how late it is."""
     inputs = Inputs(spark, data_dir)
-    return hourly_quality(inputs["kafka_messages"], inputs.registry())
+    messages = inputs["kafka_messages"]
+    return hourly_quality(messages, inputs.registry(topics_of(messages)))
 
 
 def unnest_payment_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,20 +19,20 @@ from weirhouse.columns import (
     TIME_PARTITIONS,
 )
 from weirhouse.functions.text import lower_hex
-from weirhouse.operators.dedupe import distinct_messages
+from weirhouse.operators.decode import route_topic
 from weirhouse.operators.landing import Loader, UndecodableMessage
 from weirhouse.plans.inputs import BATCH_CUTS, PRODUCTION, STAGING, Inputs, output_folder, utc
 from weirhouse.plans.sql_terms import MESSAGE_ROWS, PRODUCTION_PARTITIONS
-from weirhouse.runtime import collect_bounded, in_parallel, local_frame
+from weirhouse.runtime import cached, collect_bounded, in_parallel, local_frame
 from weirhouse.settings import DEFAULTS, IngestSettings
 from weirhouse.sinks.lake import Lake, read_together
 from weirhouse.sinks.location import Workspace
 from weirhouse.sources.assignment import Assignment
 from weirhouse.sources.kafka import KafkaSource
 from weirhouse.sources.registry import Registry, SchemaCatalog
-from weirhouse.sources.replay import write_segments
+from weirhouse.sources.replay import Backlog
 from weirhouse.streaming.ingest import IngestJob, MessageSource
-from weirhouse.topics import EVENT_TOPIC
+from weirhouse.topics import EVENT_TOPIC, PAYMENT_TOPIC
 
 FROM_THE_START = IngestSettings(starting_position="earliest")
 # A replay has no reason to wait for the clock, and its batches may be large enough for every core.
@@ -108,7 +108,7 @@ def ingest_live_broker(
     table_format: str = "parquet",
     triggers: int = 1,
 ) -> DataFrame:
-    """Run production continuously on its 30-minute clock, and stop after some ``triggers``.
+    """Run production on its 30-minute clock for some ``triggers``, then drain the source.
 
     This is the smoke test of a deployment. Given a ``broker``, a ``registry`` and the ``delta``
     format, it runs against those. What is not given is stood in for by the message archive, the
@@ -126,6 +126,7 @@ def ingest_live_broker(
     finally:
         query.stop()
     query.awaitTermination()
+    job.catch_up()
     return job.reconcile()
 
 
@@ -196,6 +197,44 @@ def ingest_resume_after_stop(
     )
 
 
+def ingest_widened_assignment(
+    spark: SparkSession,
+    data_dir: str,
+    stopped_at: datetime = utc("2024-02-29 12:00"),
+    added_topic: str = PAYMENT_TOPIC,
+    added_event_partition: int = 7,
+) -> DataFrame:
+    """Restart the job with a further topic and partition, which catch up while the others resume.
+
+    The report shows what the tables hold of every assigned partition before and after.
+    """
+    inputs = Inputs(spark, data_dir)
+    usual = inputs.assignment()
+    event_partitions = (*usual.partitions.get(EVENT_TOPIC, ()), added_event_partition)
+    narrow = usual.only(*set(usual.topics) - {added_topic})
+    wide = Assignment.of({**usual.partitions, EVENT_TOPIC: event_partitions})
+
+    stored = local_frame(spark, wide.pairs(), "topic string, partition_no int")
+    with inputs.replay([stopped_at]) as replay:
+        job = environment_job(inputs, PRODUCTION, replay.source, REPLAYING)
+        for assignment in (narrow, wide):
+            replay.deliver()
+            job = replace(job, assignment=assignment)
+            job.catch_up()
+            rows = job.read(f"{COORDINATE_COLUMNS}, {DECODED} boolean")
+            snapshot = rows.withColumn("final", F.lit(assignment is wide))
+            stored = stored.unionByName(snapshot, allowMissingColumns=True)
+
+    final = F.col("final")
+    return stored.groupBy(*BROKER_PARTITION).agg(
+        F.count_if(~final).alias("rows_before"),
+        F.count_if(final).alias("rows_after"),
+        F.count_if(final & F.col(DECODED)).alias("n_decoded"),
+        F.min(F.when(final, F.col("msg_offset"))).alias("min_offset"),
+        F.max(F.when(final, F.col("msg_offset"))).alias("max_offset"),
+    )
+
+
 def ingest_from_latest(
     spark: SparkSession,
     data_dir: str,
@@ -224,12 +263,14 @@ def ingest_rate_capped(spark: SparkSession, data_dir: str, min_batches: int = 4)
     """
     inputs = Inputs(spark, data_dir)
     with Workspace(spark, "backlog") as scratch:
-        backlog = scratch.materialize(distinct_messages(inputs.production_messages()))
-        cap = min(DEFAULTS.batch_cap, max(1, math.ceil(backlog.count() / min_batches)))
-        source = write_segments(backlog, scratch.root / "log", cap)
+        backlog = Backlog(inputs.production_messages(), scratch)
+        cap = min(DEFAULTS.batch_cap, max(1, math.ceil(backlog.size / min_batches)))
         settings = replace(REPLAYING, max_batch_messages=cap)
-        job = environment_job(inputs, PRODUCTION, source, settings)
-        job.catch_up()
+        feed = backlog.feed(settings.batch_cap)
+        job = environment_job(inputs, PRODUCTION, feed.source, settings)
+        for _ in range(feed.periods):
+            feed.deliver()
+            job.catch_up()
     landed = job.read(f"{COORDINATE_COLUMNS}, device_id bigint, {BATCH_NO} int")
     return landed.withColumnRenamed(BATCH_NO, "batch_no")
 
@@ -242,7 +283,7 @@ def ingest_schema_refresh(
     The running stream picks up the version registered meanwhile, and the table gains its fields.
     """
     inputs = Inputs(spark, data_dir)
-    with inputs.replay(cuts) as replay:
+    with inputs.replay(cuts, route_topic(inputs["kafka_messages"], EVENT_TOPIC)) as replay:
 
         def registry_then(topics: Collection[str]) -> SchemaCatalog:
             versions = inputs["schema_versions"]
@@ -286,11 +327,12 @@ def decode_failfast_load(spark: SparkSession, data_dir: str, root: str | None =
     catalog = inputs.registry({row.topic for row in assigned})
     home = output_folder(spark, "lake", root)
     strict = IngestSettings(decode_mode="strict")
+    messages = inputs["kafka_messages"].where(F.col("topic").isin([row.topic for row in assigned]))
 
     def load(row: Row) -> tuple:
         lake = Lake(home, row.env_name)
         assignment = Assignment.of({row.topic: row.partition_list})
-        wanted = inputs["kafka_messages"].where(assignment.covers())
+        wanted = messages.where(assignment.covers())
         status, first_bad = "loaded", (None, None)
         try:
             Loader(lake, catalog, strict).append(wanted, row.topic, distinct=True)
@@ -299,9 +341,11 @@ def decode_failfast_load(spark: SparkSession, data_dir: str, root: str | None =
         published = lake.table(row.topic).read(COORDINATE_COLUMNS).count()
         return row.env_name, row.topic, status, published, *first_bad
 
+    with cached(messages):
+        outcomes = in_parallel(spark, load, assigned)
     return local_frame(
         spark,
-        in_parallel(spark, load, assigned),
+        outcomes,
         "env_name string, topic string, status string, rows_published bigint, bad_partition int, "
         "bad_offset bigint",
     )

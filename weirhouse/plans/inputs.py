@@ -51,6 +51,10 @@ class Inputs:
         """The schemas that the registry table holds right now."""
         return SchemaCatalog.from_table(self["schema_versions"], topics)
 
+    def partner_registry(self, topics: Collection[str]) -> SchemaCatalog:
+        """The same for the second broker, whose schema ids are its own."""
+        return SchemaCatalog.from_table(self["partner_schemas"], topics)
+
     def assignment(self, environment: str = PRODUCTION) -> Assignment:
         """What an environment consumes."""
         return Assignment.from_table(self["topic_assignments"], environment)

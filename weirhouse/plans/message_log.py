@@ -74,19 +74,8 @@ GROUP BY ALL
 
 def partition_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The half hours that each consumer has read in full, so that downstream jobs can start."""
-    inputs = Inputs(spark, data_dir)
-    return progress_by_slot(inputs["consumer_offsets"], inputs["kafka_messages"])
-
-
-PARTITION_READINESS_SQL = f"""
-SELECT *, bool_and(n_unread = 0) OVER (PARTITION BY consumer, topic ORDER BY slot_start) AS ready
-FROM (
-    SELECT consumer, topic, time_bucket(INTERVAL 30 MINUTES, msg_timestamp) AS slot_start,
-        count(*) FILTER (msg_offset < next_offset) AS n_read,
-        count(*) FILTER (msg_offset >= next_offset) AS n_unread
-    FROM {_POSITIONS_SQL} JOIN {DISTINCT_MESSAGES} USING (topic, partition_no) GROUP BY ALL
-)
-"""
+    inputs, workspace = Inputs(spark, data_dir), Workspace(spark, "readiness")
+    return progress_by_slot(inputs["consumer_offsets"], inputs["kafka_messages"], workspace)
 
 
 def partition_skew(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,18 +123,6 @@ def rewind_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return broker.rewind_points(Inputs(spark, data_dir)["kafka_messages"])
 
 
-REWIND_OFFSETS_SQL = f"""
-SELECT topic, partition_no, slot_start,
-    min(msg_offset) FILTER (msg_timestamp >= slot_start) AS start_offset,
-    max(msg_offset) + 1 - start_offset AS n_offsets
-FROM (
-    SELECT DISTINCT topic, partition_no,
-        time_bucket(INTERVAL 30 MINUTES, msg_timestamp) AS slot_start
-    FROM {MESSAGE_ROWS}
-) JOIN {MESSAGE_ROWS} USING (topic, partition_no) GROUP BY topic, partition_no, slot_start
-"""
-
-
 def peak_intake_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Production traffic per trigger interval, and its bursts, against the intake ceiling."""
     return broker.intake_peaks(Inputs(spark, data_dir).production_messages())

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from weirhouse.columns import BATCH_NO, COORDINATE_COLUMNS, DECODED, SCHEMA_VERSION
+from weirhouse.operators.completeness import compare_with_source
 from weirhouse.operators.landing import Loader
 from weirhouse.operators.maintenance import roll_back_batch
 from weirhouse.operators.positions import (
@@ -22,9 +23,10 @@ from weirhouse.operators.positions import (
 from weirhouse.plans.ingestion import REPLAYING, environment_job
 from weirhouse.plans.inputs import BATCH_CUTS, PRODUCTION, Inputs, output_folder
 from weirhouse.plans.sql_terms import DISTINCT_MESSAGES, PRODUCTION_PARTITIONS
-from weirhouse.runtime import collect_bounded, in_parallel, local_frame
-from weirhouse.sinks.lake import Lake
+from weirhouse.runtime import cached, collect_bounded, in_parallel, local_frame
+from weirhouse.sinks.lake import Lake, read_together
 from weirhouse.sinks.table import Table
+from weirhouse.sources.tables import SCHEMAS
 
 _log = logging.getLogger(__name__)
 
@@ -71,6 +73,26 @@ FROM (
 """
 
 
+def verify_stored_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the rows that a running deployment holds against the production messages."""
+    inputs = Inputs(spark, data_dir)
+    return compare_with_source(inputs.production_messages(), inputs["stored_messages"])
+
+
+STORED_MESSAGE_FAULTS_SQL = f"""
+WITH sent AS (
+    SELECT topic, partition_no, msg_offset, count(*) AS n_sent
+    FROM kafka_messages SEMI JOIN {PRODUCTION_PARTITIONS} USING (topic, partition_no) GROUP BY ALL
+), held AS (
+    SELECT topic, partition_no, msg_offset, count(*) AS n_held FROM stored_messages GROUP BY ALL
+)
+SELECT topic, partition_no, count(n_sent) AS n_messages, count(*) - count(n_held) AS n_missing,
+    sum(greatest(n_held - n_sent, 0))::BIGINT AS n_surplus, count(*) - count(n_sent) AS n_unknown,
+    min(msg_offset) FILTER (n_held IS NULL) AS first_missing
+FROM sent FULL JOIN held USING (topic, partition_no, msg_offset) GROUP BY topic, partition_no
+"""
+
+
 def rollback_bad_batch(
     spark: SparkSession, data_dir: str, cuts: Sequence[datetime] = BATCH_CUTS, bad_period: int = 1
 ) -> DataFrame:
@@ -110,14 +132,19 @@ def ingest_from_saved_offsets(
 ) -> DataFrame:
     """Continue every consumer from its saved offsets into tables of its own.
 
-    A consumer with a position outside the log lands nothing, and the report shows which one.
+    A consumer with a position outside the log lands nothing, and the report shows which one. A
+    further run on the same ``root`` goes on from the positions that this one saves there.
     """
-    inputs = Inputs(spark, data_dir)
-    messages = inputs["kafka_messages"]
-    checked = check_positions(inputs["consumer_offsets"], messages)
+    inputs, home = Inputs(spark, data_dir), output_folder(spark, "consumers", root)
+    saved = [Table(home / consumer / "offsets") for consumer in home.names()]
+    offsets = read_together(spark, saved, SCHEMAS["consumer_offsets"]).union(
+        inputs["consumer_offsets"]
+    )
+    checked = check_positions(offsets, inputs["kafka_messages"])
     positions = [Position(*row) for row in collect_bounded(checked, "saved positions")]
-    catalog = inputs.registry({position.topic for position in positions})
-    home = output_folder(spark, "consumers", root)
+    topics = {position.topic for position in positions}
+    catalog = inputs.registry(topics)
+    messages = inputs["kafka_messages"].where(F.col("topic").isin(topics))
 
     def resume(consumer: str) -> DataFrame:
         own = [position for position in positions if position.consumer == consumer]
@@ -136,8 +163,10 @@ def ingest_from_saved_offsets(
     )
     nothing = local_frame(spark, [], f"{COORDINATE_COLUMNS}, {DECODED} boolean, consumer string")
     consumers = {position.consumer for position in positions}
+    with cached(messages):
+        landed = in_parallel(spark, resume, consumers)
     counts = (
-        reduce(DataFrame.union, in_parallel(spark, resume, consumers), nothing)
+        reduce(DataFrame.union, landed, nothing)
         .groupBy(*POSITION_KEY)
         .agg(F.count("*").alias("rows_landed"), F.count_if(DECODED).alias("n_decoded"))
     )

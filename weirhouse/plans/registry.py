@@ -6,6 +6,7 @@ from weirhouse.columns import RESERVED_FIELDS
 from weirhouse.operators import schemas
 from weirhouse.plans.inputs import Inputs
 from weirhouse.plans.sql_terms import DISTINCT_MESSAGES
+from weirhouse.sources.registry import topics_of
 
 _FIELDS_SQL = """
 CASE WHEN json_valid(schema_json) THEN
@@ -80,4 +81,5 @@ FROM versions
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often every payload field of every topic is absent, null, empty or filled."""
     inputs = Inputs(spark, data_dir)
-    return schemas.field_profile(inputs["kafka_messages"], inputs.registry())
+    messages = inputs["kafka_messages"]
+    return schemas.field_profile(messages, inputs.registry(topics_of(messages)))

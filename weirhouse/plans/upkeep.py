@@ -18,7 +18,7 @@ from weirhouse.operators.rollups import DailyRollup
 from weirhouse.operators.transform import transform_topic
 from weirhouse.plans.inputs import PRODUCTION, Inputs, new_table, output_folder, utc
 from weirhouse.plans.sql_terms import EVENTS
-from weirhouse.runtime import in_parallel
+from weirhouse.runtime import cached, in_parallel
 from weirhouse.sinks.lake import Lake
 from weirhouse.sinks.location import Workspace
 from weirhouse.sinks.table import Table
@@ -86,15 +86,16 @@ def repair_null_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     Every row that did not decode at first is returned as it stands after the repair.
     """
     inputs = Inputs(spark, data_dir)
-    archive, assignment = inputs["kafka_messages"], inputs.assignment()
+    archive, assignment = inputs.production_messages(), inputs.assignment()
     catalog = inputs.registry(assignment.topics)
     lake = Lake(output_folder(spark, "lake"), PRODUCTION)
 
     def land_and_repair(topic: str) -> None:
-        if Loader(lake, catalog).backfill(archive, assignment.only(topic))[topic]:
+        if Loader(lake, catalog).rebuild(archive, topic):
             maintenance.repair_payloads(lake.table(topic), archive, catalog, topic)
 
-    in_parallel(spark, land_and_repair, assignment.topics)
+    with cached(archive):
+        in_parallel(spark, land_and_repair, assignment.topics)
     rows = lake.read(
         assignment.topics,
         f"{COORDINATE_COLUMNS}, {maintenance.REPAIRED} boolean, {DECODED} boolean, "
@@ -150,11 +151,10 @@ def merge_new_events(spark: SparkSession, data_dir: str) -> DataFrame:
     add_new_events(table, inputs["landed_events"].withColumn("inserted", F.lit(False)))
 
     messages, catalog = inputs["kafka_messages"], inputs.registry([EVENT_TOPIC])
-    offered = decoded_records(messages, catalog, EVENT_TOPIC)
-    add_new_events(table, offered.withColumn("inserted", F.lit(True)))
-
-    ids = decoded_records(messages, catalog, EVENT_TOPIC, "event_id bigint")
-    offers = distinct_messages(ids, "event_id").groupBy("event_id").count()
+    with cached(decoded_records(messages, catalog, EVENT_TOPIC)) as offered:
+        add_new_events(table, offered.withColumn("inserted", F.lit(True)))
+        counted = distinct_messages(offered, "event_id").groupBy("event_id").count()
+        offers = Workspace(spark, "offers").materialize(counted)
     merged = table.read(
         "event_id bigint, partition_no int, msg_offset bigint, kafka_ingest_time timestamp, "
         "inserted boolean"

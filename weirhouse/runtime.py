@@ -35,6 +35,9 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], columns: str) ->
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a block. Lost parts are recomputed."""
+    if rows.is_cached:
+        yield rows
+        return
     rows.persist()
     try:
         yield rows

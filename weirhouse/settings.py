@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from typing import Literal, get_args
 
-from weirhouse.columns import CLIENT_TIME_FIELD
+from weirhouse.columns import CLIENT_TIME_FIELD, CLIENT_TIME_FORMAT, HEADER_BYTES
 
 StartingPosition = Literal["latest", "earliest"]
 DecodeMode = Literal["permissive", "strict", "quarantine"]
@@ -35,8 +35,11 @@ class IngestSettings:
         schema_choice: Decode with the topic's newest schema or the one a message's header names.
         decode_mode: What an undecodable message does. ``permissive`` lands it with a null
             payload, ``strict`` stops its topic, ``quarantine`` sets it aside with a reason.
-        use_avro_connector: Decode with Spark's ``from_avro``, which needs the spark-avro package.
+        use_avro_connector: Where the spark-avro package is present, let its ``from_avro`` do
+            permissive decoding with the latest schema.
+        header_bytes: The bytes before the Avro record: a zero byte and the schema id.
         client_time_field: The payload field that holds the client's clock.
+        client_time_format: How that clock is written.
         clash_prefix: Put before payload fields named like a table column; without it they fail.
         bucket_minutes: Width of the ``minute`` partitions.
         max_files: Most files that one batch adds to a table partition; None allows one per core.
@@ -51,8 +54,10 @@ class IngestSettings:
     max_batch_messages: int | None = None
     schema_choice: SchemaChoice = "latest"
     decode_mode: DecodeMode = "permissive"
-    use_avro_connector: bool = False
+    use_avro_connector: bool = True
+    header_bytes: int = HEADER_BYTES
     client_time_field: str = CLIENT_TIME_FIELD
+    client_time_format: str = CLIENT_TIME_FORMAT
     clash_prefix: str | None = None
     bucket_minutes: int = 30
     max_files: int | None = 5
@@ -73,8 +78,17 @@ class IngestSettings:
             require_positive(name, getattr(self, name))
         if self.max_files is not None:
             require_positive("max_files", self.max_files)
-        if self.trigger_seconds < 0:
-            raise ValueError("trigger_seconds cannot be negative")
+        for name in ("trigger_seconds", "header_bytes"):
+            if getattr(self, name) < 0:
+                raise ValueError(f"{name} cannot be negative")
+        if self.schema_choice == "writer" and self.header_bytes < 2:
+            raise ValueError("writer schemas need header_bytes with room for a schema id")
+
+    @property
+    def has_own_cap(self) -> bool:
+        """Whether the cap of a batch was chosen, rather than left at the usual ceiling."""
+        usual_ceiling = self.max_messages_per_second == IngestSettings.max_messages_per_second
+        return self.max_batch_messages is not None or not usual_ceiling
 
     @property
     def batch_cap(self) -> int:

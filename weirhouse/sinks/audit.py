@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from weirhouse.functions.times import date_label
 from weirhouse.functions.types import conform
-from weirhouse.runtime import local_frame
+from weirhouse.runtime import collect_bounded, local_frame
 from weirhouse.sinks.location import Location, folder_name
 from weirhouse.sinks.table import parquet_writer
 
@@ -29,9 +29,16 @@ class AuditTrail:
 
     location: Location
 
-    def record(self, topic: str, rows: int, started: datetime, batch_no: int | None) -> None:
-        """Note that a write, begun at ``started``, has just been committed."""
-        entry = (topic, rows, started, datetime.now(UTC), batch_no)
+    def record(
+        self,
+        topic: str,
+        rows: int,
+        started: datetime,
+        batch_no: int | None,
+        committed: datetime | None = None,
+    ) -> None:
+        """Note a write that began at ``started`` and was ``committed`` then, or else just now."""
+        entry = (topic, rows, started, committed or datetime.now(UTC), batch_no)
         # Writing straight to the topic's own folder lets several topics be audited at once.
         folder = self.location / f"dt={started.date()}/topic={folder_name(topic)}"
         writer = parquet_writer(local_frame(self.location.spark, [entry], AUDIT_COLUMNS))
@@ -58,3 +65,8 @@ class AuditTrail:
         reader = self.location.spark.read.schema(AUDIT_COLUMNS)
         rows = reader.parquet(*days, recursiveFileLookup=True)
         return rows.where(F.col("process_start_time") >= since) if since else rows
+
+    def totals(self, batch_no: int, since: datetime | None = None) -> dict[str, int]:
+        """The records reported so far for each topic that has an audit row of this batch."""
+        rows = self.read(since).where(F.col("batch_no") == batch_no)
+        return dict(collect_bounded(rows.groupBy("data_tag").sum("num_records"), "audited topics"))

@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cache, cached_property
 from typing import Self
 from urllib.parse import quote
 
@@ -69,12 +69,16 @@ class Location:
     def write_text(self, text: str) -> None:
         """Create a small file, which appears whole or not at all."""
         draft = replace(self, uri=f"{self.uri.rpartition('/')[0]}/.{uuid.uuid4().hex}")
-        stream = self._files.create(draft._path, False)
+        draft.update_text(text)
+        draft.move_to(self)
+
+    def update_text(self, text: str) -> None:
+        """Write a small file in place. After a crash it may be empty."""
+        stream = self._files.create(self._path, True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        draft.move_to(self)
 
     def move_to(self, target: "Location") -> None:
         """Rename to a path that is still free."""
@@ -83,10 +87,6 @@ class Location:
         if not self._files.rename(self._path, target._path):
             raise OSError(f"could not move {self.uri} to {target.uri}")
 
-    def set_modified(self, epoch_millis: int) -> None:
-        """Set the time by which a file stream orders this file."""
-        self._files.setTimes(self._path, epoch_millis, -1)
-
 
 class Workspace:
     """A new folder for one run, below the shared folder named in ``spark.checkpoint.dir``.
@@ -126,5 +126,9 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="weirhouse-"))
-    return context.getCheckpointDir()
+    return _single_machine_folder()
+
+
+@cache
+def _single_machine_folder() -> str:
+    return tempfile.mkdtemp(prefix="weirhouse-")

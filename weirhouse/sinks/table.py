@@ -4,6 +4,7 @@ import json
 import secrets
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,14 @@ Partition = tuple[str, ...]
 SPREAD_WRITERS = 8
 
 
+class RemovalNeeded(PermissionError):
+    """Whole partitions have to go, and the table's location has no remover."""
+
+    def __init__(self, folders: Sequence[str]):
+        super().__init__(f"the table's location has no remover for {', '.join(folders)}")
+        self.folders = folders
+
+
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer that commits only its own tasks.
 
@@ -82,7 +91,7 @@ class Table:
             raise FileNotFoundError(f"no table at {self.location.uri}")
         wanted = stored if columns is None else as_struct(columns)
         if stored is None:
-            return conform(self.spark.range(0).drop("id"), wanted)
+            return self._no_rows(wanted)
         rows = self._scan(stored, partitions)
         return conform(rows if partitions is None else rows.where(self.holds(partitions)), wanted)
 
@@ -111,7 +120,15 @@ class Table:
     def holds(self, partitions: Collection[Partition]) -> Column:
         """A filter for the rows of ``partitions``; Spark applies it to folders, not to rows."""
         columns = self.partition_by[: max(map(len, partitions), default=0)]
-        return F.concat_ws("/", *columns).isin(["/".join(each) for each in partitions])
+        if not columns:
+            return F.lit(bool(partitions))
+        # As one expression, since every literal made from Python is a call to the JVM.
+        labels = ", ".join(f"string(X'{'/'.join(each).encode().hex()}')" for each in partitions)
+        return F.expr(f"concat_ws('/', {', '.join(map(quoted, columns))}) IN ({labels})")
+
+    def last_commit_time(self) -> datetime | None:
+        """When the newest write was committed, for tables that keep a history."""
+        return None
 
     def append(self, rows: DataFrame, arranged: bool = False) -> int:
         """Add rows and any new columns, leave existing files alone, and return the row count.
@@ -132,20 +149,32 @@ class Table:
         return self._write(rows, "overwrite", arranged, F.count("*"), max_file_rows)
 
     def rewrite(self, partitions: Sequence[Partition], rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of ``partitions``, dropping those left without any."""
-        if partitions:
-            labels = F.collect_set(F.concat_ws("/", *self.partition_by))
-            filled = set(self._write(rows, "overwrite", False, labels))
-            self.drop_partitions([each for each in partitions if "/".join(each) not in filled])
+        """Make ``rows`` the whole content of ``partitions``, dropping those left without any.
+
+        If some would have to be dropped and cannot be, nothing is changed.
+        """
+        if not partitions:
+            return
+        if not self._can_drop():
+            self.drop_partitions(sorted(set(partitions) - set(self.partitions_of(rows))))
+        labels = F.collect_set(F.concat_ws("/", *self.partition_by))
+        filled = set(self._write(rows, "overwrite", False, labels))
+        self.drop_partitions([each for each in partitions if "/".join(each) not in filled])
 
     def drop_partitions(self, partitions: Sequence[Partition]) -> None:
-        """Have the table's owner remove whole partitions."""
+        """Have the table's owner remove whole partitions, or raise ``RemovalNeeded``."""
         folders = [self._folder(partition).uri for partition in partitions]
-        if folders and self.location.remover is None:
-            raise PermissionError(f"the table's location has no remover for {', '.join(folders)}")
+        if folders and not self._can_drop():
+            raise RemovalNeeded(folders)
         for folder in folders:
             self.location.remover(folder)
 
+    def _no_rows(self, columns: StructType) -> DataFrame:
+        return conform(self.spark.range(0).drop("id"), columns)
+
+    def _can_drop(self) -> bool:
+        return self.location.remover is not None
+
     def _write(
         self, rows: DataFrame, mode: str, arranged: bool, metric: Column, max_file_rows: int = 0
     ):
@@ -198,7 +227,7 @@ class DeltaTable(Table):
         return (self.location / "_delta_log").exists()
 
     def create(self, columns: StructType) -> None:
-        writer = self._writer(self.read(columns).limit(0))
+        writer = self._writer(self._no_rows(columns))
         writer.mode("append").partitionBy(*self.partition_by).save(self.location.uri)
 
     def partitions(self, depth: int | None = None) -> list[Partition]:
@@ -213,9 +242,13 @@ class DeltaTable(Table):
                 args=["/".join(partition) for partition in partitions],
             )
 
-    def history(self, data_tag: str) -> DataFrame:
-        """The table's commits, in the shape that the commit reports take."""
-        return self.spark.sql(f"DESCRIBE HISTORY {self._name()}").select(
+    def last_commit_time(self) -> datetime:
+        return self.history("", newest=1).toArrow()["commit_time"][0].as_py()
+
+    def history(self, data_tag: str, newest: int | None = None) -> DataFrame:
+        """The table's commits, or the ``newest`` ones, as the commit reports take them."""
+        limit = "" if newest is None else f" LIMIT {newest:d}"
+        return self.spark.sql(f"DESCRIBE HISTORY {self._name()}{limit}").select(
             F.lit(data_tag).alias("data_tag"),
             F.col("version").alias("commit_version"),
             F.col("timestamp").alias("commit_time"),
@@ -223,6 +256,9 @@ class DeltaTable(Table):
             F.col("operationMetrics").alias("operation_metrics"),
         )
 
+    def _can_drop(self) -> bool:
+        return True
+
     def _name(self) -> str:
         return f"delta.{quoted(self.location.uri)}"
 

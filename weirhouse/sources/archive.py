@@ -2,7 +2,6 @@
 
 import re
 from dataclasses import dataclass
-from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -14,8 +13,6 @@ from weirhouse.sources.tables import SCHEMAS, table_path
 
 # A batch is cached while it is processed, so its size follows that of the cluster.
 BATCH_BYTES_PER_CORE = 256 * 1024**2
-# A whole batch may belong to one table partition, and so be written by ``max_files`` tasks.
-BATCH_BYTES_PER_FILE = 1024**3
 
 
 def stream_files(
@@ -39,26 +36,33 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 class ArchiveSource:
     """Archived messages, which stand in for a broker in replays and tests.
 
-    Files are read whole. The job's cap on messages per batch therefore applies only if
-    ``rows_per_file`` says how many a file holds at most. Otherwise batches are bounded by bytes,
-    unless a batch ``takes_all`` that has arrived.
+    Files are read whole, so batches are bounded by bytes, in proportion to the cluster. A cap on
+    messages needs one of two promises: the most ``rows_per_file``, or for an archive whose batch
+    ``takes_all`` that has arrived, the most ``rows_waiting`` at a time. Without one, a job that
+    sets its own cap is refused.
     """
 
     path: str
     rows_per_file: int | None = None
     takes_all: bool = False
-
-    seeks_to_latest: ClassVar[bool] = False
+    rows_waiting: int | None = None
 
     def options(self, spark: SparkSession, settings: IngestSettings) -> dict[str, int]:
         """The file source's options that bound a batch."""
+        at_once = self.rows_waiting if self.takes_all else self.rows_per_file
+        if at_once is None and settings.has_own_cap:
+            raise ValueError("an archive can keep a cap on messages only if rows_per_file is given")
+        if at_once is not None and at_once > settings.batch_cap:
+            raise ValueError("the archive may deliver more messages than a batch at once")
         if self.takes_all:
             return {}
-        if self.rows_per_file is None:
-            return {"maxBytesPerTrigger": _batch_bytes(spark, settings.max_files)}
-        if self.rows_per_file > settings.batch_cap:
-            raise ValueError("one file of the archive may hold more messages than a batch")
-        return {"maxFilesPerTrigger": settings.batch_cap // self.rows_per_file}
+        if at_once is None:
+            return {"maxBytesPerTrigger": _batch_bytes(spark)}
+        return {"maxFilesPerTrigger": settings.batch_cap // at_once}
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All messages that the archive holds now."""
+        return spark.read.schema(ENVELOPE).parquet(self.path, recursiveFileLookup=True)
 
     def stream(
         self, spark: SparkSession, assignment: Assignment, settings: IngestSettings
@@ -68,6 +72,5 @@ class ArchiveSource:
         return messages.where(assignment.covers())
 
 
-def _batch_bytes(spark: SparkSession, max_files: int | None = None) -> int:
-    cacheable = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return min(cacheable, BATCH_BYTES_PER_FILE * max_files) if max_files else cacheable
+def _batch_bytes(spark: SparkSession) -> int:
+    return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism

@@ -50,6 +50,13 @@ class Assignment:
         """The part of the assignment that concerns ``topics``."""
         return Assignment({name: self.partitions[name] for name in self.topics if name in topics})
 
+    def beyond(self, *others: "Assignment") -> "Assignment":
+        """The partitions that none of ``others`` has."""
+        added = defaultdict(list)
+        for topic, number in set(self.pairs()).difference(*(other.pairs() for other in others)):
+            added[topic].append(number)
+        return Assignment.of(added)
+
     def as_json(self) -> str:
         """The value of the Kafka source's ``assign`` option."""
         return json.dumps(self.partitions)

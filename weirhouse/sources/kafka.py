@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,8 +37,6 @@ class KafkaSource:
     fetch_max_wait_ms: int = 10_000
     extra_options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
-    seeks_to_latest: ClassVar[bool] = True
-
     def options(self, assignment: Assignment, settings: IngestSettings) -> dict[str, str]:
         """The connector's options. Messages that the broker has dropped fail the stream."""
         what = {

@@ -26,6 +26,10 @@ MAX_SCHEMAS = 20_000
 _log = logging.getLogger(__name__)
 
 
+class UnusableSchema(ValueError):
+    """Messages need a registered schema that is no Avro record which a table can hold."""
+
+
 @dataclass(frozen=True)
 class SchemaVersion:
     """One registered version of a topic's value schema."""
@@ -41,7 +45,7 @@ class SchemaVersion:
         try:
             return parse_record(self.text)
         except InvalidSchema as error:
-            _log.warning("version %s of topic %s is ignored: %s", self.version, self.topic, error)
+            _log.warning("version %s of topic %s is unusable: %s", self.version, self.topic, error)
             return None
 
 
@@ -86,6 +90,11 @@ class SchemaCatalog:
 Registry = Callable[[Collection[str]], SchemaCatalog]
 
 
+def topics_of(messages: DataFrame) -> list[str]:
+    """The topics that have messages, so that the rest of a large registry need not be loaded."""
+    return [row.topic for row in collect_bounded(messages.select("topic").distinct(), "topics")]
+
+
 def value_schemas(schema_versions: DataFrame) -> DataFrame:
     """The rows of subjects named ``<topic>-value``, with that ``topic``."""
     topic = F.left("subject", F.length("subject") - len(VALUE_SUFFIX))

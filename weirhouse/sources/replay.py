@@ -1,7 +1,6 @@
 """Replaying stored rows to a stream, in the portions or the order in which they once arrived."""
 
 import math
-import time
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -9,46 +8,41 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from weirhouse.columns import BROKER_PARTITION
+from weirhouse.columns import BROKER_PARTITION, COORDINATES
 from weirhouse.functions.times import period_number
 from weirhouse.operators.ordered import Blocks, offset_block, total_of
-from weirhouse.runtime import collect_bounded, in_parallel, local_frame
-from weirhouse.sinks.location import Location
+from weirhouse.runtime import collect_bounded, local_frame
+from weirhouse.sinks.location import Location, Workspace
 from weirhouse.sources.archive import ArchiveSource, stream_files
 
-MAX_SEGMENT_ROWS = 500_000
 
+class Feed:
+    """Rows that appear in an inbox folder one ``period`` at a time, counted from 0.
 
-class Replay:
-    """Rows cut into periods of time, which appear in an inbox folder one period at a time."""
+    ``max_rows`` promises how many rows a period has at most.
+    """
 
     def __init__(
-        self, rows: DataFrame, time_column: str, cuts: Sequence[datetime], folder: Location
+        self, rows: DataFrame, periods: int, folder: Location, max_rows: int | None = None
     ):
-        self._columns = rows.schema
-        self._cuts = cuts
+        self.periods = periods
+        self._columns, self._max_rows = rows.drop("period").schema, max_rows
         self._waiting, self._inbox = folder / "waiting", folder / "inbox"
         self._delivered = 0
-        by_period = rows.withColumn("period", period_number(time_column, cuts))
-        by_period.write.partitionBy("period").parquet(self._waiting.uri)
+        rows.write.partitionBy("period").parquet(self._waiting.uri)
         self._inbox.make_folder()
-        written = self._waiting.names()
-        self._filled = [n for n in range(len(cuts) + 1) if f"period={n}" in written]
+        written = set(self._waiting.names())
+        self._filled = [n for n in range(periods) if f"period={n}" in written]
 
     @property
     def source(self) -> ArchiveSource:
         """The inbox as a source of messages; a batch takes all that has been delivered."""
-        return ArchiveSource(self._inbox.uri, takes_all=True)
+        return ArchiveSource(self._inbox.uri, takes_all=True, rows_waiting=self._max_rows)
 
     def stream(self) -> DataFrame:
         """The inbox as a stream."""
         return stream_files(self._inbox.spark, self._inbox.uri, self._columns)
 
-    @property
-    def clock(self) -> datetime | None:
-        """The end of the last delivered period; None once the open-ended one is out."""
-        return self._cuts[self._delivered - 1] if self._delivered <= len(self._cuts) else None
-
     def deliver(self, to: StreamingQuery | None = None) -> None:
         """Move the next period to the inbox and wait until a running stream has processed it."""
         period = self._delivered
@@ -63,7 +57,7 @@ class Replay:
     def play(self, query: StreamingQuery, periods: int | None = None) -> None:
         """Feed the next ``periods``, or all that are left, to a stream and then stop it."""
         try:
-            for _ in range(periods or len(self._cuts) + 1 - self._delivered):
+            for _ in range(periods or self.periods - self._delivered):
                 self.deliver(query)
         finally:
             query.stop()
@@ -77,36 +71,58 @@ class Replay:
         return F.get(F.lit(self._filled).cast("array<int>"), F.col(batch_no).cast("int"))
 
 
-def write_segments(
-    messages: DataFrame, folder: Location, batch_cap: int, max_rows: int = MAX_SEGMENT_ROWS
-) -> ArchiveSource:
-    """Archive distinct messages so that a stream can read them in offset order under a cap.
+class Replay(Feed):
+    """A feed whose periods are those of time between ``cuts``."""
 
-    A file stream goes by modification time, so the folder must be on a file system that lets
-    those be set.
+    def __init__(
+        self, rows: DataFrame, time_column: str, cuts: Sequence[datetime], folder: Location
+    ):
+        by_period = rows.withColumn("period", period_number(time_column, cuts))
+        super().__init__(by_period, len(cuts) + 1, folder)
+        self._cuts = cuts
+
+    @property
+    def clock(self) -> datetime | None:
+        """The end of the last delivered period; None once the open-ended one is out."""
+        return self._cuts[self._delivered - 1] if self._delivered <= len(self._cuts) else None
+
+
+class Backlog:
+    """Archived messages that wait to be read, each once and in offset order, as from a broker.
+
+    Their places are worked out on coordinates alone, so payloads are shuffled only once.
     """
-    rows_per_file = batch_cap // math.ceil(batch_cap / max_rows)
-    sizes = collect_bounded(messages.groupBy(*BROKER_PARTITION).count(), "broker partitions")
-    starts, total = [], 0
-    for topic, partition_no, size in sorted(sizes):
-        starts.append((topic, partition_no, total))
-        total += size
-    count = math.ceil(total / rows_per_file)
-
-    log = Blocks(BROKER_PARTITION, offset_block(), ["msg_offset"])
-    ranked = log.scan(messages, earlier={"rank": total_of(F.lit(1))}).fillna(0, "rank")
-    firsts = local_frame(folder.spark, starts, "topic string, partition_no int, first bigint")
-    segment = F.floor((F.col("first") + F.col("rank")) / rows_per_file).cast("int")
-    placed = ranked.join(F.broadcast(firsts), list(BROKER_PARTITION)).withColumn("segment", segment)
-    files = placed.select(*messages.columns, "segment").repartitionById(max(count, 1), "segment")
-    files.write.partitionBy("segment").parquet(folder.uri)
-
-    oldest = int(time.time()) - count
-
-    def date_segment(number: int) -> None:
-        segment_folder = folder / f"segment={number}"
-        for name in segment_folder.names():
-            (segment_folder / name).set_modified((oldest + number) * 1000)
-
-    in_parallel(folder.spark, date_segment, range(count))
-    return ArchiveSource(folder.uri, rows_per_file)
+
+    def __init__(self, messages: DataFrame, workspace: Workspace):
+        self._messages, self._workspace = messages, workspace
+        self._coordinates = workspace.materialize(messages.select(*COORDINATES).distinct())
+        sizes = self._coordinates.groupBy(*BROKER_PARTITION).count()
+        self._firsts, self.size = [], 0
+        for topic, partition_no, size in sorted(collect_bounded(sizes, "broker partitions")):
+            self._firsts.append((topic, partition_no, self.size))
+            self.size += size
+
+    def in_portions(self, max_rows: int) -> DataFrame:
+        """The distinct messages, each with the number of its portion as ``period``."""
+        log = Blocks(BROKER_PARTITION, offset_block(), ["msg_offset"])
+        ranked = log.scan(self._coordinates, earlier={"rank": total_of(F.lit(1))}).fillna(0, "rank")
+        columns = "topic string, partition_no int, first bigint"
+        firsts = F.broadcast(local_frame(ranked.sparkSession, self._firsts, columns))
+        period = F.expr(f"(first + rank) div {max_rows:d}").alias("period")
+        spans = (
+            ranked.join(firsts, list(BROKER_PARTITION))
+            .groupBy(*BROKER_PARTITION, offset_block().alias("block"), period)
+            .agg(F.min("msg_offset").alias("lowest"), F.max("msg_offset").alias("highest"))
+        )
+        return (
+            self._messages.withColumn("block", offset_block())
+            .join(self._workspace.materialize(spans), [*BROKER_PARTITION, "block"])
+            .where("msg_offset BETWEEN lowest AND highest")
+            .distinct()
+            .select(*self._messages.columns, "period")
+        )
+
+    def feed(self, max_rows: int) -> Feed:
+        """The portions as a feed. Deliver each while no stream runs, so that it arrives whole."""
+        periods = math.ceil(self.size / max_rows)
+        return Feed(self.in_portions(max_rows), periods, self._workspace.root / "feed", max_rows)

@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from weirhouse.columns import ENVELOPE
 
+_REGISTRY = (
+    "subject string, schema_version int, schema_id bigint, schema_json string, "
+    "registered_at timestamp"
+)
+
 SCHEMAS = {
     "kafka_messages": ENVELOPE,
-    "schema_versions": (
-        "subject string, schema_version int, schema_id bigint, schema_json string, "
-        "registered_at timestamp"
-    ),
+    "schema_versions": _REGISTRY,
     "topic_assignments": "env_name string, topic string, partition_list array<int>",
     "consumer_offsets": (
         "consumer string, epoch_id bigint, topic string, partition_no int, next_offset bigint, "
@@ -33,6 +35,11 @@ SCHEMAS = {
     "audit_records": (
         "data_tag string, num_records int, process_start_time timestamp, delta_time timestamp"
     ),
+    "stored_messages": (
+        "topic string, partition_no int, msg_offset bigint, kafka_ingest_time timestamp"
+    ),
+    "partner_messages": ENVELOPE,
+    "partner_schemas": _REGISTRY,
 }
 
 

@@ -11,7 +11,8 @@ from weirhouse.functions.times import date_label
 from weirhouse.operators.decode import decoded_records
 from weirhouse.operators.dedupe import first_per_key
 from weirhouse.operators.joins import skew_join
-from weirhouse.operators.merge import insert_unseen
+from weirhouse.operators.merge import KeyedTable
+from weirhouse.runtime import cached
 from weirhouse.sinks.table import Table
 from weirhouse.sources.registry import Registry
 from weirhouse.streaming.runner import BatchJob
@@ -23,7 +24,7 @@ def add_new_events(table: Table, events: DataFrame) -> int:
     landed = events.withColumnRenamed("msg_timestamp", "kafka_ingest_time")
     earliest = first_per_key(landed.where("event_id IS NOT NULL"), ["event_id"], LANDED_ORDER)
     dated = earliest.withColumn("dt", date_label("kafka_ingest_time"))
-    return insert_unseen(table, dated, "event_id")
+    return KeyedTable(table, "event_id").insert_unseen(dated)
 
 
 @dataclass(frozen=True)
@@ -64,12 +65,12 @@ class EnrichedEvents(BatchJob):
         return self.own_table("events", "dt", BATCH_NO)
 
     def process(self, rows: DataFrame, batch_no: int) -> None:
-        events = decoded_records(rows, self.registry([self.topic]), self.topic)
         devices = self.devices().select("device_id", F.lit(True).alias("found"), *self.attributes)
-        enriched = skew_join(events, devices, ["device_id"], "left", COORDINATES)
         added = {
             "known_device": F.col("found").isNotNull(),
             "dt": date_label("msg_timestamp"),
             BATCH_NO: F.lit(batch_no).cast("long"),
         }
-        self.table.replace_partitions(enriched.withColumns(added).drop("found"), arranged=True)
+        with cached(decoded_records(rows, self.registry([self.topic]), self.topic)) as events:
+            enriched = skew_join(events, devices, ["device_id"], "left", COORDINATES)
+            self.table.replace_partitions(enriched.withColumns(added).drop("found"), arranged=True)

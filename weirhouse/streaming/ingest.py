@@ -11,20 +11,20 @@ from pyspark.sql.streaming import StreamingQuery
 from weirhouse.columns import COORDINATE_COLUMNS
 from weirhouse.operators.completeness import compare_with_source
 from weirhouse.operators.landing import NO_BATCH, Batch, Loader
-from weirhouse.runtime import collect_bounded, local_frame
+from weirhouse.runtime import local_frame
 from weirhouse.settings import DEFAULTS, IngestSettings
 from weirhouse.sinks.audit import start_time
 from weirhouse.sinks.lake import Lake
 from weirhouse.sinks.location import Location
+from weirhouse.sources.archive import ArchiveSource
 from weirhouse.sources.assignment import Assignment
 from weirhouse.sources.registry import Registry, SchemaCatalog
 from weirhouse.streaming.runner import start_batches
+from weirhouse.streaming.widening import FILE, note_assignment, with_file
 
 
 class MessageSource(Protocol):
-    """A broker or an archive. ``seeks_to_latest`` says whether it can skip its own backlog."""
-
-    seeks_to_latest: bool
+    """A broker or an archive."""
 
     def stream(
         self, spark: SparkSession, assignment: Assignment, settings: IngestSettings
@@ -40,6 +40,8 @@ class IngestJob:
     audits the write, also for a topic without messages. Spark replays a batch that did not
     finish. Topics that were audited are then skipped, and the others get only the rows that are
     still missing, so rows and audit entries are stored exactly once.
+
+    The assignment may grow between two starts. Added partitions begin at their earliest message.
     """
 
     source: MessageSource
@@ -102,11 +104,17 @@ class IngestJob:
 
     def _start(self, trigger_seconds: int | None) -> StreamingQuery:
         stream = self.messages()
+        # A broker does both of these by itself.
+        if isinstance(self.source, ArchiveSource):
+            self._take_starting_position(stream)
+            stream = self._take_added_partitions(stream)
         if self.settings.decode_mode != "quarantine":
             stream = stream.drop("msg_key", "timestamp_type")
-        if not self.source.seeks_to_latest:
-            self._take_starting_position(stream)
-        return start_batches(stream, self._process, self.checkpoint, trigger_seconds)
+
+        def process(messages: DataFrame, number: int) -> None:
+            self._load_once(messages, number, self.assignment.topics, self.checkpoint / "attempt")
+
+        return start_batches(stream, process, self.checkpoint, trigger_seconds)
 
     def _take_starting_position(self, stream: DataFrame) -> None:
         """On the very first start from ``latest``, mark the backlog as read without reading it."""
@@ -117,14 +125,26 @@ class IngestJob:
             start_batches(stream, lambda *_: None, self.checkpoint).awaitTermination()
         taken.write_text(self.settings.starting_position)
 
-    def _process(self, messages: DataFrame, number: int) -> None:
-        first_attempt = self.checkpoint / f"attempts/{number}"
-        batch, topics = Batch(number, first_attempt.exists()), self.assignment.topics
+    def _take_added_partitions(self, stream: DataFrame) -> DataFrame:
+        """Catch up on newly assigned partitions, and return the stream of all that is left."""
+        stream = with_file(stream)
+        for step in note_assignment(self.checkpoint / "assignments", self.assignment, self.source):
+            if not (done := step.home / "done").exists():
+                backlog = step.backlog(self.source)
+                self._load_once(backlog, step.batch_no, step.added.topics, step.home / "attempt")
+                done.write_text("")
+            stream = step.without_backlog(stream)
+        return stream.drop(FILE)
+
+    def _load_once(
+        self, messages: DataFrame, number: int, topics: list[str], attempt: Location
+    ) -> None:
+        """``attempt`` notes which batch was begun last, and when, before anything is written."""
+        begun, _, since = (attempt.read_text() if attempt.exists() else "").partition(" ")
+        batch = Batch(number, may_be_replay=begun == str(number))
         if batch.may_be_replay:
-            since = datetime.fromisoformat(first_attempt.read_text())
-            audited = self.lake.audit.read(since).where(F.col("batch_no") == number)
-            done = {row.data_tag for row in collect_bounded(audited, "audit rows of one batch")}
+            done = self.lake.audit.totals(number, datetime.fromisoformat(since))
             topics = [topic for topic in topics if topic not in done]
         else:
-            first_attempt.write_text(start_time().isoformat())
+            attempt.update_text(f"{number} {start_time().isoformat()}")
         self.load_batch(messages, batch, topics)

@@ -1,6 +1,5 @@
 """Running counts over the message stream. No row is dropped as late."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -15,7 +14,7 @@ from weirhouse.operators.decode import inspect_topics
 from weirhouse.operators.merge import upsert
 from weirhouse.runtime import cached
 from weirhouse.sinks.table import Table
-from weirhouse.sources.registry import SchemaCatalog
+from weirhouse.sources.registry import Registry, topics_of
 from weirhouse.streaming.runner import BatchJob
 
 _SLOT_KEY = ["topic", "dt", "slot_start"]
@@ -65,11 +64,12 @@ class DecodeMonitor(BatchJob):
     """Alerts on half hours in which many of a topic's values fail with their writer schema.
 
     An alert needs ``min_failures`` that are more than one in ``one_in`` rows. Later rows can
-    raise it or take it back. ``schemas`` is called in every batch, so the rollout of a new version
-    raises none. Each stored count names the last batch in it, so a replay adds nothing twice.
+    raise it or take it back. Every batch asks the ``registry`` for its topics, so the rollout of a
+    new version raises none. Each stored count names the last batch in it, so a replay adds nothing
+    twice.
     """
 
-    schemas: Callable[[], SchemaCatalog]
+    registry: Registry
     min_failures: int = 3
     one_in: int = 10
 
@@ -106,7 +106,8 @@ class DecodeMonitor(BatchJob):
 
     def _count(self, messages: DataFrame, batch_no: int) -> DataFrame:
         values = messages.where("msg_value IS NOT NULL")
-        tried = inspect_topics(values, self.schemas(), "writer", "decodes", decodes_by)
+        catalog = self.registry(topics_of(messages))
+        tried = inspect_topics(values, catalog, "writer", "decodes", decodes_by)
         stamp, failed = F.col("msg_timestamp"), ~F.col("decodes")
         slot = {"dt": date_label(stamp), "slot_start": slot_start(stamp, HALF_HOUR)}
         return (

@@ -11,7 +11,7 @@ from weirhouse.functions.types import conform
 from weirhouse.operators.decode import decoded_records
 from weirhouse.operators.dedupe import distinct_messages, last_per_key
 from weirhouse.operators.joins import skew_join
-from weirhouse.operators.merge import stored_near, upsert
+from weirhouse.operators.merge import KeyedTable
 from weirhouse.runtime import cached
 from weirhouse.sinks.table import Partition, Table
 from weirhouse.sources.registry import Registry
@@ -58,12 +58,9 @@ class PaymentStates(BatchJob):
             .withColumnRenamed("msg_timestamp", "updated_at")
             .selectExpr("*", "updated_at AS first_seen", "string(NULL) AS opened_dt")
         )
-        if not self._table.exists():
-            upsert(self._table, _newest_states(updates), ["payment_id"])
-            return
+        payments = KeyedTable(self._table, "payment_id")
         with cached(_newest_states(updates)) as news:
-            stored = stored_near(self._table, news, "payment_id").join(news, "payment_id", "semi")
-            upsert(self._table, _newest_states(news.drop("opened_dt"), stored), ["payment_id"])
+            payments.upsert(_newest_states(news.drop("opened_dt"), payments.stored(news)))
 
 
 def _newest_states(updates: DataFrame, stored: DataFrame | None = None) -> DataFrame:

@@ -4,3 +4,5 @@ EVENT_TOPIC = "app-events"
 PAYMENT_TOPIC = "payment-events"
 PROFILE_TOPIC = "device-profiles"
 CRASH_TOPIC = "crash-reports"
+KIOSK_TOPIC = "kiosk-scans"
+WALLET_TOPIC = "wallet-moves"

@@ -134,9 +134,10 @@ def test_a_very_late_row_joins_settled_sessions_that_its_batch_never_reads(spark
 
     process(0, "10:00", "11:00")
     process(1)
-    with unreadable(Path(job.home.uri).rglob("*.parquet")):
+    with unreadable(Path(job.home.uri).glob("sessions/stage=settled/*/*.parquet")):
         process(2, "10:30")
     assert_rows(job.read(), [(7, datetime(2024, 2, 20, 10), datetime(2024, 2, 20, 11), 3, 3)])
+    assert len(list(Path(job.home.uri).glob("sessions/stage=open/*"))) == 1
 
 
 def test_late_events(feed_roughly, workspace, inputs, duck):

@@ -55,8 +55,8 @@ class LateEventRouter(BatchJob):
                 lambda: self.timely.replace_partitions(timely, arranged=True),
                 lambda: self.late.replace_partitions(judged.where(is_late), arranged=True),
             )
-        if not self._mark_file(batch_no).exists():
-            self._mark_file(batch_no).write_text("" if new_mark is None else str(new_mark))
+        self._mark_file(batch_no).update_text("" if new_mark is None else str(new_mark))
 
     def _mark_file(self, batch_no: int) -> Location:
-        return self.checkpoint / f"marks/{batch_no}"
+        """Batches take turns with two files, so a replay still finds the mark before it."""
+        return self.checkpoint / f"marks/{batch_no % 2}"

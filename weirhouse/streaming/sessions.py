@@ -12,7 +12,7 @@ from weirhouse.streaming.runner import BatchJob
 
 _STORED_COLUMNS = (
     "device_id bigint, session_start timestamp, session_end timestamp, n_rows bigint, "
-    "n_checkouts bigint, changed_in bigint"
+    f"n_checkouts bigint, changed_in bigint, {BATCH_NO} bigint"
 )
 
 
@@ -31,21 +31,27 @@ class DeviceSessions(BatchJob):
 
     @property
     def _sessions(self) -> Table:
-        return self.own_table("sessions", BATCH_NO, "stage")
+        """Each batch has a folder of settled sessions. The open ones take turns with two."""
+        return self.own_table("sessions", "stage", "folder")
 
     def read(self) -> DataFrame:
         """All sessions so far, open ones included."""
-        newest = max((int(batch) for (batch,) in self._sessions.partitions(depth=1)), default=0)
-        stored = self._sessions.read(f"{_STORED_COLUMNS}, {BATCH_NO} bigint, stage string")
+        stored = self._sessions.read(f"{_STORED_COLUMNS}, stage string")
+        newest = stored.agg(F.max(BATCH_NO)).first()[0]
         current = stored.where((F.col("stage") == "settled") | (F.col(BATCH_NO) == newest))
         return self._merge(current).drop("changed_in")
 
     def process(self, rows: DataFrame, batch_no: int) -> None:
         number = F.lit(batch_no).cast("long")
-        left_open = self._sessions.read(_STORED_COLUMNS, [(str(batch_no - 1), "open")])
+        earlier = self._sessions.read(_STORED_COLUMNS, [("open", str((batch_no - 1) % 2))])
+        left_open = earlier.where(F.col(BATCH_NO) == batch_no - 1).drop(BATCH_NO)
         pieces = self._pieces(rows).withColumn("changed_in", number)
         is_open = F.col("changed_in") > batch_no - self.open_batches
-        labels = {BATCH_NO: number, "stage": F.when(is_open, "open").otherwise("settled")}
+        labels = {
+            BATCH_NO: number,
+            "stage": F.when(is_open, "open").otherwise("settled"),
+            "folder": F.when(is_open, number % 2).otherwise(number),
+        }
         sessions = self._merge(pieces.unionByName(left_open)).withColumns(labels)
         self._sessions.replace_partitions(sessions, arranged=True)
 

@@ -63,6 +63,12 @@ def test_the_patterns_equal_their_plain_form(text):
     assert pattern_spans(text) == plain_matches(text)
 
 
+@settings(max_examples=200, deadline=None)
+@given(text=st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join))
+def test_a_masked_text_has_no_pattern_match_left(model, text):
+    assert not plain_matches(masked(text, model))
+
+
 def test_very_long_runs_take_linear_time(model):
     text = f"{'a' * 500_000} {'1' * 500_000} x@example.com"
     assert masked(text, model).endswith("1 [EMAIL]")

@@ -12,7 +12,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from weirhouse.llm.corpus import document_id, per_worker, whole_text
 from weirhouse.llm.pii_examples import planted_lines
-from weirhouse.llm.pii_patterns import Span, pattern_spans
+from weirhouse.llm.pii_patterns import PATTERN_KINDS, Span, pattern_spans
 from weirhouse.llm.span_model import TRIGGER, SpanModel, fit_span_model
 
 _SPANS = pa.list_(
@@ -53,7 +53,7 @@ def train_span_model(
 
 
 def personal_spans(text: str, model: SpanModel) -> list[tuple[str, int, int, bool]]:
-    """Kind, start, end and whether a pattern found it, by start; pattern matches first among ties.
+    """Kind, start, end and whether a pattern found it, by start and then by kind.
 
     Every pattern match stays. The model adds its entities unless one lies within such a match.
     """
@@ -69,24 +69,33 @@ def personal_spans(text: str, model: SpanModel) -> list[tuple[str, int, int, boo
             if line_start + end > reach[line_start + start]:
                 spans.append((kind, line_start + start, line_start + end, False))
         line_start += len(line) + 1
-    return sorted(spans, key=lambda span: span[1])
+    kinds = PATTERN_KINDS + model.kinds
+    return sorted(spans, key=lambda span: (span[1], kinds.index(span[0])))
 
 
 def masked(text: str, model: SpanModel) -> str:
-    """The text with a marker such as ``[EMAIL]`` for each span; overlapping spans share one."""
-    parts, done = [], 0
-    for kind, start, end, _ in personal_spans(text, model):
-        if start >= done:
-            parts += text[done:start], f"[{kind.upper()}]"
-        done = max(done, end)
-    return "".join([*parts, text[done:]])
+    """The text with a marker such as ``[EMAIL]`` for each span; overlapping spans share one.
+
+    A marker can part a run of digits so that the rest matches a pattern, which is then masked too.
+    """
+    spans = personal_spans(text, model)
+    while spans:
+        parts, done = [], 0
+        for kind, start, end, *_ in spans:
+            if start >= done:
+                parts += text[done:start], f"[{kind.upper()}]"
+            done = max(done, end)
+        text = "".join([*parts, text[done:]])
+        spans = pattern_spans(text)
+    return text
 
 
 def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     """Every row's ``doc_id`` and ``spans``, as ``personal_spans`` gives them, in code points.
 
-    A null or empty text has none. Repeated rows and rows without an id are answered like any
-    other, and further columns are ignored.
+    A null or empty text has none, and a long one is searched to its end. Repeated rows and rows
+    without an id are answered like any other. Further columns are ignored, and an empty table gives
+    no rows.
     """
     shared = _share(docs.sparkSession, model)
 

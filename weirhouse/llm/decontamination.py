@@ -17,6 +17,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from weirhouse.llm.corpus import (
     KEY_TYPE,
@@ -31,6 +33,7 @@ from weirhouse.operators.joins import skew_join
 from weirhouse.sinks.location import Workspace
 
 _BITMAP_WORDS = 1 << 20
+_PROBES_PER_BATCH = 10_000
 
 
 @dataclass(frozen=True)
@@ -57,8 +60,8 @@ class _Sieve:
     def __init__(self, bitmap: np.ndarray, widths: list[int]):
         self._bitmap, self._widths = bitmap, widths
 
-    def sift(self, words: Words) -> list[np.ndarray]:
-        """The hashes, texts and first words of the shingles that pass."""
+    def sift(self, words: Words) -> np.ndarray:
+        """Three rows: the hashes, texts and first words of the shingles that pass."""
         found = [np.empty((3, 0), np.int64)]
         for width in self._widths:
             hashes, owners, firsts = words.ngrams(width)
@@ -66,7 +69,7 @@ class _Sieve:
             marks = 1 << (hashes & 63) | 1 << (hashes >> 6 & 63)
             passes = self._bitmap[hashes >> 12 & _BITMAP_WORDS - 1] & marks == marks
             found.append(np.stack([hashes[passes], owners[passes], firsts[passes]]))
-        return list(np.concatenate(found, axis=1))
+        return np.concatenate(found, axis=1)
 
 
 def find_contamination(
@@ -80,6 +83,8 @@ def find_contamination(
 
     A null or empty text has no words. A repeated item counts once, and an item without an id hits
     words but is not listed. Rows that share a ``doc_id`` or have none are judged by their own text.
+    Texts of any length are searched whole, and further columns are ignored. An empty benchmark
+    gives no hits, and an empty corpus no rows.
     """
     item_windows = workspace.materialize(_item_windows(benchmark, overlap))
     # A window that many items share is searched for once.
@@ -189,30 +194,35 @@ def _sieve(members: DataFrame) -> Callable[[], _Sieve]:
 
 def _probe(texts: DataFrame, sieve: Callable[[], _Sieve], window_words: int) -> DataFrame:
     """A row for each text, and one for each shingle that passes, with the words around it."""
+    columns = StructType.fromDDL(
+        f"key {KEY_TYPE}, n_words bigint, shingle bigint, position bigint, "
+        "context_start bigint, context array<binary>"
+    )
+    schema = to_arrow_schema(columns)
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             words = Words(block["text"].to_pylist(), PLAIN_WORDS)
-            hashes, owners, firsts = sieve().sift(words)
-            lows = np.maximum(firsts - window_words + 1, words.bounds[owners])
-            highs = np.minimum(firsts + window_words, words.bounds[owners + 1])
-            sizes = pa.table({"key": block["key"], "n_words": words.counts})
-            probes = {
-                "key": block["key"].take(owners),
-                "n_words": words.counts[owners],
-                "shingle": hashes,
-                "position": firsts - words.bounds[owners],
-                "context_start": lows - words.bounds[owners],
-                "context": pa.array(map(words.spelled, lows, highs), pa.list_(pa.binary())),
-            }
-            both = pa.concat_tables([sizes, pa.table(probes)], promote_options="default")
-            yield from both.to_batches()
-
-    return texts.mapInArrow(
-        probe,
-        f"key {KEY_TYPE}, n_words bigint, shingle bigint, position bigint, "
-        "context_start bigint, context array<binary>",
-    )
+            absent = [pa.nulls(block.num_rows, field.type) for field in list(schema)[2:]]
+            yield pa.record_batch([block["key"], words.counts, *absent], schema.names)
+            passing = sieve().sift(words)
+            for done in range(0, passing.shape[1], _PROBES_PER_BATCH):
+                hashes, owners, firsts = passing[:, done : done + _PROBES_PER_BATCH].copy()
+                text_starts, text_ends = words.bounds[owners], words.bounds[owners + 1]
+                lows = np.maximum(firsts - window_words + 1, text_starts)
+                highs = np.minimum(firsts + window_words, text_ends)
+                yield pa.record_batch(
+                    {
+                        "key": block["key"].take(owners),
+                        "n_words": words.counts[owners],
+                        "shingle": hashes,
+                        "position": firsts - text_starts,
+                        "context_start": lows - text_starts,
+                        "context": list(map(words.spelled, lows, highs)),
+                    }
+                )
+
+    return texts.mapInArrow(probe, columns)
 
 
 def _shared_shingles() -> Column:

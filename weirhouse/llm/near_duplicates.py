@@ -106,7 +106,8 @@ def find_near_duplicates(
     The component is the lowest id that any chain of links reaches. Words are parted by ASCII white
     space, with A to Z in lower case. A null or empty text is linked with nothing, and so is a row
     without an id, whose component is null. Rows that share an id are one document, which has the
-    links of each of its texts. A similarity of exactly the threshold is a link.
+    links of each of its texts. A similarity of exactly the threshold is a link. Texts of any length
+    count whole, further columns are ignored, and an empty table gives no rows.
     """
     spark = docs.sparkSession
     with Workspace(spark, "near-duplicates") as scratch:

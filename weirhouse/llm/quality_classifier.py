@@ -90,7 +90,8 @@ class QualityClassifier:
     def score(self, docs: DataFrame) -> DataFrame:
         """Every row's ``doc_id`` and ``score``, the chance of label 1 given its text alone.
 
-        A null or empty text is scored by the bias. Nothing is shuffled.
+        A null or empty text is scored by the bias, a long one by all its n-grams, and equal texts
+        alike, whatever their ids. Further columns are ignored, and an empty table gives no rows.
         """
         features, weights = self.features, docs.sparkSession.sparkContext.broadcast(self.weights)
 

@@ -55,7 +55,8 @@ def resolve_revisits(
     - ``no_response``: there is no such response, or the URL or the time is null.
 
     Unresolved rows have null headers and bodies. A repeated revisit is answered each time, and a
-    repeated response counts once. Further columns are ignored.
+    repeated response counts once. Null headers count as none, and an empty body is a body. Further
+    columns are ignored, and an empty table gives no rows.
     """
     kind, status = F.lower("record_type"), F.col("status")
     intact = F.isnotnull("body") & ~F.coalesce("truncated", F.lit(False))

@@ -97,7 +97,8 @@ def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
 
     No begin or end token is counted, and their strings inside a text are ordinary text. A null or
     empty text has no tokens. Among pairs of equal rank the leftmost merges first. Repeated rows
-    and rows without an id are counted like any other, and further columns are ignored.
+    and rows without an id are counted like any other, and no text is too long. Further columns are
+    ignored, and an empty table gives no rows.
     """
     counter = per_worker(docs.sparkSession, TokenCounter, Path(model_path).read_bytes())
 

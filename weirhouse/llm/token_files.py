@@ -148,7 +148,8 @@ def write_tokens(
 
     A null or empty text has only the end id. Rows without an id come first; rows that share one
     are all written, in the order of their texts' hashes. An empty table gives a manifest without
-    files. Texts are shuffled once, before they are encoded.
+    files. A long text spans chunks but never files, and further columns are ignored. Texts are
+    shuffled once, before they are encoded.
     """
     if (folder / "manifest").exists():
         raise FileExistsError(folder.uri)

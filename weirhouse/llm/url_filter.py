@@ -141,7 +141,8 @@ def filter_urls(
 
     A null or malformed ``url`` has an empty host and path. It is allowed, as is any other that has
     no rule and no letters, or even odds. Repeated rows get the same verdict and count once in
-    training. Rules and examples with nulls are ignored, and so are further columns.
+    training. Rules and examples with nulls are ignored, and so are further columns. URLs of any
+    length are read whole, and an empty table gives no rows.
     """
     located = _locate(pages, "page_id")
     addresses = located.drop("page_id")

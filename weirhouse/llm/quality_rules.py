@@ -17,6 +17,7 @@ from weirhouse.operators.joins import skew_join
 from weirhouse.sinks.location import Workspace
 
 REPEAT_WIDTH = 5
+SYMBOLS = "#*$%&|<>"
 
 # Each rule limits a share: a count, and the count that it is a part of.
 RULES = {
@@ -50,33 +51,6 @@ class RiskControl:
     proposal_one_in: int = 3
 
 
-def text_statistics(text: Column) -> Column:
-    """A struct of the counts that ``RULES`` names, in O(n log n) for a text that is not null.
-
-    Words are parted by ASCII white space and lines by line feeds; only lines with a word count. A
-    repeated word lies in a run of five words that the text has twice or more, and a stuttered word
-    equals the one before it.
-    """
-
-    def count(words: Column, lines: Column) -> Column:
-        stuttered = F.filter(words, lambda word, at: word == F.get(words, at - 1))
-        counts = {
-            "n_words": F.size(words),
-            "word_chars": F.length(F.concat_ws("", words)),
-            "n_symbols": _ascii_count(text, "[#*$%&|<>]"),
-            "n_capitals": _ascii_count(text, "[A-Z]"),
-            "n_lines": F.size(lines),
-            "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            "n_repeat_words": _let(_repeated_words, _runs(words)),
-            "n_stutter_words": F.size(stuttered),
-        }
-        return F.struct(*(value.cast("bigint").alias(name) for name, value in counts.items()))
-
-    words = F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    return _let(count, words, lines)
-
-
 def binomial_p_value(errors: Column, trials: Column, rate: float) -> Column:
     """The exact chance of at most ``errors`` at this ``rate``; 1 from their expected number on.
 
@@ -95,10 +69,38 @@ def binomial_p_value(errors: Column, trials: Column, rate: float) -> Column:
 
 
 def measure_documents(docs: DataFrame, control: RiskControl = RiskControl()) -> DataFrame:
-    """Every row's ``key``, ``stratum``, text statistics and ``base_failed``."""
+    """Every row's ``key``, ``stratum``, the counts that ``RULES`` names, and ``base_failed``.
+
+    Words are parted by ASCII white space and lines by line feeds; only lines with a word count. A
+    repeated word lies in a run of five words that the text has twice or more, and a stuttered word
+    equals the one before it. A text of n words takes O(n log n) steps.
+    """
+    text, words, lines = F.col("text"), F.col("words"), F.col("lines")
     stratum = F.coalesce(F.col(control.stratum).cast("string"), F.lit("")).alias("stratum")
-    measured = docs.select(
-        document_key(), stratum, F.inline(F.array(text_statistics(whole_text())))
+    parts = {
+        "words": F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), ""),
+        "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")),
+        "marks": F.regexp_replace(text, f"[^A-Z{SYMBOLS}]+", ""),
+    }
+    n_symbols = F.length(F.regexp_replace("marks", "[A-Z]+", ""))
+    counts = {
+        "n_words": F.size(words),
+        "word_chars": F.length(F.concat_ws("", words)),
+        "n_symbols": n_symbols,
+        "n_capitals": F.length("marks") - n_symbols,
+        "n_lines": F.size(lines),
+        "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
+        "n_repeat_words": _repeated_words(F.col("runs")),
+        "n_stutter_words": F.size(F.filter(words, lambda word, at: word == F.get(words, at - 1))),
+    }
+    statistics = F.struct(*(count.cast("bigint").alias(name) for name, count in counts.items()))
+    measured = (
+        docs.select(document_key(), stratum, F.make_valid_utf8(whole_text()).alias("text"))
+        .withColumns(parts)
+        .withColumn("runs", _runs(words))
+        .withColumn("statistics", statistics)
+        # Spark moves no filter past a generator. One that it did would split a text for each word.
+        .select("key", "stratum", F.inline(F.array("statistics")))
     )
     repetitive = 100 * F.col("n_repeat_words") > control.max_repeat_percent * F.col("n_words")
     return measured.withColumn("base_failed", (F.col("n_words") < control.min_words) | repetitive)
@@ -158,7 +160,9 @@ def judge_quality(
     ``labels`` has a ``doc_id`` and a ``quality`` of 1 for good documents. Null labels are ignored,
     and of conflicting ones the good one holds. A stratum with too few labels for the guarantee
     gets the base rules alone; null is a stratum like any other. A null or empty text has no words
-    and fails the base rules. A share that equals its cutoff passes.
+    and fails the base rules. A share that equals its cutoff passes. Texts of any length are
+    measured whole. Repeated rows and rows without an id are judged like any other, further columns
+    are ignored, and an empty table gives no rows.
     """
     measured = workspace.materialize(measure_documents(docs, control))
     cutoffs = calibrate_cutoffs(measured, labels, workspace, control).select("stratum", "cutoffs")
@@ -213,24 +217,16 @@ def _share(rule: str) -> Column:
     return F.col(part) / F.greatest(whole, F.lit(1))
 
 
-def _let(body: Callable[..., Column], *values: Column) -> Column:
-    """``body`` of values that are computed once per row, however often it uses them."""
-    names = [f"value_{number}" for number in range(len(values))]
-    bound = F.struct(*(value.alias(name) for value, name in zip(values, names, strict=True)))
-    return F.transform(F.array(bound), lambda row: body(*(row[name] for name in names)))[0]
-
-
-def _ascii_count(text: Column, characters: str) -> Column:
-    valid = F.make_valid_utf8(text)
-    return F.octet_length(valid) - F.octet_length(F.regexp_replace(valid, f"{characters}+", ""))
+def _let(body: Callable[[Column], Column], value: Column) -> Column:
+    """``body`` of a value that is computed once per row, however often it is used."""
+    return F.transform(F.array(value), body)[0]
 
 
 def _runs(words: Column) -> Column:
-    firsts = F.slice(words, 1, F.greatest(F.size(words) - REPEAT_WIDTH + 1, F.lit(0)))
-    shifts = range(1, REPEAT_WIDTH)
-    return F.transform(
-        firsts, lambda word, at: F.concat_ws(" ", word, *(words[at + shift] for shift in shifts))
-    )
+    """Each run as text. Words have no spaces, so different runs never read the same."""
+    count = F.greatest(F.size(words) - REPEAT_WIDTH + 1, F.lit(0))
+    shifted = (F.slice(words, first + 1, count) for first in range(REPEAT_WIDTH))
+    return F.arrays_zip(*shifted).cast("array<string>")
 
 
 def _repeated_words(runs: Column) -> Column:

@@ -6,7 +6,7 @@ import string
 from array import array
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
-from itertools import islice
+from itertools import islice, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -22,7 +22,7 @@ MEMO_WORD_BYTES = 40
 
 # The last byte but one of every white space character beyond ASCII.
 _WIDE_SPACE_MARKS = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xC2])
-_LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+_LATIN_WORD = re.compile("[ \n]?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 _PROBE = "It's a  test, e.g. of\n\n 12.5 Café camelCase\xa0 words .\nThe end.\nYes,  \n"
 
 
@@ -31,11 +31,14 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def word_borders() -> np.ndarray:
+def word_borders(special_tokens: Sequence[str]) -> np.ndarray:
     """For two bytes, whether word-splitting tokenizers always start a new word between them."""
     borders = np.zeros((256, 256), bool)
     borders[0x21:, list(b" \n")] = True
-    borders[np.ix_(list(string.ascii_letters.encode()), list(b".,"))] = True
+    borders[np.ix_(list(string.ascii_letters.encode()), list(string.punctuation.encode()))] = True
+    for token in special_tokens:
+        for pair in pairwise(token.encode()):
+            borders[pair] = False
     return borders
 
 
@@ -95,9 +98,10 @@ class Encoder:
         self._tokenizer.no_padding()
         self._spelling = [self._spell(chr(code)) for code in range(256)]
         self._spelling[ord(" ")] = self._spell(" a").removesuffix(self._spell("a"))
-        self._memo = WordMemo(word_borders(), self._encode_words)
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        probe = " ".join([_PROBE, *(token.content for token in added)])
+        self._line_feed = self._encode_whole("\n")
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._memo = WordMemo(word_borders(added), self._encode_words)
+        probe = " ".join([_PROBE, *added])
         if self.encode([probe.encode()], 0)[0][:-1].tobytes() != self._encode_whole(probe):
             self._memo = WordMemo(np.zeros((256, 256), bool), partial(map, self._encode_whole))
 
@@ -113,8 +117,9 @@ class Encoder:
         tokenize = self._tokenizer.model.tokenize
         for word in words:
             if _LATIN_WORD.fullmatch(word):
-                tokens = tokenize(word.translate(self._spelling))
-                yield array("I", [token.id for token in tokens]).tobytes()
+                tokens = tokenize(word.lstrip("\n").translate(self._spelling))
+                ids = array("I", [token.id for token in tokens]).tobytes()
+                yield self._line_feed + ids if word[0] == "\n" else ids
             else:
                 yield self._encode_whole(word)
 

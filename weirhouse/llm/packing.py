@@ -98,7 +98,7 @@ class Bm25Index:
         own = slice(*self._query_bounds[seed : seed + 2])
         terms, count = self._query_terms[own], self._short_query
         if len(terms) > count:
-            yield terms[np.argsort(-self._query_weights[own], kind="stable")[:count]]
+            yield terms[np.argpartition(-self._query_weights[own], count)[:count]]
         yield terms
 
     def _best_first(self, scores: np.ndarray) -> Iterator[int]:
@@ -160,11 +160,12 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, packing: Packing = Pack
             yield from _piece_rows(pieces, shard["doc_id"], ids, sizes, next_sequence)
             next_sequence += -(-len(ids) // packing.window)
 
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     numbers = ", ".join(f"{name} bigint" for name in PIECE_NUMBERS)
     return (
         texts.withColumn("salt", F.xxhash64("doc_id", "text"))
         .mapInArrow(route, "doc_id bigint, text binary, salt bigint, shard bigint")
-        .repartition("shard")
+        .repartitionById(tasks, (F.col("shard") % tasks).cast("int"))
         .sortWithinPartitions("shard", "doc_id", "salt")
         .mapInArrow(pack, f"doc_id bigint, {numbers}, ids binary")
     )

@@ -126,7 +126,9 @@ def _draw(random: Random, name: str) -> str:
         "byte": lambda: str(random.randrange(random.choice((10, 100, 256, 256)))),
         "hex": lambda: some(hex_digits, 4, 4),
         "long_hex": lambda: some(hex_digits, 32, 40),
-        "key": lambda: some(string.ascii_uppercase + string.digits, 16, 16),
+        "key": lambda: some(
+            string.ascii_uppercase + string.digits[random.randint(0, 10) :], 16, 16
+        ),
         "password": lambda: some(string.ascii_letters + string.digits, 8, 14),
         "card": lambda: card(""),
         "spaced_card": lambda: card(" "),

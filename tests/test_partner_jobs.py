@@ -76,6 +76,11 @@ def test_numbers_do_not_narrow_and_names_match_exactly(spark, new):
     assert migrated(spark, record(a="long"), new, {"a": 1}) == ["incompatible"]
 
 
+def test_without_any_schema_every_message_is_undecodable(spark):
+    rows = in_latest_schema(messages_of(spark, (1, b"\2")), catalog_of(), TOPIC)
+    assert_rows(rows.select("status"), [("undecodable",)])
+
+
 def test_new_fields_take_their_defaults(spark):
     added = {
         "price": (decimal(5, 2), "\u00ff", Decimal("-0.01")),

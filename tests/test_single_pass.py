@@ -4,15 +4,25 @@ import pytest
 from pyspark.sql import functions as F
 
 from weirhouse.functions import avro
+from weirhouse.operators.landing import Loader
 from weirhouse.plans import decoding, ingestion, recovery, streams, upkeep
+from weirhouse.plans.inputs import Inputs, output_folder
+from weirhouse.sinks.lake import Lake
 from weirhouse.sources.tables import read_table
 
 pytestmark = [pytest.mark.slow, pytest.mark.usefixtures("without_broadcast")]
 
 
+def backfill(spark, data_dir):
+    inputs, lake = Inputs(spark, data_dir), Lake(output_folder(spark, "lake"), "production")
+    Loader(lake, inputs.registry()).backfill(inputs["kafka_messages"], inputs.assignment())
+    return lake.audit.read()
+
+
 @pytest.mark.parametrize(
     "job",
     [
+        backfill,
         decoding.latest_schema_misreads,
         ingestion.decode_failfast_load,
         recovery.ingest_from_saved_offsets,
@@ -33,7 +43,7 @@ def test_values_are_read_from_the_archive_once(spark, run, tables, monkeypatch,
 
     monkeypatch.setattr("weirhouse.plans.inputs.read_table", read_and_count)
     run(job).collect()
-    assert 0 < values_read.value <= len(tables.messages)
+    assert bool(tables.messages) <= values_read.value <= len(tables.messages)
 
 
 @pytest.mark.parametrize("job", [streams.stream_enrich_events, upkeep.merge_new_events])

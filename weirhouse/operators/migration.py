@@ -10,7 +10,7 @@ from weirhouse.functions.avro_resolution import resolvable, resolve
 from weirhouse.functions.avro_schema import AvroType
 from weirhouse.functions.framing import header_id, strip_header
 from weirhouse.functions.times import date_label
-from weirhouse.operators.decode import route_topic
+from weirhouse.operators.decode import decode_topic, route_topic
 from weirhouse.operators.dedupe import distinct_messages
 from weirhouse.operators.transform import table_rows
 from weirhouse.runtime import cached, together
@@ -29,7 +29,10 @@ def in_latest_schema(
     All versions are decoded in one pass, each into a field of its own, and converted in the JVM.
     """
     latest = catalog.latest(topic)
-    if latest is None or latest.record is None:
+    if latest is None:
+        unread = decode_topic(messages, catalog, topic, "writer")
+        return unread.withColumn("status", F.lit(UNDECODABLE))
+    if latest.record is None:
         raise UnusableSchema(f"{topic} has no usable newest schema to migrate to")
     writers = {each.schema_id: each.record for each in catalog.candidates(topic, "writer")}
     wrapped = {

@@ -9,7 +9,7 @@ import pytest
 
 from tests.llm.support import documents, odd_rows, prose
 from tests.support.model import assert_rows
-from weirhouse.llm import queries
+from weirhouse.llm import near_duplicates, queries
 from weirhouse.llm.components import lowest_reachable
 from weirhouse.llm.near_duplicates import (
     CirculantMinHash,
@@ -80,6 +80,26 @@ def test_the_sample_is_grouped_as_by_all_pairs(spark, corpus_dir, sample):
     assert_rows(found, [(*row, row[0] == row[2]) for row in expected])
 
 
+def test_large_groups_just_below_the_threshold_are_not_compared_in_pairs(
+    spark, workspace, monkeypatch
+):
+    def count_and_confirm(pairs, *rest):
+        compared.append(pairs.count())
+        return confirm(pairs, *rest)
+
+    compared, confirm = [], near_duplicates._confirm
+    monkeypatch.setattr(near_duplicates, "_confirm", count_and_confirm)
+    # Three variants of a text, each with two of three clauses, and 150 near copies of each.
+    variants = [
+        " ".join([prose("core", 100), *(prose(clause, 16) for clause in clauses)])
+        for clauses in combinations("pqr", 2)
+    ]
+    rows = [(n, f"{variants[n % 3]} copy{n}") for n in range(450)]
+    found = find_near_duplicates(documents(spark, rows), workspace)
+    assert_rows(found.select("doc_id", "component_id"), [(n, n % 3) for n in range(450)])
+    assert sum(compared) <= 2 * len(rows)
+
+
 def test_one_row_of_each_group_stays(spark, workspace):
     text = prose(1, 200)
     rows = [(4, text), (2, f"{text} more"), (2, f"{text} more"), (5, None), (6, None), (None, "x")]

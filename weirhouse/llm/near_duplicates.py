@@ -37,6 +37,7 @@ from weirhouse.sinks.location import Workspace
 _UNIVERSE = 1 << 21
 _SHINGLES_AT_ONCE = 1024
 _LEADERS = 2
+_FEW_MEMBERS = 16
 
 
 @dataclass(frozen=True)
@@ -132,8 +133,8 @@ def find_near_duplicates(
         led = scratch.materialize(_confirm(first_pairs, texts, similarity))
         groups = lowest_reachable(led, scratch)
         unsettled = texts.join(_unsettled(members, groups), "key")
-        prefixes = scratch.materialize(_prefixes(unsettled, similarity, scratch))
-        open_pairs = scratch.materialize(_prefix_pairs(prefixes, similarity))
+        sets = scratch.materialize(_hashed_sets(unsettled, similarity))
+        open_pairs = scratch.materialize(_prefix_pairs(sets, similarity, scratch))
         rest = scratch.materialize(_confirm(open_pairs, texts, similarity))
         components = lowest_reachable(copies.union(groups).union(rest), scratch)
 
@@ -249,21 +250,23 @@ def _across_groups(rows: DataFrame, value: str) -> DataFrame:
     return spread.where("mixed").drop("mixed")
 
 
-def _prefixes(texts: DataFrame, similarity: Similarity, scratch: Workspace) -> DataFrame:
-    """The shingles of each text that could be the rarest it shares with a link in another group.
-
-    ``rest`` counts the text's shingles from that one on, and so bounds what the two can share.
-    Shingles that no other group has come first in this order and need no rows.
-    """
-
+def _hashed_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def hash_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             sets = similarity.hashed_shingles(block["text"].to_pylist())
             shingles = pa.array([hashes.view(np.int64) for hashes in sets])
             yield block.select(["key", "group"]).append_column("shingles", shingles)
 
-    columns = f"key {KEY_TYPE}, group bigint, shingles array<bigint>"
-    entries = scratch.materialize(texts.mapInArrow(hash_sets, columns)).selectExpr(
+    return texts.mapInArrow(hash_sets, f"key {KEY_TYPE}, group bigint, shingles array<bigint>")
+
+
+def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The shingles of each text that could be the rarest it shares with a link in another group.
+
+    ``rest`` counts the text's shingles from that one on, and so bounds what the two can share.
+    Shingles that no other group has come first in this order and need no rows.
+    """
+    entries = sets.selectExpr(
         "key", "group", "bigint(size(shingles)) AS size", "explode(shingles) AS shingle"
     )
     shared = skew_join(entries, _across_groups(entries, "shingle"), ["shingle"], "inner", ["key"])
@@ -272,12 +275,14 @@ def _prefixes(texts: DataFrame, similarity: Similarity, scratch: Workspace) -> D
     return ranked.where(100 * F.col("rest") >= similarity.min_percent * F.col("size")).drop("uses")
 
 
-def _prefix_pairs(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
+def _prefix_pairs(sets: DataFrame, similarity: Similarity, scratch: Workspace) -> DataFrame:
     """Pairs of different groups that their sizes and a shared prefix shingle leave possible.
 
     A text first meets one summary per group, and then only the members of the groups that are in
-    reach. So the members of its own group, however many, are never listed.
+    reach. So the members of its own group are never listed, nor those of a large group that lacks
+    too many of its shingles even taken together.
     """
+    prefixes = scratch.materialize(_prefixes(sets, similarity))
     size, rest = F.col("size"), F.col("rest")
     # The smaller text of a pair has to share more of itself, so its prefix is shorter.
     smaller = prefixes.where(similarity.reached(rest, 2 * size)).selectExpr(
@@ -286,14 +291,30 @@ def _prefix_pairs(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
         *(f"{name} AS other_{name}" for name in ("group", "size", "rest")),
     )
     summaries = smaller.groupBy("shingle", "other_group").agg(
-        F.min("other_size").alias("other_size"), F.max("other_rest").alias("other_rest")
+        F.min("other_size").alias("other_size"),
+        F.max("other_rest").alias("other_rest"),
+        (F.count("*") > _FEW_MEMBERS).alias("crowded"),
     )
     most_shared = F.least(rest, "other_rest")
     in_reach = (F.col("other_size") <= size) & similarity.reached(
         most_shared, size + F.col("other_size")
     )
     near = skew_join(prefixes, summaries, ["shingle"], "inner", ["key"])
-    near = near.where(in_reach & (F.col("group") != F.col("other_group")))
+    near = scratch.materialize(near.where(in_reach & (F.col("group") != F.col("other_group"))))
+    meetings = near.where("crowded").select("key", "other_group")
+    if not meetings.isEmpty():
+        bounded = near.join(_shared_with_group(meetings.distinct(), sets), meetings.columns, "left")
+        near = bounded.withColumn("rest", F.least(rest, "count")).where(in_reach)
     pairs = near.drop("other_size", "other_rest").join(smaller, ["shingle", "other_group"])
     once = (F.col("other_size") < size) | (F.col("other_group") < F.col("group"))
     return pairs.where(in_reach & once).select("key", "other").distinct()
+
+
+def _shared_with_group(meetings: DataFrame, sets: DataFrame) -> DataFrame:
+    """The ``count`` of each ``key``'s shingles that any member of its ``other_group`` has."""
+    shingle = F.explode("shingles").alias("shingle")
+    own = sets.join(meetings, "key").select(*meetings.columns, shingle)
+    members = sets.selectExpr("group AS other_group", "shingles")
+    met = members.join(meetings.select("other_group").distinct(), "other_group", "left_semi")
+    held = met.select("other_group", shingle).distinct()
+    return own.join(held, held.columns).groupBy(*meetings.columns).count()

@@ -96,9 +96,10 @@ def test_a_hot_url_with_ties_is_matched_as_by_a_plain_search(spark, workspace, s
         earlier = [(at, other) for other, page, at in responses if page == url and at < second]
         expected.append((name, f"body of {max(earlier)[1]}" if earlier else None))
     records = [record(*row, tag) for row in responses] + [revisit(*row, tag) for row in revisits]
-    assert_rows(
-        resolve(spark, workspace, records).selectExpr("record_id", "string(body)"), expected
-    )
+    resolved = resolve(spark, workspace, records)
+    assert_rows(resolved.selectExpr("record_id", "string(body)"), expected)
+    # One shuffle for the revisits and one for the bodies.
+    assert resolved._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
 
 
 def test_no_records_give_no_rows(spark, workspace):

@@ -63,14 +63,14 @@ def resolve_revisits(
     is_full = F.coalesce((kind == "response") & (status == 200) & intact, F.lit(False))
     by_profile = (kind == "revisit") & F.col("profile").contains("server-not-modified")
     not_modified = by_profile | (kind.isin("revisit", "response") & (status == 304))
-    capture = F.struct(
-        "record_id", F.xxhash64("url", "fetched_at", "headers", "body").alias("hash")
-    )
+    content_hash = F.xxhash64("url", "fetched_at", "headers", "body")
+    capture = F.unhex(F.md5(F.concat_ws(" ", "record_id", content_hash)))
     headers = _lower_names(F.col("headers"))
     updates = F.filter(headers, lambda header: header["name"].isin(*permitted_headers))
 
     timeline = records.where(is_full | not_modified).select(
         canonical_url(F.col("url")).alias("canonical_url"),
+        "record_id",
         "url",
         "fetched_at",
         is_full.alias("is_full"),
@@ -97,7 +97,7 @@ def resolve_revisits(
             "canonical_url",
             "fetched_at",
             "outcome",
-            F.col("source.capture.record_id").alias("response_id"),
+            F.col("source.record_id").alias("response_id"),
             F.col("source.fetched_at").alias("response_fetched_at"),
             "headers",
             "body",
@@ -112,9 +112,10 @@ def _match_earlier(timeline: DataFrame, workspace: Workspace) -> DataFrame:
     At one instant revisits sort first, which keeps that instant's responses from them.
     """
     placed = F.isnotnull("canonical_url") & F.isnotnull("fetched_at")
-    order = ["fetched_at", "is_full", "capture"]
+    order = ["fetched_at", "is_full", "record_id", "capture"]
     rows, blocks = even_blocks(timeline.where(placed), ["canonical_url"], order, workspace)
-    response = F.when(F.col("is_full"), F.struct("fetched_at", "capture", "etag", "modified"))
+    details = F.struct("fetched_at", "record_id", "capture", "etag", "modified")
+    response = F.when(F.col("is_full"), details)
     scanned = blocks.scan(rows, earlier={"source": highest(response)})
     revisits = scanned.unionByName(timeline.where(~placed), allowMissingColumns=True)
 
@@ -125,7 +126,7 @@ def _match_earlier(timeline: DataFrame, workspace: Workspace) -> DataFrame:
         .when(~same, "changed")
         .otherwise("unverified")
     )
-    columns = "capture.record_id", "url", "canonical_url", "fetched_at", "updates", "source"
+    columns = "record_id", "url", "canonical_url", "fetched_at", "updates", "source"
     return revisits.where("NOT is_full").select(*columns, outcome.alias("outcome"))
 
 

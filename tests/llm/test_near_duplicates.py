@@ -2,14 +2,15 @@
 
 import random
 import re
-from itertools import combinations
+from itertools import combinations, pairwise
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
 from tests.llm.support import documents, odd_rows, prose
 from tests.support.model import assert_rows
-from weirhouse.llm import near_duplicates, queries
+from weirhouse.llm import components, near_duplicates, queries
 from weirhouse.llm.components import lowest_reachable
 from weirhouse.llm.near_duplicates import (
     CirculantMinHash,
@@ -127,8 +128,18 @@ def test_signatures_agree_as_often_as_the_sets_overlap():
     assert agreement == pytest.approx(0.8, abs=0.025)
 
 
-def test_a_graph_too_large_for_a_task_is_contracted_first(spark, workspace):
+def test_chains_stars_loops_and_repeated_links_are_contracted(spark, workspace):
     path = random.Random(0).sample(range(300), 300)
-    links = [*zip(path, path[1:], strict=False), *((999, n) for n in range(500, 700)), (400, 401)]
-    found = lowest_reachable(local_frame(spark, links, "a bigint, b bigint"), workspace, 100)
+    links = [*pairwise(path), *((999, n) for n in range(500, 700)), (400, 401)]
+    links += [*pairwise(range(-300, 0)), (401, 400), (400, 401), (450, 450)]
+    found = lowest_reachable(local_frame(spark, links, "a bigint, b bigint"), workspace)
     assert_rows(found, list(lowest_by_flooding(links).items()))
+
+
+@pytest.mark.usefixtures("without_broadcast")
+def test_any_number_of_copies_takes_one_pass(spark, workspace):
+    star = spark.range(1, 200_000).selectExpr("id AS a", "0L AS b")
+    with patch.object(components, "_hubs", wraps=components._hubs) as passes:
+        found = lowest_reachable(star, workspace)
+    assert_rows(found.groupBy("component_id").count(), [(0, 200_000)])
+    assert passes.call_count == 1

@@ -1,60 +1,56 @@
-"""Groups of linked documents, named after their lowest id."""
+"""Groups of linked documents, named after their lowest id.
 
-from collections.abc import Iterator
+The method is that of Łącki and others, "Connected Components at Scale via Local Contractions"
+(2018). Each pass is a few joins and aggregations, so no task ever holds a graph or a group.
+"""
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirhouse.operators.joins import skew_join
 from weirhouse.sinks.location import Workspace
 
-LINKS_PER_TASK = 1_000_000
 
-
-def lowest_reachable(
-    links: DataFrame, workspace: Workspace, links_per_task: int = LINKS_PER_TASK, salt: int = 0
-) -> DataFrame:
+def lowest_reachable(links: DataFrame, workspace: Workspace) -> DataFrame:
     """The ``component_id`` of every ``doc_id`` in stored links between ``a`` and ``b``.
 
-    While the graph is too large for a task, every vertex merges into the neighbour with the lowest
-    hash. That shrinks any graph by a constant factor, so the passes grow logarithmically. Each one
-    is written to the workspace.
+    Vertices merge into hubs until no link is left. The copies of a text take one pass, however many
+    they are, and a chain a number that grows with the logarithm of its length. Every pass is
+    written to the workspace. Repeated links and links of a vertex with itself do no harm.
     """
-    if links.count() <= links_per_task:
-        labels = links.repartition(1).mapInArrow(_label, "doc_id bigint, component_id bigint")
-        return workspace.materialize(labels)
+    passes = []
+    while not (passes and links.isEmpty()):
+        passes.append(workspace.materialize(_hubs(links, salt=len(passes))))
+        links = workspace.materialize(_between_hubs(links, passes[-1]))
+
+    groups = passes.pop()
+    for hubs in reversed(passes):
+        merged = skew_join(hubs, groups.toDF("hub", "later_hub"), ["hub"], "left", ["doc_id"])
+        groups = workspace.materialize(
+            merged.select("doc_id", F.coalesce("later_hub", "hub").alias("hub"))
+        )
+    lowest = groups.groupBy("hub").agg(F.min("doc_id").alias("component_id"))
+    labels = skew_join(groups, lowest, ["hub"], "inner", ["doc_id"])
+    return workspace.materialize(labels.select("doc_id", "component_id"))
+
 
-    def rank(vertex: str):
+def _hubs(links: DataFrame, salt: int) -> DataFrame:
+    """For each ``doc_id``, the ``hub`` with the lowest hash that is at most two links away."""
+
+    def rank(vertex: str) -> Column:
         return F.xxhash64(F.lit(salt), vertex)
 
+    ends = links.select("a", "b").union(links.select("b", "a"))
     lower = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))
-    ends = links.select(F.explode(F.array("a", "b")).alias("doc_id"), lower.alias("hub"))
-    hubs = workspace.materialize(
-        ends.groupBy("doc_id").agg(F.min_by("hub", rank("hub")).alias("hub"))
-    )
+    lowest = F.min_by("hub", rank("hub")).alias("hub")
+    one_away = ends.withColumn("hub", lower).groupBy("b").agg(lowest)
+    two_away = skew_join(ends, one_away, ["b"], "inner", ["a"])
+    return two_away.groupBy(F.col("a").alias("doc_id")).agg(lowest)
+
+
+def _between_hubs(links: DataFrame, hubs: DataFrame) -> DataFrame:
+    """The distinct links that remain once each vertex is replaced by its hub."""
     for end, other in (("a", "b"), ("b", "a")):
         moved = skew_join(links, hubs.toDF(end, "hub"), [end], "inner", [other])
         links = moved.select(F.col("hub").alias(end), other)
-    shrunk = links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-    above = lowest_reachable(workspace.materialize(shrunk), workspace, links_per_task, salt + 1)
-
-    grouped = skew_join(hubs, above.toDF("hub", "group"), ["hub"], "left", ["doc_id"])
-    grouped = workspace.materialize(grouped.selectExpr("doc_id", "coalesce(group, hub) AS group"))
-    lowest = grouped.groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    labels = skew_join(grouped, lowest, ["group"], "inner", ["doc_id"])
-    return workspace.materialize(labels.select("doc_id", "component_id"))
-
-
-def _label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hook each root under its lowest neighbouring root and flatten, until no link is open."""
-    parts = [np.stack([batch["a"], batch["b"]]) for batch in batches]
-    ids, ends = np.unique(np.hstack([np.empty((2, 0), np.int64), *parts]), return_inverse=True)
-    roots = np.arange(len(ids))
-    while (ends := ends[:, ends[0] != ends[1]]).size:
-        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
-        while not np.array_equal(roots, higher := roots[roots]):
-            roots = higher
-        ends = roots[ends]
-    yield pa.record_batch({"doc_id": ids, "component_id": ids[roots]})
+    return links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()

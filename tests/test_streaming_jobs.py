@@ -62,6 +62,18 @@ def test_sliding_counts(feed_roughly, workspace, duck):
     assert_rows(monitor.read(), duck.sql(streams.SLIDING_TRAFFIC_SQL).fetchall())
 
 
+def test_late_traffic_touches_only_the_counts_of_its_day(spark, workspace, tmp_path):
+    monitor, inbox = TrafficMonitor(workspace.root), Inbox(spark, tmp_path)
+    noon = LEAP_DAY.replace(hour=12)
+    long_ago = noon - timedelta(days=400)
+    inbox.feed(monitor, [event_message(0, long_ago), event_message(1, noon)])
+    files = data_files(monitor.own_table("counts", "dt"))
+    with unreadable(file for file in files if f"dt={noon:%Y-%m-%d}" in file):
+        inbox.feed(monitor, [event_message(2, long_ago)])
+    assert_rows(monitor.read().select("n_rows"), [(1,), (2,)] * 3)
+    assert "state" not in monitor.checkpoint.names()
+
+
 def test_decode_alerts(feed_roughly, workspace, inputs, run):
     monitor = feed_roughly(DecodeMonitor(workspace.root, inputs.registry))
     assert_rows(monitor.read(), rows_of(run(streams.stream_decode_alerts)))

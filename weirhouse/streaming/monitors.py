@@ -1,9 +1,8 @@
 """Running counts over the message stream. No row is dropped as late."""
 
 from dataclasses import dataclass
-from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from weirhouse.columns import BATCH_NO
@@ -11,28 +10,26 @@ from weirhouse.functions.avro import decodes_by
 from weirhouse.functions.text import byte_length
 from weirhouse.functions.times import HALF_HOUR, date_label, slot_start
 from weirhouse.operators.decode import inspect_topics
-from weirhouse.operators.merge import upsert
 from weirhouse.runtime import cached
 from weirhouse.sinks.table import Table
 from weirhouse.sources.registry import Registry, topics_of
 from weirhouse.streaming.runner import BatchJob
 
 _SLOT_KEY = ["topic", "dt", "slot_start"]
+_WINDOW_KEY = ["topic", "dt", "window_start", "window_end"]
 
 
 @dataclass(frozen=True)
 class TrafficMonitor(BatchJob):
     """Rows, null values and bytes per topic over sliding windows.
 
-    Spark keeps the counts, one small row per topic and window, without a watermark. Each batch
-    upserts only the windows that it changed.
+    A row may be late by any time, so no window can ever be closed. The counts therefore live in a
+    table by day and not in the stream's state, and a batch reads and writes only its own days.
     """
 
     window: str = "30 minutes"
     slide: str = "10 minutes"
 
-    output_mode: ClassVar[str] = "update"
-
     @property
     def _counts(self) -> Table:
         return self.own_table("counts", "dt")
@@ -44,20 +41,23 @@ class TrafficMonitor(BatchJob):
             "n_null_values bigint, value_bytes bigint"
         )
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
+    def process(self, rows: DataFrame, batch_no: int) -> None:
+        with cached(self._count(rows)) as counts:
+            sums = _sums("n_rows", "n_null_values", "value_bytes")
+            totals = _add_to_stored(self._counts, counts, batch_no, _WINDOW_KEY, sums)
+            self._counts.replace_partitions(totals)
+
+    def _count(self, messages: DataFrame) -> DataFrame:
         window = F.window("msg_timestamp", self.window, self.slide)
-        counts = stream.groupBy("topic", window).agg(
+        counts = messages.groupBy("topic", window).agg(
             F.count("*").alias("n_rows"),
             F.count_if(F.col("msg_value").isNull()).alias("n_null_values"),
             F.sum(byte_length("msg_value")).alias("value_bytes"),
         )
-        bounds = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
+        start, end = F.col("window.start"), F.col("window.end")
+        bounds = {"dt": date_label(start), "window_start": start, "window_end": end}
         return counts.withColumns(bounds).drop("window")
 
-    def process(self, rows: DataFrame, batch_no: int) -> None:
-        changed = rows.withColumn("dt", date_label("window_start"))
-        upsert(self._counts, changed, ["topic", "window_start"])
-
 
 @dataclass(frozen=True)
 class DecodeMonitor(BatchJob):
@@ -65,8 +65,7 @@ class DecodeMonitor(BatchJob):
 
     An alert needs ``min_failures`` that are more than one in ``one_in`` rows. Later rows can
     raise it or take it back. Every batch asks the ``registry`` for its topics, so the rollout of a
-    new version raises none. Each stored count names the last batch in it, so a replay adds nothing
-    twice.
+    new version raises none.
     """
 
     registry: Registry
@@ -86,25 +85,15 @@ class DecodeMonitor(BatchJob):
         return slots.where("alerting").drop("alerting")
 
     def process(self, rows: DataFrame, batch_no: int) -> None:
-        with cached(self._count(rows, batch_no)) as counts:
-            stored = self._slots.read(counts.schema, self._slots.partitions_of(counts))
-            unseen = counts.join(stored.where(F.col(BATCH_NO) == batch_no), _SLOT_KEY, "left_anti")
-            totals = (
-                stored.unionByName(unseen)
-                .groupBy(_SLOT_KEY)
-                .agg(
-                    F.sum("n_rows").alias("n_rows"),
-                    F.sum("n_failed").alias("n_failed"),
-                    F.min("first_failure").alias("first_failure"),
-                    F.max(BATCH_NO).alias(BATCH_NO),
-                )
-            )
+        with cached(self._count(rows)) as counts:
+            merges = [*_sums("n_rows", "n_failed"), F.min("first_failure").alias("first_failure")]
+            totals = _add_to_stored(self._slots, counts, batch_no, _SLOT_KEY, merges)
             failures, tried = F.col("n_failed"), F.col("n_rows")
             alerting = (failures >= self.min_failures) & (failures * self.one_in > tried)
             judged = totals.withColumns({"failed_share": failures / tried, "alerting": alerting})
             self._slots.replace_partitions(judged)
 
-    def _count(self, messages: DataFrame, batch_no: int) -> DataFrame:
+    def _count(self, messages: DataFrame) -> DataFrame:
         values = messages.where("msg_value IS NOT NULL")
         catalog = self.registry(topics_of(messages))
         tried = inspect_topics(values, catalog, "writer", "decodes", decodes_by)
@@ -117,6 +106,22 @@ class DecodeMonitor(BatchJob):
                 F.count("*").alias("n_rows"),
                 F.count_if(failed).alias("n_failed"),
                 F.min(F.when(failed, stamp)).alias("first_failure"),
-                F.lit(batch_no).cast("long").alias(BATCH_NO),
             )
         )
+
+
+def _sums(*names: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
+
+
+def _add_to_stored(
+    table: Table, counts: DataFrame, batch_no: int, key: list[str], merges: list[Column]
+) -> DataFrame:
+    """The stored rows of the days that a batch has ``counts`` for, merged with those by ``key``.
+
+    Each row names the last batch in it, so a replay adds nothing twice.
+    """
+    counts = counts.withColumn(BATCH_NO, F.lit(batch_no).cast("long"))
+    stored = table.read(counts.schema, table.partitions_of(counts))
+    unseen = counts.join(stored.where(F.col(BATCH_NO) == batch_no), key, "left_anti")
+    return stored.unionByName(unseen).groupBy(key).agg(*merges, F.max(BATCH_NO).alias(BATCH_NO))

@@ -3,7 +3,6 @@
 from abc import ABC, abstractmethod
 from collections.abc import Callable
 from dataclasses import dataclass, field
-from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -17,7 +16,6 @@ def start_batches(
     process: Callable[[DataFrame, int], None],
     checkpoint: Location,
     trigger_seconds: int | None = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Call ``process`` with every batch and its number.
 
@@ -28,7 +26,7 @@ def start_batches(
     else:
         trigger = {"processingTime": f"{trigger_seconds} seconds"}
     writer = stream.writeStream.foreachBatch(process).trigger(**trigger)
-    return writer.start(outputMode=output_mode, checkpointLocation=checkpoint.uri)
+    return writer.start(checkpointLocation=checkpoint.uri)
 
 
 @dataclass(frozen=True)
@@ -38,8 +36,6 @@ class BatchJob(ABC):
     home: Location
     table_format: str = field(default="parquet", kw_only=True)
 
-    output_mode: ClassVar[str] = "append"
-
     @property
     def checkpoint(self) -> Location:
         """Where the job keeps its position."""
@@ -51,13 +47,7 @@ class BatchJob(ABC):
 
     def start(self, stream: DataFrame, trigger_seconds: int | None = None) -> StreamingQuery:
         """Follow ``stream`` from where the job last stopped; see ``start_batches``."""
-        return start_batches(
-            self.prepare(stream), self.process, self.checkpoint, trigger_seconds, self.output_mode
-        )
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """The steps whose state Spark keeps across batches, if there are any."""
-        return stream
+        return start_batches(stream, self.process, self.checkpoint, trigger_seconds)
 
     @abstractmethod
     def process(self, rows: DataFrame, batch_no: int) -> None:

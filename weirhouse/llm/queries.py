@@ -1,9 +1,12 @@
 """Each operator as a ready-made job over a folder of tables, with a compact report as its result.
 
 The tables are ``documents``, ``labels``, ``benchmark`` and ``pages``. Vocabularies are taken from
-the folder that ``TOKENIZER_DIR`` names.
+the folder that ``TOKENIZER_DIR`` names. The DuckDB statements say by exhaustive search what the job
+before them returns.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +38,27 @@ URL_RULES = (
     ("com", "/de/", "block"),
 )
 
+_PLAIN_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_SPACED_WORD = r"[^\x20\x09-\x0D]+"
+
+
+def _word_runs_sql(table: str, id_column: str, word: str, width: int) -> str:
+    """A row per ``place`` of a ``word``, with the ``run`` of up to ``width`` words from there."""
+    return f"""
+    SELECT *, string_agg(word, ' ') OVER (
+        PARTITION BY row_no ORDER BY place ROWS BETWEEN CURRENT ROW AND {width - 1} FOLLOWING
+    ) AS run
+    FROM (
+        SELECT row_no, {id_column}, len(words) AS n_words, unnest(words) AS word,
+            generate_subscripts(words, 1) AS place
+        FROM (
+            SELECT *, regexp_extract_all(
+                translate(text, '{ascii_uppercase}', '{ascii_lowercase}'), '{word}'
+            ) AS words
+            FROM {table}
+        )
+    )"""
+
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the folder's tables."""
@@ -89,6 +113,29 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+BENCHMARK_OVERLAP_SQL = f"""
+WITH docs AS MATERIALIZED (SELECT row_number() OVER () AS row_no, doc_id, text FROM documents),
+items AS (SELECT row_number() OVER () AS row_no, item_id, text FROM benchmark),
+doc_runs AS ({_word_runs_sql("docs", "doc_id", _PLAIN_WORD, 10)}),
+item_runs AS ({_word_runs_sql("items", "item_id", _PLAIN_WORD, 10)}),
+hit_words AS (
+    SELECT d.row_no, i.item_id, unnest(range(d.place, d.place + least(i.n_words, 10))) AS place
+    FROM doc_runs d JOIN item_runs i USING (word)
+    WHERE i.place <= greatest(i.n_words - 9, 1) AND starts_with(d.run || ' ', i.run || ' ')
+),
+hits AS (
+    SELECT row_no, count(DISTINCT place) AS n_hit, count(DISTINCT item_id) AS n_items,
+        string_agg(DISTINCT item_id::VARCHAR, ',' ORDER BY item_id::VARCHAR) AS listed
+    FROM hit_words GROUP BY row_no
+),
+sizes AS (SELECT DISTINCT row_no, n_words FROM doc_runs)
+SELECT doc_id, coalesce(n_words, 0) AS n_words, coalesce(n_hit, 0) AS n_hit,
+    coalesce(n_items, 0) AS n_items, sha256(coalesce(listed, '')) AS items_sha256,
+    hits.n_hit IS NOT NULL AS contaminated
+FROM docs LEFT JOIN sizes USING (row_no) LEFT JOIN hits USING (row_no)
+"""
+
+
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it is too long for a model's context."""
     docs = corpus_table(spark, data_dir, "documents")
@@ -103,6 +150,30 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.drop("key").withColumn("kept", F.expr("doc_id <=> component_id"))
 
 
+NEAR_DUPLICATE_GROUPS_SQL = f"""
+WITH RECURSIVE
+docs AS MATERIALIZED (SELECT row_number() OVER () AS row_no, doc_id, text FROM documents),
+shingles AS (
+    SELECT row_no, doc_id, run, count(*) OVER (PARTITION BY row_no) AS size
+    FROM ({_word_runs_sql("docs", "doc_id", _SPACED_WORD, 4)})
+    WHERE place <= greatest(n_words - 3, 1)
+    GROUP BY row_no, doc_id, run
+),
+links AS MATERIALIZED (
+    SELECT a.doc_id AS a, b.doc_id AS b
+    FROM shingles a JOIN shingles b USING (run)
+    GROUP BY a.row_no, a.doc_id, a.size, b.row_no, b.doc_id, b.size
+    HAVING 100 * count(*) >= 80 * (a.size + b.size - count(*))
+),
+paths AS (SELECT a, b FROM links UNION SELECT p.a, l.b FROM paths p JOIN links l ON p.b = l.a),
+lowest AS (SELECT a AS doc_id, min(b) AS reached FROM paths GROUP BY a),
+sizes AS (SELECT DISTINCT row_no, size FROM shingles)
+SELECT doc_id, coalesce(size, 0) AS n_shingles, coalesce(reached, doc_id) AS component_id,
+    doc_id IS NOT DISTINCT FROM component_id AS kept
+FROM docs LEFT JOIN sizes USING (row_no) LEFT JOIN lowest USING (doc_id)
+"""
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed, by ``URL_RULES`` or else by its words."""
     pages = corpus_table(spark, data_dir, "pages")

@@ -19,17 +19,9 @@ def backfill(spark, data_dir):
     return lake.audit.read()
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        backfill,
-        decoding.latest_schema_misreads,
-        ingestion.decode_failfast_load,
-        recovery.ingest_from_saved_offsets,
-        upkeep.repair_null_payloads,
-    ],
-)
-def test_values_are_read_from_the_archive_once(spark, run, tables, monkeypatch, job):
+@pytest.fixture
+def values_read(spark, monkeypatch):
+    """Counts the message values that jobs take from the archive."""
     values_read = spark.sparkContext.accumulator(0)
 
     def count(values):
@@ -42,10 +34,30 @@ def test_values_are_read_from_the_archive_once(spark, run, tables, monkeypatch,
         return rows.withColumn("msg_value", counted) if name == "kafka_messages" else rows
 
     monkeypatch.setattr("weirhouse.plans.inputs.read_table", read_and_count)
+    return values_read
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        backfill,
+        decoding.latest_schema_misreads,
+        ingestion.decode_failfast_load,
+        recovery.ingest_from_saved_offsets,
+        upkeep.repair_null_payloads,
+    ],
+)
+def test_values_are_read_from_the_archive_once(run, tables, values_read, job):
     run(job).collect()
     assert bool(tables.messages) <= values_read.value <= len(tables.messages)
 
 
+def test_the_archive_is_cached_before_topics_are_repaired(run, tables, values_read, monkeypatch):
+    monkeypatch.setattr(upkeep, "in_parallel", lambda *_: [])
+    run(upkeep.repair_null_payloads)
+    assert values_read.value == len(tables.consumed())
+
+
 @pytest.mark.parametrize("job", [streams.stream_enrich_events, upkeep.merge_new_events])
 def test_each_message_is_decoded_once(spark, run, tables, monkeypatch, job):
     decoded, read_batch = spark.sparkContext.accumulator(0), avro.read_batch

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from weirhouse.columns import BATCH_NO, COORDINATES, DECODED, TIME_PARTITIONS
-from weirhouse.functions.types import conform, merge_types
+from weirhouse.functions.types import conform, merge_types, quoted
 from weirhouse.operators.decode import route_topic
 from weirhouse.operators.dedupe import distinct_messages
 from weirhouse.operators.joins import skew_join
@@ -134,24 +134,37 @@ def repair_payloads(
     """Fill in null payloads whose archived message decodes with its writer schema.
 
     Updated rows keep their partition and batch, and are marked ``_repaired``. The partitions
-    that changed are returned.
+    that changed are returned. Only rows without a payload are joined; the others in those
+    partitions go straight to their new files.
     """
-    stored = table.read()
+    stored, decoded = table.read(), F.col(DECODED)
     kept_columns = [name for name in (*table.partition_by, BATCH_NO) if name in stored.columns]
     by_header = replace(settings, schema_choice="writer")
 
     with Workspace(table.spark, "repair") as scratch:
-        failed = stored.where(~F.col(DECODED))
-        broken = scratch.materialize(failed.select(*COORDINATES, *kept_columns))
+        broken = scratch.materialize(stored.where(~decoded))
         wanted = broken.select(*COORDINATES).distinct()
         raw = skew_join(route_topic(archive, topic), wanted, COORDINATES, "left_semi")
         again = transform_topic(distinct_messages(raw), catalog, topic, by_header).where(DECODED)
-        fixed = skew_join(broken, again.drop(*kept_columns), COORDINATES, "inner")
-        repairs = scratch.materialize(conform(fixed, merge_types(stored.schema, fixed.schema)))
-
-        touched = table.partitions_of(repairs)
-        replaced = repairs.select(*COORDINATES, F.lit(False).alias(DECODED)).distinct()
-        others = skew_join(table.read(partitions=touched), replaced, replaced.columns, "left_anti")
-        marked = repairs.withColumn(REPAIRED, F.lit(True))
-        table.rewrite(touched, marked.unionByName(others, allowMissingColumns=True))
+        fixes = again.drop(*kept_columns).withColumn(REPAIRED, F.lit(True))
+        retried = scratch.materialize(_with_fixes(broken, fixes, kept_columns))
+
+        touched = table.partitions_of(retried.where(decoded))
+        sound = table.read(partitions=touched).where(decoded | decoded.isNull())
+        rewritten = retried.where(decoded | table.holds(touched))
+        table.rewrite(touched, rewritten.unionByName(sound, allowMissingColumns=True))
     return touched
+
+
+def _with_fixes(broken: DataFrame, fixes: DataFrame, kept_columns: Collection[str]) -> DataFrame:
+    """Every broken row. If its message has a fix, all but ``kept_columns`` come from that."""
+    columns = merge_types(broken.schema, fixes.schema)
+    old, new = conform(broken, columns).alias("_old"), conform(fixes, columns).alias("_new")
+
+    def chosen(name: str) -> Column:
+        was, fix = F.col(f"_old.{quoted(name)}"), F.col(f"_new.{quoted(name)}")
+        return was if name in kept_columns else F.when(F.col(f"_new.{DECODED}"), fix).otherwise(was)
+
+    return skew_join(old, new, COORDINATES, "left").select(
+        *(name if name in COORDINATES else chosen(name).alias(name) for name in columns.names)
+    )

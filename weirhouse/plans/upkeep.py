@@ -95,6 +95,8 @@ def repair_null_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
             maintenance.repair_payloads(lake.table(topic), archive, catalog, topic)
 
     with cached(archive):
+        # Fill the cache first, or topics that start together each scan the archive to do so.
+        archive.count()
         in_parallel(spark, land_and_repair, assignment.topics)
     rows = lake.read(
         assignment.topics,

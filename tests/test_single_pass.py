@@ -3,6 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support.model import assert_rows
+from tests.support.odd_tables import event_message, write_odd_tables
 from weirhouse.functions import avro
 from weirhouse.operators.landing import Loader
 from weirhouse.plans import decoding, ingestion, recovery, streams, upkeep
@@ -69,3 +71,12 @@ def test_each_message_is_decoded_once(spark, run, tables, monkeypatch, job):
     monkeypatch.setattr(avro, "read_batch", read_and_count)
     run(job).collect()
     assert decoded.value == len(tables.of_topic("app-events"))
+
+
+def test_a_merge_keeps_counts_only_for_repeated_events(spark, tmp_path):
+    messages = [*map(event_message, range(50)), event_message(50, event_id=7)]
+    write_odd_tables(tmp_path, kafka_messages=messages, landed_events=[])
+    merged = upkeep.merge_new_events(spark, str(tmp_path))
+    assert_rows(merged.select("event_id", "n_skipped"), [(n, int(n == 7)) for n in range(50)])
+    counts = [file for file in merged.inputFiles() if "/dt=" not in file]
+    assert_rows(spark.read.parquet(*counts).select("event_id"), [(7,)])

Look up repeated events once in merge_new_events

Symptom: merge_new_events read 4.4 million rows to merge inputs of 1.6 million.
Evidence: The lookup of stored events ran once for the index and again for the table, and a count was written, read back and shuffled for all 743,585 offered events although only 13,091 had a skipped message.
Fix: The events that are already stored or were resent are found once, and that list serves both the insert and n_skipped.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 916 -> 962 s, shuffle 4.21 -> 3.89 GB, spill 0.00 -> 0.00 GB, read 13.37 -> 9.36 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 3284 -> 3539 s, shuffle 25.36 -> 23.42 GB, spill 4.10 -> 4.28 GB, read 92.12 -> 57.21 GB, longest task 17 -> 22 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 970 -> 965 s, shuffle 4.20 -> 3.88 GB, spill 0.00 -> 0.00 GB, read 13.57 -> 9.36 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -56,10 +56,16 @@ class KeyedTable:
         holding = self.table.partitions_of(entries.join(keys, self.key, "left_semi"))
         return self.table.read(partitions=holding).join(keys, self.key, "left_semi")
 
-    def insert_unseen(self, rows: DataFrame) -> int:
-        """Append those of ``rows``, one per key, whose key is not stored yet, and count them."""
+    def insert_unseen(self, rows: DataFrame, seen: DataFrame | None = None) -> int:
+        """Append those of ``rows``, one per key, whose key is not stored yet, and count them.
+
+        A caller that has just looked up which keys are ``stored`` passes them as ``seen``, so that
+        the table is not read again.
+        """
         with cached(rows):
-            unseen = rows.join(self.stored(rows).select(self.key), self.key, "left_anti")
+            if seen is None:
+                seen = self.stored(rows)
+            unseen = rows.join(seen.select(self.key), self.key, "left_anti")
             self._note(unseen)
             return self.table.append(unseen.select(*map(quoted, rows.columns)))
 

@@ -22,7 +22,7 @@ from weirhouse.runtime import cached, in_parallel
 from weirhouse.sinks.lake import Lake
 from weirhouse.sinks.location import Workspace
 from weirhouse.sinks.table import Table
-from weirhouse.streaming.events import add_new_events
+from weirhouse.streaming.events import add_new_events, repeated_events
 from weirhouse.topics import EVENT_TOPIC, PAYMENT_TOPIC
 
 LOAD_CUTS = (utc("2024-02-27"), utc("2024-02-28"))
@@ -154,15 +154,15 @@ def merge_new_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
     messages, catalog = inputs["kafka_messages"], inputs.registry([EVENT_TOPIC])
     with cached(decoded_records(messages, catalog, EVENT_TOPIC)) as offered:
-        add_new_events(table, offered.withColumn("inserted", F.lit(True)))
-        counted = distinct_messages(offered, "event_id").groupBy("event_id").count()
-        offers = Workspace(spark, "offers").materialize(counted)
+        repeats = repeated_events(table, offered, Workspace(spark, "offers"))
+        add_new_events(table, offered.withColumn("inserted", F.lit(True)), repeats.where("stored"))
     merged = table.read(
         "event_id bigint, partition_no int, msg_offset bigint, kafka_ingest_time timestamp, "
         "inserted boolean"
     )
-    skipped = F.coalesce("count", F.lit(0)) - F.col("inserted").cast("long")
-    return merged.join(offers, "event_id", "left").withColumn("n_skipped", skipped).drop("count")
+    skipped = F.coalesce(F.col("count") - F.col("inserted").cast("long"), F.lit(0))
+    counted = merged.join(repeats, "event_id", "left")
+    return counted.select(*merged.columns, skipped.alias("n_skipped"))
 
 
 def refresh_daily_rollup(

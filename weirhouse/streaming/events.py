@@ -9,22 +9,39 @@ from pyspark.sql import functions as F
 from weirhouse.columns import BATCH_NO, COORDINATES, LANDED_ORDER
 from weirhouse.functions.times import date_label
 from weirhouse.operators.decode import decoded_records
-from weirhouse.operators.dedupe import first_per_key
+from weirhouse.operators.dedupe import distinct_messages, first_per_key
 from weirhouse.operators.joins import skew_join
 from weirhouse.operators.merge import KeyedTable
 from weirhouse.runtime import cached
+from weirhouse.sinks.location import Workspace
 from weirhouse.sinks.table import Table
 from weirhouse.sources.registry import Registry
 from weirhouse.streaming.runner import BatchJob
 from weirhouse.topics import EVENT_TOPIC
 
 
-def add_new_events(table: Table, events: DataFrame) -> int:
-    """Append the earliest row of every event that a table, partitioned by ``dt``, lacks."""
+def add_new_events(table: Table, events: DataFrame, seen: DataFrame | None = None) -> int:
+    """Append the earliest row of every event that a table, partitioned by ``dt``, lacks.
+
+    Those that it has are looked up, unless the caller passes them as ``seen``.
+    """
     landed = events.withColumnRenamed("msg_timestamp", "kafka_ingest_time")
     earliest = first_per_key(landed.where("event_id IS NOT NULL"), ["event_id"], LANDED_ORDER)
     dated = earliest.withColumn("dt", date_label("kafka_ingest_time"))
-    return KeyedTable(table, "event_id").insert_unseen(dated)
+    return KeyedTable(table, "event_id").insert_unseen(dated, seen)
+
+
+def repeated_events(table: Table, events: DataFrame, workspace: Workspace) -> DataFrame:
+    """The events that are ``stored`` already or were resent, with the ``count`` of their messages.
+
+    Any other event is new and came once, so it needs no row here.
+    """
+    messages = distinct_messages(events.where("event_id IS NOT NULL"), "event_id")
+    # Sorted once here, instead of in each of the joins that follow.
+    with cached(messages.groupBy("event_id").count().sortWithinPartitions("event_id")) as offers:
+        known = KeyedTable(table, "event_id").stored(offers)
+        marked = offers.join(known.selectExpr("event_id", "true AS stored"), "event_id", "left")
+        return workspace.materialize(marked.where("stored OR count > 1"))
 
 
 @dataclass(frozen=True)

@@ -18,7 +18,13 @@ from tests.support.model import (
     rows_of,
     sent_at,
 )
-from tests.support.odd_tables import event_message, schema_versions, write_table
+from tests.support.odd_tables import (
+    LEAP_DAY,
+    event_message,
+    schema_versions,
+    write_odd_tables,
+    write_table,
+)
 from weirhouse.columns import COORDINATE_COLUMNS
 from weirhouse.plans import ingestion, recovery
 from weirhouse.sinks.lake import Lake
@@ -238,6 +244,27 @@ def test_consumers_resume_from_saved_offsets_or_fail_alone(spark, run, tables, t
         assert sum(entry[1] for entry in audited) == sum(own[5] for own in rows)
 
 
+@slow
+def test_consumers_share_a_partition_with_gaps_copies_and_null_values(spark, tmp_path):
+    no_value = (None, None, "app-events", 0, 8, LEAP_DAY, 0)
+    messages = [*map(event_message, (2, 3, 6, 6, 7, 9)), no_value]
+    expected = [
+        ("in-a-gap", "app-events", 0, 5, False, 4, 3),
+        ("in-a-gap", "app-events", 1, 4, False, 0, 0),
+        ("further", "app-events", 0, 8, False, 2, 1),
+        ("done", "app-events", 0, 10, False, 0, 0),
+        ("beyond", "app-events", 0, 11, True, 0, 0),
+    ]
+    offsets = [(consumer, 1, *place[:3], LEAP_DAY) for consumer, *place in expected]
+    write_odd_tables(tmp_path, kafka_messages=messages, consumer_offsets=offsets)
+    assert_rows(recovery.ingest_from_saved_offsets(spark, str(tmp_path)), expected)
+
+
+def test_without_saved_offsets_no_consumer_is_reported(spark, tmp_path):
+    write_odd_tables(tmp_path, consumer_offsets=[])
+    assert_rows(recovery.ingest_from_saved_offsets(spark, str(tmp_path)), [])
+
+
 @slow
 def test_a_strict_load_publishes_only_clean_topics(run, tables):
     def row(assigned):

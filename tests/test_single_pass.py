@@ -21,9 +21,8 @@ def backfill(spark, data_dir):
     return lake.audit.read()
 
 
-@pytest.fixture
-def values_read(spark, monkeypatch):
-    """Counts the message values that jobs take from the archive."""
+def count_reads(spark, monkeypatch, column):
+    """Count the values of a column that jobs take from the archive."""
     values_read = spark.sparkContext.accumulator(0)
 
     def count(values):
@@ -32,13 +31,19 @@ def values_read(spark, monkeypatch):
 
     def read_and_count(spark, data_dir, name):
         rows = read_table(spark, data_dir, name)
-        counted = F.arrow_udf(count, "binary")("msg_value")
-        return rows.withColumn("msg_value", counted) if name == "kafka_messages" else rows
+        if name != "kafka_messages":
+            return rows
+        return rows.withColumn(column, F.arrow_udf(count, rows.schema[column].dataType)(column))
 
     monkeypatch.setattr("weirhouse.plans.inputs.read_table", read_and_count)
     return values_read
 
 
+@pytest.fixture
+def values_read(spark, monkeypatch):
+    return count_reads(spark, monkeypatch, "msg_value")
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -60,6 +65,12 @@ def test_the_archive_is_cached_before_topics_are_repaired(run, tables, values_re
     assert values_read.value == len(tables.consumed())
 
 
+def test_one_scan_serves_the_check_of_positions_and_all_consumers(spark, run, tables, monkeypatch):
+    offsets_read = count_reads(spark, monkeypatch, "msg_offset")
+    run(recovery.ingest_from_saved_offsets).collect()
+    assert bool(tables.messages) <= offsets_read.value <= len(tables.messages)
+
+
 @pytest.mark.parametrize("job", [streams.stream_enrich_events, upkeep.merge_new_events])
 def test_each_message_is_decoded_once(spark, run, tables, monkeypatch, job):
     decoded, read_batch = spark.sparkContext.accumulator(0), avro.read_batch

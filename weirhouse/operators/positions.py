Scan the archive once in ingest_from_saved_offsets

Symptom: ingest_from_saved_offsets read about three times as many rows as the archive holds.
Evidence: The archive was scanned to check the positions and again to fill the cache (1,013,203 rows each), and consumers starting together raced to fill that cache (379,953 extra rows).
Fix: Positions are checked against the cached messages, which fills the cache before any consumer starts; messages that every consumer has read keep only their coordinates in it.
Effect: at 1 GB of input CPU 597 -> 598 s, shuffle 2.12 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 16.73 -> 11.15 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 1961 -> 1910 s, shuffle 13.17 -> 13.17 GB, spill 0.00 -> 0.00 GB, read 99.48 -> 68.47 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 596 -> 593 s, shuffle 2.12 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 16.57 -> 11.15 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -1,15 +1,16 @@
 """Consumers that keep their own read positions in a table of offsets."""
 
+from collections import defaultdict
 from dataclasses import replace
 from datetime import UTC, datetime
 from functools import reduce
 from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from weirhouse.columns import BROKER_PARTITION
+from weirhouse.columns import BROKER_PARTITION, COORDINATES
 from weirhouse.functions.text import byte_length
 from weirhouse.functions.times import HALF_HOUR, slot_start
 from weirhouse.operators.dedupe import distinct_messages, last_per_key
@@ -65,6 +66,27 @@ def current_positions(consumer_offsets: DataFrame) -> DataFrame:
     return last_per_key(saved, POSITION_KEY, ["epoch_id"])
 
 
+def without_read_content(messages: DataFrame, positions: list[Row]) -> DataFrame:
+    """The messages of partitions that have one of the current ``positions``.
+
+    Those that every consumer has read keep only their coordinates, which is enough to check the
+    positions against. The lookup table is broadcast, as it has one row per partition.
+    """
+    offsets = defaultdict(list)
+    for position in positions:
+        offsets[position.topic, position.partition_no].append(position.next_offset)
+    starts = local_frame(
+        messages.sparkSession,
+        [(*partition, min(saved)) for partition, saved in offsets.items()],
+        "topic string, partition_no int, _start bigint",
+    )
+    unread = F.col("msg_offset") >= F.col("_start")
+    content = [name for name in messages.columns if name not in COORDINATES]
+    return messages.join(F.broadcast(starts), list(BROKER_PARTITION)).select(
+        *COORDINATES, *(F.when(unread, F.col(name)).alias(name) for name in content)
+    )
+
+
 def check_positions(consumer_offsets: DataFrame, messages: DataFrame) -> DataFrame:
     """The current positions, and whether each lies outside the log. Inner gaps are no loss."""
     bounds = messages.groupBy(*BROKER_PARTITION).agg(

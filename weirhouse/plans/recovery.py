@@ -18,7 +18,9 @@ from weirhouse.operators.positions import (
     DataLoss,
     Position,
     check_positions,
+    current_positions,
     resume_consumer,
+    without_read_content,
 )
 from weirhouse.plans.ingestion import REPLAYING, environment_job
 from weirhouse.plans.inputs import BATCH_CUTS, PRODUCTION, Inputs, output_folder
@@ -140,31 +142,34 @@ def ingest_from_saved_offsets(
     offsets = read_together(spark, saved, SCHEMAS["consumer_offsets"]).union(
         inputs["consumer_offsets"]
     )
-    checked = check_positions(offsets, inputs["kafka_messages"])
-    positions = [Position(*row) for row in collect_bounded(checked, "saved positions")]
-    topics = {position.topic for position in positions}
+    newest = current_positions(offsets)
+    current = collect_bounded(newest, "saved positions")
+    topics = {position.topic for position in current}
     catalog = inputs.registry(topics)
     messages = inputs["kafka_messages"].where(F.col("topic").isin(topics))
+    log = without_read_content(messages, current)
 
     def resume(consumer: str) -> DataFrame:
         own = [position for position in positions if position.consumer == consumer]
         lake = Lake(home, consumer)
         try:
-            resume_consumer(own, messages, Loader(lake, catalog), Table(lake.home / "offsets"))
+            resume_consumer(own, log, Loader(lake, catalog), Table(lake.home / "offsets"))
         except DataLoss as loss:
             _log.warning("%s", loss)
         landed = lake.read({each.topic for each in own}, f"{COORDINATE_COLUMNS}, {DECODED} boolean")
         return landed.withColumn("consumer", F.lit(consumer))
 
+    with cached(log):
+        # The check fills the cache, so the consumers start on a full one and scan nothing again.
+        checked = check_positions(local_frame(spark, current, newest.schema.toDDL()), log)
+        positions = [Position(*row) for row in collect_bounded(checked, "saved positions")]
+        landed = in_parallel(spark, resume, {position.consumer for position in positions})
     starts = local_frame(
         spark,
         [(p.consumer, p.topic, p.partition_no, p.next_offset, p.data_loss) for p in positions],
         "consumer string, topic string, partition_no int, start_offset bigint, data_loss boolean",
     )
     nothing = local_frame(spark, [], f"{COORDINATE_COLUMNS}, {DECODED} boolean, consumer string")
-    consumers = {position.consumer for position in positions}
-    with cached(messages):
-        landed = in_parallel(spark, resume, consumers)
     counts = (
         reduce(DataFrame.union, landed, nothing)
         .groupBy(*POSITION_KEY)
